@@ -1,0 +1,218 @@
+"""Parquet tables that change atomically.
+
+Spark's own overwrite deletes old files before the new ones are in place, so a stop midway loses
+data. Here every change goes to a fresh folder, and a small commit file then names the folders
+that make up the table. A reader sees the table before a change or after it, never in between.
+
+Nothing is ever deleted; :meth:`VersionedTable.superseded` lists what a retention policy may
+remove. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from typing import Any, NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tailback.errors import ConcurrentWrite
+from tailback.sources.files import Folder
+
+COMMITS = "_commits"
+# A partition that has been appended to this often is rewritten in one piece.
+MAX_FOLDERS_PER_PARTITION = 32
+_WHOLE_TABLE = ""
+
+
+class Partitioning(NamedTuple):
+    """How a table is divided: a folder name and the SQL that gives each row its value."""
+
+    name: str
+    expression: str
+
+
+def by_month(name: str, time: str) -> Partitioning:
+    return Partitioning(name, f"left(string({time}), 7)")
+
+
+def by_day(name: str, time: str) -> Partitioning:
+    return Partitioning(name, f"coalesce(string(date({time})), 'none')")
+
+
+def by_hour(name: str, time: str) -> Partitioning:
+    return Partitioning(name, f"replace(left(string({time}), 13), ' ', 'T')")
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a frame in one partition, handed over as Arrow so that no task runs Python."""
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(layout))
+    return spark.createDataFrame(table, layout).coalesce(1)
+
+
+class VersionedTable:
+    """A table at ``path``, as of its newest commit or of ``version``.
+
+    Keyword arguments of the writing methods are kept with the commit as :attr:`notes`. Streams
+    note their batch there, so that a replayed batch is recognised and not applied twice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        version: int | None = None,
+    ):
+        self.spark, self.schema, self.partitioning = spark, schema, partitioning
+        self._log = CommitLog(spark, path, version)
+        self.path = self._log.folder.path
+        self._layout = StructType.fromDDL(schema)
+        self.columns = self._layout.names
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._log.version
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self._log.entry.get("notes", {})
+
+    @property
+    def partitions(self) -> dict[str, list[str]]:
+        """The live folders of each partition."""
+        return self._log.entry.get("partitions", {})
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        if self.partitioning is None:
+            return [_WHOLE_TABLE]
+        values = rows.selectExpr(self.partitioning.expression).distinct()
+        return sorted(row[0] for row in values.collect())
+
+    def read(self, partitions: Iterable[str] | None = None, **options: str) -> DataFrame:
+        """A snapshot of the table, or of some partitions, that later commits do not change."""
+        chosen = self.partitions if partitions is None else partitions
+        paths = [f"{self.path}/{name}" for key in chosen for name in self.partitions.get(key, ())]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        return self.read(self.partitions_of(rows) if self.partitions else ())
+
+    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(self._write(rows), notes)
+
+    def replace_partitions(self, rows: DataFrame, also: Iterable[str] = (), **notes: Any) -> None:
+        """Replace the partitions that ``rows`` fall into, and ``also`` even if they end up empty."""
+        emptied = set(also)
+        kept = {key: names for key, names in self.partitions.items() if key not in emptied}
+        self._commit(kept | self._write(rows), notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` to the table."""
+        live = dict(self.partitions)
+        crowded = [key for key, names in live.items() if len(names) >= MAX_FOLDERS_PER_PARTITION]
+        for key, names in self._write(self.read(crowded).union(self._conform(rows))).items():
+            live[key] = names if key in crowded else live.get(key, []) + names
+        self._commit(live, notes)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
+        """Insert ``rows``, replacing stored rows with equal ``keys``.
+
+        The keys must determine the partition. Only partitions that receive rows are rewritten.
+        """
+        stored = self.read_beside(rows).alias("stored")
+        same_key = F.expr(" AND ".join(f"stored.{key} <=> fresh.{key}" for key in keys))
+        others = stored.join(rows.alias("fresh"), same_key, "left_anti")
+        self.replace_partitions(others.union(self._conform(rows)), **notes)
+
+    def superseded(self) -> list[str]:
+        """Data folders that this version no longer reads, abandoned attempts included."""
+        live = {name.split("/")[0] for names in self.partitions.values() for name in names}
+        written = (name for name in self._log.folder.names() if name.startswith("data-"))
+        return [f"{self.path}/{name}" for name in written if name not in live]
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``; one that they lack is null."""
+        present = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
+                f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+                for field in self._layout
+            )
+        )
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        name = self._log.new_data_folder()
+        rows = self._conform(rows)
+        if self.partitioning is None:
+            rows.write.parquet(f"{self.path}/{name}")
+            return {_WHOLE_TABLE: [name]}
+        column, expression = self.partitioning
+        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
+        divided = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+        divided.write.partitionBy(column).parquet(f"{self.path}/{name}")
+        entries = self._log.folder.names(name)
+        return {entry.partition("=")[2]: [f"{name}/{entry}"] for entry in entries}
+
+    def _commit(self, partitions: dict[str, list[str]], notes: dict[str, Any]) -> None:
+        self._log.commit({"partitions": partitions, "notes": self.notes | notes})
+
+
+class CommitLog:
+    """Numbered JSON entries in a folder, each of which appears in one atomic step."""
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        self.folder = Folder(spark, path)
+        self.version = self._newest_version() if version is None else version
+        self.entry = json.loads(self.folder.read(self._name(self.version))) if self.version else {}
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{COMMITS}/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Found by doubling and halving, since a stream leaves too many commits to list."""
+        version, step = 0, 1
+        while step:
+            if self.folder.exists(self._name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+    def new_data_folder(self) -> str:
+        """A name for the next commit's data that no earlier attempt has used."""
+        if not self.version and any(not name.startswith("data-") for name in self.folder.names()):
+            raise FileExistsError(f"{self.folder.path} holds files that a commit would hide")
+        self.folder.create(COMMITS)
+        return f"data-{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, entry: dict[str, Any]) -> None:
+        draft = f"{COMMITS}/.draft-{uuid.uuid4().hex}"
+        self.folder.write(draft, json.dumps(entry).encode())
+        try:
+            self.folder.rename(draft, self._name(self.version + 1))
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"{self.folder.path} was changed by another writer") from error
+        self.version, self.entry = self.version + 1, entry
