@@ -49,7 +49,7 @@ class GroveSizes:
     # Above this many examples, trees draw from disjoint shards instead of from all.
     examples_per_tree: int = 4096
     # A grove is about this much work, counted as examples times trees.
-    draws_per_grove: int = 50_000
+    draws_per_grove: int = 25_000
     # No task holds more examples than this.
     examples_per_task: int = 100_000
 

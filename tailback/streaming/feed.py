@@ -72,7 +72,8 @@ def start_update_feed(
     table = feed_table(spark, target)
 
     def apply(batch: Batch) -> None:
-        with cached(batch.rows) as entries:
+        # Spark cannot cache a stateful batch as it comes: it still claims the aggregate's ordering.
+        with cached(batch.rows.repartition("road_id")) as entries:
             # Counting also commits the aggregate's state, which a replayed batch must do as well.
             count = entries.count()
             if count and batch.is_new_to(table):

@@ -18,6 +18,10 @@ from tailback.sources.versioned import VersionedTable
 log = logging.getLogger("tailback.streaming")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 _POLL_SECONDS = 1
 
 
@@ -45,15 +49,17 @@ def start(
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream that keeps its progress in ``progress`` and runs under ``settings``."""
-    settings = dict(settings or {})
     # State is never re-partitioned, so unless the user chose a number it follows the cluster.
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        settings[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    defaults = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    if Folder(spark, progress).is_local:
+        # A local rename is atomic as it is; Spark's usual way starts several processes for each.
+        defaults[_FILE_MANAGER] = _PLAIN_RENAMES
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if pace.seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(pace.seconds * 1000)} milliseconds")
-    with session_settings(spark, settings):
+    with session_settings(spark, unset | dict(settings or {})):
         return writer.option("checkpointLocation", str(progress)).start()
 
 
