@@ -9,6 +9,10 @@ class UnreadableInput(TailbackError):
     """An input folder holds files, but none of them can be read."""
 
 
+class WrongKindOfTable(TailbackError):
+    """A plain folder was given where a versioned table is needed, or the reverse."""
+
+
 class ConcurrentWrite(TailbackError):
     """Another writer committed to a table first."""
 

@@ -1,48 +1,62 @@
-"""Batch jobs that build and maintain the gold table. Each can be stopped and run again."""
+"""Batch jobs that build and maintain the gold table.
+
+Each can be stopped and run again. With ``since``, a job reads and rewrites only the days from that
+one on, so a nightly run costs a day's data and not the whole history.
+"""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.jobs.results import JobResult, finished
 from tailback.operators import windows
-from tailback.operators.series import road_series
+from tailback.operators.series import ROAD_WINDOW, road_series
+from tailback.session import materialize
+from tailback.sources.frames import small_frame
 from tailback.sources.tables import read_gold, read_readings, read_table
-from tailback.sources.versioned import VersionedTable, by_day
+from tailback.sources.versioned import VersionedTable, by_day, superseded_folders
 
 
 def gold_table(spark: SparkSession, path: str, *extra_columns: str) -> VersionedTable:
-    """Gold as batch jobs keep it: one row per window, divided by day."""
+    """Gold as batch jobs keep it: one row per window, divided by day and sorted by road."""
     schema = ", ".join((schemas.WINDOWS, *extra_columns))
-    return VersionedTable(spark, path, schema, by_day("window_date", "window_start"))
+    return VersionedTable(spark, path, schema, by_day("window_date", "window_start", ROAD_WINDOW))
 
 
-def backfill_gold(spark: SparkSession, silver: str, gold: str) -> JobResult:
-    """Rebuild gold from all of silver, including the late readings that the stream dropped.
+def backfill_gold(
+    spark: SparkSession, silver: str, gold: str, since: datetime.date | None = None
+) -> JobResult:
+    """Rebuild gold from silver, including the late readings that the stream dropped.
 
     Windows that silver has no readings for stay as they are.
     """
     table = gold_table(spark, gold, "reading_count bigint")
-    table.upsert(windows.from_readings(read_readings(spark, silver)), ["road_id", "window_start"])
+    rebuilt = windows.from_readings(read_readings(spark, silver, since))
+    # Merging with stored days reads the rebuilt windows three times; a first run only once.
+    table.upsert(materialize(rebuilt) if table.partitions else rebuilt, ROAD_WINDOW)
     return finished("backfill gold", table.read(), days=len(table.partitions))
 
 
-def import_gold(spark: SparkSession, source: str, gold: str) -> JobResult:
+def import_gold(spark: SparkSession, stored: str, gold: str) -> JobResult:
     """Copy every road's series into a gold table that recomputed windows can be merged into."""
     table = gold_table(spark, gold)
-    table.overwrite(road_series(read_gold(spark, source), ("window_end", *schemas.MEASURES)))
+    table.overwrite(road_series(read_gold(spark, stored), ("window_end", *schemas.MEASURES)))
     return finished("import gold", table.read(), days=len(table.partitions))
 
 
-def upsert_gold(spark: SparkSession, silver: str, gold: str) -> JobResult:
+def upsert_gold(
+    spark: SparkSession, silver: str, gold: str, since: datetime.date | None = None
+) -> JobResult:
     """Merge windows recomputed from silver into gold, rewriting only the days that they touch.
 
     The rows are the whole table afterwards, each 'kept', 'inserted' or 'replaced' by this merge.
     """
     table = gold_table(spark, gold, "outcome string")
-    readings = read_readings(spark, silver).where("segment_id IS NOT NULL")
+    readings = read_readings(spark, silver, since).where("segment_id IS NOT NULL")
     touched = table.partitions_of(readings.selectExpr("timestamp_ist_ts AS window_start").dropna())
     table.replace_partitions(windows.merge(table.read(touched), windows.from_readings(readings)))
     untouched = table.read(day for day in table.partitions if day not in touched)
@@ -50,16 +64,17 @@ def upsert_gold(spark: SparkSession, silver: str, gold: str) -> JobResult:
     return finished("upsert gold", rows, days_rewritten=len(touched), days=len(table.partitions))
 
 
-def compact_gold(spark: SparkSession, gold: str, target: str) -> JobResult:
+def compact_gold(
+    spark: SparkSession, gold: str, target: str, since: datetime.date | None = None
+) -> JobResult:
     """Rewrite gold's small files into few per day, without the copies that replays left.
 
     A table that batch jobs keep can be its own target.
     """
-    source = read_gold(spark, gold)
+    source = read_gold(spark, gold, since=since)
     rows_before, files_before = source.agg(F.count("*"), F.count_distinct("file_id")).first()
     table = gold_table(spark, target, "row_id bigint")
-    table.overwrite(windows.without_copies(source))
-    compacted = table.read()
+    compacted = table.read(table.replace_partitions(windows.without_copies(source)))
     return finished(
         "compact gold",
         compacted.selectExpr("*", "date(window_start) AS window_date"),
@@ -70,11 +85,27 @@ def compact_gold(spark: SparkSession, gold: str, target: str) -> JobResult:
     )
 
 
-def roll_up_gold(spark: SparkSession, gold: str, target: str, minutes: int = 5) -> JobResult:
+def roll_up_gold(
+    spark: SparkSession,
+    gold: str,
+    target: str,
+    minutes: int = 5,
+    since: datetime.date | None = None,
+) -> JobResult:
     """Write gold at a coarser grain, as a table that the other gold jobs can read."""
     table = gold_table(spark, target, "window_count bigint")
-    table.overwrite(windows.roll_up(read_gold(spark, gold), minutes))
-    return finished("roll up gold", table.read(), days=len(table.partitions))
+    days = table.replace_partitions(windows.roll_up(read_gold(spark, gold, since=since), minutes))
+    return finished("roll up gold", table.read(days), days=len(days))
+
+
+def list_superseded(spark: SparkSession, table: str) -> JobResult:
+    """List the folders that a table no longer reads, for a retention policy to remove.
+
+    Spare the recent ones: a reader may still be using them, or a writer filling them.
+    """
+    folders = superseded_folders(spark, table)
+    rows = small_frame(spark, [(folder,) for folder in folders], "folder string")
+    return finished("list superseded", rows, folders=len(folders))
 
 
 def unite_legacy_gold(spark: SparkSession, legacy: str, gold: str) -> JobResult:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions import clock
 from tailback.functions.numbers import clamp
-from tailback.jobs.results import JobResult, finished, log
-from tailback.jobs.training import metrics_report
+from tailback.jobs.results import JobResult, finished, log, metrics_report
 from tailback.models.base import Model
 from tailback.models.regressors import fit_linear
 from tailback.models.store import ModelStore

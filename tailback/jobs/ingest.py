@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tailback import schemas
-from tailback.jobs.results import JobResult, count_while, finished
+from tailback.jobs.results import JobResult, count_while, counts_by, finished
 from tailback.operators import messages
 from tailback.session import materialize
 from tailback.sources.tables import read_table
@@ -36,7 +36,7 @@ def publish_flow_polls(
     """Turn the flow service's logged replies into keyed messages on the raw topic."""
     replies = messages.read_replies(read_table(spark, polls, schemas.FLOW_POLLS), source)
 
-    def as_messages(rows):
+    def as_messages(rows: DataFrame) -> DataFrame:
         return messages.encode(rows.where("problem IS NULL"))
 
     # In a folder that stands in for the topic, the poll's id and time serve as offset and arrival.
@@ -60,14 +60,14 @@ def quarantine_messages(spark: SparkSession, topic: str, target: str) -> JobResu
     table = screened_table(spark, target)
     table.overwrite(messages.screen(read_topic(spark, topic)))
     rejected = table.read([QUARANTINED])
-    counts = dict.fromkeys(messages.REJECTIONS, 0) | dict(rejected.groupBy("reason").count().collect())
+    counts = dict.fromkeys(messages.REJECTIONS, 0) | counts_by(rejected, "reason")
     return finished("quarantine messages", rejected, **counts)
 
 
-def import_silver(spark: SparkSession, readings: str, silver: str) -> JobResult:
+def import_silver(spark: SparkSession, stored: str, silver: str) -> JobResult:
     """Copy stored readings, unchanged, into a silver table that replays can be merged into."""
     table = silver_table(spark, silver)
-    table.overwrite(messages.complete_silver(read_table(spark, readings, table.schema)))
+    table.overwrite(messages.complete_silver(read_table(spark, stored, table.schema)))
     return finished("import silver", table.read(), days=len(table.partitions))
 
 
@@ -76,7 +76,7 @@ def replay_into_silver(spark: SparkSession, topic: str, silver: str) -> JobResul
     table = silver_table(spark, silver)
     replayed = materialize(messages.to_silver(read_topic(spark, topic)))
     outcomes = materialize(messages.replay_outcomes(replayed, table.read_beside(replayed)))
-    counts = dict(outcomes.groupBy("outcome").count().collect())
+    counts = counts_by(outcomes, "outcome")
     if counts.get("inserted"):
         table.append(outcomes.where("outcome = 'inserted'"))
     rows = outcomes.select("msg_offset", "segment_id", "timestamp_ist_ts", "source", "outcome")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from tailback.errors import UnreadableInput
 from tailback.jobs.results import JobResult, finished, log
 from tailback.operators import lookups
 from tailback.sources.files import Folder
+from tailback.sources.frames import empty_frame
 from tailback.sources.health import unreadable_files
 from tailback.sources.tables import read_gold, read_table
-from tailback.sources.versioned import VersionedTable, empty_frame
+from tailback.sources.versioned import VersionedTable
 
 
 def list_roads(spark: SparkSession, gold: str) -> JobResult:
@@ -31,10 +33,9 @@ def list_roads(spark: SparkSession, gold: str) -> JobResult:
 
 
 def _in_scope(
-    spark: SparkSession, gold: str, roads: Sequence[str] | None, newest_file_only: bool
+    windows: DataFrame, roads: Sequence[str] | None, newest_file_only: bool
 ) -> tuple[DataFrame, dict]:
     """The windows to answer from, and a report of what has no data."""
-    windows = read_gold(spark, gold)
     if newest_file_only:
         windows = lookups.newest_file(windows)
     if roads is None:
@@ -48,10 +49,11 @@ def current_status(
     spark: SparkSession,
     gold: str,
     roads: Sequence[str] | None = None,
+    since: datetime.date | None = None,
     newest_file_only: bool = False,
 ) -> JobResult:
     """Give the newest speed, index, category and trend of some roads, by default of all."""
-    windows, report = _in_scope(spark, gold, roads, newest_file_only)
+    windows, report = _in_scope(read_gold(spark, gold, since=since), roads, newest_file_only)
     return finished("current status", lookups.current_status(windows), **report)
 
 
@@ -60,10 +62,11 @@ def road_history(
     gold: str,
     hours: float = lookups.HISTORY_HOURS,
     roads: Sequence[str] | None = None,
+    since: datetime.date | None = None,
     newest_file_only: bool = False,
 ) -> JobResult:
     """Give the last hours of windows of some roads, by default of all."""
-    windows, report = _in_scope(spark, gold, roads, newest_file_only)
+    windows, report = _in_scope(read_gold(spark, gold, since=since), roads, newest_file_only)
     return finished("road history", lookups.history(windows, hours), **report)
 
 

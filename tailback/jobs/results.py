@@ -1,4 +1,4 @@
-"""What a job hands back, and how it counts rows without a second pass."""
+"""What a job hands back: its rows, and a report of counts and metrics."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tailback.operators.monitoring import metrics
+
 log = logging.getLogger("tailback.jobs")
 
 
@@ -25,9 +27,21 @@ def finished(job: str, rows: DataFrame, **report: Any) -> JobResult:
     return JobResult(rows, report)
 
 
-def count_while(rows: DataFrame, action: Callable[[DataFrame], None], **tests: str) -> dict[str, int]:
+def count_while(
+    rows: DataFrame, action: Callable[[DataFrame], None], **tests: str
+) -> dict[str, int]:
     """Run ``action`` on the rows, and count on the way how many meet each SQL test."""
     observation = Observation()
     counts = (F.expr(f"count_if({test}) AS `{name}`") for name, test in tests.items())
     action(rows.observe(observation, *counts))
     return observation.get
+
+
+def counts_by(rows: DataFrame, column: str) -> dict[str, int]:
+    """The number of rows for each of the few values of ``column``."""
+    return dict(rows.groupBy(column).count().collect())
+
+
+def metrics_report(predictions: DataFrame, *keys: str) -> list[dict[str, Any]]:
+    """MAE, RMSE and R² for each of the few groups that ``keys`` form."""
+    return [row.asDict() for row in sorted(metrics(predictions, *keys).collect())]

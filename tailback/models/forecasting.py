@@ -15,7 +15,7 @@ from tailback.operators import recent
 from tailback.operators.examples import HORIZON_SECONDS, serving_examples
 from tailback.operators.joins import salted_join
 from tailback.operators.scaling import Scaler, unscaled
-from tailback.sources.versioned import empty_frame
+from tailback.sources.frames import empty_frame
 
 PERSISTENCE = "persistence"
 FILLS = {"serving": recent.serving_inputs, "training": recent.training_inputs}

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tailback import schemas
 from tailback.errors import ModelMismatch, ModelUnavailable
 from tailback.models.base import apply_to_inputs, as_matrix
-from tailback.models.trees import NODE_TYPES, ForestSettings, grow, leaf_sums, link
+from tailback.models.trees import NODE_TYPES, ForestSettings, LinkedTrees, grow
 from tailback.session import materialize, work_folder
 
 # What a forest's forecasts claim; a fixed figure, not a measurement.
@@ -119,13 +119,13 @@ class Forest:
 def broadcast_nodes(part: DataFrame) -> Broadcast:
     """Send one of :meth:`Forest.parts` to the executors, ready to be walked."""
     try:
-        return part.sparkSession.sparkContext.broadcast(link(part.toArrow()))
+        return part.sparkSession.sparkContext.broadcast(LinkedTrees.of(part.toArrow()))
     except ValueError as error:
         raise ModelMismatch(str(error)) from error
 
 
 def _leaf_sums(linked: Broadcast):
-    return apply_to_inputs(lambda: lambda inputs: leaf_sums(linked.value, inputs))
+    return apply_to_inputs(lambda: linked.value.leaf_sums)
 
 
 def _deal(examples: DataFrame, lot: str, settings: ForestSettings, sizes: GroveSizes) -> DataFrame:
@@ -256,9 +256,9 @@ class RoadForests:
             if not groves.num_rows:
                 return rows.append_column(output, pa.nulls(len(rows), pa.float64()))
             nodes = {name: groves[name].combine_chunks().flatten() for name in NODE_TYPES.names}
-            forest = link(pa.table(nodes))
-            means = leaf_sums(forest, as_matrix(rows["inputs"])) / len(forest["roots"])
-            within_targets = means.clip(forest["value"].min(), forest["value"].max())
+            forest = LinkedTrees.of(pa.table(nodes))
+            means = forest.leaf_sums(as_matrix(rows["inputs"])) / len(forest.roots)
+            within_targets = means.clip(forest.value.min(), forest.value.max())
             return rows.append_column(output, pa.array(within_targets))
 
         return (

@@ -61,7 +61,7 @@ def _squash(values: np.ndarray) -> None:
 
 
 def _over_steps(activations: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-    return np.tensordot(activations, slopes, axes=([0, 2], [0, 2]))
+    return (activations @ slopes.swapaxes(1, 2)).sum(axis=0)
 
 
 def _lstm(x, kernel, recurrent, bias, _):

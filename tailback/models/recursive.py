@@ -21,7 +21,6 @@ from tailback.functions.clock import WINDOW_SECONDS
 from tailback.functions.seasons import CALENDAR_FEATURES, calendar_columns
 from tailback.models.base import as_matrix
 from tailback.models.forest import Forest, broadcast_nodes
-from tailback.models.trees import leaf_sums
 from tailback.operators.examples import HORIZON_SECONDS, LOOKBACK
 from tailback.operators.features import FEATURES, MEASURE_OF, ROLLING_ROWS
 from tailback.operators.recent import TAIL_ROWS, tails
@@ -50,7 +49,7 @@ def recursive_forecast(
         for step in range(steps):
             features = _newest_features(values, last_known, calendar[:, step : step + LOOKBACK])
             inputs = ((features - lows) / spans).reshape(len(roads), -1)
-            output = leaf_sums(linked.value, inputs)[:, None] / trees
+            output = linked.value.leaf_sums(inputs)[:, None] / trees
             last_known[INDEX] = (output * spans[..., INDEX_NO] + lows[..., INDEX_NO]).clip(0, 1)
             values = {name: np.hstack([values[name], last_known[name]]) for name in values}
         path = values[INDEX][:, TAIL_ROWS:]

@@ -21,7 +21,8 @@ from tailback.operators.examples import LOOKBACK
 from tailback.operators.features import FEATURES
 from tailback.operators.scaling import RoadScaler, Scaler, SharedScaler
 from tailback.sources.files import Folder
-from tailback.sources.versioned import CommitLog, VersionedTable, empty_frame
+from tailback.sources.frames import empty_frame
+from tailback.sources.versioned import CommitLog, VersionedTable
 
 log = logging.getLogger(__name__)
 

@@ -7,6 +7,7 @@ A subtree can therefore be grown anywhere and still fit into its tree.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,14 @@ NODE_TYPES = pa.schema(
     [(name, pa.int32()) for name in ("tree_no", "node_no", "left_no", "right_no", "input_no")]
     + [(name, pa.float64()) for name in ("threshold", "node_value")]
 )
-# Trees are grown, and rows scored, in groups whose working arrays have about this many elements.
-_GROWING_ELEMENTS = 1 << 19
-_SCORING_ELEMENTS = 1 << 13
-_SCORING_ROWS = 512
-_SAMPLE_BITS = 32
+
+# These only keep the working arrays in the processor's cache; no result depends on them.
+_ROWS_GROWN_TOGETHER = 6000
+_ROWS_SCORED_TOGETHER = 512
+_ARRAY_ELEMENTS = 24_000
+
+# A cut that gains nothing still beats none, since the cuts below it may gain.
+_LEAST_GAIN = 1e-20
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,38 @@ class ForestSettings:
             raise ValueError(f"unusable forest settings: {self}")
 
 
+class _Level(NamedTuple):
+    """Nodes of equal depth, with their rows and how often each was drawn, node after node."""
+
+    tree: np.ndarray
+    node: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+    draws: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return self.sizes.cumsum() - self.sizes
+
+    def per_node(self, combine: np.ufunc, row_values: np.ndarray) -> np.ndarray:
+        return combine.reduceat(row_values, self.starts)
+
+    def per_row(self, node_values: np.ndarray) -> np.ndarray:
+        return node_values.repeat(self.sizes)
+
+    def only(self, chosen: np.ndarray) -> _Level:
+        held = self.per_row(chosen)
+        nodes = self.tree[chosen], self.node[chosen], self.sizes[chosen]
+        return _Level(*nodes, self.rows[held], self.draws[held])
+
+    def split(self, row_ranks: np.ndarray, left_sizes: np.ndarray) -> _Level:
+        """The children, of which each left one takes its parent's rows of lowest rank."""
+        order = np.lexsort((row_ranks, self.per_row(self.starts)))
+        numbers = (2 * self.node[:, None] + [1, 2]).ravel()
+        sizes = np.column_stack([left_sizes, self.sizes - left_sizes]).ravel()
+        return _Level(self.tree.repeat(2), numbers, sizes, self.rows[order], self.draws[order])
+
+
 def grow(
     inputs: np.ndarray,
     targets: np.ndarray,
@@ -50,184 +86,169 @@ def grow(
     """
     count, trees = len(targets), len(tree_numbers)
     random = np.random.default_rng([settings.seed, int(tree_numbers[0]), root])
-    draws = random.permutation(trees * count) % count + np.repeat(np.arange(trees) * count, count)
-    weights = np.bincount(draws, minlength=trees * count).reshape(trees, count)
-
-    columns = np.ascontiguousarray(inputs.T)
-    order = np.argsort(columns, axis=1, kind="stable")
-    ordered = np.take_along_axis(columns, order, axis=1)
-    ranks = np.cumsum(np.diff(ordered, axis=1, prepend=ordered[:, :1]) > 0, axis=1)
-    varying = np.flatnonzero(ranks[:, -1]) if ranks.any() else np.arange(1)
-    order, ranks = order[varying], ranks[varying] << _SAMPLE_BITS
+    samples = random.permutation(trees * count).reshape(trees, count) % count
+    draws = np.stack([np.bincount(sample, minlength=count) for sample in samples])
+    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in inputs.T])
+    ranks = ranks.astype(np.min_scalar_type(count))
 
     levels = []
-    together = max(1, _GROWING_ELEMENTS // order.size)
+    together = max(1, _ROWS_GROWN_TOGETHER // count)
     for first in range(0, trees, together):
-        group = slice(first, first + together)
-        grown = _grow_levels(order, ranks, targets, weights[group], settings, root)
-        levels += [(tree_numbers[group][tree], *rest) for tree, *rest in grown]
-    tree, node, value, column, below, above = map(np.concatenate, zip(*levels))
-
-    splits, input_no = column >= 0, varying[column]
-    midpoint = (inputs[below, input_no].astype(np.float64) + inputs[above, input_no]) / 2
-    children = [np.where(splits, number, -1) for number in (2 * node + 1, 2 * node + 2, input_no)]
-    value = np.clip(value, targets.min(), targets.max())
-    return pa.table([tree, node, *children, midpoint * splits, value], schema=NODE_TYPES)
-
+        numbers, drawn = tree_numbers[first : first + together], draws[first : first + together]
+        roots = numbers, np.full(len(numbers), root), np.count_nonzero(drawn, axis=1)
+        level = _Level(*roots, drawn.nonzero()[1], drawn[drawn > 0])
+        while len(level.node):
+            columns, level = _grow_level(level, inputs, ranks, targets, settings)
+            levels.append(columns)
+    return pa.table([np.concatenate(column) for column in zip(*levels)], schema=NODE_TYPES)
 
-def _grow_levels(order, ranks, targets, weights, settings, root):
-    """Yield, level by level, each node's tree, number, value, split column and flanking rows.
 
-    A sample is a row drawn for a tree. ``entries`` has one line per column, listing the samples
-    of all open nodes, node after node, in that column's order and tagged with their rank.
-    """
-    drawn = weights > 0
-    row = np.nonzero(drawn)[1]
-    weight, target = weights[drawn].astype(np.float64), targets[row]
-    sample_no = np.where(drawn, np.cumsum(drawn).reshape(drawn.shape) - 1, -1)
-    entries = (sample_no[:, order] | ranks).transpose(1, 0, 2).reshape(len(order), -1)
-    entries = _keep(entries, entries >= 0)
-    tree, sizes = np.arange(len(weights)), drawn.sum(axis=1)
-    node = np.full(len(tree), root)
-    smallest_split = max(settings.min_split, 2 * settings.min_leaf)
-
-    def describe(samples, sizes, depth):
-        starts = np.cumsum(sizes) - sizes
-        mass = np.add.reduceat(weight[samples], starts)
-        values = target[samples]
-        mixed = np.maximum.reduceat(values, starts) > np.minimum.reduceat(values, starts)
-        is_open = mixed & (sizes >= smallest_split) & (depth < settings.max_depth)
-        return np.add.reduceat(weight[samples] * values, starts) / mass, is_open
-
-    depth = (root + 1).bit_length() - 1
-    samples = entries & ((1 << _SAMPLE_BITS) - 1)
-    members, side = samples[0], np.ones(len(tree), np.int8)
-    while len(tree):
-        value, is_open = describe(members, sizes, depth)
-        yield _leaves(tree[~is_open], node[~is_open], value[~is_open])
-        if not is_open.any():
-            return
-        goes = np.zeros(len(row), np.int8)
-        goes[members] = np.repeat(side * is_open, sizes)
-        goes = goes.take(samples)
-        entries = np.hstack([_keep(entries, goes == 1), _keep(entries, goes == 2)])
-        samples = entries & ((1 << _SAMPLE_BITS) - 1)
-        tree, node, sizes, value = tree[is_open], node[is_open], sizes[is_open], value[is_open]
-
-        residual = np.zeros(len(row))
-        residual[samples[0]] = target[samples[0]] - np.repeat(value, sizes)
-        found, column, cut = _best_cuts(entries, samples, weight, residual, sizes, settings.min_leaf)
-        flanks = row[samples[column, cut]], row[samples[column, cut + 1]]
-        yield tree, node, value, np.where(found, column, -1), *flanks
-
-        place = np.arange(entries.shape[1])
-        by_split = samples[np.repeat(column, sizes), place]
-        is_split, is_left = np.repeat(found, sizes), place <= np.repeat(cut, sizes)
-        members = np.concatenate([by_split[is_split & is_left], by_split[is_split & ~is_left]])
-        right_sizes = (np.cumsum(sizes) - cut - 1)[found]
-        sizes = np.concatenate([sizes[found] - right_sizes, right_sizes])
-        side = np.repeat(np.int8([1, 2]), len(right_sizes))
-        tree, node, depth = np.tile(tree[found], 2), np.tile(2 * node[found], 2) + side, depth + 1
-
-
-def _best_cuts(entries, samples, weight, residual, sizes, min_leaf):
-    """Per node: whether it can be split, and the column and place that lower the error most."""
-    starts = np.cumsum(sizes) - sizes
-    # One complex running sum gives both the weight and the residual left of every cut.
-    running = (weight + 1j * weight * residual).astype(np.complex64).take(samples)
-    np.cumsum(running, axis=1, out=running)
-    mass_through = running.real[0, starts + sizes - 1]
-    left = running.real - np.repeat(np.append(np.float32(0), mass_through[:-1]), sizes)
-    left *= np.repeat(mass_through, sizes) - running.real
-    gain = np.square(running.imag)
-    gain += 1e-20
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain /= left
-        gain[:, :-1] *= (entries[:, :-1] ^ entries[:, 1:]) >= (1 << _SAMPLE_BITS)
-
-    taken = np.arange(1, gain.shape[1] + 1) - np.repeat(starts, sizes)
-    allowed = (taken >= min_leaf) & (np.repeat(sizes, sizes) - taken >= min_leaf)
-    best_here = np.where(allowed, gain.max(axis=0), 0)
-    best = np.maximum.reduceat(best_here, starts)
-    winners = np.flatnonzero(best_here == np.repeat(best, sizes))
-    cut = winners[np.searchsorted(winners, starts)]
-    return best > 0, gain[:, cut].argmax(axis=0), cut
-
-
-def _keep(entries: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    return entries.take(np.flatnonzero(mask)).reshape(len(entries), -1)
-
-
-def _leaves(tree, node, value):
-    nothing = np.zeros(len(tree), np.int64)
-    return tree, node, value, nothing - 1, nothing, nothing
-
-
-def link(nodes: pa.Table) -> dict[str, np.ndarray]:
-    """Turn a node table into arrays to walk by position. A leaf is its own child."""
-    tree, node, left, right, input_no, threshold, value = (
-        nodes[name].to_numpy() for name in NODE_TYPES.names
+def _grow_level(
+    level: _Level,
+    inputs: np.ndarray,
+    ranks: np.ndarray,
+    targets: np.ndarray,
+    settings: ForestSettings,
+) -> tuple[list[np.ndarray], _Level]:
+    """One level's columns of the node table, and the level below it."""
+    held = targets[level.rows]
+    least, greatest = level.per_node(np.minimum, held), level.per_node(np.maximum, held)
+    mean = level.per_node(np.add, held * level.draws) / level.per_node(np.add, level.draws)
+    is_open = (
+        (least < greatest)
+        & (level.sizes >= max(settings.min_split, 2 * settings.min_leaf))
+        & (level.node < 2**settings.max_depth - 1)
     )
-    base = tree.astype(np.int64) << 32
-    keys = base + node
-    order = np.argsort(keys)
-    is_leaf = left < 0
-    wanted = base[:, None] + np.where(is_leaf[:, None], node[:, None], np.stack([left, right], 1))
-    children = order[np.searchsorted(keys[order], wanted).clip(max=len(keys) - 1)]
-    if (keys[children] != wanted).any():
-        raise ValueError("a node names a child that the forest does not hold")
-    return {
-        "roots": order[node[order] == 0],
-        "children": children.ravel(),
-        "is_leaf": is_leaf,
-        "input_no": np.where(is_leaf, 0, input_no).astype(np.int64),
-        "threshold": threshold,
-        "value": value,
-    }
-
-
-def _step_down(forest, inputs: np.ndarray, offset: np.ndarray, at: np.ndarray) -> np.ndarray:
-    values = inputs.take(offset + forest["input_no"].take(at))
-    return forest["children"].take(2 * at + (values > forest["threshold"].take(at)))
-
-
-def _leaf_values(forest, roots: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The value at the leaf that each row reaches from each root, as roots by rows."""
-    count, width = inputs.shape
-    reached = np.repeat(roots, count)
-    walking, at = np.arange(len(reached)), reached
-    offset = np.tile(np.arange(count) * width, len(roots))
-    while len(walking):
-        for _ in range(4):
-            at = _step_down(forest, inputs, offset, at)
-        reached[walking] = at
-        unfinished = np.flatnonzero(~forest["is_leaf"].take(at))
-        walking, at, offset = walking[unfinished], at[unfinished], offset[unfinished]
-    return forest["value"].take(reached).reshape(-1, count)
-
-
-def leaf_sums(forest: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
-    """For each row, the sum over the trees of the value at its leaf, added in tree order."""
-    sums, roots = np.zeros(len(inputs)), forest["roots"]
-    for first in range(0, len(inputs), _SCORING_ROWS):
-        rows = inputs[first : first + _SCORING_ROWS]
-        together = _SCORING_ELEMENTS // len(rows)
-        for tree in range(0, len(roots), together):
-            for values in _leaf_values(forest, roots[tree : tree + together], rows):
-                sums[first : first + _SCORING_ROWS] += values
-    return sums
-
-
-def split_gains(forest: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
-    """Per input, the summed squares of the changes in estimate that its splits give the rows."""
-    count, width = inputs.shape
-    gains = np.zeros(width)
-    for root in forest["roots"]:
-        offset, at = np.arange(count) * width, np.full(count, root)
-        while len(at):
-            child = _step_down(forest, inputs, offset, at)
-            change = forest["value"].take(child) - forest["value"].take(at)
-            gains += np.bincount(forest["input_no"].take(at), change * change, width)
-            unfinished = np.flatnonzero(~forest["is_leaf"].take(child))
-            offset, at = offset[unfinished], child[unfinished]
+    input_no, left_sizes = np.full((2, len(mean)), -1)
+    if is_open.any():
+        residuals = (held - level.per_row(mean))[level.per_row(is_open)]
+        cuts = _best_cuts(level.only(is_open), ranks, residuals, settings.min_leaf)
+        input_no[is_open], left_sizes[is_open] = cuts
+
+    splits = input_no >= 0
+    parents, split_on = level.only(splits), input_no[splits]
+    children = parents.split(ranks[parents.per_row(split_on), parents.rows], left_sizes[splits])
+    first_right = children.starts[1::2]
+    flanks = inputs[children.rows[np.stack([first_right - 1, first_right])], split_on]
+    threshold = np.zeros(len(mean))
+    threshold[splits] = flanks.mean(axis=0, dtype=np.float64)
+
+    left, right = (np.where(splits, 2 * level.node + side, -1) for side in (1, 2))
+    value = mean.clip(least, greatest)
+    return [level.tree, level.node, left, right, input_no, threshold, value], children
+
+
+def _best_cuts(
+    level: _Level, ranks: np.ndarray, residuals: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the input whose cut lowers the error most, or -1, and how many rows go left."""
+    gains = _cut_gains(level, ranks, residuals)
+    left_sizes = np.arange(1, len(level.rows) + 1) - level.per_row(level.starts)
+    allowed = np.minimum(left_sizes, level.per_row(level.sizes) - left_sizes) >= min_leaf
+    gain_at = np.where(allowed, gains.max(axis=0), 0)
+    best = level.per_node(np.maximum, gain_at)
+    winners = np.flatnonzero(gain_at == level.per_row(best))
+    cut = winners[np.searchsorted(winners, level.starts)]
+    return np.where(best > 0, gains[:, cut].argmax(axis=0), -1), left_sizes[cut]
+
+
+def _cut_gains(level: _Level, ranks: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Per input, what a cut gains after each place, with every node's rows in that input's order.
+
+    A node's residuals sum to zero, so the gain is proportional to the squared sum of those on the
+    left, divided by the product of the draws on the two sides. Equal values cannot be cut apart.
+    """
+    # Node, rank and place share one integer, since a plain sort is much faster than an argsort.
+    places, rank_count = len(level.rows), ranks.shape[1]
+    place_bits = places.bit_length()
+    key_type = np.min_scalar_type(len(level.node) * rank_count << place_bits)
+    node_keys = level.per_row(np.arange(len(level.node)) * rank_count) << place_bits
+    base_keys = (node_keys + np.arange(places)).astype(key_type)
+    # As the two parts of a complex number, draws and residuals need only one running sum.
+    weighted = (level.draws * (1 + 1j * residuals)).astype(np.complex64)
+    node_draws = level.per_node(np.add, level.draws).astype(np.float32)
+    in_node, through_node = level.per_row(node_draws), level.per_row(node_draws.cumsum())
+
+    gains = np.zeros((len(ranks), places), np.float32)
+    varying, together = np.flatnonzero(ranks.any(axis=1)), max(1, _ARRAY_ELEMENTS // places)
+    for first in range(0, len(varying), together):
+        some = varying[first : first + together]
+        keys = (ranks[some].astype(key_type) << place_bits).take(level.rows, axis=1) + base_keys
+        keys.sort(axis=1)
+        running = weighted.take(keys & ((1 << place_bits) - 1)).cumsum(axis=1)
+        right = through_node - running.real
+        gain = (np.square(running.imag) + _LEAST_GAIN) / np.maximum(right * (in_node - right), 1)
+        keys >>= place_bits
+        gain[:, :-1] *= keys[:, 1:] > keys[:, :-1]
+        gains[some] = gain
     return gains
+
+
+class LinkedTrees(NamedTuple):
+    """A node table as arrays that are walked by position. A leaf is its own child."""
+
+    roots: np.ndarray
+    children: np.ndarray
+    is_leaf: np.ndarray
+    input_no: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table) -> LinkedTrees:
+        tree, node, left, right, input_no, threshold, value = (
+            nodes[name].to_numpy() for name in NODE_TYPES.names
+        )
+        is_leaf, tree_keys = left < 0, tree.astype(np.int64) << 32
+        keys = tree_keys + node
+        child_keys = (tree_keys + np.where(is_leaf, node, [left, right])).T.ravel()
+        order = np.argsort(keys)
+        children = order[np.searchsorted(keys[order], child_keys).clip(max=len(keys) - 1)]
+        if (keys[children] != child_keys).any():
+            raise ValueError("a node names a child that the forest does not hold")
+        roots, reads = order[node[order] == 0], np.where(is_leaf, 0, input_no).astype(np.int64)
+        return cls(roots, children, is_leaf, reads, threshold, value)
+
+    def leaf_sums(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row, the sum over the trees of the value at its leaf, added in tree order."""
+        sums = np.zeros(len(inputs))
+        for first in range(0, len(inputs), _ROWS_SCORED_TOGETHER):
+            rows = slice(first, first + _ROWS_SCORED_TOGETHER)
+            together = _ARRAY_ELEMENTS // len(inputs[rows])
+            for tree in range(0, len(self.roots), together):
+                for values in self._leaf_values(self.roots[tree : tree + together], inputs[rows]):
+                    sums[rows] += values
+        return sums
+
+    def split_gains(self, inputs: np.ndarray) -> np.ndarray:
+        """Per input, the summed squares of the changes in estimate that its splits give the rows."""
+        count, width = inputs.shape
+        gains = np.zeros(width)
+        for root in self.roots:
+            offset, at = np.arange(count) * width, np.full(count, root)
+            while len(at):
+                child = self._step_down(inputs, offset, at)
+                change = self.value.take(child) - self.value.take(at)
+                gains += np.bincount(self.input_no.take(at), change * change, width)
+                unfinished = np.flatnonzero(~self.is_leaf.take(child))
+                offset, at = offset[unfinished], child[unfinished]
+        return gains
+
+    def _leaf_values(self, roots: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The value at the leaf that each row reaches from each root, as roots by rows."""
+        count, width = inputs.shape
+        reached = np.repeat(roots, count)
+        walking, at = np.arange(len(reached)), reached
+        offset = np.tile(np.arange(count) * width, len(roots))
+        while len(walking):
+            # Idling on a leaf for a few steps is cheaper than looking for finished rows at each.
+            for _ in range(4):
+                at = self._step_down(inputs, offset, at)
+            reached[walking] = at
+            unfinished = np.flatnonzero(~self.is_leaf.take(at))
+            walking, at, offset = walking[unfinished], at[unfinished], offset[unfinished]
+        return self.value.take(reached).reshape(-1, count)
+
+    def _step_down(self, inputs: np.ndarray, offset: np.ndarray, at: np.ndarray) -> np.ndarray:
+        values = inputs.take(offset + self.input_no.take(at))
+        return self.children.take(2 * at + (values > self.threshold.take(at)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tailback.schemas import INDEX, SPEED
 
+ROAD_WINDOW = ["road_id", "window_start"]
 ROAD_DAY = ["road_id", "day"]
 
 # Over the rows of one road and day.
@@ -30,7 +31,7 @@ ALL_DAYS = f"{DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 def latest_versions(gold: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per road and window, with ``columns`` as they were written last."""
-    return gold.groupBy("road_id", "window_start").agg(
+    return gold.groupBy(*ROAD_WINDOW).agg(
         *(F.expr(f"max_by({name}, row_id) AS {name}") for name in columns)
     )
 
@@ -67,7 +68,7 @@ def in_days(series: DataFrame, lead_in: int = 0) -> DataFrame:
     * ``filled_<column>`` for each value column: a null takes the road's next known value, else
       its last one.
     """
-    values = [name for name in series.columns if name not in ("road_id", "window_start")]
+    values = [name for name in series.columns if name not in ROAD_WINDOW]
     row = f"struct({', '.join(['window_start', *values])})"
     own = F.expr(f"sort_array(collect_list({row})) AS own")
     days = with_day(series).groupBy(*ROAD_DAY).agg(own)

@@ -14,6 +14,7 @@ from tailback.operators.series import latest_versions, road_series
 from tailback.schemas import INDEX, LEVEL, MEASURES, SPEED, WINDOW_FIELDS
 
 WATERMARK_SECONDS = 60
+MINUTES_PER_DAY = 1440
 
 
 def window_means() -> list[Column]:
@@ -66,6 +67,8 @@ def merge(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 
 def roll_up(gold: DataFrame, minutes: int = 5) -> DataFrame:
     """Longer windows, in which every 30-second window weighs the same."""
+    if minutes < 1 or MINUTES_PER_DAY % minutes:
+        raise ValueError(f"a day cannot be divided into windows of {minutes} minutes")
     periods = (
         road_series(gold, MEASURES)
         .withColumn("window_start", clock.period_start("window_start", minutes * 60))

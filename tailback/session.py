@@ -25,7 +25,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Gold rows are narrow in a shuffle and grow twenty-fold as model inputs after it.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The feature plans generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.checkpoint.compress": "true",
 }
 
 
@@ -66,9 +69,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent chains of Spark jobs at once, so that one fills the cores another leaves."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        return [future.result() for future in [pool.submit(inherit(task)) for task in tasks]]
+        # Each task needs its own wrapper: one wrapper's threads would share their job properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [future.result() for future in futures]
 
 
 @contextmanager

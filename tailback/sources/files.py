@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +30,19 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
+        return sorted(self._visible(name))
+
+    def is_empty(self) -> bool:
+        """Whether the folder is missing or has no visible entry. It stops at the first one."""
+        return not any(self._visible(""))
+
+    def _visible(self, name: str) -> Iterator[str]:
         if not self.exists(name):
-            return []
-        entries = (entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+            return
+        for status in self._files.listStatus(self._at(name)):
+            entry = status.getPath().getName()
+            if not entry.startswith(("_", ".")):
+                yield entry
 
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections.abc import Sequence
 
@@ -9,21 +10,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback import schemas
+from tailback.errors import WrongKindOfTable
 from tailback.functions.clock import instant_to_utc, to_local
 from tailback.functions.numbers import nan_to_null
 from tailback.sources.files import Folder
-from tailback.sources.versioned import COMMITS, VersionedTable, empty_frame
+from tailback.sources.frames import empty_frame
+from tailback.sources.versioned import COMMITS, VersionedTable
 
 log = logging.getLogger(__name__)
 
 _READING_MEASURES = ("lat", "lon", "speed_current_kmph", "speed_freeflow_kmph", "congestion_index")
+# The names under which the silver and gold streams divide their folders by day.
+_DAY_FOLDERS = ("date", "window_date")
 
 
 def read_table(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read a Parquet file, a Parquet folder or a versioned table with a declared schema."""
-    if Folder(spark, path).exists(COMMITS):
+    folder = Folder(spark, path)
+    if folder.exists(COMMITS):
         return VersionedTable(spark, path, schema).read(**options)
-    return spark.read.schema(schema).options(**options).parquet(path)
+    return spark.read.schema(schema).options(**options).parquet(folder.path)
+
+
+def _read_days(
+    spark: SparkSession, path: str, schema: str, time: str, since: datetime.date | None
+) -> DataFrame | None:
+    """The rows whose ``time`` falls on ``since`` or later, or None if no file can hold any.
+
+    Where the table is divided by day, the files of earlier days are never opened.
+    """
+    folder = Folder(spark, path)
+    if folder.exists(COMMITS):
+        table = VersionedTable(spark, path, schema)
+        days = [day for day in table.partitions if since is None or day >= since.isoformat()]
+        rows = table.read(days) if days else None
+    else:
+        rows = spark.read.schema(schema).parquet(folder.path)
+    if rows is not None and since is not None:
+        for column in (time, *(name for name in _DAY_FOLDERS if name in rows.columns)):
+            rows = rows.where(F.col(column) >= F.lit(since))
+    return rows
 
 
 def stream_table(
@@ -34,11 +60,12 @@ def stream_table(
     The folder need not exist yet. A single file is streamed as one backlog.
     """
     folder = Folder(spark, path)
+    path = folder.path
     if folder.is_file():
         # The file source takes folders and patterns only; this pattern matches just the file.
         path = f"{folder.path[:-1]}[{folder.path[-1]}]"
     elif folder.exists(COMMITS):
-        raise ValueError(f"{path} is a versioned table; only append-only folders can be streamed")
+        raise WrongKindOfTable(f"{path} is versioned; only append-only folders can be streamed")
     elif not folder.exists():
         log.warning("%s does not exist yet; waiting for files", path)
         folder.create()
@@ -46,9 +73,10 @@ def stream_table(
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The silver table, with NaN as null."""
-    return _tidy_readings(read_table(spark, path, schemas.READINGS))
+def read_readings(spark: SparkSession, path: str, since: datetime.date | None = None) -> DataFrame:
+    """The silver table, or its days from ``since`` on, with NaN as null."""
+    readings = _read_days(spark, path, schemas.READINGS, "timestamp_ist_ts", since)
+    return empty_frame(spark, schemas.READINGS) if readings is None else _tidy_readings(readings)
 
 
 def stream_readings(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -56,14 +84,17 @@ def stream_readings(spark: SparkSession, path: str, max_files: int | None = None
     return _tidy_readings(stream_table(spark, path, schemas.READINGS, max_files))
 
 
-def read_gold(spark: SparkSession, path: str, roads: Sequence[str] | None = None) -> DataFrame:
-    """The gold table, or some roads of it. A missing folder is reported and reads as no data."""
-    if not Folder(spark, path).exists():
-        log.warning("no data: %s does not exist", path)
-        return empty_frame(spark, schemas.GOLD)
-    gold = read_table(spark, path, schemas.GOLD)
-    if not gold.inputFiles():
-        log.warning("no data: %s holds no files", path)
+def read_gold(
+    spark: SparkSession,
+    path: str,
+    roads: Sequence[str] | None = None,
+    since: datetime.date | None = None,
+) -> DataFrame:
+    """The gold table, or some roads and days of it. A missing folder is reported as no data."""
+    is_empty = Folder(spark, path).is_empty()
+    gold = None if is_empty else _read_days(spark, path, schemas.GOLD, "window_start", since)
+    if gold is None:
+        log.warning("no data in %s", path)
         return empty_frame(spark, schemas.GOLD)
     gold = _tidy_gold(gold)
     return gold if roads is None else gold.where(F.col("road_id").isin(list(roads)))
@@ -113,6 +144,9 @@ class Dataset:
     def gold_path(self) -> str:
         return self.path("road_windows")
 
+    def polls(self) -> DataFrame:
+        return read_table(self.spark, self.path("flow_polls"), schemas.FLOW_POLLS)
+
     def messages(self) -> DataFrame:
         return read_table(self.spark, self.topic_path, schemas.TOPIC)
 

@@ -4,8 +4,8 @@ Spark's own overwrite deletes old files before the new ones are in place, so a s
 data. Here every change goes to a fresh folder, and a small commit file then names the folders
 that make up the table. A reader sees the table before a change or after it, never in between.
 
-Nothing is ever deleted; :meth:`VersionedTable.superseded` lists what a retention policy may
-remove. A table has one writer at a time.
+Nothing is ever deleted; :func:`superseded_folders` lists what a retention policy may remove.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ import uuid
 from collections.abc import Iterable, Sequence
 from typing import Any, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tailback.errors import ConcurrentWrite
+from tailback.errors import ConcurrentWrite, WrongKindOfTable
 from tailback.sources.files import Folder
+from tailback.sources.frames import empty_frame
 
 COMMITS = "_commits"
 # A partition that has been appended to this often is rewritten in one piece.
@@ -31,37 +30,28 @@ _WHOLE_TABLE = ""
 
 
 class Partitioning(NamedTuple):
-    """How a table is divided: a folder name and the SQL that gives each row its value."""
+    """How a table is divided: a folder name and the SQL that gives each row its value.
+
+    Files are sorted by ``sorted_by``, so that a filter on its first column skips most row groups.
+    """
 
     name: str
     expression: str
+    sorted_by: Sequence[str] = ()
 
 
 def by_month(name: str, time: str) -> Partitioning:
     return Partitioning(name, f"left(string({time}), 7)")
 
 
-def by_day(name: str, time: str) -> Partitioning:
-    return Partitioning(name, f"coalesce(string(date({time})), 'none')")
+def by_day(name: str, time: str, sorted_by: Sequence[str] = ()) -> Partitioning:
+    return Partitioning(name, f"coalesce(string(date({time})), 'none')", sorted_by)
 
 
 def by_hour(name: str, time: str) -> Partitioning:
     return Partitioning(name, f"replace(left(string({time}), 13), ' ', 'T')")
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows as a frame in one partition, handed over as Arrow so that no task runs Python."""
-    layout = StructType.fromDDL(schema)
-    records = [dict(zip(layout.names, row)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(layout))
-    return spark.createDataFrame(table, layout).coalesce(1)
-
-
 class VersionedTable:
     """A table at ``path``, as of its newest commit or of ``version``.
 
@@ -121,11 +111,14 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._commit(self._write(rows), notes)
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable[str] = (), **notes: Any) -> None:
-        """Replace the partitions that ``rows`` fall into, and ``also`` even if they end up empty."""
-        emptied = set(also)
+    def replace_partitions(
+        self, rows: DataFrame, also: Iterable[str] = (), **notes: Any
+    ) -> list[str]:
+        """Replace and return the partitions that ``rows`` fall into. Drop the rest of ``also``."""
+        emptied, written = set(also), self._write(rows)
         kept = {key: names for key, names in self.partitions.items() if key not in emptied}
-        self._commit(kept | self._write(rows), notes)
+        self._commit(kept | written, notes)
+        return list(written)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table."""
@@ -145,12 +138,6 @@ class VersionedTable:
         others = stored.join(rows.alias("fresh"), same_key, "left_anti")
         self.replace_partitions(others.union(self._conform(rows)), **notes)
 
-    def superseded(self) -> list[str]:
-        """Data folders that this version no longer reads, abandoned attempts included."""
-        live = {name.split("/")[0] for names in self.partitions.values() for name in names}
-        written = (name for name in self._log.folder.names() if name.startswith("data-"))
-        return [f"{self.path}/{name}" for name in written if name not in live]
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``; one that they lack is null."""
         present = set(rows.columns)
@@ -168,10 +155,11 @@ class VersionedTable:
         if self.partitioning is None:
             rows.write.parquet(f"{self.path}/{name}")
             return {_WHOLE_TABLE: [name]}
-        column, expression = self.partitioning
+        column, expression, sorted_by = self.partitioning
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
         divided = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
-        divided.write.partitionBy(column).parquet(f"{self.path}/{name}")
+        ordered = divided.sortWithinPartitions(column, *sorted_by)
+        ordered.write.partitionBy(column).parquet(f"{self.path}/{name}")
         entries = self._log.folder.names(name)
         return {entry.partition("=")[2]: [f"{name}/{entry}"] for entry in entries}
 
@@ -179,6 +167,16 @@ class VersionedTable:
         self._log.commit({"partitions": partitions, "notes": self.notes | notes})
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that a table's newest version does not read, abandoned attempts included."""
+    commits = CommitLog(spark, path)
+    if "partitions" not in commits.entry:
+        raise WrongKindOfTable(f"{path} is not a versioned table")
+    live = {name.split("/")[0] for names in commits.entry["partitions"].values() for name in names}
+    written = (name for name in commits.folder.names() if name.startswith("data-"))
+    return [f"{commits.folder.path}/{name}" for name in written if name not in live]
+
+
 class CommitLog:
     """Numbered JSON entries in a folder, each of which appears in one atomic step."""
 
@@ -204,7 +202,7 @@ class CommitLog:
     def new_data_folder(self) -> str:
         """A name for the next commit's data that no earlier attempt has used."""
         if not self.version and any(not name.startswith("data-") for name in self.folder.names()):
-            raise FileExistsError(f"{self.folder.path} holds files that a commit would hide")
+            raise WrongKindOfTable(f"{self.folder.path} holds files that a commit would hide")
         self.folder.create(COMMITS)
         return f"data-{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 

@@ -83,6 +83,7 @@ def start_gold(
     pace: Pace = CONTINUOUS,
     window_seconds: int = clock.WINDOW_SECONDS,
     delay_seconds: int = WATERMARK_SECONDS,
+    *,
     close_when_idle: bool = True,
 ) -> StreamingQuery:
     """Stream silver into gold: 30-second means per road, closed by a one-minute watermark.

@@ -13,8 +13,9 @@ from tailback.models.store import ModelStore
 from tailback.operators.examples import lookback_examples
 from tailback.operators.scaling import fit_ranges, unscaled
 from tailback.operators.series import road_series
+from tailback.sources.frames import small_frame
 from tailback.sources.tables import read_gold, stream_gold
-from tailback.sources.versioned import VersionedTable, small_frame
+from tailback.sources.versioned import VersionedTable
 from tailback.streaming.runner import Batch, Pace, log, start_batches
 
 HOURLY = Pace(seconds=3600)
