@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tailback.errors import TailbackError
 from tailback.jobs import forecasts, gold, horizons, ingest, lookups, training
 from tailback.jobs.results import JobResult
+from tailback.models.fitting import TrainingSettings
 from tailback.models.forecasting import FILLS
 from tailback.plans import catalogue
 from tailback.session import build_session
@@ -128,18 +129,18 @@ def _add_pace(parser: argparse.ArgumentParser, default: Pace) -> None:
 
 def _add_model_settings(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("model settings")
-    for part, settings in dataclasses.asdict(training.TrainingSettings()).items():
+    for part, settings in dataclasses.asdict(TrainingSettings()).items():
         for name, value in settings.items():
             flag = _flag(f"{part}_{name}")
             group.add_argument(flag, type=type(value), default=value, metavar=str(value))
 
 
-def _model_settings(options: argparse.Namespace) -> training.TrainingSettings:
+def _model_settings(options: argparse.Namespace) -> TrainingSettings:
     parts = {
         part: type(settings)(**{name: getattr(options, f"{part}_{name}") for name in vars(settings)})
-        for part, settings in vars(training.TrainingSettings()).items()
+        for part, settings in vars(TrainingSettings()).items()
     }
-    return training.TrainingSettings(**parts)
+    return TrainingSettings(**parts)
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:

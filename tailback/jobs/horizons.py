@@ -21,6 +21,10 @@ from tailback.session import materialize, side_by_side
 from tailback.sources.tables import read_gold
 
 FIVE_MINUTE_MODEL = "Five_Minute"
+FIVE_MINUTE_FORECASTS = (
+    "road_id string, last_update timestamp_ntz, predicted_timestamp timestamp_ntz, "
+    "current_congestion_index double, predicted_congestion_index double"
+)
 
 
 def _predict_index(model: Model, rows: DataFrame) -> DataFrame:
@@ -37,12 +41,13 @@ def train_five_minute_forecaster(spark: SparkSession, gold: str, models: str) ->
     """Train, save and test a model whose target really lies five minutes ahead."""
     pairs = materialize(examples.horizon_examples(road_series(read_gold(spark, gold), [INDEX])))
     training, test = pairs.where("split = 'train'"), pairs.where("split = 'test'")
-    if training.isEmpty():
-        predictions = _no_predictions(test)
-    else:
+    trained = not training.isEmpty()
+    if trained:
         model = fit_linear(training)
         ModelStore(spark, models).save(FIVE_MINUTE_MODEL, model)
         predictions = materialize(_predict_index(model, test))
+    else:
+        predictions = _no_predictions(test)
     rows = predictions.select(
         "road_id",
         "last_update",
@@ -51,7 +56,8 @@ def train_five_minute_forecaster(spark: SparkSession, gold: str, models: str) ->
         "actual",
         "predicted",
     )
-    return finished("train five-minute forecaster", rows, metrics=metrics_report(rows))
+    scores = metrics_report(rows)
+    return finished("train five-minute forecaster", rows, trained=trained, metrics=scores)
 
 
 def forecast_five_minutes(spark: SparkSession, gold: str, models: str) -> JobResult:

@@ -1,13 +1,4 @@
-"""Random forests as node tables: one for all roads, or one for every road.
-
-Spark ML grows a forest level by level with a job for every few thousand nodes, which is hopeless
-for 200 trees of depth 20. Here Spark deals the examples into *groves* instead, and each task grows
-its grove's trees to full depth ("pasting"; Breiman, 1999). Every example is used, and a small
-training set gives the classic forest in which each tree draws from all of it.
-
-If even one tree's share is too much for a task, Spark ML first fits a *trunk*: the top splits,
-common to all trees. Each task then grows only what lies below one leaf of the trunk.
-"""
+"""Random forests as node tables, and their scoring: one for all roads, or one for every road."""
 
 from __future__ import annotations
 
@@ -15,19 +6,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.errors import ModelMismatch, ModelUnavailable
 from tailback.models.base import apply_to_inputs, as_matrix
-from tailback.models.trees import NODE_TYPES, ForestSettings, LinkedTrees, grow
-from tailback.session import materialize, work_folder
+from tailback.models.trees import NODE_TYPES, LinkedTrees
+from tailback.session import materialize
 
 # What a forest's forecasts claim; a fixed figure, not a measurement.
 FOREST_CONFIDENCE = 0.85
@@ -42,18 +30,6 @@ _NODE_ARRAYS = ", ".join(
 GROVES = f"road_id string, {_NODE_ARRAYS}"
 
 
-@dataclass(frozen=True)
-class GroveSizes:
-    """How the growing is divided."""
-
-    # Above this many examples, trees draw from disjoint shards instead of from all.
-    examples_per_tree: int = 4096
-    # A grove is about this much work, counted as examples times trees.
-    draws_per_grove: int = 25_000
-    # No task holds more examples than this.
-    examples_per_task: int = 100_000
-
-
 @dataclass(frozen=True, eq=False)
 class Forest:
     """A forest whose output is the mean over its trees of the leaf that an input reaches."""
@@ -65,7 +41,7 @@ class Forest:
     max_broadcast_nodes: int = MAX_BROADCAST_NODES
 
     @cached_property
-    def _trees(self) -> list:
+    def _trees(self) -> list[Row]:
         trees = self.nodes.groupBy("tree_no").agg(
             F.count("*").alias("size"), F.max("input_no").alias("widest")
         )
@@ -124,113 +100,13 @@ def broadcast_nodes(part: DataFrame) -> Broadcast:
         raise ModelMismatch(str(error)) from error
 
 
-def _leaf_sums(linked: Broadcast):
+def _leaf_sums(linked: Broadcast) -> Column:
     return apply_to_inputs(lambda: linked.value.leaf_sums)
 
 
-def _deal(examples: DataFrame, lot: str, settings: ForestSettings, sizes: GroveSizes) -> DataFrame:
-    """Copy each example to its groves, given the ``training_count`` of the forest it belongs to.
-
-    The examples are cut into shards by the SQL expression ``lot``. A shard that has many trees to
-    grow is shared by several groves. Of ``groves``, number ``g`` grows trees g, g + groves, ...
-    """
-    trees = settings.trees
-    shards = f"least({trees}, ceil(training_count / {sizes.examples_per_tree}))"
-    draws = f"training_count / shards * {trees} / shards"
-    copies = f"least({trees} DIV shards, ceil({draws} / {sizes.draws_per_grove}))"
-    return (
-        examples.selectExpr("*", f"{shards} AS shards")
-        .selectExpr("*", f"int(shards * {copies}) AS groves")
-        .selectExpr(
-            "road_id",
-            "target_ts",
-            "CAST(inputs AS array<float>) AS inputs",
-            "target",
-            "root",
-            "groves",
-            f"explode(sequence(int(pmod({lot}, shards)), groves - 1, int(shards))) AS grove",
-        )
-    )
-
-
-def _grow_grove(examples: pa.Table, settings: ForestSettings) -> pa.Table:
-    # The order of arrival must not matter, or a repeated task would grow other trees.
-    examples = examples.sort_by([("road_id", "ascending"), ("target_ts", "ascending")])
-    grove, groves, root = (examples[name][0].as_py() for name in ("grove", "groves", "root"))
-    trees = np.arange(grove, settings.trees, groves)
-    return grow(as_matrix(examples["inputs"]), examples["target"].to_numpy(), trees, settings, root)
-
-
-def _task_count(spark: SparkSession, training_count: int, sizes: GroveSizes) -> int:
-    """Growing costs far more than its input's size suggests, so Spark is told how to divide it."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(4 * cores, training_count // sizes.examples_per_task)
-
-
-def fit_forest(
-    training: DataFrame,
-    training_count: int,
-    settings: ForestSettings = ForestSettings(),
-    sizes: GroveSizes = GroveSizes(),
-) -> Forest:
-    """One forest on all ``training`` examples. Its nodes are grown when first used or saved."""
-    training = training.withColumns({"training_count": F.lit(training_count), "root": F.lit(0)})
-    trunk = None
-    if training_count > settings.trees * sizes.examples_per_task:
-        trunk, training = _below_trunk(training, settings, settings.trees * sizes.examples_per_task)
-    nodes = (
-        _deal(training, f"xxhash64(road_id, target_ts, {settings.seed})", settings, sizes)
-        .repartition(_task_count(training.sparkSession, training_count, sizes), "root", "grove")
-        .groupBy("root", "grove")
-        .applyInArrow(lambda rows: _grow_grove(rows, settings), schemas.FOREST_NODES)
-    )
-    if trunk is None:
-        return Forest(nodes)
-    nodes = materialize(nodes)
-    in_every_tree = trunk.withColumn("tree_no", F.expr(f"explode(sequence(0, {settings.trees - 1}))"))
-    not_regrown = in_every_tree.join(nodes, ["tree_no", "node_no"], "left_anti")
-    return Forest(nodes.unionByName(not_regrown))
-
-
-def _below_trunk(
-    training: DataFrame, settings: ForestSettings, max_leaf_examples: int
-) -> tuple[DataFrame, DataFrame]:
-    """Fit the trunk; return its nodes, and the examples with the leaf they reach as ``root``.
-
-    A leaf stays above ``max_leaf_examples`` only if it is at full depth or has no split left. It
-    is then a finished leaf of every tree, valued at the mean of all its examples.
-    """
-    spark = training.sparkSession
-    fitted = DecisionTreeRegressor(
-        labelCol="target",
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=max(settings.min_split, settings.min_leaf, max_leaf_examples // 16),
-        seed=settings.seed,
-    ).fit(training.select("target", array_to_vector("inputs").alias("features")))
-    folder = work_folder(spark, "trunk")
-    fitted.save(folder)
-    saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
-
-    rows, pending = [], [(0, saved[0])]
-    while pending:
-        number, node = pending.pop()
-        if node.leftChild < 0:
-            root = number if node.rawCount <= max_leaf_examples else -1
-            rows.append((0, number, -1, -1, -1, 0.0, node.prediction, float(root)))
-        else:
-            left, right = 2 * number + 1, 2 * number + 2
-            split = (node.split.featureIndex, node.split.leftCategoriesOrThreshold[0])
-            rows.append((0, number, left, right, *split, node.prediction, -1.0))
-            pending += [(left, saved[node.leftChild]), (right, saved[node.rightChild])]
-    trunk = spark.createDataFrame(rows, f"{schemas.FOREST_NODES}, root double")
-    router = Forest(trunk.withColumn("node_value", F.col("root")))
-    routed = router.score(training, "root").withColumn("root", F.col("root").cast("int"))
-    return trunk.drop("root"), routed.where("root >= 0")
-
-
 @dataclass(frozen=True, eq=False)
 class RoadForests:
-    """A forest per road, stored as one row of node arrays per grove. It is joined, not broadcast."""
+    """A forest per road, as rows of node arrays. They grow with the roads and are joined."""
 
     kind: ClassVar[str] = "road_forests"
     confidence: ClassVar[float | None] = FOREST_CONFIDENCE
@@ -274,24 +150,3 @@ class RoadForests:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RoadForests:
         return cls(spark.read.schema(GROVES).parquet(path))
-
-
-def fit_road_forests(
-    training: DataFrame,
-    training_count: int,
-    settings: ForestSettings = ForestSettings(),
-    sizes: GroveSizes = GroveSizes(),
-) -> RoadForests:
-    """A forest for each road, from its own examples alone. A long road spans many groves."""
-
-    def grow_row(examples: pa.Table) -> pa.Table:
-        nodes = _grow_grove(examples, settings).combine_chunks()
-        arrays = (pa.ListArray.from_arrays([0, len(nodes)], c.chunk(0)) for c in nodes.columns)
-        return pa.table([examples["road_id"][:1], *arrays], ["road_id", *nodes.column_names])
-
-    return RoadForests(
-        _deal(training.withColumn("root", F.lit(0)), "example_no", settings, sizes)
-        .repartition(_task_count(training.sparkSession, training_count, sizes), "road_id", "grove")
-        .groupBy("road_id", "grove")
-        .applyInArrow(grow_row, GROVES)
-    )

@@ -1,0 +1,175 @@
+"""Growing random forests: one for all roads, or one for every road.
+
+Spark ML grows a forest level by level, with a shuffle for every few thousand nodes, which is far
+too slow for 200 trees of depth 20. Here Spark deals the examples into *groves* in one shuffle, and
+each task grows its grove's trees to full depth ("pasting"; Breiman, 1999). Every example is used,
+and a small training set gives the classic forest in which each tree draws from all of it.
+
+If even one tree's share is too much for a task, Spark ML first fits a *trunk*: the top splits,
+common to all trees. Each task then grows only what lies below one leaf of the trunk.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tailback import schemas
+from tailback.models.base import as_matrix
+from tailback.models.forest import GROVES, Forest, RoadForests
+from tailback.models.trees import ForestSettings, grow
+from tailback.session import materialize, work_folder
+from tailback.sources.frames import small_frame
+
+# A leaf of the trunk holds at least this share of the most that may be grown below one leaf.
+_LEAST_TRUNK_LEAF_SHARE = 1 / 16
+_FINISHED = -1
+
+
+@dataclass(frozen=True)
+class GroveSizes:
+    """How the growing is divided."""
+
+    # Above this many examples, trees draw from disjoint shards instead of from all.
+    examples_per_tree: int = 4096
+    # A grove is about this much work, counted as examples times trees.
+    draws_per_grove: int = 25_000
+    # Above this many examples per tree, the forest gets a trunk.
+    examples_per_task: int = 100_000
+
+
+def fit_forest(
+    training: DataFrame,
+    training_count: int,
+    settings: ForestSettings = ForestSettings(),
+    sizes: GroveSizes = GroveSizes(),
+) -> Forest:
+    """One forest on all ``training`` examples. Its nodes are grown when first used or saved."""
+    training = training.withColumns({"training_count": F.lit(training_count), "root": F.lit(0)})
+    most_below_one_root = settings.trees * sizes.examples_per_task
+    trunk = None
+    if training_count > most_below_one_root:
+        trunk = _fit_trunk(training, settings, most_below_one_root)
+        training = _below_trunk(training, trunk)
+    nodes = (
+        _deal(training, f"xxhash64(road_id, target_ts, {settings.seed})", settings, sizes)
+        .repartition(_task_count(training.sparkSession, training_count, sizes), "root", "grove")
+        .groupBy("root", "grove")
+        .applyInArrow(lambda rows: _grow_grove(rows, settings), schemas.FOREST_NODES)
+    )
+    return Forest(nodes if trunk is None else _graft(materialize(nodes), trunk, settings.trees))
+
+
+def fit_road_forests(
+    training: DataFrame,
+    training_count: int,
+    settings: ForestSettings = ForestSettings(),
+    sizes: GroveSizes = GroveSizes(),
+) -> RoadForests:
+    """A forest for each road, from its own examples alone. A long road spans many groves."""
+
+    def grow_row(examples: pa.Table) -> pa.Table:
+        nodes = _grow_grove(examples, settings).combine_chunks()
+        arrays = (pa.ListArray.from_arrays([0, len(nodes)], c.chunk(0)) for c in nodes.columns)
+        return pa.table([examples["road_id"][:1], *arrays], ["road_id", *nodes.column_names])
+
+    # Most roads are short, so most examples are drawn by every tree of their forest.
+    tasks = _task_count(training.sparkSession, training_count * settings.trees // 4, sizes)
+    return RoadForests(
+        _deal(training.withColumn("root", F.lit(0)), "example_no", settings, sizes)
+        .repartition(tasks, "road_id", "grove")
+        .groupBy("road_id", "grove")
+        .applyInArrow(grow_row, GROVES)
+    )
+
+
+def _deal(examples: DataFrame, lot: str, settings: ForestSettings, sizes: GroveSizes) -> DataFrame:
+    """Copy each example to its groves, given the ``training_count`` of the forest it belongs to.
+
+    The examples are cut into shards by the SQL expression ``lot``. A shard that has many trees to
+    grow is shared by several groves. Of ``groves``, number ``g`` grows trees g, g + groves, ...
+    """
+    trees = settings.trees
+    shards = f"least({trees}, ceil(training_count / {sizes.examples_per_tree}))"
+    draws = f"training_count / shards * {trees} / shards"
+    copies = f"least({trees} DIV shards, ceil({draws} / {sizes.draws_per_grove}))"
+    return (
+        examples.selectExpr("*", f"{shards} AS shards")
+        .selectExpr("*", f"int(shards * {copies}) AS groves")
+        .selectExpr(
+            "road_id",
+            "target_ts",
+            "CAST(inputs AS array<float>) AS inputs",
+            "target",
+            "root",
+            "groves",
+            f"explode(sequence(int(pmod({lot}, shards)), groves - 1, int(shards))) AS grove",
+        )
+    )
+
+
+def _grow_grove(examples: pa.Table, settings: ForestSettings) -> pa.Table:
+    # The order of arrival must not matter, or a repeated task would grow other trees.
+    examples = examples.sort_by([("road_id", "ascending"), ("target_ts", "ascending")])
+    grove, groves, root = (examples[name][0].as_py() for name in ("grove", "groves", "root"))
+    trees = np.arange(grove, settings.trees, groves)
+    return grow(as_matrix(examples["inputs"]), examples["target"].to_numpy(), trees, settings, root)
+
+
+def _task_count(spark: SparkSession, draws: int, sizes: GroveSizes) -> int:
+    """Growing costs far more than its input's size suggests, so Spark is told how to divide it."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(4 * cores, draws // sizes.examples_per_task), 256 * cores)
+
+
+def _fit_trunk(training: DataFrame, settings: ForestSettings, most_per_leaf: int) -> DataFrame:
+    """The trunk's nodes. A leaf that is to be grown further has its own number as ``root``.
+
+    A leaf stays above ``most_per_leaf`` examples only if it is at full depth or has no split left.
+    It is then a finished leaf of every tree, valued at the mean of all its examples.
+    """
+    spark = training.sparkSession
+    least_per_leaf = int(most_per_leaf * _LEAST_TRUNK_LEAF_SHARE)
+    fitted = DecisionTreeRegressor(
+        labelCol="target",
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=max(settings.min_split, settings.min_leaf, least_per_leaf),
+        seed=settings.seed,
+    ).fit(training.select("target", array_to_vector("inputs").alias("features")))
+    # PySpark shows a tree's nodes only in its saved form.
+    folder = work_folder(spark, "trunk")
+    fitted.save(folder)
+    saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
+
+    rows, pending = [], [(0, saved[0])]
+    while pending:
+        number, node = pending.pop()
+        if node.leftChild < 0:
+            root = number if node.rawCount <= most_per_leaf else _FINISHED
+            rows.append((0, number, -1, -1, -1, 0.0, node.prediction, root))
+        else:
+            left, right = 2 * number + 1, 2 * number + 2
+            split = (node.split.featureIndex, node.split.leftCategoriesOrThreshold[0])
+            rows.append((0, number, left, right, *split, node.prediction, _FINISHED))
+            pending += [(left, saved[node.leftChild]), (right, saved[node.rightChild])]
+    return small_frame(spark, rows, f"{schemas.FOREST_NODES}, root int")
+
+
+def _below_trunk(training: DataFrame, trunk: DataFrame) -> DataFrame:
+    """The examples that reach an unfinished leaf of the trunk, with that leaf as ``root``."""
+    router = Forest(trunk.withColumn("node_value", F.col("root").cast("double")))
+    routed = router.score(training, "root").withColumn("root", F.col("root").cast("int"))
+    return routed.where(F.col("root") != _FINISHED)
+
+
+def _graft(branches: DataFrame, trunk: DataFrame, trees: int) -> DataFrame:
+    """Every tree's branches, with a copy of the trunk above them."""
+    tree_no = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
+    trunks = trunk.drop("root").withColumn("tree_no", tree_no)
+    return branches.unionByName(trunks.join(branches, ["tree_no", "node_no"], "left_anti"))

@@ -17,6 +17,8 @@ LAYER_KINDS = tuple(_GATES)
 
 
 class Layer(NamedTuple):
+    """The shape of one layer; its weights are kept apart, in the network's flat array."""
+
     kind: str
     inputs: int
     units: int
@@ -25,7 +27,8 @@ class Layer(NamedTuple):
     def shapes(self) -> list[tuple[int, int]]:
         width = _GATES[self.kind] * self.units
         memory = self.units if self.kind in RECURRENT_KINDS else 0
-        return [(self.inputs, width), (memory, width), (width, 1), (width * (self.kind == "gru"), 1)]
+        second_bias = width if self.kind == "gru" else 0
+        return [(self.inputs, width), (memory, width), (width, 1), (second_bias, 1)]
 
 
 def unpack(layers: Sequence[Layer], weights: np.ndarray) -> list[list[np.ndarray]]:
@@ -39,7 +42,7 @@ def unpack(layers: Sequence[Layer], weights: np.ndarray) -> list[list[np.ndarray
     return unpacked
 
 
-def initial_weights(layers: Sequence[Layer], seed: int) -> np.ndarray:
+def initial_weights(layers: Sequence[Layer], seed: int, output_bias: float = 0.0) -> np.ndarray:
     """Glorot-uniform kernels, orthogonal recurrent kernels, and forget gates that start open."""
     random = np.random.default_rng(seed)
     weights = np.zeros(sum(rows * columns for layer in layers for rows, columns in layer.shapes))
@@ -49,6 +52,8 @@ def initial_weights(layers: Sequence[Layer], seed: int) -> np.ndarray:
             recurrent[:] = np.linalg.qr(random.normal(size=recurrent.shape[::-1]))[0].T
         if layer.kind == "lstm":
             bias[layer.units : 2 * layer.units] = 1
+        elif layer.kind == "linear":
+            bias[:] = output_bias
     return weights
 
 
@@ -61,10 +66,12 @@ def _squash(values: np.ndarray) -> None:
 
 
 def _over_steps(activations: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """The slope in a kernel, summed over all steps and examples."""
     return (activations @ slopes.swapaxes(1, 2)).sum(axis=0)
 
 
 def _lstm(x, kernel, recurrent, bias, _):
+    """The gates are, in order: input (``enter``), forget (``keep``), ``fresh`` and output."""
     steps, units, count = len(x), len(recurrent), x.shape[2]
     gates = kernel.T @ x
     gates += bias
@@ -92,13 +99,15 @@ def _lstm(x, kernel, recurrent, bias, _):
             slopes[step, :3] *= by_cell
             slopes[step, 3] *= by_hidden
             if step:
-                by_hidden, by_cell = recurrent @ flat[step] + upstream[step - 1], by_cell * keep[step]
+                by_hidden = recurrent @ flat[step] + upstream[step - 1]
+                by_cell = by_cell * keep[step]
         return flat, _over_steps(hidden[1:-1], flat[1:]), 0
 
     return hidden[1:], backward
 
 
 def _gru(x, kernel, recurrent, bias, recurrent_bias):
+    """The gates are update (``keep``), ``reset`` and ``fresh``; the reset applies after ``U``."""
     steps, units, count = len(x), len(recurrent), x.shape[2]
     gates = kernel.T @ x
     gates += bias
@@ -148,6 +157,7 @@ _APPLY = {"lstm": _lstm, "gru": _gru, "relu": _relu, "linear": _linear}
 
 
 def _forward(layers, weights, inputs, dropout=0.0, random=None):
+    """The outputs, and for each layer what the backward pass needs."""
     x = np.ascontiguousarray(inputs.T, weights.dtype).reshape(-1, layers[0].inputs, len(inputs))
     tape = []
     for layer, arrays in zip(layers, unpack(layers, weights)):
@@ -169,7 +179,14 @@ def predict(layers: Sequence[Layer], weights: np.ndarray, inputs: np.ndarray) ->
     return np.concatenate([np.empty(0), *(_forward(layers, weights, x)[0] for x in batches)])
 
 
-def gradient(layers, weights, inputs, targets, dropout=0.0, random=None):
+def gradient(
+    layers: Sequence[Layer],
+    weights: np.ndarray,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    dropout: float = 0.0,
+    random: np.random.Generator | None = None,
+) -> tuple[float, np.ndarray]:
     """A batch's sum of squared errors, and the slope of their mean in each weight."""
     outputs, tape = _forward(layers, weights, inputs, dropout, random)
     errors = outputs - targets

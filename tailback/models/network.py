@@ -1,39 +1,25 @@
-"""Layered networks: their stored form, their scoring, and data-parallel training.
-
-Training follows local SGD with model averaging (Zinkevich et al., 2010): in each epoch every
-shard of the examples improves its own copy of the weights, and Spark averages the copies. An epoch
-is one job over checkpointed shards, so a lost executor costs one shard's epoch.
-"""
+"""Layered networks: their architectures, their stored form and their scoring."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from functools import partial
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tailback import schemas
 from tailback.errors import ModelMismatch
-from tailback.models.base import apply_to_inputs, as_matrix
-from tailback.models.layers import (
-    LAYER_KINDS,
-    RECURRENT_KINDS,
-    Layer,
-    gradient,
-    initial_weights,
-    predict,
-    unpack,
-)
-from tailback.session import materialize
+from tailback.models.base import apply_to_inputs
+from tailback.models.layers import LAYER_KINDS, RECURRENT_KINDS, Layer, predict, unpack
 from tailback.sources.files import Folder
+from tailback.sources.frames import arrow_table
 
 # The two recurrent layers of each named network, their widths, and the rectified layer on top.
 ARCHITECTURES = {
@@ -49,14 +35,7 @@ DENSE_UNITS = 16
 MAX_LAYERS = 128
 MAX_WEIGHTS_PER_LAYER = 250_000
 
-# A shard has enough examples to make progress alone, and few enough to finish an epoch soon.
-MIN_SHARD_EXAMPLES = 4096
-MAX_SHARD_EXAMPLES = 1_000_000
-
 _ARRAYS = ("kernel", "recurrent_kernel", "bias", "recurrent_bias")
-_ADAM_DECAY = (0.9, 0.999)
-_ADAM_EPSILON = 1e-7
-_TALLY = "shard int, tally binary"
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,10 +49,8 @@ class Network:
     weights: np.ndarray
 
     def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
-        layers, weights = self.layers, self.weights.astype(np.float64)
-        return frame.withColumn(
-            output, apply_to_inputs(lambda: lambda inputs: predict(layers, weights, inputs))
-        )
+        in_double_precision = partial(predict, self.layers, self.weights.astype(np.float64))
+        return frame.withColumn(output, apply_to_inputs(lambda: in_double_precision))
 
     def check_input(self, steps: int, features: int) -> None:
         first = self.layers[0]
@@ -83,16 +60,13 @@ class Network:
 
     def save(self, spark: SparkSession, path: str, name: str) -> None:
         """Write one small Parquet file. It takes no Spark job, so training can do it often."""
+        weights = unpack(self.layers, self.weights.astype(np.float64))
         rows = [
-            dict(model_name=name, layer_no=number, layer_kind=kind, n_inputs=inputs, n_units=units)
-            | {column: array.ravel().astype(np.float64) for column, array in zip(_ARRAYS, arrays)}
-            for number, ((kind, inputs, units), arrays) in enumerate(
-                zip(self.layers, unpack(self.layers, self.weights)), start=1
-            )
+            (name, number, *layer, *(array.ravel() for array in arrays))
+            for number, (layer, arrays) in enumerate(zip(self.layers, weights), start=1)
         ]
-        layout = to_arrow_schema(StructType.fromDDL(schemas.NETWORK_LAYERS))
         content = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist(rows, layout), content, use_dictionary=False)
+        pq.write_table(arrow_table(rows, schemas.NETWORK_LAYERS), content, use_dictionary=False)
         Folder(spark, path).write("layers.parquet", content.getvalue().to_pybytes())
 
     @classmethod
@@ -103,8 +77,8 @@ class Network:
 
 def read_networks(layers: DataFrame) -> dict[str, Network]:
     """The networks of a layer table by name, each checked for a consistent shape."""
-    size = " + ".join(f"size({name})" for name in _ARRAYS)
-    bounded = {name: F.expr(f"if({size} <= {MAX_WEIGHTS_PER_LAYER}, {name}, NULL)") for name in _ARRAYS}
+    is_small = sum(F.size(name) for name in _ARRAYS) <= MAX_WEIGHTS_PER_LAYER
+    bounded = {name: F.when(is_small, F.col(name)) for name in _ARRAYS}
     rows = layers.withColumns(bounded).limit(MAX_LAYERS + 1).collect()
     if len(rows) > MAX_LAYERS:
         raise ModelMismatch(f"the networks have more than {MAX_LAYERS} layers in all")
@@ -115,7 +89,7 @@ def read_networks(layers: DataFrame) -> dict[str, Network]:
     return {name: _assemble([row for row in rows if row.model_name == name]) for name in names}
 
 
-def _assemble(rows: Sequence) -> Network:
+def _assemble(rows: Sequence[Row]) -> Network:
     layers = tuple(Layer(row.layer_kind, row.n_inputs, row.n_units) for row in rows)
     widths_after = [layer.inputs for layer in layers[1:]] + [1]
     for row, layer, width_after in zip(rows, layers, widths_after):
@@ -129,133 +103,8 @@ def _assemble(rows: Sequence) -> Network:
     return Network(layers, np.concatenate([row[name] for row in rows for name in _ARRAYS]))
 
 
-@dataclass(frozen=True)
-class NetworkSettings:
-    """How recurrent networks are trained: Adam on squared error, with early stopping."""
-
-    max_epochs: int = 100
-    patience: int = 15
-    dropout: float = 0.2
-    batch_size: int = 64
-    learning_rate: float = 0.003
-    seed: int = 42
-
-
-class Epoch(NamedTuple):
-    epoch: int
-    training_loss: float
-    validation_loss: float
-
-
 def recurrent_layers(name: str, features: int) -> tuple[Layer, ...]:
     """The layers of one of :data:`ARCHITECTURES`."""
     kinds = (*ARCHITECTURES[name], "relu", "linear")
     widths = (features, *RECURRENT_UNITS, DENSE_UNITS, 1)
     return tuple(Layer(*layer) for layer in zip(kinds, widths, widths[1:]))
-
-
-def shard_examples(examples: DataFrame, training_count: int) -> DataFrame:
-    """Deal the examples evenly into shuffled shards, so that each sees many roads and times."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    shards = max(
-        min(math.ceil(training_count / MIN_SHARD_EXAMPLES), cores),
-        math.ceil(training_count / MAX_SHARD_EXAMPLES),
-    )
-    dealt = examples.selectExpr(
-        "xxhash64(road_id, target_ts) AS lot",
-        "CAST(inputs AS array<float>) AS inputs",
-        "float(target) AS target",
-        "split = 'train' AS is_training",
-    )
-    return materialize(dealt.repartition(shards, "lot").sortWithinPartitions("lot"))
-
-
-def fit_network(
-    shards: DataFrame,
-    layers: tuple[Layer, ...],
-    settings: NetworkSettings = NetworkSettings(),
-    on_best: Callable[[Network], None] = lambda network: None,
-    fan_in: int = 32,
-) -> tuple[Network, list[Epoch]]:
-    """Train on :func:`shard_examples`, and return the weights with the lowest test loss.
-
-    ``on_best`` is given each network that tests better than all before it. No task, nor the
-    caller's process, receives more than ``fan_in`` copies of the weights.
-    """
-    weights = initial_weights(layers, settings.seed)
-    state = np.stack([weights, 0 * weights, 0 * weights]).astype(np.float32)
-    shard_count = shards.rdd.getNumPartitions()
-    shards = shards.withColumn("shard", F.spark_partition_id())
-    history: list[Epoch] = []
-    best, best_epoch, best_loss = Network(layers, weights), 0, math.inf
-    steps, training_loss = 0.0, math.nan
-
-    # Each pass tests the weights of the epoch just finished while it trains the next.
-    for finished in range(settings.max_epochs + 1):
-        task = _epoch_task(layers, state, steps, finished + 1, settings)
-        tally = _add_up(shards.mapInArrow(task, _TALLY), shard_count, fan_in)
-        trained, training_squares, tested, test_squares, weighted_steps = tally[:5]
-        if finished:
-            loss = float(test_squares / tested) if tested else training_loss
-            history.append(Epoch(finished, training_loss, loss))
-            if loss < best_loss:
-                best, best_epoch, best_loss = Network(layers, state[0]), finished, loss
-                on_best(best)
-            if finished - best_epoch >= settings.patience or finished == settings.max_epochs:
-                break
-        state = (tally[5:] / trained).reshape(state.shape).astype(np.float32)
-        steps, training_loss = float(weighted_steps / trained), float(training_squares / trained)
-    return best, history
-
-
-def _epoch_task(layers, state: np.ndarray, steps: float, epoch: int, settings: NetworkSettings):
-    """One shard's epoch. It returns sums, weighted by its examples, that add up across shards."""
-    size, dropout, rate = settings.batch_size, settings.dropout, settings.learning_rate
-    seed, trains = settings.seed, epoch <= settings.max_epochs
-    fast, slow = _ADAM_DECAY
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, step, sums, shard = state.copy(), steps, np.zeros(4), None
-        weights, mean, variance = own
-        for number, batch in enumerate(batches):
-            inputs, targets = as_matrix(batch["inputs"]), batch["target"].to_numpy()
-            is_training = batch["is_training"].to_numpy(zero_copy_only=False)
-            errors = predict(layers, state[0], inputs[~is_training]) - targets[~is_training]
-            sums[2:] += len(errors), errors @ errors
-
-            shard = batch["shard"][0].as_py()
-            random = np.random.default_rng([seed, epoch, shard, number])
-            order = random.permutation(np.flatnonzero(is_training & trains))
-            for first in range(0, len(order), size):
-                rows = order[first : first + size]
-                squares, slope = gradient(
-                    layers, weights, inputs[rows], targets[rows], dropout, random
-                )
-                sums[:2] += len(rows), squares
-                step += 1
-                mean += (1 - fast) * (slope - mean)
-                variance += (1 - slow) * (slope * slope - variance)
-                unbiased_rate = rate * math.sqrt(1 - slow**step) / (1 - fast**step)
-                weights -= unbiased_rate * mean / (np.sqrt(variance) + _ADAM_EPSILON)
-        if shard is not None:
-            tally = np.concatenate([sums, [step * sums[0]], own.ravel() * sums[0]])
-            yield _tally_row(shard, tally).to_batches()[0]
-
-    return run
-
-
-def _tally_row(shard: int, tally: np.ndarray) -> pa.Table:
-    return pa.table({"shard": pa.array([shard], pa.int32()), "tally": [tally.tobytes()]})
-
-
-def _sum_rows(tallies: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(tally) for tally in tallies.sort_by("shard")["tally"].to_pylist())
-
-
-def _add_up(tallies: DataFrame, count: int, fan_in: int) -> np.ndarray:
-    while count > fan_in:
-        tallies = tallies.groupBy(F.expr(f"int(shard DIV {fan_in}) AS parent")).applyInArrow(
-            lambda key, rows: _tally_row(key[0].as_py(), _sum_rows(rows)), _TALLY
-        )
-        count = math.ceil(count / fan_in)
-    return _sum_rows(tallies.toArrow())

@@ -65,16 +65,14 @@ def as_of(moments: DataFrame, facts: DataFrame) -> DataFrame:
     the last fact of each day is carried into the days after it.
     """
     asked = moments.select("road_id", "moment").distinct().withColumn("asked", F.lit(True))
-    merged = (
-        facts.withColumn("asked", F.lit(False))
-        .unionByName(asked, allowMissingColumns=True)
-        .selectExpr("*", "date(moment) AS day")
-    )
+    merged = facts.withColumn("asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
     so_far = "PARTITION BY road_id, day ORDER BY moment, asked ROWS UNBOUNDED PRECEDING"
-    merged = merged.withColumn("fact", F.expr(f"last(fact) IGNORE NULLS OVER ({so_far})"))
+    rows = with_day(merged.where("road_id IS NOT NULL"), "moment").withColumn(
+        "fact", F.expr(f"last(fact) IGNORE NULLS OVER ({so_far})")
+    )
     overnight = Carry("max_by(fact, moment)", f"last({{0}}) IGNORE NULLS OVER ({EARLIER_DAYS})")
     return (
-        carry_over_days(merged, {"earlier_fact": overnight})
+        carry_over_days(rows, {"earlier_fact": overnight})
         .where("asked")
         .selectExpr("road_id", "moment", "coalesce(fact, earlier_fact) AS fact")
     )

@@ -11,9 +11,9 @@ from tailback.operators.joins import as_of, salted_join
 from tailback.operators.series import (
     IN_DAY,
     ROAD_DAY,
+    ROAD_WINDOW,
     in_days,
     newest_rows,
-    number_rows,
     own_rows,
     road_series,
     with_day,
@@ -96,9 +96,8 @@ def history(gold: DataFrame, hours: float = HISTORY_HOURS) -> DataFrame:
         .join(days.hint("merge"), ROAD_DAY)
         .where(_within_hours("window_start", F.lit(hours)))
     )
-    return number_rows(recent).selectExpr(
-        "road_id", "window_start", "position AS point_no", SPEED, INDEX
-    )
+    numbered = in_days(recent.select(*ROAD_WINDOW, SPEED, INDEX))
+    return numbered.selectExpr(*ROAD_WINDOW, "position AS point_no", SPEED, INDEX)
 
 
 def history_requests(requests: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def read_replies(polls: DataFrame, source: str = FLOW_SOURCE) -> DataFrame:
     return polls.withColumn("reply", json_object(F.col("body"), schemas.FLOW_REPLY)).select(
         "poll_id",
         "polled_at",
+        "http_status",
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "failed")
         .when(flow.isNull(), "no_flow_data")
         .alias("problem"),
@@ -45,6 +46,23 @@ def read_replies(polls: DataFrame, source: str = FLOW_SOURCE) -> DataFrame:
     )
 
 
+def poll_health(polls: DataFrame) -> DataFrame:
+    """Per road and UTC hour, how many polls gave a message and why the others did not."""
+    problem, status = F.col("problem"), F.col("http_status")
+    return (
+        read_replies(polls)
+        .withColumn("poll_hour", clock.period_start("polled_at", clock.HOUR_SECONDS))
+        .groupBy("segment_id", "poll_hour")
+        .agg(
+            F.count("*").alias("poll_count"),
+            F.count_if(problem.isNull()).alias("usable_count"),
+            F.count_if(status.isNull()).alias("timeout_count"),
+            F.count_if(status != HTTP_OK).alias("error_status_count"),
+            F.count_if(problem == "no_flow_data").alias("no_flow_data_count"),
+        )
+    )
+
+
 def encode(reports: DataFrame) -> DataFrame:
     """Add the topic's ``msg_key`` and JSON ``msg_value`` to rows with the nine message fields."""
     fields = F.struct(*schemas.MESSAGE_FIELDS)

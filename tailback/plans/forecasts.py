@@ -128,6 +128,13 @@ def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest_models(spark, Dataset(spark, data_dir).gold_path, data_dir).rows
 
 
+def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's MAE, RMSE and R² on each road's test period, to head its chart."""
+    series = road_series(Dataset(spark, data_dir).gold())
+    replayed = forecasting.backtest(series, ExportedModels(spark, data_dir).forecasters())
+    return monitoring.metrics(replayed, "model", "road_id")
+
+
 def messages_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver, gold and forecasts from the raw messages, and return the forecasts."""
     work, topic = work_folder(spark, "batch-chain"), Dataset(spark, data_dir).topic_path

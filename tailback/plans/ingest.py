@@ -80,6 +80,22 @@ SELECT poll_id, segment_id || '|' || timestamp_utc AS msg_key,
 FROM reports"""
 
 
+def flow_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per road and hour, how many polls were usable, timed out, were refused or held no data."""
+    return messages.poll_health(Dataset(spark, data_dir).polls())
+
+
+FLOW_POLL_HEALTH_SQL = """
+WITH replies AS (
+    SELECT *, json_type(try_cast(body AS JSON), '$.flowSegmentData') AS flow FROM flow_polls)
+SELECT segment_id, date_trunc('hour', polled_at) AS poll_hour, count(*) AS poll_count,
+       count(*) FILTER (http_status = 200 AND flow = 'OBJECT') AS usable_count,
+       count(*) FILTER (http_status IS NULL) AS timeout_count,
+       count(*) FILTER (http_status <> 200) AS error_status_count,
+       count(*) FILTER (http_status = 200 AND flow IS DISTINCT FROM 'OBJECT') AS no_flow_data_count
+FROM replies GROUP BY ALL"""
+
+
 def silver_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into silver and return that table: one row per message."""
     work = work_folder(spark, "silver-stream")

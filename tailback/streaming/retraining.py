@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.functions.numbers import TIE
-from tailback.jobs.training import LINEAR, TrainingSet, TrainingSettings, fit
 from tailback.models.base import Model
+from tailback.models.fitting import LINEAR, TrainingSet, TrainingSettings, check_names, fit
 from tailback.models.store import ModelStore
 from tailback.operators.examples import lookback_examples
 from tailback.operators.scaling import fit_ranges, unscaled
 from tailback.operators.series import road_series
+from tailback.session import materialize, side_by_side
 from tailback.sources.frames import small_frame
 from tailback.sources.tables import read_gold, stream_gold
 from tailback.sources.versioned import VersionedTable
@@ -30,28 +34,54 @@ def retraining_log(spark: SparkSession, models: str) -> VersionedTable:
     return VersionedTable(spark, f"{models}/_reports/retraining", schema)
 
 
-def _errors(model: Model, examples: DataFrame, name: str) -> DataFrame:
+def _test_errors(model: Model, examples: DataFrame, name: str) -> DataFrame:
     error = unscaled(F.col("predicted")) - F.col("target_index")
     scored = model.score(examples.where("split = 'test'"))
     return scored.select("road_id", "target_ts", error.alias(name))
 
 
-def _compare(
-    candidate: Model, data: TrainingSet, series: DataFrame, store: ModelStore, name: str
-) -> tuple[int, float | None, float | None]:
-    """How many test examples both models can score, and each one's error on them.
+def _saved_errors(series: DataFrame, store: ModelStore, name: str) -> DataFrame | None:
+    """The saved model sees the test examples through its own scaler, as it would when serving."""
+    if name not in store.available():
+        return None
+    (saved,) = store.forecasters([name])
+    return materialize(_test_errors(saved.model, lookback_examples(series, saved.scaler), "saved"))
+
 
-    The saved model sees them through its own scaler, as it would when serving.
-    """
-    errors = _errors(candidate, data.examples, "candidate")
-    if name in store.available():
-        (saved,) = store.forecasters([name])
-        rival = _errors(saved.model, lookback_examples(series, saved.scaler), "saved")
-        errors = errors.join(rival, ["road_id", "target_ts"]).dropna()
+def _compare(candidate: DataFrame, saved: DataFrame | None) -> dict[str, Any]:
+    """Each model's error on the test examples that both can score."""
+    if saved is None:
+        errors = candidate.withColumn("saved", F.lit(None).cast("double"))
     else:
-        errors = errors.withColumn("saved", F.expr("double(NULL)"))
-    rmse = (F.expr(f"sqrt(avg({side} * {side}))") for side in ("candidate", "saved"))
-    return tuple(errors.agg(F.count("candidate"), *rmse).first())
+        errors = candidate.join(saved, ["road_id", "target_ts"]).dropna()
+    (row,) = errors.selectExpr(
+        "count(candidate) AS compared_examples",
+        "sqrt(avg(candidate * candidate)) AS candidate_rmse",
+        "sqrt(avg(saved * saved)) AS saved_rmse",
+    ).collect()
+    return row.asDict()
+
+
+def _attempt(
+    series: DataFrame, store: ModelStore, name: str, settings: TrainingSettings, token: str
+) -> dict[str, Any] | None:
+    """Fit a candidate and save it if it tests better. Without examples there is no attempt."""
+    data, saved_errors = side_by_side(
+        store.spark, [partial(TrainingSet.of, series), partial(_saved_errors, series, store, name)]
+    )
+    if not data.training_count:
+        return None
+    candidates = store.in_progress()
+    candidates.save(name, fit(name, data, settings).model)
+    candidate = candidates.load(name)
+    outcome = _compare(_test_errors(candidate, data.examples, "candidate"), saved_errors)
+    to_beat = outcome["saved_rmse"]
+    outcome["replaced"] = to_beat is None or outcome["candidate_rmse"] < to_beat - TIE
+    outcome["training_examples"] = data.training_count
+    if outcome["replaced"]:
+        scaler_version = store.save_scaler(fit_ranges(series))
+        store.save(name, candidate, scaler_version, batch=token, outcome=outcome)
+    return outcome
 
 
 def start_retraining(
@@ -64,35 +94,25 @@ def start_retraining(
     settings: TrainingSettings = TrainingSettings(),
 ) -> StreamingQuery:
     """Whenever gold has grown, fit a candidate on all of it and save it if it tests better."""
+    check_names([model])
     store, attempts = ModelStore(spark, models), retraining_log(spark, models)
-    candidates = store.in_progress()
-
-    def attempt(batch: Batch, new_rows: int) -> list | None:
-        series = road_series(read_gold(spark, gold))
-        data = TrainingSet.of(series)
-        if not data.training_count:
-            return None
-        candidates.save(model, fit(model, data, settings))
-        candidate = candidates.load(model)
-        compared, new_error, old_error = _compare(candidate, data, series, store, model)
-        replaced = old_error is None or new_error < old_error - TIE
-        outcome = [model, new_rows, data.training_count, compared, new_error, old_error, replaced]
-        if replaced:
-            scaler_version = store.save_scaler(fit_ranges(series))
-            store.save(model, candidate, scaler_version, batch=batch.token, outcome=outcome)
-        return outcome
 
     def apply(batch: Batch) -> None:
         new_rows = batch.rows.count()
         if not new_rows or not batch.is_new_to(attempts):
             return
-        # After a stop between saving and logging, the model itself tells what happened.
         notes = store.notes(model)
-        outcome = notes["outcome"] if notes.get("batch") == batch.token else attempt(batch, new_rows)
+        if notes.get("batch") == batch.token:
+            # The stream stopped between saving and logging; the model itself tells what happened.
+            outcome = notes["outcome"]
+        else:
+            series = road_series(read_gold(spark, gold))
+            outcome = _attempt(series, store, model, settings, batch.token)
         if outcome:
-            row = (attempts.version + 1, *outcome)
+            entry = {"attempt": attempts.version + 1, "model": model, "new_rows": new_rows} | outcome
+            row = [entry[column] for column in attempts.columns]
             attempts.append(small_frame(spark, [row], attempts.schema), batch=batch.token)
-            log.info("retraining: %s", dict(zip(attempts.columns, row)))
+            log.info("retraining: %s", entry)
 
     arrivals = stream_gold(spark, gold, pace.max_files).select("window_start")
     return start_batches(arrivals, progress, pace, apply)
