@@ -7,7 +7,6 @@ from functools import cached_property
 from typing import ClassVar
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,11 +76,11 @@ class Forest:
         total = F.lit(0.0)
         *earlier, last = self.parts()
         for part in earlier:
-            linked = broadcast_nodes(part)
-            frame = materialize(frame.withColumn(output, total + _leaf_sums(linked)))
-            linked.destroy()
+            shared = SharedTrees(part)
+            frame = materialize(frame.withColumn(output, total + shared.leaf_sums()))
+            shared.release()
             total = F.col(output)
-        total += _leaf_sums(broadcast_nodes(last))
+        total += SharedTrees(last).leaf_sums()
         return frame.withColumn(output, total / self.tree_count)
 
     def save(self, spark: SparkSession, path: str, name: str) -> None:
@@ -92,16 +91,26 @@ class Forest:
         return cls(spark.read.schema(schemas.FOREST_NODES).parquet(path))
 
 
-def broadcast_nodes(part: DataFrame) -> Broadcast:
-    """Send one of :meth:`Forest.parts` to the executors, ready to be walked."""
-    try:
-        return part.sparkSession.sparkContext.broadcast(LinkedTrees.of(part.toArrow()))
-    except ValueError as error:
-        raise ModelMismatch(str(error)) from error
+class SharedTrees:
+    """One of :meth:`Forest.parts`, sent once to every executor."""
 
+    def __init__(self, part: DataFrame):
+        try:
+            linked = LinkedTrees.of(part.toArrow())
+        except ValueError as error:
+            raise ModelMismatch(str(error)) from error
+        # Bare arrays, since an executor could not unpickle a class of this package.
+        self._arrays = part.sparkSession.sparkContext.broadcast(tuple(linked))
 
-def _leaf_sums(linked: Broadcast) -> Column:
-    return apply_to_inputs(lambda: linked.value.leaf_sums)
+    def in_task(self) -> LinkedTrees:
+        return LinkedTrees(*self._arrays.value)
+
+    def leaf_sums(self) -> Column:
+        """The sum over the trees of the leaf that each row's ``inputs`` reach."""
+        return apply_to_inputs(lambda: self.in_task().leaf_sums)
+
+    def release(self) -> None:
+        self._arrays.destroy()
 
 
 @dataclass(frozen=True, eq=False)

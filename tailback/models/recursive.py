@@ -20,7 +20,7 @@ from tailback.errors import ModelMismatch
 from tailback.functions.clock import WINDOW_SECONDS
 from tailback.functions.seasons import CALENDAR_FEATURES, calendar_columns
 from tailback.models.base import as_matrix
-from tailback.models.forest import Forest, broadcast_nodes
+from tailback.models.forest import Forest, SharedTrees
 from tailback.operators.examples import HORIZON_SECONDS, LOOKBACK
 from tailback.operators.features import FEATURES, MEASURE_OF, ROLLING_ROWS
 from tailback.operators.recent import TAIL_ROWS, tails
@@ -37,7 +37,7 @@ def recursive_forecast(
     parts = forest.parts()
     if len(parts) > 1:
         raise ModelMismatch("a recursive forecast needs a forest that fits in one broadcast")
-    linked, trees = broadcast_nodes(parts[0]), forest.tree_count
+    shared, trees = SharedTrees(parts[0]), forest.tree_count
 
     @F.arrow_udf("array<double>")
     def roll_forward(roads: pa.Array) -> pa.Array:
@@ -49,7 +49,7 @@ def recursive_forecast(
         for step in range(steps):
             features = _newest_features(values, last_known, calendar[:, step : step + LOOKBACK])
             inputs = ((features - lows) / spans).reshape(len(roads), -1)
-            output = linked.value.leaf_sums(inputs)[:, None] / trees
+            output = shared.in_task().leaf_sums(inputs)[:, None] / trees
             last_known[INDEX] = (output * spans[..., INDEX_NO] + lows[..., INDEX_NO]).clip(0, 1)
             values = {name: np.hstack([values[name], last_known[name]]) for name in values}
         path = values[INDEX][:, TAIL_ROWS:]

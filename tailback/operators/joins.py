@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.operators.series import EARLIER_DAYS, Carry, carry_over_days
+from tailback.operators.series import EARLIER_DAYS, Carry, carry_over_days, with_day
 
 # Bounds the broadcast of hot keys. Any other key has under a thousandth of the rows and is
 # joined as it is.
