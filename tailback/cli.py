@@ -137,7 +137,7 @@ def _add_model_settings(parser: argparse.ArgumentParser) -> None:
 
 def _model_settings(options: argparse.Namespace) -> TrainingSettings:
     parts = {
-        part: type(settings)(**{name: getattr(options, f"{part}_{name}") for name in vars(settings)})
+        part: type(settings)(**{key: getattr(options, f"{part}_{key}") for key in vars(settings)})
         for part, settings in vars(TrainingSettings()).items()
     }
     return TrainingSettings(**parts)
@@ -166,7 +166,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function)
-        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), function)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_options(command, function)
     return parser
 
 

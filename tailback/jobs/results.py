@@ -42,6 +42,11 @@ def counts_by(rows: DataFrame, column: str) -> dict[str, int]:
     return dict(rows.groupBy(column).count().collect())
 
 
+def as_report(summary: DataFrame) -> list[dict[str, Any]]:
+    """The few rows of a summary, in order."""
+    return [row.asDict() for row in sorted(summary.collect())]
+
+
 def metrics_report(predictions: DataFrame, *keys: str) -> list[dict[str, Any]]:
     """MAE, RMSE and R² for each of the few groups that ``keys`` form."""
-    return [row.asDict() for row in sorted(metrics(predictions, *keys).collect())]
+    return as_report(metrics(predictions, *keys))

@@ -22,7 +22,8 @@ RIDGE_PENALTY = 1e-5
 
 
 def _labelled(training: DataFrame) -> DataFrame:
-    return training.select(array_to_vector("inputs").alias("features"), F.col("target").alias("label"))
+    features = array_to_vector("inputs").alias("features")
+    return training.select(features, F.col("target").alias("label"))
 
 
 def fit_linear(training: DataFrame, penalty: float = RIDGE_PENALTY) -> Network:

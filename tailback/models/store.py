@@ -20,9 +20,10 @@ from tailback.models.regressors import BoostedTrees
 from tailback.operators.examples import LOOKBACK
 from tailback.operators.features import FEATURES
 from tailback.operators.scaling import RoadScaler, Scaler, SharedScaler
+from tailback.sources.commits import CommitLog
 from tailback.sources.files import Folder
 from tailback.sources.frames import empty_frame
-from tailback.sources.versioned import CommitLog, VersionedTable
+from tailback.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 

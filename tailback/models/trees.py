@@ -221,7 +221,7 @@ class LinkedTrees(NamedTuple):
         return sums
 
     def split_gains(self, inputs: np.ndarray) -> np.ndarray:
-        """Per input, the summed squares of the changes in estimate that its splits give the rows."""
+        """Per input, the summed squares of how far its splits move the rows' estimates."""
         count, width = inputs.shape
         gains = np.zeros(width)
         for root in self.roots:

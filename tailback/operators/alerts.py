@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.congestion import category
-from tailback.operators.series import IN_DAY, Carry, carry_over_days, in_days, own_rows, with_day
+from tailback.operators.series import (
+    DAYS,
+    IN_DAY,
+    Carry,
+    carry_over_days,
+    in_days,
+    own_rows,
+    with_day,
+)
 from tailback.schemas import INDEX
 
 _LATER = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -23,7 +31,7 @@ def live_windows(gold: DataFrame) -> DataFrame:
         .groupBy("road_id", "window_start")
         .agg(F.min("row_id").alias("row_id"), F.min_by(INDEX, "row_id").alias(INDEX))
     )
-    later_days = Carry("min(row_id)", f"min({{0}}) OVER (PARTITION BY road_id ORDER BY day {_LATER})")
+    later_days = Carry("min(row_id)", f"min({{0}}) OVER ({DAYS} {_LATER})")
     return (
         carry_over_days(with_day(first_versions), {"later_days": later_days})
         .selectExpr("*", f"least(min(row_id) OVER ({IN_DAY} {_LATER}), later_days) AS overtaken_at")

@@ -74,7 +74,7 @@ def _compose(first: DataFrame, then: DataFrame) -> DataFrame:
 def _solve_bucket(edges: pa.Table) -> pa.Table:
     graphs = pa.concat_arrays(edges["graph"].chunks * 2)
     names = pa.concat_arrays(edges["one"].chunks + edges["other"].chunks)
-    graph_no, name_no = (column.dictionary_encode().indices.to_numpy() for column in (graphs, names))
+    graph_no, name_no = (each.dictionary_encode().indices.to_numpy() for each in (graphs, names))
     _, seen_at, ends = np.unique(
         graph_no.astype(np.int64) * len(names) + name_no, return_index=True, return_inverse=True
     )

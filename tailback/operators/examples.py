@@ -62,14 +62,15 @@ def chronological_split(
 
 
 def _sequences(scaled: DataFrame, lookback: int, test_share: float) -> DataFrame:
-    steps = f"collect_list(step) OVER ({IN_DAY} ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING)"
+    steps = (f"lag(step, {back}) OVER ({IN_DAY})" for back in range(lookback, 0, -1))
     examples = scaled.selectExpr(
         "*",
-        f"flatten({steps}) AS inputs",
+        f"concat({', '.join(steps)}) AS inputs",
         f"lag(window_start, {lookback}) OVER ({IN_DAY}) AS first_ts",
     )
     # After filling, a feature is null on all of a road's rows or on none.
-    usable = own_rows(examples).where(f"position > {lookback} AND forall(step, x -> x IS NOT NULL)")
+    complete = " AND ".join(f"step[{no}] IS NOT NULL" for no in range(len(FEATURES)))
+    usable = own_rows(examples).where(f"position > {lookback} AND {complete}")
     return usable.select(
         "road_id",
         F.col("window_start").alias("target_ts"),
@@ -99,14 +100,16 @@ def lookback_examples(
     """
     if scaler is None:
         return _sequences(self_scaled_rows(series, lookback), lookback, test_share)
-    return _sequences(scaler.scale(training_rows(series, lookback)), lookback, test_share)
+    scaled = scaler.scale_days(training_rows(series, lookback), series)
+    return _sequences(scaled, lookback, test_share)
 
 
 def serving_examples(
     series: DataFrame, scaler: Scaler, test_share: float = TEST_SHARE
 ) -> DataFrame:
     """Like :func:`lookback_examples`, but with inputs as serving would have prepared them."""
-    return _sequences(scaler.scale(serving_rows(series, LOOKBACK)), LOOKBACK, test_share)
+    scaled = scaler.scale_days(serving_rows(series, LOOKBACK), series)
+    return _sequences(scaled, LOOKBACK, test_share)
 
 
 def leak_free_features(
@@ -181,9 +184,8 @@ def next_step_examples(series: DataFrame, lookback: int = LOOKBACK) -> DataFrame
     rows = with_calendar(in_days(_known_indexes(series), lookback))
     indexes = [f"lag({INDEX}, {back}) OVER ({IN_DAY})" for back in range(1, lookback + 1)]
     # After a long silence the last index says little; these two inputs let a model discount it.
-    resumed = (
-        f"int(window_start > lag(window_start) OVER ({IN_DAY}) + INTERVAL {HORIZON_SECONDS} SECONDS)"
-    )
+    silence = f"INTERVAL {HORIZON_SECONDS} SECONDS"
+    resumed = f"int(window_start > lag(window_start) OVER ({IN_DAY}) + {silence})"
     examples = rows.selectExpr(
         "*",
         f"{indexes[0]} AS previous_index",

@@ -15,7 +15,7 @@ from tailback.functions import geo
 from tailback.functions.congestion import HIGH_FROM
 from tailback.operators.components import MAX_EDGES_PER_TASK, connected_components
 from tailback.operators.joins import salted_join
-from tailback.operators.series import join_road_facts, road_series
+from tailback.operators.series import ROAD_DAY, for_each_day, road_series, with_day
 from tailback.schemas import INDEX
 from tailback.session import materialize
 
@@ -36,12 +36,9 @@ def congestion_clusters(
     if metres <= 0:
         raise ValueError("the linking distance must be positive")
     roads = materialize(_locate(road_points, metres, places_per_slice))
-    congested = (
-        road_series(gold, [INDEX])
-        .where(F.col(INDEX) >= threshold)
-        .selectExpr("*", "date(window_start) AS day")
-    )
-    congested = materialize(join_road_facts(congested, roads.drop("corner")))
+    congested = road_series(gold, [INDEX]).where(F.col(INDEX) >= threshold)
+    places = for_each_day(roads.drop("corner"), congested)
+    congested = materialize(with_day(congested).join(places, ROAD_DAY))
 
     edges = _links(congested, _nearby_slices(roads), metres)
     labels = connected_components(edges, max_edges).toDF("window_start", "cube", "jam")

@@ -48,7 +48,8 @@ def daily_summary(gold: DataFrame) -> DataFrame:
                 f"max_by(window_start, if({INDEX} IS NULL, NULL, "
                 f"struct({INDEX}, -{seconds_into_day}))) AS peak_at"
             ),
-            *(_windows_in(name).alias(f"{name.lower()}_windows") for name in (*CATEGORIES, UNKNOWN)),
+            *(_windows_in(name).alias(f"{name.lower()}_windows") for name in CATEGORIES),
+            _windows_in(UNKNOWN).alias("unknown_windows"),
         )
     )
 

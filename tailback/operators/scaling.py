@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tailback.errors import ModelMismatch, ModelUnavailable
 from tailback.functions.numbers import TOLERANCE
 from tailback.operators.features import FEATURE_ARRAY, FEATURES, training_rows, unfilled_rows
-from tailback.operators.series import ALL_DAYS, Carry, join_road_facts, own_rows
+from tailback.operators.series import ALL_DAYS, ROAD_DAY, Carry, for_each_day, own_rows
 from tailback.schemas import INDEX
 
 INDEX_NO = FEATURES.index(INDEX)
@@ -92,28 +92,37 @@ class Scaler(ABC):
 
     @abstractmethod
     def with_ranges(self, rows: DataFrame) -> DataFrame:
-        """Add ``ranges``: the ``low`` and ``span`` of each feature, in model order."""
+        """Add to a few rows per road the ``ranges``: each feature's ``low`` and ``span``."""
 
     def scale(self, rows: DataFrame) -> DataFrame:
-        """Add ``step`` to rows that have the features."""
+        """Add ``step`` to a few rows of features per road."""
         return apply_ranges(self.with_ranges(rows))
 
+    def scale_days(self, rows: DataFrame, series: DataFrame) -> DataFrame:
+        """Add ``step`` to the day-cut features of a whole ``series``."""
+        return self.scale(rows)
+
 
 @dataclass(frozen=True, eq=False)
 class RoadScaler(Scaler):
-    """Ranges per road, as :func:`fit_ranges` gives them. They grow with the roads and are joined."""
+    """Ranges per road, as :func:`fit_ranges` gives them. Roads without ranges are left out.
+
+    The ranges grow with the roads, so they are joined and not sent along with the plan.
+    """
 
     ranges: DataFrame
 
-    def with_ranges(self, rows: DataFrame) -> DataFrame:
-        """Takes day-cut rows, or a few rows per road. Roads without ranges are left out."""
+    def _per_road(self) -> DataFrame:
         numbered = f"struct(feature_no, {_range('data_min', 'data_max')} AS range)"
-        per_road = self.ranges.groupBy("road_id").agg(
+        return self.ranges.groupBy("road_id").agg(
             F.expr(f"sort_array(collect_list({numbered})).range AS ranges")
         )
-        if "day" in rows.columns:
-            return join_road_facts(rows, per_road)
-        return rows.join(per_road, "road_id")
+
+    def with_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._per_road(), "road_id")
+
+    def scale_days(self, rows: DataFrame, series: DataFrame) -> DataFrame:
+        return apply_ranges(rows.join(for_each_day(self._per_road(), series), ROAD_DAY))
 
 
 @dataclass(frozen=True)
@@ -147,7 +156,6 @@ class SharedScaler(Scaler):
         return tuple(high - low or 1.0 for low, high in zip(self.lows, self.highs))
 
     def with_ranges(self, rows: DataFrame) -> DataFrame:
-        ranges = ", ".join(
-            f"struct({low!r}D AS low, {span!r}D AS span)" for low, span in zip(self.lows, self.spans)
-        )
+        bounds = zip(self.lows, self.spans)
+        ranges = ", ".join(f"struct({low!r}D AS low, {span!r}D AS span)" for low, span in bounds)
         return rows.withColumn("ranges", F.expr(f"array({ranges})"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.schemas import INDEX, SPEED
+from tailback.session import task_count
 
 ROAD_WINDOW = ["road_id", "window_start"]
 ROAD_DAY = ["road_id", "day"]
@@ -69,43 +70,55 @@ def in_days(series: DataFrame, lead_in: int = 0) -> DataFrame:
       its last one.
     """
     values = [name for name in series.columns if name not in ROAD_WINDOW]
-    row = f"struct({', '.join(['window_start', *values])})"
-    own = F.expr(f"sort_array(collect_list({row})) AS own")
-    days = with_day(series).groupBy(*ROAD_DAY).agg(own)
+    fallbacks = [f"fallback_{name}" for name in values]
+    days = _gather_days(series, values)
+    rows = (
+        days.join(_day_context(days, values, lead_in).hint("merge"), ROAD_DAY)
+        .selectExpr(
+            "* EXCEPT (lead_in, own)",
+            "size(lead_in) AS copies",
+            "posexplode(concat(lead_in, own)) AS (place, item)",
+        )
+        .selectExpr(
+            *ROAD_DAY,
+            *fallbacks,
+            "item.*",
+            "place < copies AS is_lead_in",
+            "rows_before + place - copies + 1 AS position",
+            "series_length",
+        )
+    )
+    filled = (f"coalesce({next_in_day(name)}, fallback_{name}) AS filled_{name}" for name in values)
+    return rows.selectExpr("*", *filled).drop(*fallbacks)
+
+
+def _gather_days(series: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per road and day, with the day's ``own`` rows in time order."""
+    own = F.sort_array(F.collect_list(F.struct("window_start", *values))).alias("own")
+    # The rows are narrow here and grow twenty-fold as model inputs, so Spark must not merge these
+    # tasks by their size. Gathering only after the shuffle also saves gathering twice.
+    spread = with_day(series).repartition(task_count(series.sparkSession), *ROAD_DAY)
+    return spread.groupBy(*ROAD_DAY).agg(own)
+
+
+def _day_context(days: DataFrame, values: Sequence[str], lead_in: int) -> DataFrame:
+    """What each day needs from the other days of its road, worked out on day summaries."""
     summaries = days.selectExpr(
         *ROAD_DAY,
         "size(own) AS row_count",
         f"{_last_elements('own', lead_in)} AS ending",
-        *(f"try_element_at(array_compact(own.{name}), 1) AS first_{name}" for name in values),
-        *(f"try_element_at(array_compact(own.{name}), -1) AS last_{name}" for name in values),
+        *(f"{_known_at_end(f'own.{name}', 1)} AS first_{name}" for name in values),
+        *(f"{_known_at_end(f'own.{name}', -1)} AS last_{name}" for name in values),
     )
+    # Every day has a row, so the lead-in never reaches further back than that many days.
     recent_days = f"{DAYS} ROWS BETWEEN {max(lead_in, 1)} PRECEDING AND 1 PRECEDING"
-    context = summaries.selectExpr(
+    return summaries.selectExpr(
         *ROAD_DAY,
         f"coalesce(sum(row_count) OVER ({EARLIER_DAYS}), 0) AS rows_before",
         f"sum(row_count) OVER ({ALL_DAYS}) AS series_length",
         f"flatten(collect_list(ending) OVER ({recent_days})) AS lead_in",
         *(f"{_fallback(f'first_{name}', f'last_{name}')} AS fallback_{name}" for name in values),
     ).withColumn("lead_in", F.expr(_last_elements("lead_in", lead_in)))
-    fallbacks = [f"fallback_{name}" for name in values]
-    rows = days.join(context.hint("merge"), ROAD_DAY).selectExpr(
-        *ROAD_DAY,
-        *fallbacks,
-        "rows_before",
-        "series_length",
-        "size(lead_in) AS copies",
-        "posexplode(concat(lead_in, own)) AS (place, item)",
-    )
-    rows = rows.selectExpr(
-        *ROAD_DAY,
-        *fallbacks,
-        "item.*",
-        "place < copies AS is_lead_in",
-        "rows_before + place - copies + 1 AS position",
-        "series_length",
-    )
-    filled = (f"coalesce({next_in_day(name)}, fallback_{name}) AS filled_{name}" for name in values)
-    return rows.selectExpr("*", *filled).drop(*fallbacks)
 
 
 def own_rows(rows: DataFrame) -> DataFrame:
@@ -137,10 +150,10 @@ def carry_over_days(rows: DataFrame, carries: Mapping[str, Carry]) -> DataFrame:
     return rows.join(context.hint("merge"), ROAD_DAY)
 
 
-def join_road_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join one row per road onto day-cut ``rows``, day by day, so that no road is gathered."""
-    days = rows.select(*ROAD_DAY).distinct().join(facts, "road_id")
-    return rows.join(days.hint("merge"), ROAD_DAY)
+def for_each_day(facts: DataFrame, series: DataFrame) -> DataFrame:
+    """Repeat one row per road for each day of its series, so that a join gathers no road."""
+    days = with_day(series).select(*ROAD_DAY).distinct()
+    return days.join(facts, "road_id").hint("merge")
 
 
 def next_in_day(column: str) -> str:
@@ -177,5 +190,10 @@ def _fallback(first: str, last: str) -> str:
     )
 
 
+def _known_at_end(array: str, end: int) -> str:
+    """SQL for the first (1) or last (-1) known element; only a null there starts a search."""
+    return f"coalesce(element_at({array}, {end}), try_element_at(array_compact({array}), {end}))"
+
+
 def _last_elements(array: str, count: int) -> str:
     return f"slice({array}, greatest(size({array}) - {count}, 0) + 1, {count})"

@@ -68,7 +68,8 @@ def flow_polls_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 FLOW_POLLS_TO_MESSAGES_SQL = f"""
 WITH replies AS (SELECT *, try_cast(body AS JSON) AS doc FROM flow_polls WHERE http_status = 200),
 reports AS (
-    SELECT poll_id, segment_id, strftime(polled_at, '%Y-%m-%dT%H:%M:%SZ') AS timestamp_utc, lat, lon,
+    SELECT poll_id, segment_id, strftime(polled_at, '%Y-%m-%dT%H:%M:%SZ') AS timestamp_utc,
+           lat, lon,
            {_json_number("flowSegmentData.currentSpeed")} AS speed_current_kmph,
            {_json_number("flowSegmentData.freeFlowSpeed")} AS speed_freeflow_kmph,
            {_json_integer("flowSegmentData.currentTravelTime")} AS travel_time_sec,
@@ -162,7 +163,8 @@ SELECT msg_offset, segment_id, timestamp_ist_ts, source,
                          WHERE r.segment_id = m.segment_id
                            AND r.timestamp_ist_ts = m.timestamp_ist_ts
                            AND r.source IS NOT DISTINCT FROM m.source) THEN 'already_stored'
-            WHEN msg_offset > min(msg_offset) OVER (PARTITION BY segment_id, timestamp_ist_ts, source)
+            WHEN msg_offset
+                > min(msg_offset) OVER (PARTITION BY segment_id, timestamp_ist_ts, source)
                 THEN 'repeat'
             ELSE 'inserted' END AS outcome
 FROM silver m"""

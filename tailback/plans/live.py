@@ -14,15 +14,15 @@ from tailback.streaming.runner import BACKLOG, run
 
 def _locations(spark: SparkSession, purpose: str) -> tuple[str, str]:
     work = work_folder(spark, purpose)
-    return f"{work}/table", f"{work}/progress"
+    return f"{work}/output", f"{work}/progress"
 
 
 def live_update_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's update messages, and return each road's last entry."""
-    gold, messages = Dataset(spark, data_dir).gold_path, work_folder(spark, "feed-messages")
-    target, progress = _locations(spark, "feed")
-    run(feed.start_update_feed(spark, gold, messages, target, progress, BACKLOG))
-    return feed.feed_table(spark, target).read()
+    gold = Dataset(spark, data_dir).gold_path
+    messages, progress = _locations(spark, "feed")
+    run(feed.start_update_feed(spark, gold, messages, progress, BACKLOG))
+    return feed.last_published(spark, messages)
 
 
 LIVE_UPDATE_FEED_STREAM_SQL = f"""
@@ -86,7 +86,8 @@ accepted AS (
     SELECT *, {category("avg_congestion_index")} AS congestion_level
     FROM gold WHERE road_id IS NOT NULL AND avg_congestion_index IS NOT NULL
     QUALIFY coalesce(window_start > max(window_start) OVER (
-        PARTITION BY road_id ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
+        PARTITION BY road_id ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), true))
 SELECT road_id, window_start, row_id, lag(congestion_level) OVER ({BY_ROAD}) AS previous_level,
        congestion_level, avg_congestion_index
 FROM accepted QUALIFY previous_level <> congestion_level"""

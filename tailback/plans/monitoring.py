@@ -104,7 +104,7 @@ FROM compared GROUP BY feature_name"""
 
 
 def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the features that left the saved scaler's ranges: a sign that it is time to retrain."""
+    """Per day, the features that left the saved scaler's ranges: a sign to retrain."""
     scaler = ExportedModels(spark, data_dir).scaler
     return monitoring.scaler_drift(Dataset(spark, data_dir).gold(), scaler)
 

@@ -53,6 +53,12 @@ LEGACY_GOLD = (
     "avg_speed double, avg_congestion_index double"
 )
 
+FEED_ENTRY = (
+    "road_id string, timestamp string, avg_speed double, avg_congestion_index double, "
+    "congestion_level string"
+)
+FEED_MESSAGE = f"type string, data array<struct<{FEED_ENTRY}>>"
+
 REQUESTS = (
     "request_id bigint, requested_at timestamp_ntz, endpoint string, road_id string, "
     "model_name string, history_hours int"

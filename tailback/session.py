@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.errors import TailbackError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
@@ -29,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
+    # Lets Spark remove a checkpoint once no frame uses it, which a long-lived stream relies on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -40,6 +43,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The tasks for a stage whose cost Spark cannot tell from the size of its input.
+
+    That is one per shuffle partition, and at least one per core. Spark's default number of
+    partitions is meant for clusters, which may also grow later; one machine just uses its cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
@@ -48,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_single_machine(spark):
             raise TailbackError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="tailback-")
     if context.getCheckpointDir() is None:

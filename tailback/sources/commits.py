@@ -1,0 +1,74 @@
+"""The log that says which of a folder's data is current, for tables and saved models alike."""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from tailback.errors import ConcurrentWrite, WrongKindOfTable
+from tailback.sources.files import Folder
+
+COMMITS = "_commits"
+DATA_PREFIX = "data-"
+
+
+def _entry_name(version: int) -> str:
+    return f"{COMMITS}/{version:010d}.json"
+
+
+class CommitLog:
+    """Numbered JSON entries in a folder, each of which appears in one atomic step.
+
+    ``entry`` is the newest one, or that of ``version``; it is empty before the first commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+        self.folder = Folder(spark, path)
+        self.version = self._newest_version() if version is None else version
+        self.entry = json.loads(self.folder.read(_entry_name(self.version))) if self.version else {}
+        # The entries and data folders that this object made, and when each was last in use.
+        self._made: dict[str, float] = {}
+
+    def _newest_version(self) -> int:
+        newest = self.folder.last_match(f"{COMMITS}/[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
+
+    def new_data_folder(self) -> str:
+        """A name for the next commit's data that no earlier attempt has used."""
+        if not self.version:
+            if any(not name.startswith(DATA_PREFIX) for name in self.folder.names()):
+                raise WrongKindOfTable(f"{self.folder.path} holds files that a commit would hide")
+            self.folder.create(COMMITS)
+        name = f"{DATA_PREFIX}{self.version + 1:06d}-{uuid.uuid4().hex}"
+        self._made[name] = time.monotonic()
+        return name
+
+    def commit(self, entry: dict[str, Any]) -> None:
+        """Make ``entry`` the next version, unless another writer has got there first."""
+        conflict = ConcurrentWrite(f"{self.folder.path} was changed by another writer")
+        if self._newest_version() != self.version:
+            raise conflict
+        draft, name = f"{COMMITS}/.draft-{uuid.uuid4().hex}", _entry_name(self.version + 1)
+        self.folder.write(draft, json.dumps(entry).encode())
+        try:
+            self.folder.rename(draft, name)
+        except FileExistsError as error:
+            raise conflict from error
+        self.version, self.entry = self.version + 1, entry
+        self._made[name] = time.monotonic()
+
+    def clear_away(self, folders_in_use: Collection[str], grace_seconds: float) -> None:
+        """Remove what this object made itself and what has been out of use for the grace period."""
+        now = time.monotonic()
+        in_use = {*folders_in_use, _entry_name(self.version), _entry_name(self.version - 1)}
+        for name, last_used in list(self._made.items()):
+            if name in in_use:
+                self._made[name] = now
+            elif now - last_used >= grace_seconds:
+                self.folder.remove(name)
+                del self._made[name]

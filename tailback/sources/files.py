@@ -44,6 +44,11 @@ class Folder:
             if not entry.startswith(("_", ".")):
                 yield entry
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last of the entries that match ``pattern``; only that one leaves the JVM."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 
@@ -68,3 +73,9 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name}")
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has made itself, with everything below it."""
+        if not name.strip("/") or ".." in name.split("/"):
+            raise ValueError(f"{name!r} is not an entry of {self.path}")
+        self._files.delete(self._at(name), True)

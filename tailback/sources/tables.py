@@ -13,9 +13,10 @@ from tailback import schemas
 from tailback.errors import WrongKindOfTable
 from tailback.functions.clock import instant_to_utc, to_local
 from tailback.functions.numbers import nan_to_null
+from tailback.sources.commits import COMMITS
 from tailback.sources.files import Folder
 from tailback.sources.frames import empty_frame
-from tailback.sources.versioned import COMMITS, VersionedTable
+from tailback.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 

@@ -1,8 +1,13 @@
-"""The raw topic: Kafka, written as ``kafka://host:port/topic``, or a Parquet folder in its place."""
+"""The raw topic: Kafka, or a Parquet folder in its place.
+
+Kafka is written as ``kafka://host:port/topic``. Options for Spark's connector may follow, as in
+``kafka://host:9092/traffic.raw?startingOffsets=earliest&maxOffsetsPerTrigger=1000000``.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
+from collections.abc import Mapping
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +27,9 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 _OFFSET_BITS = 48
 
 
-def kafka_options(location: str, topic_option: str) -> dict[str, str] | None:
+def kafka_options(
+    location: str, topic_option: str, defaults: Mapping[str, str] | None = None
+) -> dict[str, str] | None:
     """The connector options that address ``location``, or None if it is a folder."""
     address = urlsplit(str(location))
     if address.scheme != "kafka":
@@ -30,6 +37,8 @@ def kafka_options(location: str, topic_option: str) -> dict[str, str] | None:
     return {
         "kafka.bootstrap.servers": address.netloc or DEFAULT_BROKERS,
         topic_option: address.path.strip("/") or DEFAULT_TOPIC,
+        **(defaults or {}),
+        **dict(parse_qsl(address.query)),
     }
 
 
@@ -52,9 +61,8 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_topic(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
     """The topic as a stream."""
-    if options := kafka_options(location, "subscribe"):
-        reader = spark.readStream.format("kafka").options(**options, **STREAM_OPTIONS)
-        return from_kafka_records(reader.load())
+    if options := kafka_options(location, "subscribe", STREAM_OPTIONS):
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     return stream_table(spark, location, schemas.TOPIC, max_files)
 
 
@@ -63,8 +71,8 @@ def publish(messages: DataFrame, location: str) -> None:
     records = messages.selectExpr(
         "msg_offset", "binary(msg_key) AS msg_key", "binary(msg_value) AS msg_value", "appended_at"
     )
-    if options := kafka_options(location, "topic"):
+    if options := kafka_options(location, "topic", PRODUCER_OPTIONS):
         keyed = records.selectExpr("msg_key AS key", "msg_value AS value")
-        keyed.write.format("kafka").options(**options, **PRODUCER_OPTIONS).save()
+        keyed.write.format("kafka").options(**options).save()
     else:
         records.write.mode("append").parquet(location)

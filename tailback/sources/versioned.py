@@ -4,26 +4,26 @@ Spark's own overwrite deletes old files before the new ones are in place, so a s
 data. Here every change goes to a fresh folder, and a small commit file then names the folders
 that make up the table. A reader sees the table before a change or after it, never in between.
 
-Nothing is ever deleted; :func:`superseded_folders` lists what a retention policy may remove.
-A table has one writer at a time.
+A table has one writer at a time. One that keeps running, such as a stream, removes the versions
+that it wrote itself an hour after it has replaced them. Nothing else is ever removed;
+:func:`superseded_folders` lists what earlier runs have left for a retention policy.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailback.errors import ConcurrentWrite, WrongKindOfTable
-from tailback.sources.files import Folder
+from tailback.errors import WrongKindOfTable
+from tailback.sources.commits import DATA_PREFIX, CommitLog
 from tailback.sources.frames import empty_frame
 
-COMMITS = "_commits"
+# How long a reader can go on with a version that its writer has replaced.
+GRACE_SECONDS = 3600
 # A partition that has been appended to this often is rewritten in one piece.
 MAX_FOLDERS_PER_PARTITION = 32
 _WHOLE_TABLE = ""
@@ -41,14 +41,17 @@ class Partitioning(NamedTuple):
 
 
 def by_month(name: str, time: str) -> Partitioning:
+    """A folder per month of the column ``time``, like ``2026-03``."""
     return Partitioning(name, f"left(string({time}), 7)")
 
 
 def by_day(name: str, time: str, sorted_by: Sequence[str] = ()) -> Partitioning:
+    """A folder per day of the column ``time``, like ``2026-03-06``, and one for rows without."""
     return Partitioning(name, f"coalesce(string(date({time})), 'none')", sorted_by)
 
 
 def by_hour(name: str, time: str) -> Partitioning:
+    """A folder per hour of the column ``time``, like ``2026-03-06T18``."""
     return Partitioning(name, f"replace(left(string({time}), 13), ' ', 'T')")
 
 
@@ -66,8 +69,10 @@ class VersionedTable:
         schema: str,
         partitioning: Partitioning | None = None,
         version: int | None = None,
+        grace_seconds: float = GRACE_SECONDS,
     ):
         self.spark, self.schema, self.partitioning = spark, schema, partitioning
+        self._grace_seconds = grace_seconds
         self._log = CommitLog(spark, path, version)
         self.path = self._log.folder.path
         self._layout = StructType.fromDDL(schema)
@@ -164,7 +169,13 @@ class VersionedTable:
         return {entry.partition("=")[2]: [f"{name}/{entry}"] for entry in entries}
 
     def _commit(self, partitions: dict[str, list[str]], notes: dict[str, Any]) -> None:
+        in_use = _data_folders(self.partitions) | _data_folders(partitions)
         self._log.commit({"partitions": partitions, "notes": self.notes | notes})
+        self._log.clear_away(in_use, self._grace_seconds)
+
+
+def _data_folders(partitions: Mapping[str, Sequence[str]]) -> set[str]:
+    return {name.partition("/")[0] for names in partitions.values() for name in names}
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -172,45 +183,6 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     commits = CommitLog(spark, path)
     if "partitions" not in commits.entry:
         raise WrongKindOfTable(f"{path} is not a versioned table")
-    live = {name.split("/")[0] for names in commits.entry["partitions"].values() for name in names}
-    written = (name for name in commits.folder.names() if name.startswith("data-"))
+    live = _data_folders(commits.entry["partitions"])
+    written = (name for name in commits.folder.names() if name.startswith(DATA_PREFIX))
     return [f"{commits.folder.path}/{name}" for name in written if name not in live]
-
-
-class CommitLog:
-    """Numbered JSON entries in a folder, each of which appears in one atomic step."""
-
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
-        self.folder = Folder(spark, path)
-        self.version = self._newest_version() if version is None else version
-        self.entry = json.loads(self.folder.read(self._name(self.version))) if self.version else {}
-
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{COMMITS}/{version:010d}.json"
-
-    def _newest_version(self) -> int:
-        """Found by doubling and halving, since a stream leaves too many commits to list."""
-        version, step = 0, 1
-        while step:
-            if self.folder.exists(self._name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
-    def new_data_folder(self) -> str:
-        """A name for the next commit's data that no earlier attempt has used."""
-        if not self.version and any(not name.startswith("data-") for name in self.folder.names()):
-            raise WrongKindOfTable(f"{self.folder.path} holds files that a commit would hide")
-        self.folder.create(COMMITS)
-        return f"data-{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-
-    def commit(self, entry: dict[str, Any]) -> None:
-        draft = f"{COMMITS}/.draft-{uuid.uuid4().hex}"
-        self.folder.write(draft, json.dumps(entry).encode())
-        try:
-            self.folder.rename(draft, self._name(self.version + 1))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.folder.path} was changed by another writer") from error
-        self.version, self.entry = self.version + 1, entry

@@ -1,35 +1,31 @@
-"""The dashboard's live feed: each road's newest window, published as JSON messages."""
+"""The dashboard's live feed: each road's newest window, published as JSON messages.
 
-from __future__ import annotations
+Spark's state store holds one row per road, and a batch publishes only the roads that it brought
+windows for, so its cost follows the batch and not the size of gold.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tailback import schemas
 from tailback.functions.clock import iso_text
 from tailback.operators.lookups import newest_windows
 from tailback.schemas import INDEX, SPEED
+from tailback.session import task_count
+from tailback.sources.files import Folder
+from tailback.sources.frames import empty_frame
 from tailback.sources.tables import stream_gold
-from tailback.sources.versioned import VersionedTable
-from tailback.streaming.runner import Batch, Pace, cached, start_batches
+from tailback.streaming.runner import Batch, Pace, start_batches
 
 EVERY_FIVE_SECONDS = Pace(seconds=5)
 ENTRIES_PER_MESSAGE = 1000
 
 
-def feed_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The last entry published for each road, which a new subscriber starts from."""
-    schema = (
-        "road_id string, timestamp string, avg_speed double, avg_congestion_index double, "
-        "congestion_level string"
-    )
-    return VersionedTable(spark, path, schema)
-
-
 def feed_entries(gold: DataFrame) -> DataFrame:
-    """Each road's feed entry, in batch or as a running aggregate with one row of state per road."""
+    """Each road's feed entry, in batch for a new subscriber or as a running aggregate."""
     return newest_windows(gold).select(
         "road_id",
         iso_text(F.col("window_start")).alias("timestamp"),
@@ -39,9 +35,9 @@ def feed_entries(gold: DataFrame) -> DataFrame:
     )
 
 
-def update_messages(entries: DataFrame, count: int, size: int = ENTRIES_PER_MESSAGE) -> DataFrame:
-    """Pack ``count`` entries into JSON messages of at most ``size`` entries each."""
-    bucket = f"pmod(xxhash64(road_id), {math.ceil(count / size)})"
+def update_messages(entries: DataFrame, size: int = ENTRIES_PER_MESSAGE) -> DataFrame:
+    """Pack entries into JSON messages of at most ``size`` entries each."""
+    bucket = f"pmod(xxhash64(road_id), {task_count(entries.sparkSession)})"
     page = f"(row_number() OVER (PARTITION BY bucket ORDER BY road_id) - 1) DIV {size}"
     message = F.struct(
         F.lit("update").alias("type"),
@@ -57,29 +53,31 @@ def update_messages(entries: DataFrame, count: int, size: int = ENTRIES_PER_MESS
 
 
 def start_update_feed(
-    spark: SparkSession,
-    gold: str,
-    messages: str,
-    target: str,
-    progress: str,
-    pace: Pace = EVERY_FIVE_SECONDS,
+    spark: SparkSession, gold: str, messages: str, progress: str, pace: Pace = EVERY_FIVE_SECONDS
 ) -> StreamingQuery:
-    """Publish the entries of roads that got new windows, and keep every road's last entry.
+    """Publish the newest window and category of every road that gold brings news of.
 
     Each publication is a numbered subfolder of ``messages`` with one message per line. After a
     stop one may be repeated, which is harmless: an entry states a road's whole status.
     """
-    table = feed_table(spark, target)
-
-    def apply(batch: Batch) -> None:
-        # Spark cannot cache a stateful batch as it comes: it still claims the aggregate's ordering.
-        with cached(batch.rows.repartition("road_id")) as entries:
-            # Counting also commits the aggregate's state, which a replayed batch must do as well.
-            count = entries.count()
-            if count and batch.is_new_to(table):
-                folder = f"{messages}/publication={table.version + 1:010d}"
-                update_messages(entries, count).write.mode("append").text(folder)
-                table.upsert(entries, ["road_id"], batch=batch.token)
+
+    def publish(batch: Batch) -> None:
+        # A divided write opens a file only for a row, so a batch without entries leaves nothing.
+        numbered = update_messages(batch.rows).withColumn("publication", F.lit(batch.number))
+        numbered.write.mode("append").partitionBy("publication").text(str(messages))
 
     entries = feed_entries(stream_gold(spark, gold, pace.max_files))
-    return start_batches(entries, progress, pace, apply, output_mode="update")
+    return start_batches(entries, progress, pace, publish, output_mode="update")
+
+
+def last_published(spark: SparkSession, messages: str) -> DataFrame:
+    """What a subscriber knows after reading every message: the last entry of each road."""
+    if Folder(spark, messages).is_empty():
+        return empty_frame(spark, schemas.FEED_ENTRY)
+    published = spark.read.schema(f"{schemas.FEED_MESSAGE}, publication bigint").json(str(messages))
+    return (
+        published.select("publication", F.explode("data").alias("entry"))
+        .groupBy("entry.road_id")
+        .agg(F.max_by("entry", F.struct("entry.timestamp", "publication")).alias("last"))
+        .select("last.*")
+    )

@@ -83,7 +83,8 @@ def start_live_forecasts(
     memory = VersionedTable(
         spark,
         f"{target}/_recent_windows",
-        f"road_id string, window_start timestamp_ntz, {SPEED} double, {INDEX} double, row_id bigint",
+        f"road_id string, window_start timestamp_ntz, {SPEED} double, {INDEX} double, "
+        "row_id bigint",
     )
 
     def remember(batch: Batch) -> None:
@@ -92,7 +93,8 @@ def start_live_forecasts(
             unsure = _needing_history(before, kept)
             if memory.version and not unsure.isEmpty():
                 unsure = broadcast_if_small(unsure)
-                history = road_series(read_gold(spark, gold), _VERSION).join(unsure, "road_id", "semi")
+                history = road_series(read_gold(spark, gold), _VERSION)
+                history = history.join(unsure, "road_id", "semi")
                 kept = kept.join(unsure, "road_id", "anti").unionByName(_worth_keeping(history))
             memory.overwrite(kept, batch=batch.token)
 

@@ -109,7 +109,7 @@ def start_retraining(
             series = road_series(read_gold(spark, gold))
             outcome = _attempt(series, store, model, settings, batch.token)
         if outcome:
-            entry = {"attempt": attempts.version + 1, "model": model, "new_rows": new_rows} | outcome
+            entry = dict(outcome, attempt=attempts.version + 1, model=model, new_rows=new_rows)
             row = [entry[column] for column in attempts.columns]
             attempts.append(small_frame(spark, [row], attempts.schema), batch=batch.token)
             log.info("retraining: %s", entry)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,18 +12,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tailback.session import session_settings
+from tailback.session import SHUFFLE_PARTITIONS, is_single_machine, session_settings, task_count
 from tailback.sources.files import Folder
 from tailback.sources.versioned import VersionedTable
 
 log = logging.getLogger("tailback.streaming")
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+# State grows with the roads. RocksDB keeps it off the heap and saves only each batch's changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _POLL_SECONDS = 1
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,18 @@ BACKLOG = Pace()
 CONTINUOUS = Pace(seconds=0)
 
 
+def _defaults(spark: SparkSession, progress: str) -> dict[str, str]:
+    """The settings that suit a stream here, as far as the user has not chosen others."""
+    # State is never re-partitioned, so its number of partitions follows the cluster from the start.
+    defaults = {SHUFFLE_PARTITIONS: str(task_count(spark))}
+    if not is_single_machine(spark):
+        defaults |= STATE_ON_DISK
+    if Folder(spark, progress).is_local:
+        # A local rename is atomic as it is; Spark's usual way starts several processes for each.
+        defaults[_FILE_MANAGER] = _PLAIN_RENAMES
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -49,17 +69,12 @@ def start(
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream that keeps its progress in ``progress`` and runs under ``settings``."""
-    # State is never re-partitioned, so unless the user chose a number it follows the cluster.
-    defaults = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    if Folder(spark, progress).is_local:
-        # A local rename is atomic as it is; Spark's usual way starts several processes for each.
-        defaults[_FILE_MANAGER] = _PLAIN_RENAMES
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if pace.seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(pace.seconds * 1000)} milliseconds")
-    with session_settings(spark, unset | dict(settings or {})):
+    # A stream copies the session's settings as it starts, so no two may start at once.
+    with _STARTING, session_settings(spark, _defaults(spark, progress) | dict(settings or {})):
         return writer.option("checkpointLocation", str(progress)).start()
 
 
