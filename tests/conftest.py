@@ -2,47 +2,71 @@
 
 from __future__ import annotations
 
+import contextlib
+import logging
 import os
 from pathlib import Path
 
 import pytest
 
 from tailback.session import SHARED_FOLDER_SETTING, build_session
-from tests import odd_tables
+from tailback.sources.tables import read_gold
+from tests import odd_tables, rows
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tailback tests",
-        "local[*]",
-        {
-            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # No result may depend on the session's zone, so the tests use one with daylight saving.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the session's zone, so the tests use one with daylight saving.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started from elsewhere, the workers cannot import the package, just as on a bare cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("tailback tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """Large enough for held-out accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]).resolve() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory, small_data) -> str:
     """Small tables in which awkward rows are the rule, with the saved models of ``small_data``."""
     return odd_tables.write_dataset(tmp_path_factory.mktemp("odd"), models_from=small_data)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory, small_data) -> str:
+    """Tables without rows, with the saved models of ``small_data``."""
+    return odd_tables.write_dataset(tmp_path_factory.mktemp("empty"), small_data, empty=True)
+
+
+@pytest.fixture
+def gold_of(spark, tmp_path_factory):
+    """Turns hand-made windows into a gold table."""
+
+    def read(windows: list[dict]):
+        return read_gold(spark, rows.deliver(tmp_path_factory.mktemp("gold"), windows, rows.GOLD))
+
+    return read
+
+
+@pytest.fixture
+def logged(caplog):
+    """What the library logs during the test."""
+    caplog.set_level(logging.INFO, "tailback")
+    return caplog

@@ -105,8 +105,13 @@ def gold(random: Random) -> list[dict]:
     table += rows.windows("no index", [None] * 9, MIDNIGHT)
     table += rows.windows("one index", [None] * 4 + [0.4] + [None] * 4, MIDNIGHT)
     table += [rows.window("no speed", time, speed=None) for time in nights]
-    for road, indexes in ("fades", [0.2, 0.9, 0.4] + [None] * 15), ("wakes", [None] * 16 + [0.5, 0.1]):
+    slow_changes = {"fades": [0.2, 0.9, 0.4] + [None] * 15, "wakes": [None] * 16 + [0.5, 0.1]}
+    for road, indexes in slow_changes.items():
         table += [rows.window(road, *window) for window in zip(one_a_day, indexes)]
+    # More roads than a ranking has places, most of them tied, as the evening rush ends.
+    for road in (*ODD_IDS, *"vwxyz"):
+        indexes = [*random.sample((0.1, 0.2, 0.3), 3), random.choice((0.4, 0.4, None)), 1.0]
+        table += rows.windows(f"{road} in a rush", indexes, MIDNIGHT - timedelta(minutes=182))
 
     for row in random.sample([row for row in table if row["road_id"] in (*ODD_IDS, None)], 40):
         table += _series(random, row["road_id"], [row["window_start"]], missing=0.4)

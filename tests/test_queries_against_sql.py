@@ -10,6 +10,7 @@ import pytest
 
 from tailback.plans.catalogue import QUERIES
 from tests.comparing import assert_same_rows, run_sql
+from tests.running import run_queries
 
 STATEMENTS = {
     name: statement
@@ -18,18 +19,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["odd_data", "small_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_queries(spark, STATEMENTS, data_dir)
+
+
 def _with_plain_json(table: pa.Table) -> pa.Table:
     """The layout of a published message is free, so both sides are written out alike."""
     if "poll_id" not in table.column_names:
         return table
-    texts = [json.dumps(json.loads(text), sort_keys=True) for text in table["msg_value"].to_pylist()]
-    return table.set_column(table.column_names.index("msg_value"), "msg_value", pa.array(texts))
+    messages = map(json.loads, table["msg_value"].to_pylist())
+    texts = pa.array(json.dumps(message, sort_keys=True) for message in messages)
+    return table.set_column(table.column_names.index("msg_value"), "msg_value", texts)
 
 
-@pytest.mark.parametrize("dataset", ["odd_data", "small_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
+def test_query_equals_its_sql(results, data_dir, name):
+    actual, expected = results[name].result(), run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows, "the dataset does not exercise this query"
     assert_same_rows(_with_plain_json(actual), _with_plain_json(expected), check_types=True)
