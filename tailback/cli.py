@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.errors import TailbackError
-from tailback.jobs import forecasts, gold, horizons, ingest, lookups, training
+from tailback.jobs import forecasts, gold, horizons, ingest, lookups, reports, training
 from tailback.jobs.results import JobResult
 from tailback.models.fitting import TrainingSettings
 from tailback.models.forecasting import FILLS
@@ -56,9 +56,15 @@ COMMANDS: dict[str, Callable] = {
     "walk-forward": horizons.walk_forward,
     "models": forecasts.list_models,
     "forecast": forecasts.forecast_roads,
+    "forecast-steps": forecasts.forecast_steps,
     "forecast-five-minute": horizons.forecast_five_minutes,
     "backtest": forecasts.backtest_models,
     "messages-to-forecast": forecasts.messages_to_forecast,
+    "report-gold": reports.report_on_gold,
+    "report-silver": reports.report_on_silver,
+    "report-forecasts": reports.report_on_forecasts,
+    "report-drift": reports.report_drift,
+    "jams": reports.find_jams,
     "query": catalogue.run_query,
     "stream-silver": medallion.start_silver,
     "stream-gold": medallion.start_gold,
@@ -74,6 +80,14 @@ COMMANDS: dict[str, Callable] = {
     "stream-retraining": retraining.start_retraining,
 }
 
+# The parameters that pick one of several; they follow the command without a flag.
+CHOICES = {
+    "query": catalogue.QUERIES,
+    "gold_report": reports.GOLD_REPORTS,
+    "silver_report": reports.SILVER_REPORTS,
+    "forecast_report": reports.FORECAST_REPORTS,
+}
+
 # A parameter means the same in every command. Its default comes from the function.
 OPTIONS: dict[str, dict[str, Any]] = {
     "topic": dict(help="the raw topic: kafka://host:port/name, or a Parquet folder"),
@@ -81,6 +95,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "gold": dict(help="the table of road windows"),
     "models": dict(help="the folder of saved models"),
     "polls": dict(help="the log of calls to the flow service"),
+    "points": dict(help="the list of roads with their positions"),
     "requests": dict(help="the log of dashboard requests"),
     "forecasts": dict(help="the table of issued forecasts"),
     "legacy": dict(help="gold as older writers left it"),
@@ -91,7 +106,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "progress": dict(help="where the stream keeps its position and state"),
     "table": dict(help="a table that a batch job or live view keeps"),
     "data": dict(help="a folder that holds the tables under their usual names"),
-    "name": dict(choices=sorted(catalogue.QUERIES), metavar="NAME", help="one of %(choices)s"),
     "source": dict(help="the source that the messages name"),
     "road": dict(help="use this road alone"),
     "roads": dict(nargs="+", help="use these roads alone"),
@@ -100,12 +114,14 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "fill": dict(choices=sorted(FILLS), help="how gaps in the features are filled"),
     "inverse_scale": dict(action="store_true", help="give the forecast as an unscaled index"),
     "newest_file_only": dict(action="store_true", help="read only the file written last"),
-    "since": dict(type=datetime.date.fromisoformat, help="the first day to read, as YYYY-MM-DD"),
+    "since": dict(type=datetime.date.fromisoformat, help="the first day to cover, as YYYY-MM-DD"),
     "hours": dict(type=float, help="how far back from each road's newest window"),
+    "metres": dict(type=float, help="how far apart two roads of a jam may be"),
     "minutes": dict(type=int, help="the length of a window"),
     "window_seconds": dict(type=int, help="the length of a window"),
     "delay_seconds": dict(type=int, help="how long a window waits for late readings"),
     "pause_seconds": dict(type=int, help="the longest pause within a session"),
+    "steps": dict(type=int, help="how many windows to forecast"),
     "test_days": dict(type=int, help="how many of the last days to test"),
 }
 
@@ -150,6 +166,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             _add_pace(parser, default)
         elif name == "settings":
             _add_model_settings(parser)
+        elif name in CHOICES:
+            parser.add_argument(name, choices=CHOICES[name], metavar="NAME", help="%(choices)s")
         elif default is parameter.empty:
             parser.add_argument(_flag(name), required=True, **OPTIONS[name])
         else:

@@ -24,7 +24,8 @@ from tailback.sources.versioned import VersionedTable, by_day, superseded_folder
 def gold_table(spark: SparkSession, path: str, *extra_columns: str) -> VersionedTable:
     """Gold as batch jobs keep it: one row per window, divided by day and sorted by road."""
     schema = ", ".join((schemas.WINDOWS, *extra_columns))
-    return VersionedTable(spark, path, schema, by_day("window_date", "window_start", ROAD_WINDOW))
+    days = by_day("window_date", "window_start", sorted_by=ROAD_WINDOW)
+    return VersionedTable(spark, path, schema, days)
 
 
 def backfill_gold(

@@ -19,15 +19,22 @@ QUARANTINED, ACCEPTED = "quarantined", "accepted"
 
 
 def silver_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Silver as batch jobs keep it. Rows that no delivery brought have no ``batch_id``."""
-    schema = f"{schemas.SILVER}, batch_id bigint"
-    return VersionedTable(spark, path, schema, by_day("local_date", "timestamp_ist_ts"))
+    """Silver as batch jobs keep it, divided by local day. Its rows come roughly in time order."""
+    days = by_day("local_date", "timestamp_ist_ts", arrives_grouped=True)
+    return VersionedTable(spark, path, f"{schemas.SILVER}, batch_id bigint", days)
+
+
+def silver_from_topic(spark: SparkSession, topic: str) -> DataFrame:
+    """The whole topic as silver rows. No delivery brought them, so they have no ``batch_id``."""
+    rows = messages.to_silver(read_topic(spark, topic))
+    return rows.selectExpr("*", "bigint(NULL) AS batch_id")
 
 
 def screened_table(spark: SparkSession, path: str) -> VersionedTable:
     """Screened messages, in one folder for the quarantined and one for the accepted."""
-    verdict = Partitioning("verdict", f"if(reason IS NULL, '{ACCEPTED}', '{QUARANTINED}')")
-    return VersionedTable(spark, path, SCREENED, verdict)
+    verdict = f"if(reason IS NULL, '{ACCEPTED}', '{QUARANTINED}')"
+    verdicts = Partitioning("verdict", verdict, arrives_grouped=True)
+    return VersionedTable(spark, path, SCREENED, verdicts)
 
 
 def publish_flow_polls(
@@ -74,7 +81,7 @@ def import_silver(spark: SparkSession, stored: str, silver: str) -> JobResult:
 def replay_into_silver(spark: SparkSession, topic: str, silver: str) -> JobResult:
     """Insert the topic's readings that silver lacks, and say what became of every message."""
     table = silver_table(spark, silver)
-    replayed = materialize(messages.to_silver(read_topic(spark, topic)))
+    replayed = materialize(silver_from_topic(spark, topic))
     outcomes = materialize(messages.replay_outcomes(replayed, table.read_beside(replayed)))
     counts = counts_by(outcomes, "outcome")
     if counts.get("inserted"):

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.errors import UnreadableInput
 from tailback.jobs.results import JobResult, finished, log
 from tailback.operators import lookups
+from tailback.operators.joins import narrow_to_roads
 from tailback.sources.files import Folder
 from tailback.sources.frames import empty_frame
 from tailback.sources.health import unreadable_files
@@ -32,17 +35,20 @@ def list_roads(spark: SparkSession, gold: str) -> JobResult:
     return finished("list roads", lookups.roads(scan), files=len(files), unreadable_files=skipped)
 
 
-def _in_scope(
-    windows: DataFrame, roads: Sequence[str] | None, newest_file_only: bool
-) -> tuple[DataFrame, dict]:
-    """The windows to answer from, and a report of what has no data."""
-    if newest_file_only:
-        windows = lookups.newest_file(windows)
+def _missing(windows: DataFrame, roads: Sequence[str] | None = None) -> dict[str, Any]:
+    """A report of what there is no data for."""
     if roads is None:
-        return windows, {"no_data": windows.isEmpty()}
-    windows = windows.where(windows["road_id"].isin(list(roads)))
+        return {"no_data": windows.isEmpty()}
     found = {row.road_id for row in lookups.roads(windows).collect()}
-    return windows, {"no_data": not found, "roads_without_data": sorted(set(roads) - found)}
+    return {"no_data": not found, "roads_without_data": sorted(set(roads) - found)}
+
+
+def read_requests(
+    spark: SparkSession, requests: str, gold: str, endpoint: str
+) -> tuple[DataFrame, DataFrame]:
+    """The logged requests to one endpoint, and the part of gold that is needed to answer them."""
+    asked = read_table(spark, requests, schemas.REQUESTS).where(F.col("endpoint") == endpoint)
+    return asked, narrow_to_roads(read_gold(spark, gold), asked)
 
 
 def current_status(
@@ -53,8 +59,8 @@ def current_status(
     newest_file_only: bool = False,
 ) -> JobResult:
     """Give the newest speed, index, category and trend of some roads, by default of all."""
-    windows, report = _in_scope(read_gold(spark, gold, since=since), roads, newest_file_only)
-    return finished("current status", lookups.current_status(windows), **report)
+    windows = read_gold(spark, gold, roads, since, newest_file_only)
+    return finished("current status", lookups.current_status(windows), **_missing(windows, roads))
 
 
 def road_history(
@@ -66,29 +72,28 @@ def road_history(
     newest_file_only: bool = False,
 ) -> JobResult:
     """Give the last hours of windows of some roads, by default of all."""
-    windows, report = _in_scope(read_gold(spark, gold, since=since), roads, newest_file_only)
-    return finished("road history", lookups.history(windows, hours), **report)
+    windows = read_gold(spark, gold, roads, since, newest_file_only)
+    return finished("road history", lookups.history(windows, hours), **_missing(windows, roads))
 
 
 def latest_file_updates(spark: SparkSession, gold: str) -> JobResult:
     """Give each road's newest window within the gold file that was written last."""
-    windows = read_gold(spark, gold)
-    updates = lookups.newest_windows(lookups.newest_file(windows), "file_id")
-    return finished("latest file updates", updates, no_data=windows.isEmpty())
+    windows = read_gold(spark, gold, newest_file_only=True)
+    updates = lookups.newest_windows(windows, "file_id")
+    return finished("latest file updates", updates, **_missing(windows))
 
 
 def serve_status_requests(spark: SparkSession, requests: str, gold: str) -> JobResult:
     """Answer every logged status request as of the moment it was asked."""
-    asked = read_table(spark, requests, schemas.REQUESTS)
-    answers = lookups.answer_status_requests(asked, read_gold(spark, gold))
-    return finished("serve status requests", answers)
+    asked, windows = read_requests(spark, requests, gold, "current")
+    return finished("serve status requests", lookups.answer_status_requests(asked, windows))
 
 
 def serve_history_requests(
     spark: SparkSession, requests: str, gold: str, unanswered: str
 ) -> JobResult:
     """Answer every logged history request, and list in ``unanswered`` those without data."""
-    asked, windows = read_table(spark, requests, schemas.REQUESTS), read_gold(spark, gold)
+    asked, windows = read_requests(spark, requests, gold, "historical")
     table = VersionedTable(spark, unanswered, "request_id bigint, road_id string")
     table.overwrite(lookups.requests_without_data(lookups.history_requests(asked), windows))
     return finished(

@@ -1,8 +1,8 @@
-"""A longer horizon from a one-step forest, by feeding it its own forecasts.
+"""A longer horizon from a one-step model, by feeding it its own forecasts.
 
-Each step changes the features of the next, so a plan of joins and windows would need a shuffle per
-step. Instead Spark reduces every road to the end of its series, and a task then takes all the
-steps for a batch of roads at once.
+Each step changes the features of the next. In general that takes a Spark job per step, over the
+ends of the series. A forest that fits in one broadcast has a shortcut that is several times
+faster: a task takes all the steps for a batch of roads at once, without a shuffle between them.
 """
 
 from __future__ import annotations
@@ -16,28 +16,54 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.errors import ModelMismatch
-from tailback.functions.clock import WINDOW_SECONDS
+from tailback.functions.clock import WINDOW_SECONDS, plus_seconds
+from tailback.functions.numbers import clamp
 from tailback.functions.seasons import CALENDAR_FEATURES, calendar_columns
-from tailback.models.base import as_matrix
+from tailback.models.base import Model, as_matrix
 from tailback.models.forest import Forest, SharedTrees
+from tailback.models.store import Forecaster
 from tailback.operators.examples import HORIZON_SECONDS, LOOKBACK
 from tailback.operators.features import FEATURES, MEASURE_OF, ROLLING_ROWS
-from tailback.operators.recent import TAIL_ROWS, tails
-from tailback.operators.scaling import INDEX_NO, Scaler
+from tailback.operators.recent import TAIL_ROWS, series_ends, serving_inputs, tails
+from tailback.operators.scaling import INDEX_NO, Scaler, unscaled
 from tailback.schemas import INDEX, SPEED
+from tailback.session import materialize
 
 STEPS = HORIZON_SECONDS // WINDOW_SECONDS
 
 
-def recursive_forecast(
-    series: DataFrame, forest: Forest, scaler: Scaler, steps: int = STEPS
-) -> DataFrame:
+def recursive_forecast(series: DataFrame, forecaster: Forecaster, steps: int = STEPS) -> DataFrame:
     """Each road's unscaled index for its next ``steps`` windows, at its last known speed."""
-    parts = forest.parts()
-    if len(parts) > 1:
-        raise ModelMismatch("a recursive forecast needs a forest that fits in one broadcast")
-    shared, trees = SharedTrees(parts[0]), forest.tree_count
+    if steps < 1:
+        raise ValueError(f"a forecast needs at least one step, not {steps}")
+    _, model, scaler = forecaster
+    if isinstance(model, Forest) and len(model.parts()) == 1:
+        return _all_steps_at_once(series, model, scaler, steps)
+    return _step_by_step(series, model, scaler, steps)
+
+
+def _step_by_step(series: DataFrame, model: Model, scaler: Scaler, steps: int) -> DataFrame:
+    rows = materialize(series_ends(series).withColumn("steps_ahead", F.lit(0)))
+    for step in range(1, steps + 1):
+        scored = model.score(serving_inputs(rows, scaler)).where("predicted IS NOT NULL")
+        foretold = scored.select(
+            "road_id",
+            plus_seconds(F.col("last_update"), WINDOW_SECONDS).alias("window_start"),
+            F.col("current_speed").alias(SPEED),
+            clamp(unscaled(F.col("predicted"))).alias(INDEX),
+            F.lit(step).alias("steps_ahead"),
+        )
+        rows = materialize(rows.unionByName(foretold))
+    return rows.where("steps_ahead > 0").selectExpr(
+        "road_id",
+        "steps_ahead AS step",
+        "window_start AS predicted_timestamp",
+        f"{INDEX} AS predicted_congestion_index",
+    )
+
+
+def _all_steps_at_once(series: DataFrame, forest: Forest, scaler: Scaler, steps: int) -> DataFrame:
+    shared, trees = SharedTrees(*forest.parts()), forest.tree_count
 
     @F.arrow_udf("array<double>")
     def roll_forward(roads: pa.Array) -> pa.Array:

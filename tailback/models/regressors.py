@@ -1,4 +1,4 @@
-"""The models that Spark ML fits: linear regression, boosted trees and k-means."""
+"""The models that Spark ML fits: linear regression, boosted trees, a binned forest and k-means."""
 
 from __future__ import annotations
 
@@ -9,13 +9,20 @@ from typing import ClassVar
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    GeneralizedLinearRegression,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailback.models.forest import Forest
 from tailback.models.layers import Layer
 from tailback.models.network import Network
-from tailback.session import materialize
+from tailback.models.trees import ForestSettings
+from tailback.session import materialize, work_folder
 
 # Keeps the normal equations solvable when inputs are constant or depend on each other.
 RIDGE_PENALTY = 1e-5
@@ -39,8 +46,39 @@ def fit_linear(training: DataFrame, penalty: float = RIDGE_PENALTY) -> Network:
     return Network((Layer("linear", width, 1),), weights)
 
 
+def fit_binned_forest(training: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
+    """Spark ML's forest: every tree draws from all examples, and splits at quantiles of an input.
+
+    It needs a pass over the examples for every few thousand nodes, so it suits shallow trees. It
+    has no counterpart of ``min_split``.
+    """
+    estimator = RandomForestRegressor(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy="all",
+        seed=settings.seed,
+    )
+    # PySpark shows a model's nodes only in its saved form.
+    folder = work_folder(training.sparkSession, "binned-forest")
+    estimator.fit(_labelled(training)).save(folder)
+    saved = training.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
+        "treeID AS tree_no",
+        "id AS node_no",
+        "leftChild AS left_no",
+        "rightChild AS right_no",
+        "split.featureIndex AS input_no",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "prediction AS node_value",
+    )
+    return Forest(nodes)
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
+    """The number and shape of boosted trees, and how much each may correct."""
+
     trees: int = 12
     max_depth: int = 4
     learning_rate: float = 0.2

@@ -15,6 +15,7 @@ MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 200_000
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def salted_join(
@@ -49,14 +50,31 @@ def salted_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``frame`` ready to be broadcast if it has at most ``max_rows`` rows, else as it is."""
+def _as_broadcast(frame: DataFrame, max_rows: int) -> DataFrame | None:
     rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        return frame
+    if rows.num_rows > max_rows or rows.nbytes > MAX_BROADCAST_BYTES:
+        return None
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``frame`` ready to be broadcast if it has at most ``max_rows`` rows, else as it is."""
+    small = _as_broadcast(frame, max_rows)
+    return frame if small is None else small
+
+
+def narrow_to_roads(
+    rows: DataFrame, wanted: DataFrame, max_roads: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Drop at the scan the roads that ``wanted`` does not name, if it names few enough.
+
+    This only saves work. With more than ``max_roads`` all rows stay, since picking them would take
+    a shuffle by road, which is the very cost that it is meant to save.
+    """
+    few = _as_broadcast(wanted.select("road_id").distinct(), max_roads)
+    return rows if few is None else rows.join(few, "road_id", "semi")
+
+
 def as_of(moments: DataFrame, facts: DataFrame) -> DataFrame:
     """For each distinct ``road_id`` and ``moment``, the road's latest fact at or before it.
 

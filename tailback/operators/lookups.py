@@ -46,12 +46,6 @@ def newest_windows(gold: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def newest_file(gold: DataFrame) -> DataFrame:
-    """The rows of the gold file that was written last."""
-    file_id = gold.agg(F.max(F.struct("written_at", "file_id"))["file_id"]).scalar()
-    return gold.where(F.col("file_id") == file_id)
-
-
 def current_status(gold: DataFrame) -> DataFrame:
     """Each road's newest window with its category and trend."""
 

@@ -28,6 +28,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def run_query(spark: SparkSession, name: str, data: str) -> JobResult:
+def run_query(spark: SparkSession, query: str, data: str) -> JobResult:
     """Run one of the ready-made queries over a dataset folder."""
-    return finished(name, QUERIES[name](spark, data), query=name)
+    return finished(query, QUERIES[query](spark, data), query=query)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.jobs import forecasts
-from tailback.models import forecasting, recursive
+from tailback.models import forecasting
 from tailback.models.store import RANDOM_FOREST, ExportedModels
 from tailback.operators import examples, monitoring, smoothing
 from tailback.operators.series import road_series
@@ -111,9 +111,8 @@ def saved_network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road's next ten windows, from the saved forest fed with its own forecasts."""
-    ((_, forest, scaler),) = ExportedModels(spark, data_dir).forecasters([RANDOM_FOREST])
-    series = road_series(Dataset(spark, data_dir).gold())
-    return recursive.recursive_forecast(series, forest, scaler)
+    gold = Dataset(spark, data_dir).gold_path
+    return forecasts.forecast_steps(spark, gold, data_dir, RANDOM_FOREST).rows
 
 
 def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,17 @@ def _normal(uri: str) -> str:
 
 
 def unreadable_files(scan: DataFrame, column: str) -> list[str]:
-    """The files that ``scan``, a scan that skips corrupt files, had to skip.
+    """The files that ``scan``, a scan that skips corrupt files, had to skip in whole or in part.
 
-    A file is suspect if reading ``column`` gives no row from it, and is cleared if it proves to be
-    a well-formed file without rows.
+    A file is suspect unless reading ``column`` gives the rows that its footer promises. It is
+    cleared if it proves to be a well-formed file without rows. Only one count per file is fetched.
     """
-    counts = scan.groupBy(F.col("_metadata.file_path")).agg(F.count(column))
-    read = {_normal(path) for path, _ in counts.collect()}
-    suspects = {_normal(path) for path in scan.inputFiles()} - read
+    by_file = scan.groupBy(F.col("_metadata.file_path").alias("path"))
+    # Counting rows alone reads just the footers; counting the column's values reads its pages too.
+    promised = dict(by_file.count().collect())
+    read = by_file.agg(F.count("*"), F.count(column)).collect()
+    whole = {_normal(path) for path, rows, _ in read if rows == promised.get(path)}
+    suspects = {_normal(path) for path in scan.inputFiles()} - whole
     return sorted(suspects - _empty_files(scan.sparkSession, sorted(suspects)))
 
 

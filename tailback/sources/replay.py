@@ -14,11 +14,11 @@ _WAITING = "_waiting"
 def deliveries(rows: DataFrame, path: str, number: Column) -> Iterator[int]:
     """Make the rows appear in ``path`` in ascending order of the integer ``number``.
 
-    The table is written once, in parallel, to a hidden subfolder. Each step of the iteration then
-    reveals one delivery and yields how many are still waiting.
+    The table is written once, without a shuffle, to a hidden subfolder. Each step of the iteration
+    then reveals one delivery and yields how many are still waiting.
     """
     folder = Folder(rows.sparkSession, path)
-    numbered = rows.withColumn("delivery", number).hint("rebalance", "delivery")
+    numbered = rows.withColumn("delivery", number)
     numbered.write.partitionBy("delivery").parquet(f"{folder.path}/{_WAITING}")
     names = sorted(folder.names(_WAITING), key=lambda name: int(name.partition("=")[2]))
     for done, name in enumerate(names, start=1):

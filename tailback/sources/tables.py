@@ -6,7 +6,7 @@ import datetime
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback import schemas
@@ -90,14 +90,15 @@ def read_gold(
     path: str,
     roads: Sequence[str] | None = None,
     since: datetime.date | None = None,
+    newest_file_only: bool = False,
 ) -> DataFrame:
     """The gold table, or some roads and days of it. A missing folder is reported as no data."""
     is_empty = Folder(spark, path).is_empty()
-    gold = None if is_empty else _read_days(spark, path, schemas.GOLD, "window_start", since)
-    if gold is None:
+    stored = None if is_empty else _read_days(spark, path, schemas.GOLD, "window_start", since)
+    if stored is None:
         log.warning("no data in %s", path)
         return empty_frame(spark, schemas.GOLD)
-    gold = _tidy_gold(gold)
+    gold = _tidy_gold(_newest_file(stored) if newest_file_only else stored)
     return gold if roads is None else gold.where(F.col("road_id").isin(list(roads)))
 
 
@@ -110,18 +111,35 @@ def _tidy_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: nan_to_null(name) for name in _READING_MEASURES})
 
 
-def _tidy_gold(gold: DataFrame) -> DataFrame:
-    """Turn NaN into null, and take provenance that a writer did not record from the file."""
+def _provenance() -> list[Column]:
+    """``row_id``, ``file_id`` and ``written_at``, from the file where a writer recorded none."""
     modified = F.col("_metadata.file_modification_time")
-    return gold.select(
-        "road_id",
-        "window_start",
-        "window_end",
-        *(nan_to_null(name).alias(name) for name in schemas.MEASURES),
+    return [
         F.coalesce("row_id", F.unix_micros(modified)).alias("row_id"),
         F.coalesce("file_id", F.xxhash64("_metadata.file_path")).alias("file_id"),
         F.coalesce("written_at", to_local(instant_to_utc(modified))).alias("written_at"),
+    ]
+
+
+def _tidy_gold(stored: DataFrame) -> DataFrame:
+    measures = (nan_to_null(name).alias(name) for name in schemas.MEASURES)
+    return stored.select("road_id", "window_start", "window_end", *measures, *_provenance())
+
+
+def _newest_file(stored: DataFrame) -> DataFrame:
+    """The rows of the file written last, by a filter that lets the scan skip all other files."""
+    path, file_id = F.col("_metadata.file_path"), F.col("file_id")
+    newest = (
+        stored.select(*_provenance(), path.alias("path"), file_id.alias("recorded_id"))
+        .orderBy(F.desc("written_at"), F.desc("file_id"))
+        .select("path", "recorded_id")
+        .first()
     )
+    if newest is None:
+        return stored
+    if newest.recorded_id is None:
+        return stored.where(path == newest.path)
+    return stored.where(file_id == newest.recorded_id)
 
 
 class Dataset:

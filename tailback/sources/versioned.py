@@ -32,12 +32,23 @@ _WHOLE_TABLE = ""
 class Partitioning(NamedTuple):
     """How a table is divided: a folder name and the SQL that gives each row its value.
 
-    Files are sorted by ``sorted_by``, so that a filter on its first column skips most row groups.
+    With ``sorted_by``, each file holds one range of those columns, so a filter on the first skips
+    the other files. Set ``arrives_grouped`` if a task's rows fall into few partitions anyway; they
+    are then written where they are, without a shuffle.
     """
 
     name: str
     expression: str
     sorted_by: Sequence[str] = ()
+    arrives_grouped: bool = False
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column. A small partition gets one task, and a large one many."""
+        divided = rows.withColumn(self.name, F.expr(self.expression))
+        if self.sorted_by:
+            order = (self.name, *self.sorted_by)
+            return divided.repartitionByRange(*order).sortWithinPartitions(*order)
+        return divided if self.arrives_grouped else divided.hint("rebalance", self.name)
 
 
 def by_month(name: str, time: str) -> Partitioning:
@@ -45,9 +56,9 @@ def by_month(name: str, time: str) -> Partitioning:
     return Partitioning(name, f"left(string({time}), 7)")
 
 
-def by_day(name: str, time: str, sorted_by: Sequence[str] = ()) -> Partitioning:
+def by_day(name: str, time: str, **layout: Any) -> Partitioning:
     """A folder per day of the column ``time``, like ``2026-03-06``, and one for rows without."""
-    return Partitioning(name, f"coalesce(string(date({time})), 'none')", sorted_by)
+    return Partitioning(name, f"coalesce(string(date({time})), 'none')", **layout)
 
 
 def by_hour(name: str, time: str) -> Partitioning:
@@ -144,15 +155,8 @@ class VersionedTable:
         self.replace_partitions(others.union(self._conform(rows)), **notes)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``; one that they lack is null."""
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
-                f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-                for field in self._layout
-            )
-        )
+        """The table's columns of ``rows``, in its order and types."""
+        return rows.select(self.columns).to(self._layout)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         name = self._log.new_data_folder()
@@ -160,11 +164,8 @@ class VersionedTable:
         if self.partitioning is None:
             rows.write.parquet(f"{self.path}/{name}")
             return {_WHOLE_TABLE: [name]}
-        column, expression, sorted_by = self.partitioning
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        divided = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
-        ordered = divided.sortWithinPartitions(column, *sorted_by)
-        ordered.write.partitionBy(column).parquet(f"{self.path}/{name}")
+        arranged = self.partitioning.arrange(rows)
+        arranged.write.partitionBy(self.partitioning.name).parquet(f"{self.path}/{name}")
         entries = self._log.folder.names(name)
         return {entry.partition("=")[2]: [f"{name}/{entry}"] for entry in entries}
 

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tailback import schemas
 from tailback.models.forecasting import forecast
 from tailback.models.store import DEFAULT_MODEL, open_models
-from tailback.operators.joins import broadcast_if_small
+from tailback.operators.joins import narrow_to_roads
+from tailback.operators.lookups import roads
 from tailback.operators.monitoring import with_actuals
-from tailback.operators.recent import TAIL_ROWS
-from tailback.operators.series import newest_rows, road_series
+from tailback.operators.recent import TAIL_ROWS, series_ends
+from tailback.operators.series import road_series
 from tailback.schemas import INDEX, SPEED
 from tailback.sources.tables import read_gold, stream_gold, stream_table
 from tailback.sources.versioned import VersionedTable, by_day
@@ -20,6 +21,10 @@ from tailback.streaming.runner import CONTINUOUS, Batch, Pace, cached, start_bat
 
 _MEASURES = (SPEED, INDEX)
 _VERSION = (*_MEASURES, "row_id")
+_REMEMBERED = (
+    "road_id string, window_start timestamp_ntz, avg_speed double, avg_congestion_index double, "
+    "row_id bigint"
+)
 _ISSUED = (
     "forecast_id bigint, road_id string, model string, predicted_timestamp timestamp_ntz, "
     "predicted_congestion_index double"
@@ -30,16 +35,9 @@ def live_forecast_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schemas.FORECASTS)
 
 
-def _worth_keeping(series: DataFrame) -> DataFrame:
-    """The rows that a road's forecast depends on: its tail and its last known measures."""
-    row = f"struct(window_start, {', '.join(_VERSION)})"
-    last_known = ", ".join(f"max(if({name} IS NULL, NULL, {row}))" for name in _MEASURES)
-    anchors = (
-        series.groupBy("road_id")
-        .agg(F.expr(f"array_compact(array({last_known})) AS anchors"))
-        .selectExpr("road_id", "inline(anchors)")
-    )
-    return newest_rows(series, TAIL_ROWS).drop("recency").unionByName(anchors).distinct()
+def _replace_roads(rows: DataFrame, replaced: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``rows`` with ``fresh`` in the place of all that the ``replaced`` roads had."""
+    return rows.join(replaced, "road_id", "anti").unionByName(fresh)
 
 
 def _needing_history(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -80,36 +78,29 @@ def start_live_forecasts(
     """
     forecasters = open_models(spark, models).forecasters([model])
     table = live_forecast_table(spark, target)
-    memory = VersionedTable(
-        spark,
-        f"{target}/_recent_windows",
-        f"road_id string, window_start timestamp_ntz, {SPEED} double, {INDEX} double, "
-        "row_id bigint",
-    )
+    memory = VersionedTable(spark, f"{target}/_recent_windows", _REMEMBERED)
 
-    def remember(batch: Batch) -> None:
-        before = memory.read()
-        with cached(_worth_keeping(road_series(before.unionByName(batch.rows), _VERSION))) as kept:
-            unsure = _needing_history(before, kept)
+    def remember(batch: Batch, touched: DataFrame) -> None:
+        before = memory.read().join(touched, "road_id", "semi")
+        with cached(series_ends(road_series(before.unionByName(batch.rows), _VERSION))) as ends:
+            unsure = _needing_history(before, ends)
             if memory.version and not unsure.isEmpty():
-                unsure = broadcast_if_small(unsure)
-                history = road_series(read_gold(spark, gold), _VERSION)
-                history = history.join(unsure, "road_id", "semi")
-                kept = kept.join(unsure, "road_id", "anti").unionByName(_worth_keeping(history))
-            memory.overwrite(kept, batch=batch.token)
+                history = road_series(narrow_to_roads(read_gold(spark, gold), unsure), _VERSION)
+                looked_up = series_ends(history).join(unsure, "road_id", "semi")
+                ends = _replace_roads(ends, unsure, looked_up)
+            memory.overwrite(_replace_roads(memory.read(), touched, ends), batch=batch.token)
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(memory):
-            remember(batch)
-        if batch.is_new_to(table):
-            series, unchanged = memory.read().drop("row_id"), table.read()
-            if table.version:
-                touched = batch.rows.select("road_id").distinct()
-                series = series.join(touched, "road_id", "semi")
-                unchanged = unchanged.join(touched, "road_id", "anti")
-            table.overwrite(unchanged.unionByName(forecast(series, forecasters)), batch=batch.token)
-
-    windows = stream_gold(spark, gold, pace.max_files).select("road_id", "window_start", *_VERSION)
+        if not batch.is_new_to(table):
+            return
+        with cached(roads(batch.rows)) as touched:
+            if batch.is_new_to(memory):
+                remember(batch, touched)
+            series = memory.read().drop("row_id").join(touched, "road_id", "semi")
+            refreshed = _replace_roads(table.read(), touched, forecast(series, forecasters))
+            table.overwrite(refreshed, batch=batch.token)
+
+    windows = stream_gold(spark, gold, pace.max_files).select(memory.columns)
     return start_batches(windows, progress, pace, apply)
 
 

@@ -9,6 +9,8 @@ import pytest
 
 from tailback import cli
 from tailback.models.store import ModelStore
+from tailback.plans.catalogue import QUERIES
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -46,7 +48,33 @@ def test_from_polls_to_a_forecast(spark, tailback, small_data, tmp_path):
 
 
 def test_a_ready_made_query_by_name(tailback, small_data):
-    assert tailback(f"query --name road_list --data {small_data}") == {"query": "road_list"}
+    assert tailback(f"query road_list --data {small_data}") == {"query": "road_list"}
+
+
+@pytest.mark.parametrize(
+    "command, query, time",
+    [
+        ("report-gold daily-summary {gold}", "daily_road_summary", "window_date"),
+        ("report-silver map {silver}", "congestion_map", "hour_start"),
+        ("report-forecasts accuracy {gold} {forecasts}", "forecast_accuracy", "forecast_date"),
+        ("report-drift {gold} --models {data}", "scaler_drift", "window_date"),
+        ("jams {gold} --points {data}/road_points.parquet", "congestion_clusters", "window_start"),
+    ],
+)
+def test_a_nightly_report_equals_the_last_day_of_the_whole_one(
+    spark, tailback, small_data, tmp_path, command, query, time
+):
+    whole = QUERIES[query](spark, small_data)
+    (last_day,) = whole.selectExpr(f"max(date({time}))").first()
+    line = command.format(
+        data=small_data,
+        gold=f"--gold {small_data}/road_windows.parquet",
+        silver=f"--silver {small_data}/speed_readings.parquet",
+        forecasts=f"--forecasts {small_data}/forecast_log.parquet",
+    )
+    tailback(f"{line} --since {last_day} --output {tmp_path}/report")
+    nightly = spark.read.parquet(f"{tmp_path}/report")
+    assert_same_rows(nightly, whole.where(f"date({time}) = '{last_day}'"))
 
 
 def test_a_missing_model_is_one_line_and_a_failing_status(spark, tmp_path, capsys):

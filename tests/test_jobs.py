@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tailback import schemas
@@ -150,6 +152,17 @@ def test_the_road_list_skips_and_names_unreadable_files(spark, tmp_path):
     assert result.report == {"files": 4, "unreadable_files": [f"file:{tmp_path}/cut off.parquet"]}
 
 
+def test_the_road_list_names_a_file_that_breaks_off_midway(spark, tmp_path):
+    rows.deliver(tmp_path, rows.windows("a", [0.5]), rows.GOLD)
+    path = tmp_path / "damaged.parquet"
+    pq.write_table(pa.table({"road_id": ["b", "c"]}), path, row_group_size=1)
+    # Made up for the test: the second row group is overwritten, and the footer left intact.
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(1).column(0).data_page_offset)
+        file.write(b"\xff" * 8)
+    assert lookups.list_roads(spark, tmp_path).report["unreadable_files"] == [f"file:{path}"]
+
+
 def test_look_ups_report_what_has_no_data(spark, odd, tmp_path):
     result = lookups.current_status(spark, odd.gold_path, roads=["a", "nowhere"])
     assert [row.road_id for row in result.rows.collect()] == ["a"]

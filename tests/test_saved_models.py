@@ -140,15 +140,15 @@ def test_the_whole_chain_from_raw_messages(results, models, odd_data):
 
 
 def test_a_forest_too_large_for_one_broadcast_is_scored_in_parts(
-    spark, odd_data, series, models, gold
+    spark, odd_data, series, models, gold, rolled_forward
 ):
     ((name, whole, scaler),) = ExportedModels(spark, odd_data).forecasters(["Random_Forest"])
     forest = Forest(whole.nodes, max_broadcast_nodes=whole.nodes.count() // 2)
     assert len(forest.parts()) > 1
-    scored = forecasting.forecast(series, [Forecaster(name, forest, scaler)])
-    assert_same_rows(scored, models.forecasts(gold, [name]))
-    with pytest.raises(ModelMismatch, match="one broadcast"):
-        recursive.recursive_forecast(series, forest, scaler)
+    forecaster = Forecaster(name, forest, scaler)
+    assert_same_rows(forecasting.forecast(series, [forecaster]), models.forecasts(gold, [name]))
+    three_steps = [row for row in rolled_forward if row["step"] <= 3]
+    assert_same_rows(recursive.recursive_forecast(series, forecaster, steps=3), three_steps)
 
 
 def test_a_model_of_another_framework_gets_steps_of_features(spark, odd_data, series, scorable):

@@ -56,6 +56,11 @@ def test_a_filter_on_roads_reaches_the_scan(spark, small_data):
     assert re.search(r"PushedFilters: .*In\(road_id, \[a,b\]\)", plan_of(lookups.history(gold)))
 
 
+def test_the_newest_file_is_picked_in_the_scan(spark, small_data):
+    plan = plan_of(QUERIES["latest_file_updates"](spark, small_data))
+    assert re.search(r"PushedFilters: .*EqualTo\(file_id,", plan)
+
+
 def test_messages_are_parsed_once(spark, small_data):
     plan = plan_of(QUERIES["ingest_repair_report"](spark, small_data))
     assert plan.count("from_json(") == 1

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.errors import ConcurrentWrite, WrongKindOfTable
-from tailback.operators import lookups
 from tailback.operators.series import road_series
 from tailback.sources import topic, versioned
 from tailback.sources.files import Folder
@@ -67,14 +66,19 @@ def test_a_reader_keeps_its_version(open_table, frame):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table, frame, tmp_path):
     open_table().overwrite(frame(("a", MONDAY, 1)))
-    failing = spark.range(1).select(F.raise_error(F.col("id").cast("string")).alias("value"))
-    with pytest.raises(PySparkException):
+    failing = frame(("broken", MONDAY, 2)).withColumn("value", F.raise_error(F.col("name")))
+    with pytest.raises(PySparkException, match="broken"):
         open_table().overwrite(failing)
     assert _values(open_table().read()) == [1]
     open_table().append(frame(("a", MONDAY, 2)))
     assert _values(open_table().read()) == [1, 2]
 
 
+def test_rows_that_lack_a_column_are_refused(open_table, frame):
+    with pytest.raises(PySparkException, match="value"):
+        open_table().overwrite(frame().drop("value"))
+
+
 def test_the_second_of_two_writers_is_refused(open_table, frame):
     one, other = open_table(), open_table()
     one.overwrite(frame(("a", MONDAY, 1)))
@@ -137,7 +141,10 @@ def test_gold_without_provenance_takes_it_from_its_files(spark, tmp_path):
         ("a", rows.at(1), 0.2),
         ("b", rows.at(0), 0.3),
     ]
-    assert lookups.newest_file(gold).select(schemas.INDEX).collect() == [(0.9,)]
+    newest = read_gold(spark, tmp_path, newest_file_only=True)
+    # Made up for the test: damage that would fail a scan that still opened the older file.
+    (tmp_path / "old").write_text("not parquet")
+    assert newest.select(schemas.INDEX).collect() == [(0.9,)]
 
 
 def test_reading_since_a_day_opens_no_earlier_file(spark, tmp_path):
