@@ -32,6 +32,7 @@ from tailback.streaming.runner import Pace, run
 COMMANDS: dict[str, Callable] = {
     "publish-polls": ingest.publish_flow_polls,
     "quarantine": ingest.quarantine_messages,
+    "backfill-silver": ingest.backfill_silver,
     "import-silver": ingest.import_silver,
     "replay-silver": ingest.replay_into_silver,
     "backfill-gold": gold.backfill_gold,
@@ -56,6 +57,7 @@ COMMANDS: dict[str, Callable] = {
     "walk-forward": horizons.walk_forward,
     "models": forecasts.list_models,
     "forecast": forecasts.forecast_roads,
+    "issue-forecasts": forecasts.issue_forecasts,
     "forecast-steps": forecasts.forecast_steps,
     "forecast-five-minute": horizons.forecast_five_minutes,
     "backtest": forecasts.backtest_models,
@@ -122,6 +124,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "delay_seconds": dict(type=int, help="how long a window waits for late readings"),
     "pause_seconds": dict(type=int, help="the longest pause within a session"),
     "steps": dict(type=int, help="how many windows to forecast"),
+    "days": dict(type=int, help="how many of the last days to train on, by default all"),
     "test_days": dict(type=int, help="how many of the last days to test"),
 }
 
@@ -136,6 +139,11 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_pace(parser: argparse.ArgumentParser, default: Pace) -> None:
     when = parser.add_mutually_exclusive_group()
     when.add_argument("--every", type=float, default=default.seconds, help="seconds per batch")
@@ -179,8 +187,17 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of :data:`COMMANDS`."""
     parser = argparse.ArgumentParser("tailback", description="Road-speed analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting, which takes the place of the library's own",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function)
@@ -216,8 +233,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tailback").setLevel(logging.INFO)
     name = f"tailback {options.command}"
+    settings = dict(options.conf)
+    spark = SparkSession.getActiveSession() or build_session(name, options.master, settings)
     try:
-        execute(SparkSession.getActiveSession() or build_session(name, options.master), options)
+        execute(spark, options)
     except TailbackError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1

@@ -24,7 +24,7 @@ def silver_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, f"{schemas.SILVER}, batch_id bigint", days)
 
 
-def silver_from_topic(spark: SparkSession, topic: str) -> DataFrame:
+def _silver_from_topic(spark: SparkSession, topic: str) -> DataFrame:
     """The whole topic as silver rows. No delivery brought them, so they have no ``batch_id``."""
     rows = messages.to_silver(read_topic(spark, topic))
     return rows.selectExpr("*", "bigint(NULL) AS batch_id")
@@ -71,6 +71,13 @@ def quarantine_messages(spark: SparkSession, topic: str, target: str) -> JobResu
     return finished("quarantine messages", rejected, **counts)
 
 
+def backfill_silver(spark: SparkSession, topic: str, silver: str) -> JobResult:
+    """Rebuild silver from everything that the topic holds, as after a change to the repairs."""
+    table = silver_table(spark, silver)
+    table.overwrite(_silver_from_topic(spark, topic))
+    return finished("backfill silver", table.read().drop("batch_id"), days=len(table.partitions))
+
+
 def import_silver(spark: SparkSession, stored: str, silver: str) -> JobResult:
     """Copy stored readings, unchanged, into a silver table that replays can be merged into."""
     table = silver_table(spark, silver)
@@ -81,7 +88,7 @@ def import_silver(spark: SparkSession, stored: str, silver: str) -> JobResult:
 def replay_into_silver(spark: SparkSession, topic: str, silver: str) -> JobResult:
     """Insert the topic's readings that silver lacks, and say what became of every message."""
     table = silver_table(spark, silver)
-    replayed = materialize(silver_from_topic(spark, topic))
+    replayed = materialize(_silver_from_topic(spark, topic))
     outcomes = materialize(messages.replay_outcomes(replayed, table.read_beside(replayed)))
     counts = counts_by(outcomes, "outcome")
     if counts.get("inserted"):

@@ -13,7 +13,7 @@ from tailback import schemas
 from tailback.errors import UnreadableInput
 from tailback.jobs.results import JobResult, finished, log
 from tailback.operators import lookups
-from tailback.operators.joins import narrow_to_roads
+from tailback.operators.joins import narrow
 from tailback.sources.files import Folder
 from tailback.sources.frames import empty_frame
 from tailback.sources.health import unreadable_files
@@ -48,7 +48,7 @@ def read_requests(
 ) -> tuple[DataFrame, DataFrame]:
     """The logged requests to one endpoint, and the part of gold that is needed to answer them."""
     asked = read_table(spark, requests, schemas.REQUESTS).where(F.col("endpoint") == endpoint)
-    return asked, narrow_to_roads(read_gold(spark, gold), asked)
+    return asked, narrow(read_gold(spark, gold), asked)
 
 
 def current_status(
@@ -71,9 +71,12 @@ def road_history(
     since: datetime.date | None = None,
     newest_file_only: bool = False,
 ) -> JobResult:
-    """Give the last hours of windows of some roads, by default of all."""
+    """Give the last hours of windows of all roads, or of some roads in the order to plot them."""
     windows = read_gold(spark, gold, roads, since, newest_file_only)
-    return finished("road history", lookups.history(windows, hours), **_missing(windows, roads))
+    points = lookups.history(windows, hours)
+    if roads is not None:
+        points = points.orderBy("road_id", "point_no")
+    return finished("road history", points, **_missing(windows, roads))
 
 
 def latest_file_updates(spark: SparkSession, gold: str) -> JobResult:

@@ -18,6 +18,7 @@ from tailback.operators.scaling import Scaler, unscaled
 from tailback.sources.frames import empty_frame
 
 PERSISTENCE = "persistence"
+LOGGED_DECIMALS = 6
 FILLS = {"serving": recent.serving_inputs, "training": recent.training_inputs}
 
 BACKTEST = (
@@ -84,6 +85,13 @@ def forecast(
     return _as_forecasts(rows.withColumn("confidence_score", confidence))
 
 
+def as_log_entries(forecasts: DataFrame) -> DataFrame:
+    """Forecasts with a ``forecast_id``, rounded so that computing one again gives an equal row."""
+    computed = ("predicted_congestion_index", "confidence_score")
+    rounded = forecasts.withColumns({name: F.round(name, LOGGED_DECIMALS) for name in computed})
+    return rounded.select(F.xxhash64(*rounded.columns).alias("forecast_id"), "*")
+
+
 def persistence_forecast(series: DataFrame) -> DataFrame:
     """The forecast that needs no model: the index stays as it is."""
     rows = recent.present_state(series).selectExpr(

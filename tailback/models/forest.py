@@ -22,6 +22,7 @@ FOREST_CONFIDENCE = 0.85
 MAX_BROADCAST_NODES = 4_200_000
 # A road's examples are scored in blocks of this many.
 SCORING_BLOCK = 20_000
+_ROW_GROUP_BYTES = 16 << 20
 
 _NODE_ARRAYS = ", ".join(
     f"{name} array<{kind}>" for name, kind in map(str.split, schemas.FOREST_NODES.split(", "))
@@ -54,6 +55,7 @@ class Forest:
         return len(self._trees)
 
     def check_input(self, steps: int, features: int) -> None:
+        """Refuse an input that lacks a value which some tree reads."""
         widest = max(tree.widest for tree in self._trees)
         if widest >= steps * features:
             raise ModelMismatch(f"the forest reads input {widest} of only {steps * features}")
@@ -103,6 +105,7 @@ class SharedTrees:
         self._arrays = part.sparkSession.sparkContext.broadcast(tuple(linked))
 
     def in_task(self) -> LinkedTrees:
+        """The trees, for code that runs on an executor."""
         return LinkedTrees(*self._arrays.value)
 
     def leaf_sums(self) -> Column:
@@ -110,6 +113,7 @@ class SharedTrees:
         return apply_to_inputs(lambda: self.in_task().leaf_sums)
 
     def release(self) -> None:
+        """Free the executors' copies, once every frame that used them has been checkpointed."""
         self._arrays.destroy()
 
 
@@ -154,7 +158,8 @@ class RoadForests:
         )
 
     def save(self, spark: SparkSession, path: str, name: str) -> None:
-        self.groves.write.parquet(path)
+        """Write the forests. A reader decodes a row group at once, so those are kept small."""
+        self.groves.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RoadForests:

@@ -57,10 +57,13 @@ def fit_forest(
     if training_count > most_below_one_root:
         trunk = _fit_trunk(training, settings, most_below_one_root)
         training = _below_trunk(training, trunk)
+    # The groves are few and each takes long, so they are dealt out in turn and not by a hash.
+    tasks = _task_count(training.sparkSession, training_count, sizes)
     nodes = (
         _deal(training, f"xxhash64(road_id, target_ts, {settings.seed})", settings, sizes)
-        .repartition(_task_count(training.sparkSession, training_count, sizes), "root", "grove")
-        .groupBy("root", "grove")
+        .selectExpr("*", f"int((bigint(root) * groves + grove) % {tasks}) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "root", "grove")
         .applyInArrow(lambda rows: _grow_grove(rows, settings), schemas.FOREST_NODES)
     )
     return Forest(nodes if trunk is None else _graft(materialize(nodes), trunk, settings.trees))

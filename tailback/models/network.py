@@ -53,6 +53,7 @@ class Network:
         return frame.withColumn(output, apply_to_inputs(lambda: in_double_precision))
 
     def check_input(self, steps: int, features: int) -> None:
+        """Refuse an input whose shape the first layer does not take."""
         first = self.layers[0]
         expected = features if first.kind in RECURRENT_KINDS else steps * features
         if first.inputs != expected:

@@ -196,6 +196,7 @@ class LinkedTrees(NamedTuple):
 
     @classmethod
     def of(cls, nodes: pa.Table) -> LinkedTrees:
+        """Link a node table, in any order and with any numbering that has its roots at 0."""
         tree, node, left, right, input_no, threshold, value = (
             nodes[name].to_numpy() for name in NODE_TYPES.names
         )

@@ -63,16 +63,16 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return frame if small is None else small
 
 
-def narrow_to_roads(
-    rows: DataFrame, wanted: DataFrame, max_roads: int = MAX_BROADCAST_ROWS
+def narrow(
+    rows: DataFrame, wanted: DataFrame, key: str = "road_id", max_keys: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Drop at the scan the roads that ``wanted`` does not name, if it names few enough.
+    """Drop at the scan the rows whose ``key`` is not in ``wanted``, if that has few enough keys.
 
-    This only saves work. With more than ``max_roads`` all rows stay, since picking them would take
-    a shuffle by road, which is the very cost that it is meant to save.
+    This only saves work. With more than ``max_keys`` all rows stay, since picking them would take
+    a shuffle, which is the very cost that it is meant to save.
     """
-    few = _as_broadcast(wanted.select("road_id").distinct(), max_roads)
-    return rows if few is None else rows.join(few, "road_id", "semi")
+    few = _as_broadcast(wanted.select(key).distinct(), max_keys)
+    return rows if few is None else rows.join(few, key, "semi").select(rows.columns)
 
 
 def as_of(moments: DataFrame, facts: DataFrame) -> DataFrame:

@@ -134,6 +134,7 @@ class SharedScaler(Scaler):
 
     @classmethod
     def from_table(cls, ranges: DataFrame) -> SharedScaler:
+        """Load saved ranges, which must name exactly the features that the library builds."""
         rows = ranges.limit(len(FEATURES) + 1).collect()
         if not rows:
             raise ModelUnavailable("the scaler holds no ranges")

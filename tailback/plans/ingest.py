@@ -109,6 +109,15 @@ SILVER_INGEST_STREAM_SQL = f"""
 WITH {SILVER_ROWS} SELECT {", ".join(schemas.SILVER_FIELDS)} FROM silver"""
 
 
+def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver from the whole topic in one batch, and return the written table."""
+    topic = Dataset(spark, data_dir).topic_path
+    return ingest.backfill_silver(spark, topic, work_folder(spark, "silver")).rows
+
+
+SILVER_BACKFILL_SQL = SILVER_INGEST_STREAM_SQL
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages without a road or a time, and return them with the reason."""
     topic = Dataset(spark, data_dir).topic_path

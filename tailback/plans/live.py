@@ -32,6 +32,14 @@ SELECT road_id, strftime(window_start, '%Y-%m-%dT%H:%M:%S') AS timestamp, avg_sp
 FROM series WHERE place = n"""
 
 
+def update_feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road's feed entry in one batch: what a new subscriber starts from."""
+    return feed.feed_entries(Dataset(spark, data_dir).gold())
+
+
+UPDATE_FEED_SNAPSHOT_SQL = LIVE_UPDATE_FEED_STREAM_SQL
+
+
 def sliding_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's five-minute means, advancing every minute."""
     silver = Dataset(spark, data_dir).silver_path

@@ -2,10 +2,12 @@
 
 
 def known(column: str) -> str:
+    """NaN as null."""
     return f"if(isnan({column}), NULL, {column})"
 
 
 def category(index: str) -> str:
+    """The congestion category of an index."""
     return (
         f"CASE WHEN {index} < 0.3 THEN 'Low' WHEN {index} < 0.6 THEN 'Medium' "
         f"WHEN {index} < 0.8 THEN 'High' WHEN {index} >= 0.8 THEN 'Severe' ELSE 'Unknown' END"
@@ -13,10 +15,12 @@ def category(index: str) -> str:
 
 
 def in_rush(time: str) -> str:
+    """Whether a time falls in the morning or evening rush."""
     return f"(hour({time}) BETWEEN 7 AND 10 OR hour({time}) BETWEEN 17 AND 20)"
 
 
 def filled(column: str) -> str:
+    """A value, else the road's next known one, else its last."""
     return f"""coalesce(
         first_value({column} IGNORE NULLS)
             OVER ({BY_ROAD} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
@@ -24,6 +28,7 @@ def filled(column: str) -> str:
 
 
 def error_measures(actual: str, predicted: str) -> str:
+    """The aggregates ``mae``, ``rmse`` and ``r2``."""
     error, spread = f"({predicted} - {actual})", f"(var_pop({actual}) * count({actual}))"
     return f"""avg(abs({error})) AS mae, sqrt(avg({error} ** 2)) AS rmse,
         CASE WHEN {spread} >= 1e-12 THEN 1 - sum({error} ** 2) / {spread} END AS r2"""

@@ -96,6 +96,7 @@ class VersionedTable:
 
     @property
     def notes(self) -> dict[str, Any]:
+        """What the commits so far have noted; a later note replaces one of the same name."""
         return self._log.entry.get("notes", {})
 
     @property
@@ -140,7 +141,7 @@ class VersionedTable:
         """Add ``rows`` to the table."""
         live = dict(self.partitions)
         crowded = [key for key, names in live.items() if len(names) >= MAX_FOLDERS_PER_PARTITION]
-        for key, names in self._write(self.read(crowded).union(self._conform(rows))).items():
+        for key, names in self._write(self.read(crowded).unionByName(self._conform(rows))).items():
             live[key] = names if key in crowded else live.get(key, []) + names
         self._commit(live, notes)
 
@@ -152,7 +153,7 @@ class VersionedTable:
         stored = self.read_beside(rows).alias("stored")
         same_key = F.expr(" AND ".join(f"stored.{key} <=> fresh.{key}" for key in keys))
         others = stored.join(rows.alias("fresh"), same_key, "left_anti")
-        self.replace_partitions(others.union(self._conform(rows)), **notes)
+        self.replace_partitions(others.unionByName(self._conform(rows)), **notes)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types."""

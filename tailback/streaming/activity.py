@@ -16,7 +16,7 @@ from tailback.operators.spans import merge_spans
 from tailback.sources.tables import stream_readings
 from tailback.sources.versioned import Partitioning, VersionedTable, by_day, by_hour
 from tailback.streaming.medallion import SAMPLE_COLUMNS, SAMPLE_ROWS
-from tailback.streaming.runner import CONTINUOUS, Batch, Pace, cached, log, start_batches
+from tailback.streaming.runner import EVERY_MINUTE, Batch, Pace, cached, log, start_batches
 
 SLIDING_MINUTES = 5
 SESSION_PAUSE_SECONDS = 120
@@ -41,6 +41,7 @@ def _sums(*names: str) -> list:
 
 
 def sliding_table(spark: SparkSession, path: str) -> VersionedTable:
+    """One row per road and sliding window, with the sums behind its means."""
     schema = (
         "road_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
         "reading_count bigint, avg_speed double, avg_congestion_index double, "
@@ -72,7 +73,7 @@ def start_sliding_averages(
     silver: str,
     target: str,
     progress: str,
-    pace: Pace = CONTINUOUS,
+    pace: Pace = EVERY_MINUTE,
     minutes: int = SLIDING_MINUTES,
 ) -> StreamingQuery:
     """Keep each road's means over five minutes, advancing every minute."""
@@ -99,6 +100,7 @@ def start_sliding_averages(
 
 
 def sessions_table(spark: SparkSession, path: str) -> VersionedTable:
+    """One row per session, filed under the day on which it has last reported."""
     schema = (
         "road_id string, first_event timestamp_ntz, last_event timestamp_ntz, "
         "reading_count bigint, mean_index double, index_sum double, index_count bigint"
@@ -127,7 +129,7 @@ def start_reporting_sessions(
     silver: str,
     target: str,
     progress: str,
-    pace: Pace = CONTINUOUS,
+    pace: Pace = EVERY_MINUTE,
     pause_seconds: int = SESSION_PAUSE_SECONDS,
 ) -> StreamingQuery:
     """Keep each road's unbroken spells of reporting. A late reading may join two into one."""
@@ -158,6 +160,7 @@ def start_reporting_sessions(
 
 
 def delivery_log_table(spark: SparkSession, path: str) -> VersionedTable:
+    """One row per delivery of readings."""
     schema = f"batch_id bigint, row_count bigint, road_count bigint, {_DELIVERY_FACTS}"
     return VersionedTable(spark, path, schema)
 
@@ -179,7 +182,7 @@ def _show_samples(readings: DataFrame) -> None:
 
 
 def start_delivery_log(
-    spark: SparkSession, silver: str, target: str, progress: str, pace: Pace = CONTINUOUS
+    spark: SparkSession, silver: str, target: str, progress: str, pace: Pace = EVERY_MINUTE
 ) -> StreamingQuery:
     """Log the size, time range and defects of each delivery of readings, and show a sample.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.operators.alerts import category_changes, live_windows
+from tailback.operators.joins import narrow
 from tailback.schemas import INDEX
 from tailback.sources.tables import stream_gold
 from tailback.sources.versioned import VersionedTable, by_month
@@ -16,6 +17,7 @@ _BEFORE_ANY_ROW = -(2**63)
 
 
 def alerts_table(spark: SparkSession, path: str) -> VersionedTable:
+    """One row per change of category, with the window that brought it."""
     schema = (
         "road_id string, window_start timestamp_ntz, row_id bigint, previous_level string, "
         "congestion_level string, avg_congestion_index double"
@@ -40,7 +42,8 @@ def start_category_alerts(
         # The state commits last, so a replay still finds the state that the alerts came from.
         if not batch.is_new_to(last_seen):
             return
-        remembered = last_seen.read().withColumn("row_id", F.lit(_BEFORE_ANY_ROW))
+        remembered = narrow(last_seen.read(), batch.rows) if last_seen.version else last_seen.read()
+        remembered = remembered.withColumn("row_id", F.lit(_BEFORE_ANY_ROW))
         with cached(live_windows(remembered.unionByName(batch.rows))) as live:
             if batch.is_new_to(alerts):
                 alerts.append(category_changes(live), batch=batch.token)
@@ -48,7 +51,7 @@ def start_category_alerts(
                 F.max("window_start").alias("window_start"),
                 F.max_by(INDEX, "window_start").alias(INDEX),
             )
-            last_seen.overwrite(newest, batch=batch.token)
+            last_seen.upsert(newest, ["road_id"], batch=batch.token)
 
     windows = stream_gold(spark, gold, pace.max_files)
     needed = windows.select("road_id", "window_start", "row_id", INDEX)

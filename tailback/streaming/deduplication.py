@@ -11,26 +11,31 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback import schemas
+from tailback.operators.joins import narrow
 from tailback.operators.messages import decode
 from tailback.sources.topic import stream_topic
 from tailback.sources.versioned import VersionedTable, by_hour
-from tailback.streaming.runner import CONTINUOUS, Batch, Pace, cached, start_batches
+from tailback.streaming.runner import EVERY_MINUTE, Batch, Pace, cached, start_batches
 
 
 def distinct_messages_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The nine fields of every distinct message, as they were sent."""
     return VersionedTable(spark, path, schemas.MESSAGE, by_hour("sent_hour", "timestamp_utc"))
 
 
 def start_deduplication(
-    spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = CONTINUOUS
+    spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = EVERY_MINUTE
 ) -> StreamingQuery:
     """Append each distinct message that has a road and a time to ``target``, once."""
     table = distinct_messages_table(spark, target)
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            with cached(batch.rows.distinct()) as arrived:
-                table.append(arrived.subtract(table.read_beside(arrived)), batch=batch.token)
+        if not batch.is_new_to(table):
+            return
+        with cached(batch.rows.distinct()) as fresh:
+            if table.partitions:
+                fresh = fresh.subtract(narrow(table.read_beside(fresh), fresh, "timestamp_utc"))
+            table.append(fresh, batch=batch.token)
 
     usable = decode(stream_topic(spark, topic, pace.max_files)).where(
         "segment_id IS NOT NULL AND timestamp_utc_ts IS NOT NULL"

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tailback import schemas
 from tailback.models.forecasting import forecast
 from tailback.models.store import DEFAULT_MODEL, open_models
-from tailback.operators.joins import narrow_to_roads
+from tailback.operators.examples import HORIZON_SECONDS
+from tailback.operators.joins import narrow
 from tailback.operators.lookups import roads
 from tailback.operators.monitoring import with_actuals
 from tailback.operators.recent import TAIL_ROWS, series_ends
@@ -19,6 +20,9 @@ from tailback.sources.tables import read_gold, stream_gold, stream_table
 from tailback.sources.versioned import VersionedTable, by_day
 from tailback.streaming.runner import CONTINUOUS, Batch, Pace, cached, start_batches
 
+# A forecast waits this long for its window anyway.
+EVERY_HORIZON = Pace(seconds=HORIZON_SECONDS)
+
 _MEASURES = (SPEED, INDEX)
 _VERSION = (*_MEASURES, "row_id")
 _REMEMBERED = (
@@ -32,6 +36,7 @@ _ISSUED = (
 
 
 def live_forecast_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The latest forecast of every road that can be scored."""
     return VersionedTable(spark, path, schemas.FORECASTS)
 
 
@@ -85,7 +90,7 @@ def start_live_forecasts(
         with cached(series_ends(road_series(before.unionByName(batch.rows), _VERSION))) as ends:
             unsure = _needing_history(before, ends)
             if memory.version and not unsure.isEmpty():
-                history = road_series(narrow_to_roads(read_gold(spark, gold), unsure), _VERSION)
+                history = road_series(narrow(read_gold(spark, gold), unsure), _VERSION)
                 looked_up = series_ends(history).join(unsure, "road_id", "semi")
                 ends = _replace_roads(ends, unsure, looked_up)
             memory.overwrite(_replace_roads(memory.read(), touched, ends), batch=batch.token)
@@ -105,6 +110,7 @@ def start_live_forecasts(
 
 
 def outcome_table(spark: SparkSession, path: str) -> VersionedTable:
+    """One row per issued forecast; ``actual`` is null while it waits for its window."""
     schema = f"{_ISSUED}, actual double, forecast_error double"
     return VersionedTable(spark, path, schema, by_day("forecast_date", "predicted_timestamp"))
 
@@ -115,7 +121,7 @@ def start_forecast_outcomes(
     gold: str,
     target: str,
     progress: str,
-    pace: Pace = CONTINUOUS,
+    pace: Pace = EVERY_HORIZON,
 ) -> StreamingQuery:
     """Keep one row per issued forecast, with the index that came for it so far.
 

@@ -32,6 +32,8 @@ SAMPLE_COLUMNS = (
 # stateful operators. Gold has just one, so a reading is late as soon as its window can be closed.
 _SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# A number that rises from batch to batch. Spark logs a batch's time, so a replay gets the same one.
+_BATCH_STAMP = "unix_micros(current_timestamp())"
 
 
 def _sample() -> Column:
@@ -48,7 +50,8 @@ def start_silver(
     spark: SparkSession, topic: str, silver: str, progress: str, pace: Pace = CONTINUOUS
 ) -> StreamingQuery:
     """Stream the raw topic into silver: decode, add local time and repair the index."""
-    rows = to_silver(stream_topic(spark, topic, pace.max_files))
+    messages = stream_topic(spark, topic, pace.max_files)
+    rows = to_silver(messages).selectExpr("*", f"{_BATCH_STAMP} AS batch_id")
     observed = rows.observe("silver", F.count("*").alias("rows"), _sample())
     writer = observed.writeStream.format("parquet").partitionBy("date").option("path", str(silver))
     return start(spark, writer, progress, pace)
@@ -92,7 +95,7 @@ def start_gold(
     """
     readings = stream_readings(spark, silver, pace.max_files)
     windows = closed_windows(readings, window_seconds, delay_seconds).selectExpr(
-        "*", "unix_micros(current_timestamp()) AS row_id", "date(window_start) AS window_date"
+        "*", f"{_BATCH_STAMP} AS row_id", "date(window_start) AS window_date"
     )
     # A divided sink opens a file only for a row, so an empty batch writes none.
     writer = (

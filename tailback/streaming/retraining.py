@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 from typing import Any
 
@@ -92,13 +93,18 @@ def start_retraining(
     pace: Pace = HOURLY,
     model: str = LINEAR,
     settings: TrainingSettings = TrainingSettings(),
+    days: int | None = None,
 ) -> StreamingQuery:
-    """Whenever gold has grown, fit a candidate on all of it and save it if it tests better."""
+    """Whenever gold has grown, fit a candidate on it and save that if it tests better.
+
+    With ``days``, only that many are read, up to the newest window that has just arrived. An
+    attempt then costs the same however long the history gets.
+    """
     check_names([model])
     store, attempts = ModelStore(spark, models), retraining_log(spark, models)
 
     def apply(batch: Batch) -> None:
-        new_rows = batch.rows.count()
+        new_rows, newest = batch.rows.agg(F.count("*"), F.max("window_start")).first()
         if not new_rows or not batch.is_new_to(attempts):
             return
         notes = store.notes(model)
@@ -106,7 +112,8 @@ def start_retraining(
             # The stream stopped between saving and logging; the model itself tells what happened.
             outcome = notes["outcome"]
         else:
-            series = road_series(read_gold(spark, gold))
+            since = None if days is None else newest.date() - timedelta(days=days - 1)
+            series = road_series(read_gold(spark, gold, since=since))
             outcome = _attempt(series, store, model, settings, batch.token)
         if outcome:
             entry = dict(outcome, attempt=attempts.version + 1, model=model, new_rows=new_rows)

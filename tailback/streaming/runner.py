@@ -47,6 +47,8 @@ class Pace:
 
 BACKLOG = Pace()
 CONTINUOUS = Pace(seconds=0)
+# For views whose every batch revisits part of their table, which makes tiny batches wasteful.
+EVERY_MINUTE = Pace(seconds=60)
 
 
 def _defaults(spark: SparkSession, progress: str) -> dict[str, str]:

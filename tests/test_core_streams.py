@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailback import schemas
+from tailback.operators.windows import late_reading_audit
 from tailback.plans.ingest import SILVER_INGEST_STREAM_SQL
 from tailback.session import session_settings
-from tailback.sources.tables import read_gold, read_table
+from tailback.sources.tables import read_gold, read_readings, read_table
 from tailback.streaming import medallion
 from tailback.streaming.runner import BACKLOG, STATE_ON_DISK, Pace, run
 from tests import rows
@@ -59,6 +60,17 @@ def test_gold_closes_windows_by_the_watermark_across_restarts(spark, places, log
     assert any("read 3 rows, dropped 1 as late" in line for line in logged.messages)
 
 
+def test_the_audit_finds_the_readings_that_the_streams_dropped(spark, places):
+    topic, silver, gold, _ = places
+    for delivery in ([(0, 0.25), (9, 0.5)], [(0.5, 0.75)]):
+        sent = [rows.message("a", at(step), congestion_index=index) for step, index in delivery]
+        rows.deliver(topic, sent, rows.TOPIC)
+        medallion.run_silver_and_gold(spark, *places, BACKLOG)
+    (audit,) = late_reading_audit(read_readings(spark, silver)).collect()
+    assert _closed(spark, gold) == [(audit.window_start, audit.kept_index)]
+    assert (audit.late_rows, audit.kept_index, audit.full_index) == (1, 0.25, 0.5)
+
+
 def test_window_length_and_delay_are_settings(spark, places):
     _, silver, gold, progress = places
     rows.deliver(silver, [rows.reading("a", at(step)) for step in range(11)], rows.READINGS)

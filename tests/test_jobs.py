@@ -11,7 +11,7 @@ import pytest
 
 from tailback import schemas
 from tailback.errors import UnreadableInput
-from tailback.jobs import forecasts, gold, ingest, lookups
+from tailback.jobs import forecasts, gold, ingest, lookups, reports
 from tailback.operators import messages
 from tailback.sources.tables import Dataset, read_gold, read_readings, read_table
 from tailback.sources.topic import read_topic
@@ -177,7 +177,7 @@ def test_history_reaches_back_the_hours_asked_for(spark, tmp_path):
     windows = rows.windows("a", [0.5] * 40) + rows.windows("b", [0.5])
     folder = rows.deliver(tmp_path, [*windows, rows.window("a", at(3), file_id=1)], rows.GOLD)
     history = lookups.road_history(spark, folder, hours=0.25, roads=["a"]).rows
-    points = sorted(history.select("point_no", "window_start").collect())
+    points = history.select("point_no", "window_start").collect()
     assert points == [(no, at(8 + no)) for no in range(1, 32)]
     newest_file = lookups.road_history(spark, folder, newest_file_only=True).rows
     assert newest_file.select("point_no", "window_start").collect() == [(1, at(3))]
@@ -191,6 +191,18 @@ def test_history_requests_without_data_are_listed(spark, odd, tmp_path):
     assert result.report["requests_without_data"] == len(listed)
 
 
+def test_a_forecast_that_was_issued_twice_is_scored_once(spark, odd, tmp_path):
+    windows, log = tmp_path / "gold", tmp_path / "log"
+    rows.deliver(windows, rows.windows("a", [0.5] * 6), rows.GOLD)
+    for _ in range(2):
+        result = forecasts.issue_forecasts(spark, windows, odd.folder, log, ["GRU"])
+    (issued,) = result.rows.collect()
+    rows.deliver(windows, [rows.window("a", issued.predicted_timestamp, 0.75)], rows.GOLD)
+    (scored,) = reports.report_on_forecasts(spark, "accuracy", log, windows).rows.collect()
+    assert (scored.model, scored.forecast_count, scored.matched_count) == ("GRU", 1, 1)
+    assert scored.bias == pytest.approx(issued.predicted_congestion_index - 0.75)
+
+
 def test_running_the_whole_chain_again_adds_no_copies(spark, odd, tmp_path):
     places = [tmp_path / name for name in ("silver", "gold", "forecasts")]
 

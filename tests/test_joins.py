@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tailback import schemas
 from tailback.operators import jams, lookups
 from tailback.operators.components import connected_components
-from tailback.operators.joins import as_of, broadcast_if_small, narrow_to_roads, salted_join
+from tailback.operators.joins import as_of, broadcast_if_small, narrow, salted_join
 from tailback.operators.spans import merge_spans
 from tailback.plans.lookups import SERVE_HISTORY_REQUESTS_SQL
 from tailback.plans.patterns import CONGESTION_CLUSTERS_SQL
@@ -58,7 +58,8 @@ def test_only_a_frame_of_checked_size_is_broadcast(spark):
 def test_gold_is_narrowed_to_a_few_roads_but_not_to_many(spark, gold_of):
     gold = gold_of([rows.window(road, MIDNIGHT) for road in "abc"])
     wanted = small_frame(spark, [("a",), ("a",), ("b",)], "road_id string")
-    assert [narrow_to_roads(gold, wanted, limit).count() for limit in (2, 1)] == [2, 3]
+    assert [narrow(gold, wanted, max_keys=limit).count() for limit in (2, 1)] == [2, 3]
+    assert narrow(gold, gold, "window_start").columns == gold.columns
 
 
 def test_as_of_takes_the_latest_fact_so_far(spark):

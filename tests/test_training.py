@@ -163,6 +163,14 @@ def test_fewer_profiles_than_clusters(spark):
         assert with_clusters(shares, ["share"]).distinct().count() == profiles
 
 
+def test_retraining_can_keep_to_the_last_days(spark, tmp_path):
+    windows = _waves("a", 50, first_step=-2880) + _waves("a", 26)
+    gold, models = rows.deliver(tmp_path / "gold", windows, rows.GOLD), tmp_path / "models"
+    run(retraining.start_retraining(spark, gold, models, tmp_path / "progress", BACKLOG, days=1))
+    (attempt,) = retraining.retraining_log(spark, models).read().collect()
+    assert (attempt.new_rows, attempt.training_examples, attempt.compared_examples) == (76, 16, 4)
+
+
 def test_retraining_replaces_the_model_only_with_a_better_one(spark, tmp_path):
     gold, models = tmp_path / "gold", tmp_path / "models"
 
