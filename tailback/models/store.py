@@ -68,7 +68,8 @@ class ModelSource(ABC):
         for name in names or ():
             if name not in available:
                 raise ModelUnavailable(f"no model {name!r} in {self.path}; there are {available}")
-        return [self._forecaster(name) for name in (available if names is None else names)]
+        chosen = dict.fromkeys(available if names is None else names)
+        return [self._forecaster(name) for name in chosen]
 
 
 class ModelStore(ModelSource):

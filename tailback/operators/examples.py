@@ -163,17 +163,18 @@ def horizon_examples(
     """Unscaled examples whose ``target`` lies exactly ``horizon_seconds`` after ``last_update``."""
     rows = horizon_inputs(series, lead_in=horizon_seconds // clock.WINDOW_SECONDS)
     ago = f"INTERVAL {horizon_seconds} SECONDS PRECEDING"
-    origin = (
-        f"first(struct(window_start, {INDEX}, inputs)) "
-        f"OVER ({IN_DAY} RANGE BETWEEN {ago} AND {ago}) AS origin"
+    at_origin = f"OVER ({IN_DAY} RANGE BETWEEN {ago} AND {ago})"
+    paired = rows.selectExpr(
+        "* EXCEPT (inputs)",
+        f"first(window_start) {at_origin} AS last_update",
+        f"first(inputs) {at_origin} AS inputs",
     )
-    examples = number_rows(own_rows(rows.selectExpr("*", origin)).where("origin IS NOT NULL"))
-    return examples.select(
+    return number_rows(own_rows(paired).where("last_update IS NOT NULL")).select(
         "road_id",
-        F.col("origin.window_start").alias("last_update"),
+        "last_update",
         F.col("window_start").alias("predicted_timestamp"),
-        F.col(f"origin.{INDEX}").alias("current_congestion_index"),
-        "origin.inputs",
+        F.col("inputs")[0].alias("current_congestion_index"),
+        "inputs",
         F.col(INDEX).alias("target"),
         _split(0, test_share),
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions import clock
@@ -21,6 +23,8 @@ from tailback.operators.series import (
 from tailback.schemas import INDEX, SPEED
 
 HISTORY_HOURS = 2
+# A week is about 20,000 windows. A longer history is cut into days.
+MAX_HOURS_IN_ONE_TASK = 168
 # One history request can return a whole day of windows per partner row, so few share a task.
 HISTORY_REQUESTS_PER_SALT = 500
 
@@ -84,6 +88,27 @@ def _series_by_day(gold: DataFrame) -> DataFrame:
 
 def history(gold: DataFrame, hours: float = HISTORY_HOURS) -> DataFrame:
     """The windows of each road's own last ``hours``, numbered from the oldest."""
+    build = _short_history if hours <= MAX_HOURS_IN_ONE_TASK else _long_history
+    return build(gold, hours)
+
+
+def _short_history(gold: DataFrame, hours: float) -> DataFrame:
+    """Only a road's last few clock hours can hold the answer; Spark picks them before shuffling."""
+    road = Window.partitionBy("road_id")
+    point_no = F.row_number().over(road.orderBy("window_start")).cast("bigint")
+    return (
+        road_series(gold)
+        .withColumn("hour", clock.period_start("window_start", clock.HOUR_SECONDS))
+        .withColumn("recency", F.dense_rank().over(road.orderBy(F.desc("hour"))))
+        .where(F.col("recency") <= math.ceil(hours) + 1)
+        .withColumn("newest", F.max("window_start").over(road))
+        .where(_within_hours("window_start", F.lit(hours)))
+        .select(*ROAD_WINDOW, point_no.alias("point_no"), SPEED, INDEX)
+    )
+
+
+def _long_history(gold: DataFrame, hours: float) -> DataFrame:
+    """The days that are in reach are found first, and their windows numbered day by day."""
     days = _road_days(gold).where(_within_hours("last_of_day", F.lit(hours)))
     recent = (
         _series_by_day(gold)

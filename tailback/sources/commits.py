@@ -38,13 +38,13 @@ class CommitLog:
         newest = self.folder.last_match(f"{COMMITS}/[0-9]*.json")
         return int(newest.removesuffix(".json")) if newest else 0
 
-    def new_data_folder(self) -> str:
+    def new_data_folder(self, suffix: str = "") -> str:
         """A name for the next commit's data that no earlier attempt has used."""
         if not self.version:
             if any(not name.startswith(DATA_PREFIX) for name in self.folder.names()):
                 raise WrongKindOfTable(f"{self.folder.path} holds files that a commit would hide")
             self.folder.create(COMMITS)
-        name = f"{DATA_PREFIX}{self.version + 1:06d}-{uuid.uuid4().hex}"
+        name = f"{DATA_PREFIX}{self.version + 1:06d}-{uuid.uuid4().hex}{suffix}"
         self._made[name] = time.monotonic()
         return name
 

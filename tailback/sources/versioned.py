@@ -24,8 +24,9 @@ from tailback.sources.frames import empty_frame
 
 # How long a reader can go on with a version that its writer has replaced.
 GRACE_SECONDS = 3600
-# A partition that has been appended to this often is rewritten in one piece.
-MAX_FOLDERS_PER_PARTITION = 32
+# Whenever a partition has had this many appends, they are gathered into one folder.
+MAX_LOOSE_FOLDERS = 32
+_GATHERED = "-gathered"
 _WHOLE_TABLE = ""
 
 
@@ -114,11 +115,8 @@ class VersionedTable:
     def read(self, partitions: Iterable[str] | None = None, **options: str) -> DataFrame:
         """A snapshot of the table, or of some partitions, that later commits do not change."""
         chosen = self.partitions if partitions is None else partitions
-        paths = [f"{self.path}/{name}" for key in chosen for name in self.partitions.get(key, ())]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(**options)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        names = [name for key in chosen for name in self.partitions.get(key, ())]
+        return self._read_folders(names, **options)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
@@ -139,10 +137,9 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table."""
-        live = dict(self.partitions)
-        crowded = [key for key, names in live.items() if len(names) >= MAX_FOLDERS_PER_PARTITION]
-        for key, names in self._write(self.read(crowded).unionByName(self._conform(rows))).items():
-            live[key] = names if key in crowded else live.get(key, []) + names
+        live = {key: self._gather(key, names) for key, names in self.partitions.items()}
+        for key, names in self._write(rows).items():
+            live[key] = live.get(key, []) + names
         self._commit(live, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
@@ -155,12 +152,26 @@ class VersionedTable:
         others = stored.join(rows.alias("fresh"), same_key, "left_anti")
         self.replace_partitions(others.unionByName(self._conform(rows)), **notes)
 
+    def _read_folders(self, names: Sequence[str], **options: str) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names), recursiveFileLookup=True)
+
+    def _gather(self, key: str, names: list[str]) -> list[str]:
+        """A partition's folders, with many small appends made one. No row is gathered twice."""
+        loose = [name for name in names if _GATHERED not in name]
+        if len(loose) < MAX_LOOSE_FOLDERS:
+            return names
+        gathered = self._write(self._read_folders(loose), _GATHERED)
+        return [name for name in names if name not in loose] + gathered[key]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types."""
         return rows.select(self.columns).to(self._layout)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        name = self._log.new_data_folder()
+    def _write(self, rows: DataFrame, suffix: str = "") -> dict[str, list[str]]:
+        name = self._log.new_data_folder(suffix)
         rows = self._conform(rows)
         if self.partitioning is None:
             rows.write.parquet(f"{self.path}/{name}")

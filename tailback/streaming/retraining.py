@@ -26,13 +26,13 @@ from tailback.streaming.runner import Batch, Pace, log, start_batches
 HOURLY = Pace(seconds=3600)
 
 
-def retraining_log(spark: SparkSession, models: str) -> VersionedTable:
+def retraining_log(spark: SparkSession, models: str, model: str = LINEAR) -> VersionedTable:
     """One row per attempt. The errors are unscaled and come from the same test examples."""
     schema = (
         "attempt int, model string, new_rows bigint, training_examples bigint, "
         "compared_examples bigint, candidate_rmse double, saved_rmse double, replaced boolean"
     )
-    return VersionedTable(spark, f"{models}/_reports/retraining", schema)
+    return VersionedTable(spark, f"{models}/_reports/retraining/{model}", schema)
 
 
 def _test_errors(model: Model, examples: DataFrame, name: str) -> DataFrame:
@@ -101,7 +101,7 @@ def start_retraining(
     attempt then costs the same however long the history gets.
     """
     check_names([model])
-    store, attempts = ModelStore(spark, models), retraining_log(spark, models)
+    store, attempts = ModelStore(spark, models), retraining_log(spark, models, model)
 
     def apply(batch: Batch) -> None:
         new_rows, newest = batch.rows.agg(F.count("*"), F.max("window_start")).first()

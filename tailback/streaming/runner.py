@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tailback.errors import ConcurrentWrite
 from tailback.session import SHUFFLE_PARTITIONS, is_single_machine, session_settings, task_count
 from tailback.sources.files import Folder
 from tailback.sources.versioned import VersionedTable
@@ -82,15 +83,24 @@ def start(
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its ``token`` is the same when Spark replays it after a stop."""
+    """One micro-batch of the stream whose progress folder has the id ``stream_id``."""
 
     rows: DataFrame
     number: int
-    token: str
+    stream_id: str
+
+    @property
+    def token(self) -> str:
+        """A name for the batch that is the same when Spark replays it after a stop."""
+        return f"{self.stream_id}:{self.number}"
 
     def is_new_to(self, table: VersionedTable) -> bool:
         """False if the table's last commit, made with ``batch=token``, already holds the batch."""
-        return table.notes.get("batch") != self.token
+        last = table.notes.get("batch")
+        if last and not last.startswith(f"{self.stream_id}:"):
+            # A stream with new progress reads its source from the start, and would count it twice.
+            raise ConcurrentWrite(f"{table.path} belongs to a stream with another progress folder")
+        return last != self.token
 
 
 def start_batches(
@@ -105,7 +115,7 @@ def start_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(Folder(spark, progress).read("metadata"))["id"]
-        apply(Batch(rows, number, f"{stream_id}:{number}"))
+        apply(Batch(rows, number, stream_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return start(spark, writer, progress, pace)

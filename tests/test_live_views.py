@@ -73,6 +73,16 @@ def test_sliding_averages(spark, odd_data, places, shuffled):
     assert_same_rows(kept, run_sql(live.SLIDING_AVERAGES_STREAM_SQL, odd_data))
 
 
+def test_a_view_refuses_a_stream_that_has_lost_its_progress(spark, places, tmp_path):
+    silver, target, _ = places
+    rows.deliver(silver, [rows.reading("a", at(0))], rows.READINGS)
+    run(activity.start_sliding_averages(spark, *places, BACKLOG))
+    with pytest.raises(StreamingQueryException, match="another progress folder"):
+        run(activity.start_sliding_averages(spark, silver, target, tmp_path / "new", BACKLOG))
+    counts = activity.sliding_table(spark, target).read().select("reading_count")
+    assert counts.collect() == [(1,)] * 5
+
+
 def test_reporting_sessions(spark, odd_data, places, shuffled):
     def start():
         return activity.start_reporting_sessions(spark, *places, BACKLOG)

@@ -66,9 +66,11 @@ def test_messages_are_parsed_once(spark, small_data):
     assert plan.count("from_json(") == 1
 
 
-def test_newest_rows_are_chosen_before_the_shuffle(spark, small_data):
-    plan = plan_of(QUERIES["current_status"](spark, small_data))
-    assert "row_number(), 3, Partial" in plan
+@pytest.mark.parametrize(
+    "name, limit", [("current_status", 3), ("road_history", 3), ("inference_windows", 11)]
+)
+def test_newest_rows_are_chosen_before_the_shuffle(spark, small_data, name, limit):
+    assert f"), {limit}, Partial" in plan_of(QUERIES[name](spark, small_data))
 
 
 @pytest.fixture(scope="module")

@@ -87,13 +87,15 @@ def test_the_second_of_two_writers_is_refused(open_table, frame):
     assert _values(open_table().read()) == [1]
 
 
-def test_many_appends_are_folded_into_one_folder(open_table, frame, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
-    table = open_table()
-    for value in range(5):
+def test_small_appends_are_gathered_once_and_then_left_alone(open_table, frame, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LOOSE_FOLDERS", 3)
+    table, folders = open_table(), []
+    for value in range(7):
         table.append(frame(("a", MONDAY, value)))
-        assert len(table.partitions["2026-03-02"]) <= 2
-    assert _values(table.read()) == [0, 1, 2, 3, 4]
+        folders.append(table.partitions["2026-03-02"])
+    assert [len(names) for names in folders] == [1, 2, 3, 2, 3, 4, 3]
+    assert folders[3][0] == folders[6][0]
+    assert _values(table.read()) == list(range(7))
 
 
 def test_a_writer_removes_only_its_own_replaced_versions(spark, open_table, frame, tmp_path):
