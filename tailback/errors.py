@@ -5,6 +5,10 @@ class TailbackError(Exception):
     """Base class of this library's errors."""
 
 
+class InvalidSetting(TailbackError, ValueError):
+    """A parameter lies outside what a job can work with."""
+
+
 class UnreadableInput(TailbackError):
     """An input folder holds files, but none of them can be read."""
 

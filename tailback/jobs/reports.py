@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.jobs.results import JobResult, finished
-from tailback.models.store import ExportedModels
+from tailback.models.store import open_models
 from tailback.operators import jams, monitoring, patterns, readings, windows
 from tailback.sources.tables import read_gold, read_readings, read_table
 
@@ -93,11 +93,12 @@ def find_jams(
 def report_drift(
     spark: SparkSession, gold: str, models: str, since: datetime.date | None = None
 ) -> JobResult:
-    """Show per day which features leave the ranges of an exported scaler, as a sign to retrain.
+    """Show per day which features leave the ranges they had in training, as a sign to retrain.
 
     A day's features depend on the windows before it, so all of gold is read even with ``since``.
     """
-    rows = monitoring.scaler_drift(read_gold(spark, gold), ExportedModels(spark, models).scaler)
+    ranges = open_models(spark, models).overall_ranges()
+    rows = monitoring.scaler_drift(read_gold(spark, gold), ranges)
     if since is not None:
         rows = rows.where(F.col("window_date") >= since)
     return finished("report drift", rows, since=since)

@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailback.errors import InvalidSetting
 from tailback.functions.clock import WINDOW_SECONDS, plus_seconds
 from tailback.functions.numbers import clamp
 from tailback.functions.seasons import CALENDAR_FEATURES, calendar_columns
@@ -35,7 +36,7 @@ STEPS = HORIZON_SECONDS // WINDOW_SECONDS
 def recursive_forecast(series: DataFrame, forecaster: Forecaster, steps: int = STEPS) -> DataFrame:
     """Each road's unscaled index for its next ``steps`` windows, at its last known speed."""
     if steps < 1:
-        raise ValueError(f"a forecast needs at least one step, not {steps}")
+        raise InvalidSetting(f"a forecast needs at least one step, not {steps}")
     _, model, scaler = forecaster
     if isinstance(model, Forest) and len(model.parts()) == 1:
         return _all_steps_at_once(series, model, scaler, steps)

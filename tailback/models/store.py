@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback import schemas
-from tailback.errors import ModelMismatch, ModelUnavailable
+from tailback.errors import InvalidSetting, ModelMismatch, ModelUnavailable
 from tailback.models.base import Model
 from tailback.models.forest import Forest, RoadForests
 from tailback.models.network import Network, read_networks
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_MODEL = "LSTM"
 RANDOM_FOREST = "Random_Forest"
+ROAD_FORESTS = "Road_Forests"
 
 _SCALER = "scaler"
 _KINDS = {kind.kind: kind for kind in (Network, Forest, RoadForests, BoostedTrees)}
@@ -56,6 +57,10 @@ class ModelSource(ABC):
     def has_scaler(self) -> bool:
         """Whether there is a scaler; without one no model can be served."""
 
+    @abstractmethod
+    def overall_ranges(self) -> SharedScaler:
+        """The range that each feature had in training, over all roads."""
+
     @abstractmethod
     def _forecaster(self, name: str) -> Forecaster: ...
 
@@ -89,7 +94,7 @@ class ModelStore(ModelSource):
 
     def _log(self, name: str) -> CommitLog:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name) or name == _SCALER:
-            raise ValueError(f"{name!r} cannot be the name of a model")
+            raise InvalidSetting(f"{name!r} cannot be the name of a model")
         return CommitLog(self.spark, f"{self.path}/{name}")
 
     def save_scaler(self, ranges: DataFrame) -> int:
@@ -122,11 +127,18 @@ class ModelStore(ModelSource):
 
     def load(self, name: str) -> StorableModel:
         """The model that was last saved under ``name``."""
-        entry = self._log(name).entry
+        return self._load(name, self._log(name).entry)
+
+    def _load(self, name: str, entry: dict[str, Any]) -> StorableModel:
         if not entry:
             raise ModelUnavailable(f"no model {name!r} in {self.path}")
         return _KINDS[entry["kind"]].load(self.spark, f"{self.path}/{name}/{entry['folder']}")
 
+    def road_forecaster(self, road_id: str) -> Forecaster:
+        """One road's own forest and scaler, without those of the other roads."""
+        ((name, forests, scaler),) = self.forecasters([ROAD_FORESTS])
+        return Forecaster(name, forests.of_road(road_id), scaler.of_road(road_id))
+
     def in_progress(self) -> ModelStore:
         """Where a network's best weights are kept while it trains, out of serving's sight."""
         return ModelStore(self.spark, f"{self.path}/_in_progress")
@@ -139,10 +151,12 @@ class ModelStore(ModelSource):
     def has_scaler(self) -> bool:
         return self._scaler_table().version > 0
 
+    def overall_ranges(self) -> SharedScaler:
+        return self.load_scaler().overall()
+
     def _forecaster(self, name: str) -> Forecaster:
         entry = self._log(name).entry
-        model = _KINDS[entry["kind"]].load(self.spark, f"{self.path}/{name}/{entry['folder']}")
-        return Forecaster(name, model, self.load_scaler(entry["scaler_version"]))
+        return Forecaster(name, self._load(name, entry), self.load_scaler(entry["scaler_version"]))
 
 
 class ExportedModels(ModelSource):
@@ -182,6 +196,9 @@ class ExportedModels(ModelSource):
     def has_scaler(self) -> bool:
         return self._folder.exists(self.SCALER)
 
+    def overall_ranges(self) -> SharedScaler:
+        return self.scaler
+
     def _forecaster(self, name: str) -> Forecaster:
         model = self._models[name]
         try:

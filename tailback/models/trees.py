@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from tailback.errors import InvalidSetting, ModelMismatch
+
 NODE_TYPES = pa.schema(
     [(name, pa.int32()) for name in ("tree_no", "node_no", "left_no", "right_no", "input_no")]
     + [(name, pa.float64()) for name in ("threshold", "node_value")]
@@ -38,7 +40,7 @@ class ForestSettings:
 
     def __post_init__(self):
         if self.trees < 1 or self.min_leaf < 1 or not 0 <= self.max_depth <= 30:
-            raise ValueError(f"unusable forest settings: {self}")
+            raise InvalidSetting(f"unusable forest settings: {self}")
 
 
 class _Level(NamedTuple):
@@ -206,7 +208,7 @@ class LinkedTrees(NamedTuple):
         order = np.argsort(keys)
         children = order[np.searchsorted(keys[order], child_keys).clip(max=len(keys) - 1)]
         if (keys[children] != child_keys).any():
-            raise ValueError("a node names a child that the forest does not hold")
+            raise ModelMismatch("a node names a child that the forest does not hold")
         roots, reads = order[node[order] == 0], np.where(is_leaf, 0, input_no).astype(np.int64)
         return cls(roots, children, is_leaf, reads, threshold, value)
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.errors import InvalidSetting
 from tailback.functions import clock
 from tailback.functions.seasons import CALENDAR_FEATURES
 from tailback.operators.features import FEATURES, serving_rows, training_rows, with_calendar
@@ -37,7 +38,7 @@ HORIZON_SECONDS = 300
 def training_count(example_count: str, test_share: float = TEST_SHARE) -> str:
     """SQL for how many of a road's examples are for training, in exact integer arithmetic."""
     if not 0 <= test_share <= 1:
-        raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
+        raise InvalidSetting(f"the test share must lie between 0 and 1, not {test_share}")
     share = 1 - Fraction(test_share).limit_denominator(1_000_000)
     return f"({example_count}) * {share.numerator} DIV {share.denominator}"
 

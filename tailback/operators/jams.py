@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailback.errors import InvalidSetting
 from tailback.functions import geo
 from tailback.functions.congestion import HIGH_FROM
 from tailback.operators.components import MAX_EDGES_PER_TASK, connected_components
@@ -34,7 +35,7 @@ def congestion_clusters(
 ) -> DataFrame:
     """Each congested road and window with its jam: first road, size and mean index."""
     if metres <= 0:
-        raise ValueError("the linking distance must be positive")
+        raise InvalidSetting("the linking distance must be positive")
     roads = materialize(_locate(road_points, metres, places_per_slice))
     congested = road_series(gold, [INDEX]).where(F.col(INDEX) >= threshold)
     places = for_each_day(roads.drop("corner"), congested)

@@ -112,6 +112,16 @@ class RoadScaler(Scaler):
 
     ranges: DataFrame
 
+    def of_road(self, road_id: str) -> RoadScaler:
+        """One road's ranges on their own."""
+        return RoadScaler(self.ranges.where(F.col("road_id") == road_id))
+
+    def overall(self) -> SharedScaler:
+        """Each feature's range over all roads together."""
+        features = self.ranges.groupBy("feature_name", "feature_no")
+        bounds = F.min("data_min").alias("data_min"), F.max("data_max").alias("data_max")
+        return SharedScaler.from_table(features.agg(*bounds))
+
     def _per_road(self) -> DataFrame:
         numbered = f"struct(feature_no, {_range('data_min', 'data_max')} AS range)"
         return self.ranges.groupBy("road_id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.errors import InvalidSetting
 from tailback.functions import clock
 from tailback.functions.clock import WINDOW_SECONDS
 from tailback.functions.congestion import level_from_speeds
@@ -68,7 +69,7 @@ def merge(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 def roll_up(gold: DataFrame, minutes: int = 5) -> DataFrame:
     """Longer windows, in which every 30-second window weighs the same."""
     if minutes < 1 or MINUTES_PER_DAY % minutes:
-        raise ValueError(f"a day cannot be divided into windows of {minutes} minutes")
+        raise InvalidSetting(f"a day cannot be divided into windows of {minutes} minutes")
     periods = (
         road_series(gold, MEASURES)
         .withColumn("window_start", clock.period_start("window_start", minutes * 60))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tailback.errors import InvalidSetting
 from tailback.functions import clock
 from tailback.operators.readings import placed
 from tailback.operators.spans import merge_spans
@@ -77,6 +78,8 @@ def start_sliding_averages(
     minutes: int = SLIDING_MINUTES,
 ) -> StreamingQuery:
     """Keep each road's means over five minutes, advancing every minute."""
+    if minutes < 1:
+        raise InvalidSetting(f"a window must last at least a minute, not {minutes}")
     table = sliding_table(spark, target)
 
     def apply(batch: Batch) -> None:
@@ -133,6 +136,8 @@ def start_reporting_sessions(
     pause_seconds: int = SESSION_PAUSE_SECONDS,
 ) -> StreamingQuery:
     """Keep each road's unbroken spells of reporting. A late reading may join two into one."""
+    if pause_seconds < 1:
+        raise InvalidSetting(f"a pause must last at least a second, not {pause_seconds}")
     table = sessions_table(spark, target)
     totals = dict.fromkeys(("reading_count", "index_sum", "index_count"), "sum")
 

@@ -80,3 +80,10 @@ def test_a_nightly_report_equals_the_last_day_of_the_whole_one(
 def test_a_missing_model_is_one_line_and_a_failing_status(spark, tmp_path, capsys):
     assert cli.main(["forecast", "--gold", str(tmp_path), "--models", str(tmp_path)]) == 1
     assert f"tailback forecast: there is no scaler in {tmp_path}" in capsys.readouterr().err
+
+
+def test_an_unusable_setting_is_refused_before_any_work(spark, tmp_path, capsys):
+    line = f"train --gold {tmp_path}/gold --models {tmp_path}/models --forest-trees 0"
+    assert cli.main(line.split()) == 1
+    assert "unusable forest settings" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())

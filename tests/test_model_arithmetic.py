@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tailback.errors import ModelMismatch
 from tailback.models.descent import NetworkSettings
 from tailback.models.layers import Layer, gradient, initial_weights
 from tailback.models.network import ARCHITECTURES
@@ -64,7 +65,7 @@ def test_walking_many_rows_at_once_reaches_the_same_leaves():
     trees, (unseen, _) = brute_force.as_trees(nodes.to_pylist()), _examples(3, 700)
     expected = [brute_force.forest_output(trees, row) for row in unseen]
     assert LinkedTrees.of(nodes).leaf_sums(unseen) / 60 == pytest.approx(expected)
-    with pytest.raises(ValueError, match="does not hold"):
+    with pytest.raises(ModelMismatch, match="does not hold"):
         LinkedTrees.of(nodes[:-1])
 
 

@@ -13,6 +13,7 @@ from tailback.plans.catalogue import QUERIES
 from tailback.session import session_settings
 from tailback.sources.tables import Dataset, read_gold
 from tests import rows
+from tests.comparing import assert_same_rows
 from tests.planning import AS_AT_SCALE, plan_of
 
 # The queries that are one lazy plan of built-in operators.
@@ -99,3 +100,21 @@ def _with_saved_ranges(gold):
 def test_one_long_road_is_spread_over_the_tasks(one_long_road, build):
     tasks = build(one_long_road).withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert tasks.to_pandas().value_counts(normalize=True).max() < 0.3
+
+
+def _lose_the_executor(spark) -> None:
+    """Forget every shuffle output and cached block, as Spark does when an executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(number, True)
+
+
+@pytest.mark.parametrize(
+    "name", ["congestion_clusters", "silver_replay_merge", "serve_forecast_requests"]
+)
+def test_a_result_outlives_the_executor_that_computed_it(spark, odd_data, name):
+    result = QUERIES[name](spark, odd_data)
+    before = result.toArrow()
+    _lose_the_executor(spark)
+    assert_same_rows(result, before)

@@ -11,14 +11,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tailback.errors import ModelUnavailable
-from tailback.jobs import forecasts, training
+from tailback.jobs import forecasts, reports, training
 from tailback.models import fitting
 from tailback.models.descent import NetworkSettings, Shards, fit_network
 from tailback.models.fitting import TrainingSet, TrainingSettings
+from tailback.models.forecasting import forecast
 from tailback.models.groves import GroveSizes, fit_forest
 from tailback.models.network import recurrent_layers
 from tailback.models.regressors import BoostingSettings, with_clusters
-from tailback.models.store import RANDOM_FOREST, ModelStore
+from tailback.models.store import RANDOM_FOREST, ROAD_FORESTS, ModelStore
 from tailback.models.trees import ForestSettings
 from tailback.operators.series import road_series
 from tailback.sources.tables import Dataset, read_gold
@@ -67,7 +68,7 @@ def test_every_model_trains_and_forecasts_on_odd_rows(spark, odd_data, tmp_path)
     assert forecasts.list_models(spark, tmp_path).report["available_models"] == sorted(names)
     issued = forecasts.forecast_roads(spark, gold, tmp_path, names)
     counts = dict(issued.rows.groupBy("model").count().collect())
-    assert 0 < counts.pop(fitting.ROAD_FORESTS) < issued.report["scorable_roads"]
+    assert 0 < counts.pop(ROAD_FORESTS) < issued.report["scorable_roads"]
     assert set(counts.values()) == {issued.report["scorable_roads"]}
 
 
@@ -80,7 +81,7 @@ def test_a_loaded_model_predicts_what_the_fitted_one_does(spark, data, tmp_path,
     assert one == other
 
 
-@pytest.mark.parametrize("name", ["GRU", RANDOM_FOREST, fitting.LINEAR, fitting.ROAD_FORESTS])
+@pytest.mark.parametrize("name", ["GRU", RANDOM_FOREST, fitting.LINEAR, ROAD_FORESTS])
 def test_test_examples_do_not_shape_a_model(data, name):
     spoilt = data.examples.withColumn("target", F.expr("if(split = 'test', 9, target)"))
     one_epoch = TrainingSettings(NetworkSettings(max_epochs=1), SMALL.forest)
@@ -153,8 +154,23 @@ def test_a_roads_forest_does_not_depend_on_other_roads(spark, gold, tmp_path):
     assert (together.report["roads_trained"], together.report["roads_too_short"]) == (2, 1)
     untrained = training.report_table(spark, tmp_path / "all", "untrained_roads").read()
     assert untrained.collect() == [("short", 7)]
-    forests = ModelStore(spark, tmp_path / "all").load(fitting.ROAD_FORESTS)
-    assert forests.of_road("long").tree_count == SMALL.forest.trees
+
+
+def test_a_roads_forest_and_scaler_can_be_loaded_alone(spark, gold, tmp_path):
+    windows, store = read_gold(spark, gold), ModelStore(spark, tmp_path)
+    training.fit_and_save(windows, tmp_path, [ROAD_FORESTS], SMALL)
+    own = store.road_forecaster("long")
+    assert own.model.tree_count == SMALL.forest.trees
+    of_all_roads = forecast(road_series(windows), store.forecasters())
+    assert_same_rows(forecast(road_series(windows), [own]), of_all_roads.where("road_id = 'long'"))
+
+
+def test_drift_is_measured_against_the_ranges_that_were_fitted(spark, gold, tmp_path):
+    training.fit_scaler(spark, gold, tmp_path / "models")
+    later = rows.deliver(tmp_path / "gold", rows.windows("new", [0.5, 0.0, 1.0, 1.0]), rows.GOLD)
+    drift = reports.report_drift(spark, later, tmp_path / "models").rows
+    (index,) = drift.where("feature_name = 'avg_congestion_index'").collect()
+    assert (index.value_count, index.below_count, index.above_count) == (4, 1, 2)
 
 
 def test_fewer_profiles_than_clusters(spark):
