@@ -72,6 +72,9 @@ def _compose(first: DataFrame, then: DataFrame) -> DataFrame:
 
 
 def _solve_bucket(edges: pa.Table) -> pa.Table:
+    """Union-find on arrays: every edge hooks the later of its two roots onto the earlier one."""
+    # The order of arrival must not matter, or a repeated task would choose other labels.
+    edges = edges.sort_by([("one", "ascending"), ("other", "ascending")])
     graphs = pa.concat_arrays(edges["graph"].chunks * 2)
     names = pa.concat_arrays(edges["one"].chunks + edges["other"].chunks)
     graph_no, name_no = (each.dictionary_encode().indices.to_numpy() for each in (graphs, names))

@@ -2,6 +2,9 @@
 
 Space is cut into cubes so small that any two roads in one cube are neighbours. A crowded junction
 is then a single node, not a mesh of pairs, and links are sought only between nearby cubes.
+
+A crowded cube is divided into slices, and at first only one slice stands for it. That nearly always
+joins a crowd up. Only cubes that are still in different jams then compare all their slices.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ LINK_METRES = 500.0
 # The distinct places of a crowded cube are split into slices of about this many.
 PLACES_PER_SLICE = 256
 
+_CUBE = ["window_start", "cube"]
+_OTHER_CUBE = ["window_start", "other_cube"]
+
 
 def congestion_clusters(
     gold: DataFrame,
@@ -41,11 +47,11 @@ def congestion_clusters(
     places = for_each_day(roads.drop("corner"), congested)
     congested = materialize(with_day(congested).join(places, ROAD_DAY))
 
-    edges = _links(congested, _nearby_slices(roads), metres)
-    labels = connected_components(edges, max_edges).toDF("window_start", "cube", "jam")
-    members = salted_join(congested, labels, ["window_start", "cube"], "road_id", "left")
+    labels = _label_cubes(congested, roads, metres, max_edges)
     members = materialize(
-        members.selectExpr("window_start", "road_id", INDEX, "coalesce(jam, cube) AS jam")
+        salted_join(congested, labels, _CUBE, "road_id", "left").selectExpr(
+            "window_start", "road_id", INDEX, "coalesce(jam, cube) AS jam"
+        )
     )
     jams = members.groupBy("window_start", "jam").agg(
         F.min("road_id").alias("jam_id"),
@@ -78,38 +84,70 @@ def _locate(road_points: DataFrame, metres: float, places_per_slice: int) -> Dat
     )
 
 
-def _nearby_slices(roads: DataFrame) -> DataFrame:
-    """Slices of different cubes that are close enough to hold neighbours, each pair once.
+def _label_cubes(
+    congested: DataFrame, roads: DataFrame, metres: float, max_edges: int
+) -> DataFrame:
+    """Per window, the ``jam`` of every cube that is linked to another."""
+
+    def label(links: DataFrame) -> DataFrame:
+        return connected_components(links, max_edges).toDF(*_CUBE, "jam")
+
+    slices = congested.groupBy(*_CUBE, "slice").agg(F.collect_set("place").alias("places"))
+    cubes = slices.groupBy(*_CUBE).agg(
+        F.min_by("places", "slice").alias("places"), F.max("slice").alias("last_slice")
+    )
+    pairs = salted_join(cubes, _nearby_cubes(roads), ["cube"], "window_start")
+    pairs = pairs.join(_as_other(cubes), _OTHER_CUBE)
+    if roads.where("slice > 0").isEmpty():
+        return label(_links(pairs, metres))
+    first_links = materialize(_links(pairs, metres))
+    undecided = _still_apart(pairs.where("last_slice + other_last_slice > 0"), label(first_links))
+    return label(first_links.unionByName(_links(_slice_by_slice(undecided, slices), metres)))
+
+
+def _as_other(cubes: DataFrame) -> DataFrame:
+    """Facts per window and cube, named for the second cube of a pair."""
+    names = (name for name in cubes.columns if name != "window_start")
+    return cubes.withColumnsRenamed({name: f"other_{name}" for name in names})
+
+
+def _nearby_cubes(roads: DataFrame) -> DataFrame:
+    """Different cubes that are close enough to hold neighbours, each pair once.
 
     Neighbours lie at most two cubes apart on every axis, so in touching blocks of 2x2x2 cubes.
     """
-    slices = roads.where("corner IS NOT NULL").select("corner", "cube", "slice").distinct()
-    around = slices
+    cubes = around = roads.where("corner IS NOT NULL").select("corner", "cube").distinct()
     for number, axis in enumerate(geo.AXES):
         block = f"shiftright(corner[{number}], 1)"
-        slices = slices.selectExpr("*", f"{block} AS {axis}")
+        cubes = cubes.selectExpr("*", f"{block} AS {axis}")
         around = around.selectExpr("*", f"explode(sequence({block} - 1, {block} + 1)) AS {axis}")
-    others = slices.toDF("other_corner", "other_cube", "other_slice", *geo.AXES)
     close = " AND ".join(f"abs(corner[{n}] - other_corner[{n}]) <= 2" for n in range(3))
     return (
-        around.join(others, list(geo.AXES))
+        around.join(cubes.toDF("other_corner", "other_cube", *geo.AXES), list(geo.AXES))
         .where(f"cube < other_cube AND {close}")
-        .select("cube", "slice", "other_cube", "other_slice")
+        .select("cube", "other_cube")
     )
 
 
-def _links(congested: DataFrame, nearby: DataFrame, metres: float) -> DataFrame:
-    """Per window, the pairs of cubes between which some two congested roads are neighbours."""
-    occupied = congested.groupBy("window_start", "cube", "slice").agg(
-        F.collect_set("place").alias("places")
-    )
-    others = occupied.toDF("window_start", "other_cube", "other_slice", "other_places")
+def _links(pairs: DataFrame, metres: float) -> DataFrame:
+    """As edges, the pairs of cubes in which one of ``places`` is near one of ``other_places``."""
     linked = F.exists(
         "places", lambda one: F.exists("other_places", lambda other: geo.within(one, other, metres))
     )
+    return pairs.where(linked).select(*_CUBE, "other_cube").toDF("graph", "one", "other")
+
+
+def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = pairs.join(labels, _CUBE, "left").join(_as_other(labels), _OTHER_CUBE, "left")
+    return labelled.where("(jam = other_jam) IS NOT TRUE")
+
+
+def _slice_by_slice(pairs: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each slice of a pair's first cube beside each of its second, spread over many tasks."""
     return (
-        salted_join(occupied, nearby, ["cube", "slice"], "window_start")
-        .join(others, ["window_start", "other_cube", "other_slice"])
-        .where(linked)
-        .selectExpr("window_start AS graph", "cube AS one", "other_cube AS other")
+        pairs.drop("places", "other_places")
+        .selectExpr("*", "explode(sequence(0L, last_slice)) AS slice")
+        .join(slices, [*_CUBE, "slice"])
+        .selectExpr("*", "explode(sequence(0L, other_last_slice)) AS other_slice")
+        .join(_as_other(slices), [*_OTHER_CUBE, "other_slice"])
     )

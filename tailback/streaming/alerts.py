@@ -44,7 +44,7 @@ def start_category_alerts(
             return
         remembered = narrow(last_seen.read(), batch.rows) if last_seen.version else last_seen.read()
         remembered = remembered.withColumn("row_id", F.lit(_BEFORE_ANY_ROW))
-        with cached(live_windows(remembered.unionByName(batch.rows))) as live:
+        with cached(live_windows(batch.rows.unionByName(remembered))) as live:
             if batch.is_new_to(alerts):
                 alerts.append(category_changes(live), batch=batch.token)
             newest = live.groupBy("road_id").agg(

@@ -87,7 +87,7 @@ def start_live_forecasts(
 
     def remember(batch: Batch, touched: DataFrame) -> None:
         before = memory.read().join(touched, "road_id", "semi")
-        with cached(series_ends(road_series(before.unionByName(batch.rows), _VERSION))) as ends:
+        with cached(series_ends(road_series(batch.rows.unionByName(before), _VERSION))) as ends:
             unsure = _needing_history(before, ends)
             if memory.version and not unsure.isEmpty():
                 history = road_series(narrow(read_gold(spark, gold), unsure), _VERSION)

@@ -107,6 +107,13 @@ def test_components_of_chains_and_stars(spark, max_edges):
     ]
 
 
+def test_component_labels_do_not_depend_on_the_order_of_the_edges(spark):
+    chain = [(1, f"n{no}", f"n{no + 1}") for no in range(9)]
+    layout = "graph int, one string, other string"
+    labels = (connected_components(small_frame(spark, e, layout)) for e in (chain, chain[::-1]))
+    assert_same_rows(*labels)
+
+
 def test_jams_in_a_crowded_town_on_the_date_line(spark, tmp_path):
     random, points, windows = Random(3), [], []
     for road in map(str, range(240)):
@@ -123,6 +130,17 @@ def test_jams_in_a_crowded_town_on_the_date_line(spark, tmp_path):
     assert_same_rows(found, run_sql(CONGESTION_CLUSTERS_SQL, tmp_path))
 
 
+def test_two_crowds_are_joined_by_their_only_two_neighbours(spark, gold_of):
+    crowds = [(f"{east} {no}", no * 1e-6, east) for east in (0.0001, 0.005) for no in range(150)]
+    bridge = [("west end", 0.0, 0.0003), ("east end", 0.0, 0.00479)]
+    windows = [rows.window(road, rows.at(0), 0.9) for road, *_ in crowds + bridge]
+    windows += [rows.window(road, rows.at(1), 0.9) for road, *_ in crowds + bridge[:1]]
+    points = small_frame(spark, crowds + bridge, schemas.ROAD_POINTS)
+    found = jams.congestion_clusters(gold_of(windows), points, places_per_slice=4)
+    sizes = found.select("window_start", "jam_size").distinct().collect()
+    assert sorted(sizes) == [(rows.at(0), 302), (rows.at(1), 150), (rows.at(1), 151)]
+
+
 def test_the_linking_distance_is_a_setting(spark, gold_of):
     gold = gold_of(rows.windows("a", [0.9]) + rows.windows("b", [0.7]))
     points = small_frame(spark, [("a", 0.0, 0.0), ("b", 0.009, 0.0)], schemas.ROAD_POINTS)
