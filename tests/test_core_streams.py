@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailback import schemas
+from tailback.jobs.gold import compact_gold
 from tailback.operators.windows import late_reading_audit
 from tailback.plans.ingest import SILVER_INGEST_STREAM_SQL
 from tailback.session import session_settings
 from tailback.sources.tables import read_gold, read_readings, read_table
 from tailback.streaming import medallion
+from tailback.streaming.alerts import alerts_table, start_category_alerts
 from tailback.streaming.runner import BACKLOG, STATE_ON_DISK, Pace, run
 from tests import rows
 from tests.comparing import assert_same_rows, run_sql
@@ -71,6 +73,19 @@ def test_the_audit_finds_the_readings_that_the_streams_dropped(spark, places):
     assert (audit.late_rows, audit.kept_index, audit.full_index) == (1, 0.25, 0.5)
 
 
+def test_live_views_and_jobs_read_what_the_gold_stream_writes(spark, places, tmp_path):
+    _, silver, gold, progress = places
+    for first, index in ((0, 0.1), (4, 0.9)):
+        made = [rows.reading("a", at(step), index=index) for step in range(first, first + 4)]
+        rows.deliver(silver, made, rows.READINGS)
+        run(medallion.start_gold(spark, silver, gold, progress, BACKLOG))
+        run(start_category_alerts(spark, gold, tmp_path / "alerts", tmp_path / "alerted", BACKLOG))
+    (alert,) = alerts_table(spark, tmp_path / "alerts").read().collect()
+    assert (alert.window_start, alert.congestion_level) == (at(4), "Severe")
+    compact_gold(spark, gold, tmp_path / "compacted")
+    assert _closed(spark, tmp_path / "compacted") == _closed(spark, gold)
+
+
 def test_window_length_and_delay_are_settings(spark, places):
     _, silver, gold, progress = places
     rows.deliver(silver, [rows.reading("a", at(step)) for step in range(11)], rows.READINGS)
