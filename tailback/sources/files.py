@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, so that it means the same on every machine."""
+        return self._files.makeQualified(self._at("")).toString()
+
     @property
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
