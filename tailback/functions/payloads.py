@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,21 +12,23 @@ def json_object(payload: Column, fields: str) -> Column:
     """Decode ``payload`` into a struct of ``fields``; null unless it is one UTF-8 JSON object.
 
     A field of the wrong type is null on its own. Plain ``from_json`` ignores text after the
-    object and cannot tell ``{}`` from junk, so the payload is parsed inside an envelope whose
-    last field is reached only if everything before it was well formed.
+    object and cannot tell ``{}`` from junk, so the payload is parsed as the first of two
+    elements of an array. The second is a seal that no sender can know: the parser reaches it in
+    that place only if exactly one well-formed value came before.
 
     The result is a one-row generator: use it once per ``select``. That keeps the optimizer from
     parsing the payload again for every filter on a decoded field.
     """
     text = F.try_validate_utf8(payload.cast("string"))
+    seal = secrets.randbits(63)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"intact":true}')),
-        f"values array<struct<{fields}>>, intact boolean",
+        F.concat(F.lit("["), text, F.lit(f',{{"_{seal}":true}}]')),
+        f"array<struct<{fields}, _{seal} boolean>>",
         {"allowSingleQuotes": "false"},
     )
 
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["intact"] & (F.size(values) == 1), F.get(values, 0))
+    def only_value(values: Column) -> Column:
+        is_sealed = (F.size(values) == 2) & F.get(values, 1)[f"_{seal}"]
+        return F.when(is_sealed, F.get(values, 0).dropFields(f"_{seal}"))
 
     return F.explode(F.transform(F.array(envelope), only_value))

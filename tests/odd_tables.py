@@ -35,6 +35,9 @@ BROKEN_PAYLOADS = (
     b'[{"segment_id": "a", "timestamp_utc": "2026-03-06T18:30:00Z"}]',
     b'{"segment_id": "a", "timestamp_utc": "2026-03-06T18:30:00Z"} and more',
     b'{"segment_id": "a"},{"segment_id": "b"}',
+    b'{"segment_id": "a", "timestamp_utc": "2026-03-06T18:30:00Z"}],"x":[1',
+    b'{"segment_id": "a", "timestamp_utc": "2026-03-06T18:30:00Z"}],"intact":true} junk',
+    b'{"segment_id": "a", "timestamp_utc": "2026-03-06T18:30:00Z"},{}] junk',
     b"{'segment_id': 'a'}",
     b'{"segment_id": "\xff\xfe", "timestamp_utc": "2026-03-06T18:30:00Z"}',
 )
