@@ -19,13 +19,23 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.errors import TailbackError
-from tailback.jobs import forecasts, gold, horizons, ingest, lookups, reports, training
+from tailback.jobs import forecasts, gold, horizons, ingest, lookups, reports, training, views
 from tailback.jobs.results import JobResult
 from tailback.models.fitting import TrainingSettings
 from tailback.models.forecasting import FILLS
 from tailback.plans import catalogue
 from tailback.session import build_session
-from tailback.streaming import activity, alerts, deduplication, feed, medallion, retraining
+from tailback.streaming import (
+    activity,
+    alerts,
+    deduplication,
+    feed,
+    medallion,
+    outcomes,
+    retraining,
+    sessions,
+    system,
+)
 from tailback.streaming import forecasts as live_forecasts
 from tailback.streaming.runner import Pace, run
 
@@ -56,6 +66,7 @@ COMMANDS: dict[str, Callable] = {
     "rank-features": training.rank_features,
     "walk-forward": horizons.walk_forward,
     "models": forecasts.list_models,
+    "add-model": forecasts.add_own_model,
     "forecast": forecasts.forecast_roads,
     "issue-forecasts": forecasts.issue_forecasts,
     "forecast-steps": forecasts.forecast_steps,
@@ -68,23 +79,29 @@ COMMANDS: dict[str, Callable] = {
     "report-drift": reports.report_drift,
     "jams": reports.find_jams,
     "query": catalogue.run_query,
+    "view": views.show_view,
+    "compact-view": views.compact_view,
+    "stream-all": system.run_live_system,
+    "stream-polls": system.start_polls,
     "stream-silver": medallion.start_silver,
     "stream-gold": medallion.start_gold,
     "stream-silver-and-gold": medallion.run_silver_and_gold,
     "stream-distinct": deduplication.start_deduplication,
     "stream-delivery-log": activity.start_delivery_log,
     "stream-sliding-averages": activity.start_sliding_averages,
-    "stream-sessions": activity.start_reporting_sessions,
+    "stream-sessions": sessions.start_reporting_sessions,
     "stream-feed": feed.start_update_feed,
     "stream-alerts": alerts.start_category_alerts,
     "stream-forecasts": live_forecasts.start_live_forecasts,
-    "stream-outcomes": live_forecasts.start_forecast_outcomes,
+    "stream-dashboard": live_forecasts.start_dashboard,
+    "stream-outcomes": outcomes.start_forecast_outcomes,
     "stream-retraining": retraining.start_retraining,
 }
 
 # The parameters that pick one of several; they follow the command without a flag.
 CHOICES = {
     "query": catalogue.QUERIES,
+    "view": views.VIEWS,
     "gold_report": reports.GOLD_REPORTS,
     "silver_report": reports.SILVER_REPORTS,
     "forecast_report": reports.FORECAST_REPORTS,
@@ -103,8 +120,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "legacy": dict(help="gold as older writers left it"),
     "stored": dict(help="the table to copy from"),
     "target": dict(help="the table to write"),
-    "unanswered": dict(help="the table that lists requests without data"),
+    "unanswered": dict(help="the table that lists what gets no answer"),
     "messages": dict(help="the folder that receives the update messages"),
+    "dashboard": dict(help="the table of every road's status and forecast"),
+    "code": dict(help="a Python file that defines predict(steps)"),
     "progress": dict(help="where the stream keeps its position and state"),
     "table": dict(help="a table that a batch job or live view keeps"),
     "data": dict(help="a folder that holds the tables under their usual names"),
@@ -117,6 +136,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "inverse_scale": dict(action="store_true", help="give the forecast as an unscaled index"),
     "newest_file_only": dict(action="store_true", help="read only the file written last"),
     "since": dict(type=datetime.date.fromisoformat, help="the first day to cover, as YYYY-MM-DD"),
+    "until": dict(type=datetime.datetime.fromisoformat, help="the latest end of a window to cover"),
     "hours": dict(type=float, help="how far back from each road's newest window"),
     "metres": dict(type=float, help="how far apart two roads of a jam may be"),
     "minutes": dict(type=int, help="the length of a window"),

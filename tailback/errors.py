@@ -14,11 +14,11 @@ class UnreadableInput(TailbackError):
 
 
 class WrongKindOfTable(TailbackError):
-    """A plain folder was given where a versioned table is needed, or the reverse."""
+    """A location cannot take more files, since its readers would not see them."""
 
 
 class ConcurrentWrite(TailbackError):
-    """Another writer committed to a table first."""
+    """A table or model belongs to another writer, or that one has got there first."""
 
 
 class ModelUnavailable(TailbackError):
@@ -27,3 +27,7 @@ class ModelUnavailable(TailbackError):
 
 class ModelMismatch(TailbackError):
     """A saved model or scaler does not fit the features it is given."""
+
+
+class ModelFailed(TailbackError):
+    """A user's own model cannot be loaded, raises an error or gives no number."""

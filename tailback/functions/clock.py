@@ -20,6 +20,7 @@ _ISO_TIME = (
 )
 _PLAIN_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\z"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Spark's watermark starts at 1970 and would drop anything older as late, so the event clock runs
 # 2000 years ahead. The calendar repeats every 400 years: 2026-03-07 shows as 4026-03-07.
 _EVENT_CLOCK_ORIGIN = "TIMESTAMP_NTZ '-0030-01-01 00:00:00'"
@@ -44,10 +45,19 @@ def to_local(utc: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+def to_micros(time: Column) -> Column:
+    """``time`` as the microseconds since 1970 began on its own clock."""
+    return ((time - F.expr(_EPOCH)).cast("decimal(24,6)") * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.expr(_EPOCH) + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def instant_to_utc(instant: Column) -> Column:
     """A zoned Spark timestamp as a zoneless UTC time."""
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return from_micros(F.unix_micros(instant))
 
 
 def iso_text(time: Column) -> Column:

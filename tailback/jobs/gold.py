@@ -1,4 +1,4 @@
-"""Batch jobs that build and maintain the gold table.
+"""Batch jobs that build and maintain the gold table, in place and while its stream runs.
 
 Each can be stopped and run again. With ``since``, a job reads and rewrites only the days from that
 one on, so a nightly run costs a day's data and not the whole history.
@@ -7,82 +7,116 @@ one on, so a nightly run costs a day's data and not the whole history.
 from __future__ import annotations
 
 import datetime
+import time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.jobs.results import JobResult, finished
 from tailback.operators import windows
-from tailback.operators.series import ROAD_WINDOW, road_series
 from tailback.session import materialize
+from tailback.sources.files import Folder
 from tailback.sources.frames import small_frame
-from tailback.sources.tables import read_gold, read_readings, read_table
-from tailback.sources.versioned import VersionedTable, by_day, superseded_folders
+from tailback.sources.parquet import SUPERSEDED, read_table
+from tailback.sources.tables import gold_snapshot, gold_table, read_gold, read_readings
 
 
-def gold_table(spark: SparkSession, path: str, *extra_columns: str) -> VersionedTable:
-    """Gold as batch jobs keep it: one row per window, divided by day and sorted by road."""
-    schema = ", ".join((schemas.WINDOWS, *extra_columns))
-    days = by_day("window_date", "window_start", sorted_by=ROAD_WINDOW)
-    return VersionedTable(spark, path, schema, days)
+def as_new_versions(rows: DataFrame) -> DataFrame:
+    """Windows in gold's stored layout, with the present time as their ``row_id``."""
+    absent = {name: F.expr("bigint(NULL)") for name in schemas.COUNTS if name not in rows.columns}
+    return rows.withColumns(absent | {"row_id": F.lit(time.time_ns() // 1000)})
+
+
+def merge_into_gold(fresh: DataFrame, gold: str) -> tuple[DataFrame, list[str] | None]:
+    """Write windows over any stored ones, rewriting only the days that they fall on.
+
+    Gives all windows of those days with their ``outcome``, and the days; None stands for all.
+    """
+    spark, fresh = fresh.sparkSession, as_new_versions(fresh)
+    table = gold_table(spark, gold)
+    if Folder(spark, gold).is_empty():
+        table.append(fresh)
+        return table.read().withColumn("outcome", F.lit("inserted")), None
+    fresh = materialize(fresh)
+    days = table.partitions_of(fresh) if table.is_divided else None
+    stored = gold_snapshot(table, days)
+    merged = materialize(windows.merge(stored.rows, fresh))
+    table.replace(stored, merged)
+    return merged, days
+
+
+def _finished(job: str, rows: DataFrame, days: list[str] | None, *also: str) -> JobResult:
+    rewritten = "all" if days is None else len(days)
+    return finished(job, rows.select(*schemas.WINDOW_FIELDS, *also), days_rewritten=rewritten)
 
 
 def backfill_gold(
-    spark: SparkSession, silver: str, gold: str, since: datetime.date | None = None
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    since: datetime.date | None = None,
+    until: datetime.datetime | None = None,
 ) -> JobResult:
     """Rebuild gold from silver, including the late readings that the stream dropped.
 
-    Windows that silver has no readings for stay as they are.
+    Windows that silver has no readings for, or that end after ``until``, stay as they are. The rows
+    are the days that were rewritten.
     """
-    table = gold_table(spark, gold, "reading_count bigint")
     rebuilt = windows.from_readings(read_readings(spark, silver, since))
-    # Merging with stored days reads the rebuilt windows three times; a first run only once.
-    table.upsert(materialize(rebuilt) if table.partitions else rebuilt, ROAD_WINDOW)
-    return finished("backfill gold", table.read(), days=len(table.partitions))
+    if until is not None:
+        rebuilt = rebuilt.where(f"window_end <= TIMESTAMP_NTZ '{until}'")
+    _, days = merge_into_gold(rebuilt, gold)
+    return _finished("backfill gold", gold_table(spark, gold).read(days), days, "reading_count")
 
 
 def import_gold(spark: SparkSession, stored: str, gold: str) -> JobResult:
-    """Copy every road's series into a gold table that recomputed windows can be merged into."""
-    table = gold_table(spark, gold)
-    table.overwrite(road_series(read_gold(spark, stored), ("window_end", *schemas.MEASURES)))
-    return finished("import gold", table.read(), days=len(table.partitions))
+    """Merge the windows of another folder into gold, each in its latest version."""
+    latest = windows.without_copies(read_gold(spark, stored))
+    return _finished("import gold", *merge_into_gold(latest, gold))
 
 
 def upsert_gold(
     spark: SparkSession, silver: str, gold: str, since: datetime.date | None = None
 ) -> JobResult:
-    """Merge windows recomputed from silver into gold, rewriting only the days that they touch.
+    """Merge the roads' windows recomputed from silver into gold, and say what became of each.
 
-    The rows are the whole table afterwards, each 'kept', 'inserted' or 'replaced' by this merge.
+    The rows are all roads' windows afterwards, each 'kept', 'inserted' or 'replaced' by this merge.
     """
-    table = gold_table(spark, gold, "outcome string")
     readings = read_readings(spark, silver, since).where("segment_id IS NOT NULL")
-    touched = table.partitions_of(readings.selectExpr("timestamp_ist_ts AS window_start").dropna())
-    table.replace_partitions(windows.merge(table.read(touched), windows.from_readings(readings)))
-    untouched = table.read(day for day in table.partitions if day not in touched)
-    rows = table.read(touched).unionByName(untouched.withColumn("outcome", F.lit("kept")))
-    return finished("upsert gold", rows, days_rewritten=len(touched), days=len(table.partitions))
+    rows, days = merge_into_gold(windows.from_readings(readings), gold)
+    if days is not None:
+        others = read_gold(spark, gold).where(~F.expr("string(date(window_start))").isin(days))
+        rows = rows.unionByName(windows.without_copies(others).withColumn("outcome", F.lit("kept")))
+    return _finished("upsert gold", rows.where("road_id IS NOT NULL"), days, "outcome")
 
 
 def compact_gold(
-    spark: SparkSession, gold: str, target: str, since: datetime.date | None = None
+    spark: SparkSession, gold: str, target: str | None = None, since: datetime.date | None = None
 ) -> JobResult:
     """Rewrite gold's small files into few per day, without the copies that replays left.
 
-    A table that batch jobs keep can be its own target.
+    That happens in place, unless another ``target`` is to receive those days.
     """
-    source = read_gold(spark, gold, since=since)
-    rows_before, files_before = source.agg(F.count("*"), F.count_distinct("file_id")).first()
-    table = gold_table(spark, target, "row_id bigint")
-    compacted = table.read(table.replace_partitions(windows.without_copies(source)))
+    source, table = gold_table(spark, gold), gold_table(spark, target or gold)
+    days = None
+    if since is not None and source.is_divided:
+        days = source.partitions_of(read_gold(spark, gold, since=since))
+    stored = gold_snapshot(source, days)
+    rows_before, files_before = stored.rows.agg(F.count("*"), F.count_distinct("file_id")).first()
+    if table.path != source.path:
+        held = gold_snapshot(table, days)
+        stored = held._replace(rows=stored.rows.unionByName(held.rows))
+    table.replace(stored, windows.without_copies(stored.rows))
+    compacted = table.snapshot(days)
+    fields = (*schemas.WINDOW_FIELDS, "row_id", "date(window_start) AS window_date")
     return finished(
         "compact gold",
-        compacted.selectExpr("*", "date(window_start) AS window_date"),
+        compacted.rows.selectExpr(*fields),
         rows_before=rows_before,
         files_before=files_before,
-        rows_after=compacted.count(),
-        files_after=len(compacted.inputFiles()),
+        rows_after=compacted.rows.count(),
+        files_after=len(compacted.files),
     )
 
 
@@ -93,20 +127,16 @@ def roll_up_gold(
     minutes: int = 5,
     since: datetime.date | None = None,
 ) -> JobResult:
-    """Write gold at a coarser grain, as a table that the other gold jobs can read."""
-    table = gold_table(spark, target, "window_count bigint")
-    days = table.replace_partitions(windows.roll_up(read_gold(spark, gold, since=since), minutes))
-    return finished("roll up gold", table.read(days), days=len(days))
+    """Write gold at a coarser grain, as a table that all gold jobs and streams can read."""
+    _, days = merge_into_gold(windows.roll_up(read_gold(spark, gold, since=since), minutes), target)
+    return _finished("roll up gold", gold_table(spark, target).read(days), days, "window_count")
 
 
 def list_superseded(spark: SparkSession, table: str) -> JobResult:
-    """List the folders that a table no longer reads, for a retention policy to remove.
-
-    Spare the recent ones: a reader may still be using them, or a writer filling them.
-    """
-    folders = superseded_folders(spark, table)
-    rows = small_frame(spark, [(folder,) for folder in folders], "folder string")
-    return finished("list superseded", rows, folders=len(folders))
+    """List the folders of files that a table no longer reads, for a retention policy."""
+    folder = Folder(spark, table)
+    paths = [(f"{folder.path}/{SUPERSEDED}/{name}",) for name in folder.names(SUPERSEDED)]
+    return finished("list superseded", small_frame(spark, paths, "folder string"), folders=len(paths))
 
 
 def unite_legacy_gold(spark: SparkSession, legacy: str, gold: str) -> JobResult:

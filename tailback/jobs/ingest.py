@@ -8,9 +8,9 @@ from tailback import schemas
 from tailback.jobs.results import JobResult, count_while, counts_by, finished
 from tailback.operators import messages
 from tailback.session import materialize
-from tailback.sources.tables import read_table
+from tailback.sources.parquet import ParquetTable, Partitioning, read_table
+from tailback.sources.tables import silver_table
 from tailback.sources.topic import publish, read_topic
-from tailback.sources.versioned import Partitioning, VersionedTable, by_day
 
 SCREENED = (
     "msg_offset bigint, reason string, msg_key binary, msg_value binary, appended_at timestamp_ntz"
@@ -18,23 +18,17 @@ SCREENED = (
 QUARANTINED, ACCEPTED = "quarantined", "accepted"
 
 
-def silver_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Silver as batch jobs keep it, divided by local day. Its rows come roughly in time order."""
-    days = by_day("local_date", "timestamp_ist_ts", arrives_grouped=True)
-    return VersionedTable(spark, path, f"{schemas.SILVER}, batch_id bigint", days)
-
-
 def _silver_from_topic(spark: SparkSession, topic: str) -> DataFrame:
     """The whole topic as silver rows. No delivery brought them, so they have no ``batch_id``."""
     rows = messages.to_silver(read_topic(spark, topic))
     return rows.selectExpr("*", "bigint(NULL) AS batch_id")
 
 
-def screened_table(spark: SparkSession, path: str) -> VersionedTable:
+def screened_table(spark: SparkSession, path: str) -> ParquetTable:
     """Screened messages, in one folder for the quarantined and one for the accepted."""
     verdict = f"if(reason IS NULL, '{ACCEPTED}', '{QUARANTINED}')"
     verdicts = Partitioning("verdict", verdict, arrives_grouped=True)
-    return VersionedTable(spark, path, SCREENED, verdicts)
+    return ParquetTable(spark, path, SCREENED, verdicts)
 
 
 def publish_flow_polls(
@@ -42,27 +36,18 @@ def publish_flow_polls(
 ) -> JobResult:
     """Turn the flow service's logged replies into keyed messages on the raw topic."""
     replies = messages.read_replies(read_table(spark, polls, schemas.FLOW_POLLS), source)
-
-    def as_messages(rows: DataFrame) -> DataFrame:
-        return messages.encode(rows.where("problem IS NULL"))
-
-    # In a folder that stands in for the topic, the poll's id and time serve as offset and arrival.
-    envelope = {"poll_id": "msg_offset", "polled_at": "appended_at"}
     counts = count_while(
-        replies,
-        lambda rows: publish(as_messages(rows).withColumnsRenamed(envelope), topic),
-        published="problem IS NULL",
-        failed="problem = 'failed'",
-        no_flow_data="problem = 'no_flow_data'",
+        replies, lambda rows: publish(messages.as_records(rows), topic), **messages.POLL_OUTCOMES
     )
-    sent = as_messages(replies).select("poll_id", "msg_key", "msg_value", *schemas.MESSAGE_FIELDS)
+    encoded = messages.encode(replies.where("problem IS NULL"))
+    sent = encoded.select("poll_id", "msg_key", "msg_value", *schemas.MESSAGE_FIELDS)
     return finished("publish flow polls", sent, **counts)
 
 
 def quarantine_messages(spark: SparkSession, topic: str, target: str) -> JobResult:
     """Set aside the messages that have no road or no time, with their reason and original bytes.
 
-    One commit covers the quarantined and the accepted, so each message is in exactly one of them.
+    One write covers the quarantined and the accepted, so each message is in exactly one of them.
     """
     table = screened_table(spark, target)
     table.overwrite(messages.screen(read_topic(spark, topic)))
@@ -75,21 +60,22 @@ def backfill_silver(spark: SparkSession, topic: str, silver: str) -> JobResult:
     """Rebuild silver from everything that the topic holds, as after a change to the repairs."""
     table = silver_table(spark, silver)
     table.overwrite(_silver_from_topic(spark, topic))
-    return finished("backfill silver", table.read().drop("batch_id"), days=len(table.partitions))
+    return finished("backfill silver", table.read().drop("batch_id"))
 
 
 def import_silver(spark: SparkSession, stored: str, silver: str) -> JobResult:
-    """Copy stored readings, unchanged, into a silver table that replays can be merged into."""
+    """Copy another writer's readings into a silver table, adding the columns that they lack."""
     table = silver_table(spark, silver)
     table.overwrite(messages.complete_silver(read_table(spark, stored, table.schema)))
-    return finished("import silver", table.read(), days=len(table.partitions))
+    return finished("import silver", table.read())
 
 
 def replay_into_silver(spark: SparkSession, topic: str, silver: str) -> JobResult:
     """Insert the topic's readings that silver lacks, and say what became of every message."""
     table = silver_table(spark, silver)
     replayed = materialize(_silver_from_topic(spark, topic))
-    outcomes = materialize(messages.replay_outcomes(replayed, table.read_beside(replayed)))
+    stored = table.read(table.partitions_of(replayed))
+    outcomes = materialize(messages.replay_outcomes(replayed, stored))
     counts = counts_by(outcomes, "outcome")
     if counts.get("inserted"):
         table.append(outcomes.where("outcome = 'inserted'"))

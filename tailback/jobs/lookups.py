@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,27 @@ from tailback.operators import lookups
 from tailback.operators.joins import narrow
 from tailback.sources.files import Folder
 from tailback.sources.frames import empty_frame
-from tailback.sources.health import unreadable_files
-from tailback.sources.tables import read_gold, read_table
-from tailback.sources.versioned import VersionedTable
+from tailback.sources.health import distinct_values
+from tailback.sources.parquet import ParquetTable, read_table
+from tailback.sources.tables import read_gold
+
+# A report counts all unreadable files, and names this many.
+NAMED_FILES = 100
 
 
 def list_roads(spark: SparkSession, gold: str) -> JobResult:
     """List every road in the gold folder, skipping unreadable files unless all of them are."""
-    scan = empty_frame(spark, "road_id string")
-    if Folder(spark, gold).exists():
-        scan = read_table(spark, gold, "road_id string", ignoreCorruptFiles="true")
-    files = scan.inputFiles()
-    skipped = unreadable_files(scan, "road_id") if files else []
-    for path in skipped:
-        log.warning("skipping unreadable file %s", path)
-    if files and len(skipped) == len(files):
-        raise UnreadableInput(f"none of the {len(files)} files in {gold} can be read")
-    return finished("list roads", lookups.roads(scan), files=len(files), unreadable_files=skipped)
+    roads, total, unreadable, named = empty_frame(spark, "road_id string"), 0, 0, []
+    if not Folder(spark, gold).is_empty():
+        roads, files = distinct_values(spark, gold, "road_id")
+        total, unreadable = files.selectExpr("count(*)", "count_if(NOT is_readable)").first()
+        if unreadable:
+            first = files.where("NOT is_readable").orderBy("path").take(NAMED_FILES)
+            named = [unquote(file.path).replace(":///", ":/", 1) for file in first]
+            log.warning("skipping %d unreadable files: %s", unreadable, named)
+    if total and unreadable == total:
+        raise UnreadableInput(f"none of the {total} files in {gold} can be read")
+    return finished("list roads", roads, files=total, skipped=unreadable, unreadable_files=named)
 
 
 def _missing(windows: DataFrame, roads: Sequence[str] | None = None) -> dict[str, Any]:
@@ -97,7 +102,7 @@ def serve_history_requests(
 ) -> JobResult:
     """Answer every logged history request, and list in ``unanswered`` those without data."""
     asked, windows = read_requests(spark, requests, gold, "historical")
-    table = VersionedTable(spark, unanswered, "request_id bigint, road_id string")
+    table = ParquetTable(spark, unanswered, "request_id bigint, road_id string")
     table.overwrite(lookups.requests_without_data(lookups.history_requests(asked), windows))
     return finished(
         "serve history requests",

@@ -12,7 +12,8 @@ from tailback import schemas
 from tailback.jobs.results import JobResult, finished
 from tailback.models.store import open_models
 from tailback.operators import jams, monitoring, patterns, readings, windows
-from tailback.sources.tables import read_gold, read_readings, read_table
+from tailback.sources.parquet import read_table
+from tailback.sources.tables import read_gold, read_readings
 
 GOLD_REPORTS = {
     "daily-summary": patterns.daily_summary,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 from typing import Protocol
 
 import numpy as np
@@ -10,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.errors import ModelFailed
+
 Predict = Callable[[np.ndarray], np.ndarray]
 
 
@@ -44,22 +48,47 @@ def apply_to_inputs(load: Callable[[], Predict]) -> Column:
 
 
 class ExternalModel:
-    """A model from another framework, such as Keras or ONNX.
+    """A model whose inner workings the library does not know, such as one in Keras or ONNX.
 
     ``load`` runs on the executors and returns a function from an array of shape
-    (examples, steps, features) to one output per example.
+    (examples, steps, features) to a number per example, or to several, of which the first counts.
+    A model that raises an error or gives anything else fails the job under its ``name``.
     """
 
     confidence = None
 
-    def __init__(self, load: Callable[[], Predict], features_per_step: int):
-        self._load, self._width = load, features_per_step
+    def __init__(self, load: Callable[[], Predict], features_per_step: int, name: str = "external"):
+        self._load, self._width, self._name = load, features_per_step, name
 
-    def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
-        load, width = self._load, self._width
+    @classmethod
+    def from_source(cls, source: bytes, features_per_step: int, name: str) -> ExternalModel:
+        """The model that a Python file defines as ``predict``. The file runs once per task."""
 
-        def load_flat() -> Predict:
-            predict = load()
-            return lambda inputs: predict(inputs.reshape(len(inputs), -1, width))
+        def load() -> Predict:
+            module = sys.modules[f"own_model_{name}"] = ModuleType(f"own_model_{name}")
+            exec(compile(source, f"{name}.py", "exec"), vars(module))
+            return module.predict
 
-        return frame.withColumn(output, apply_to_inputs(load_flat))
+        return cls(load, features_per_step, name)
+
+    def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
+        return frame.withColumn(output, apply_to_inputs(self._load_checked))
+
+    def _load_checked(self) -> Predict:
+        predict = self._blaming(self._load)
+
+        def first_outputs(inputs: np.ndarray) -> np.ndarray:
+            steps = inputs.reshape(len(inputs), -1, self._width).copy()
+            outputs = np.asarray(predict(steps), float)
+            firsts = outputs.reshape(len(outputs), -1)[:, 0]
+            if len(firsts) != len(inputs) or not np.isfinite(firsts).all():
+                raise ValueError("it must give a finite number for each road")
+            return firsts
+
+        return lambda inputs: self._blaming(lambda: first_outputs(inputs))
+
+    def _blaming(self, step: Callable):
+        try:
+            return step()
+        except Exception as error:
+            raise ModelFailed(f"the model {self._name!r} failed: {error!r}") from error

@@ -15,6 +15,7 @@ from tailback.operators import recent
 from tailback.operators.examples import HORIZON_SECONDS, serving_examples
 from tailback.operators.joins import salted_join
 from tailback.operators.scaling import Scaler, unscaled
+from tailback.session import materialize
 from tailback.sources.frames import empty_frame
 
 PERSISTENCE = "persistence"
@@ -61,7 +62,7 @@ def _as_forecasts(rows: DataFrame) -> DataFrame:
         "current_congestion_index",
         "current_speed",
         "last_update",
-        "confidence_score",
+        F.coalesce("fixed_confidence", "confidence_score").alias("confidence_score"),
     )
 
 
@@ -81,8 +82,7 @@ def forecast(
     rows = score_all(forecasters, lambda scaler: FILLS[fill](series, scaler))
     if inverse_scale:
         rows = rows.withColumn("predicted", unscaled(F.col("predicted")))
-    confidence = F.coalesce("fixed_confidence", "confidence_score")
-    return _as_forecasts(rows.withColumn("confidence_score", confidence))
+    return _as_forecasts(rows)
 
 
 def as_log_entries(forecasts: DataFrame) -> DataFrame:
@@ -95,27 +95,54 @@ def as_log_entries(forecasts: DataFrame) -> DataFrame:
 def persistence_forecast(series: DataFrame) -> DataFrame:
     """The forecast that needs no model: the index stays as it is."""
     rows = recent.present_state(series).selectExpr(
-        "*", f"'{PERSISTENCE}' AS model", "current_congestion_index AS predicted"
+        "*",
+        f"'{PERSISTENCE}' AS model",
+        "current_congestion_index AS predicted",
+        "double(NULL) AS fixed_confidence",
     )
     return _as_forecasts(rows)
 
 
+def with_refusals(series: DataFrame, forecasts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every road and model of ``names``, with a ``status`` and, exactly if 'ok', its forecast."""
+    models = F.explode(F.lit(list(names)).cast("array<string>")).alias("model")
+    pairs = recent.road_facts(series).select("road_id", "status", models)
+    status = F.expr("if(status = 'ok' AND predicted_timestamp IS NULL, 'not_trained', status)")
+    return pairs.join(forecasts, ["road_id", "model"], "left").withColumn("status", status)
+
+
+def _forecast_pairs(
+    pairs: DataFrame, series: DataFrame, forecasters: Sequence[Forecaster]
+) -> DataFrame:
+    """The forecasts for some pairs of a ``road_id`` and a ``model``, and for no others."""
+    wanted = pairs.groupBy("road_id").agg(F.collect_set("model").alias("wanted"))
+    inputs = {
+        scaler: materialize(recent.serving_inputs(series, scaler).join(wanted, "road_id"))
+        for scaler in dict.fromkeys(forecaster.scaler for forecaster in forecasters)
+    }
+
+    def forecast_by(forecaster: Forecaster) -> DataFrame:
+        own = inputs[forecaster.scaler].where(F.array_contains("wanted", forecaster.name))
+        return _as_forecasts(score_all([forecaster], lambda scaler: own))
+
+    none = empty_frame(series.sparkSession, schemas.FORECASTS)
+    return reduce(DataFrame.unionByName, map(forecast_by, forecasters), none)
+
+
 def answer_forecast_requests(
     requests: DataFrame, series: DataFrame, forecasters: Sequence[Forecaster]
 ) -> DataFrame:
-    """Each forecast request with its ``status`` and, if that is 'ok', its forecast.
+    """Each forecast request with its ``status`` and, exactly if that is 'ok', its forecast.
 
-    A road is scored once, however often it is asked for.
+    A road is scored once by each model that it is asked of. A model that is made of one per road
+    refuses the roads that it lacks as 'not_trained'.
     """
     asked = requests.where("endpoint = 'predict'").selectExpr(
         "request_id", "road_id", f"coalesce(model_name, '{DEFAULT_MODEL}') AS model"
     )
     names = [forecaster.name for forecaster in forecasters]
-    answers = (
-        recent.road_facts(series)
-        .select("road_id", "status", F.explode(F.lit(names).cast("array<string>")).alias("model"))
-        .join(forecast(series, forecasters), ["road_id", "model"], "left")
-    )
+    made = _forecast_pairs(asked.where(F.col("model").isin(names)), series, forecasters)
+    answers = with_refusals(series, made, names)
     status = F.when(~F.col("model").isin(names), "unknown_model").otherwise(
         F.coalesce("status", F.lit("no_data"))
     )

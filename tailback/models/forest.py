@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import ClassVar
 
 import pyarrow as pa
@@ -22,12 +23,21 @@ FOREST_CONFIDENCE = 0.85
 MAX_BROADCAST_NODES = 4_200_000
 # A road's examples are scored in blocks of this many.
 SCORING_BLOCK = 20_000
-_ROW_GROUP_BYTES = 16 << 20
+_PARTIAL_SUMS = "row_key long, total double, trees long, least double, most double"
 
-_NODE_ARRAYS = ", ".join(
-    f"{name} array<{kind}>" for name, kind in map(str.split, schemas.FOREST_NODES.split(", "))
-)
-GROVES = f"road_id string, {_NODE_ARRAYS}"
+
+def _mean_over_parts(
+    frame: DataFrame, partial_sums: Callable[[DataFrame], DataFrame], output: str
+) -> DataFrame:
+    """Add the mean of a row's leaves, from the :data:`_PARTIAL_SUMS` of some parts of its forest.
+
+    The rows are written once, and each part gives only a few numbers for each.
+    """
+    keyed = materialize(frame.withColumn("row_key", F.monotonically_increasing_id()))
+    total = "aggregate(sort_array(collect_list(total)), 0D, (sum, part) -> sum + part)"
+    mean = F.expr(f"least(greatest({total} / sum(trees), min(least)), max(most))").alias(output)
+    means = partial_sums(keyed).groupBy("row_key").agg(mean)
+    return keyed.join(means, "row_key", "left").drop("row_key")
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +45,7 @@ class Forest:
     """A forest whose output is the mean over its trees of the leaf that an input reaches."""
 
     kind: ClassVar[str] = "forest"
+    layout: ClassVar[str] = schemas.FOREST_NODES
     confidence: ClassVar[float | None] = FOREST_CONFIDENCE
 
     nodes: DataFrame
@@ -73,24 +84,41 @@ class Forest:
             room -= tree.size
         return [self.nodes.where(F.col("tree_no").between(nos[0], nos[-1])) for nos in groups]
 
-    def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
-        """A forest too large for one broadcast is applied in several passes over ``frame``."""
-        total = F.lit(0.0)
-        *earlier, last = self.parts()
-        for part in earlier:
+    @cached_property
+    def _whole(self) -> SharedTrees:
+        """All trees in one broadcast, which Spark frees when no frame uses it any more."""
+        return SharedTrees(self.nodes)
+
+    def over_parts(self, compute: Callable[[SharedTrees], DataFrame]) -> DataFrame:
+        """The rows that ``compute`` gives for each part. One part is broadcast at a time."""
+        results = []
+        for part in self.parts():
             shared = SharedTrees(part)
-            frame = materialize(frame.withColumn(output, total + shared.leaf_sums()))
+            results.append(materialize(compute(shared)))
             shared.release()
-            total = F.col(output)
-        total += SharedTrees(last).leaf_sums()
-        return frame.withColumn(output, total / self.tree_count)
+        return reduce(DataFrame.unionByName, results)
+
+    def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
+        """A forest too large for one broadcast is applied part by part."""
+        if len(self.parts()) == 1:
+            return frame.withColumn(output, self._whole.leaf_sums() / self.tree_count)
+
+        def partial_sums(keyed: DataFrame) -> DataFrame:
+            return self.over_parts(lambda shared: keyed.select("row_key", *shared.partial_sums()))
+
+        return _mean_over_parts(frame, partial_sums, output)
 
     def save(self, spark: SparkSession, path: str, name: str) -> None:
         self.nodes.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
-        return cls(spark.read.schema(schemas.FOREST_NODES).parquet(path))
+        return cls(spark.read.schema(cls.layout).parquet(path))
+
+
+def _summary(trees: LinkedTrees) -> dict:
+    least, most = float(trees.value.min()), float(trees.value.max())
+    return {"trees": len(trees.roots), "least": least, "most": most}
 
 
 class SharedTrees:
@@ -98,6 +126,7 @@ class SharedTrees:
 
     def __init__(self, part: DataFrame):
         linked = LinkedTrees.of(part.toArrow())
+        self._summary = _summary(linked)
         # Bare arrays, since an executor could not unpickle a class of this package.
         self._arrays = part.sparkSession.sparkContext.broadcast(tuple(linked))
 
@@ -109,55 +138,60 @@ class SharedTrees:
         """The sum over the trees of the leaf that each row's ``inputs`` reach."""
         return apply_to_inputs(lambda: self.in_task().leaf_sums)
 
+    def partial_sums(self) -> list[Column]:
+        """:meth:`leaf_sums` with the number of trees and the range of their values."""
+        summary = (F.lit(value).alias(name) for name, value in self._summary.items())
+        return [self.leaf_sums().alias("total"), *summary]
+
     def release(self) -> None:
         """Free the executors' copies, once every frame that used them has been checkpointed."""
         self._arrays.destroy()
 
 
+def _score_block(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+    trees = LinkedTrees.of(nodes)
+    sums = {"row_key": rows["row_key"], "total": trees.leaf_sums(as_matrix(rows["inputs"]))}
+    summary = {name: pa.repeat(value, len(rows)) for name, value in _summary(trees).items()}
+    return pa.table(sums | summary)
+
+
 @dataclass(frozen=True, eq=False)
 class RoadForests:
-    """A forest per road, as rows of node arrays. They grow with the roads and are joined."""
+    """A forest per road, in parts of whole trees. They grow with the roads and are joined."""
 
     kind: ClassVar[str] = "road_forests"
+    layout: ClassVar[str] = f"road_id string, part int, {schemas.FOREST_NODES}"
     confidence: ClassVar[float | None] = FOREST_CONFIDENCE
 
-    groves: DataFrame
+    nodes: DataFrame
 
     def of_road(self, road_id: str) -> Forest:
         """One road's forest on its own."""
-        nodes = F.inline(F.arrays_zip(*NODE_TYPES.names))
-        return Forest(self.groves.where(F.col("road_id") == road_id).select(nodes))
+        return Forest(self.nodes.where(F.col("road_id") == road_id).select(NODE_TYPES.names))
 
     def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
         """Score each row with its road's forest; the output is null on roads without one.
 
-        A long road's examples are cut into blocks, and each block gets a copy of the forest.
+        A task gets one block of a road's rows and one part of its forest.
         """
         block = f"example_no DIV {SCORING_BLOCK}" if "example_no" in frame.columns else "0L"
-        blocks = frame.withColumn("block", F.expr(block))
-        wanted = blocks.selectExpr("road_id", "block AS copy_no").distinct()
-        forests = self.groves.join(wanted, "road_id")
-
-        def score_block(rows: pa.Table, groves: pa.Table) -> pa.Table:
-            if not groves.num_rows:
-                return rows.append_column(output, pa.nulls(len(rows), pa.float64()))
-            nodes = {name: groves[name].combine_chunks().flatten() for name in NODE_TYPES.names}
-            forest = LinkedTrees.of(pa.table(nodes))
-            means = forest.leaf_sums(as_matrix(rows["inputs"])) / len(forest.roots)
-            within_targets = means.clip(forest.value.min(), forest.value.max())
-            return rows.append_column(output, pa.array(within_targets))
-
-        return (
-            blocks.groupBy("road_id", "block")
-            .cogroup(forests.groupBy("road_id", "copy_no"))
-            .applyInArrow(score_block, blocks.withColumn(output, F.expr("double(NULL)")).schema)
-            .drop("block")
-        )
+
+        def partial_sums(keyed: DataFrame) -> DataFrame:
+            rows = keyed.selectExpr("road_id", f"{block} AS block", "row_key", "inputs")
+            blocks, parts = rows.select("road_id", "block"), self.nodes.select("road_id", "part")
+            meetings = materialize(blocks.distinct().join(parts.distinct(), "road_id"))
+            rows, nodes = (
+                side.join(meetings, keys).withColumn("meeting", F.struct(*meetings.columns))
+                for side, keys in ((rows, blocks.columns), (self.nodes, parts.columns))
+            )
+            met = rows.groupBy("meeting").cogroup(nodes.groupBy("meeting"))
+            return met.applyInArrow(_score_block, _PARTIAL_SUMS)
+
+        return _mean_over_parts(frame, partial_sums, output)
 
     def save(self, spark: SparkSession, path: str, name: str) -> None:
-        """Write the forests. A reader decodes a row group at once, so those are kept small."""
-        self.groves.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+        self.nodes.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RoadForests:
-        return cls(spark.read.schema(GROVES).parquet(path))
+        return cls(spark.read.schema(cls.layout).parquet(path))

@@ -1,32 +1,20 @@
 """A longer horizon from a one-step model, by feeding it its own forecasts.
 
-Each step changes the features of the next. In general that takes a Spark job per step, over the
-ends of the series. A forest that fits in one broadcast has a shortcut that is several times
-faster: a task takes all the steps for a batch of roads at once, without a shuffle between them.
+Each step changes the features of the next, so it is one Spark job over the ends of the series.
 """
 
 from __future__ import annotations
 
-import warnings
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.errors import InvalidSetting
 from tailback.functions.clock import WINDOW_SECONDS, plus_seconds
 from tailback.functions.numbers import clamp
-from tailback.functions.seasons import CALENDAR_FEATURES, calendar_columns
-from tailback.models.base import Model, as_matrix
-from tailback.models.forest import Forest, SharedTrees
 from tailback.models.store import Forecaster
-from tailback.operators.examples import HORIZON_SECONDS, LOOKBACK
-from tailback.operators.features import FEATURES, MEASURE_OF, ROLLING_ROWS
-from tailback.operators.recent import TAIL_ROWS, series_ends, serving_inputs, tails
-from tailback.operators.scaling import INDEX_NO, Scaler, unscaled
+from tailback.operators.examples import HORIZON_SECONDS
+from tailback.operators.recent import series_ends, serving_inputs
+from tailback.operators.scaling import unscaled
 from tailback.schemas import INDEX, SPEED
 from tailback.session import materialize
 
@@ -38,12 +26,6 @@ def recursive_forecast(series: DataFrame, forecaster: Forecaster, steps: int = S
     if steps < 1:
         raise InvalidSetting(f"a forecast needs at least one step, not {steps}")
     _, model, scaler = forecaster
-    if isinstance(model, Forest) and len(model.parts()) == 1:
-        return _all_steps_at_once(series, model, scaler, steps)
-    return _step_by_step(series, model, scaler, steps)
-
-
-def _step_by_step(series: DataFrame, model: Model, scaler: Scaler, steps: int) -> DataFrame:
     rows = materialize(series_ends(series).withColumn("steps_ahead", F.lit(0)))
     for step in range(1, steps + 1):
         scored = model.score(serving_inputs(rows, scaler)).where("predicted IS NOT NULL")
@@ -61,71 +43,3 @@ def _step_by_step(series: DataFrame, model: Model, scaler: Scaler, steps: int) -
         "window_start AS predicted_timestamp",
         f"{INDEX} AS predicted_congestion_index",
     )
-
-
-def _all_steps_at_once(series: DataFrame, forest: Forest, scaler: Scaler, steps: int) -> DataFrame:
-    shared, trees = SharedTrees(*forest.parts()), forest.tree_count
-
-    @F.arrow_udf("array<double>")
-    def roll_forward(roads: pa.Array) -> pa.Array:
-        road = {field.name: as_matrix(roads.field(field.name)) for field in roads.type}
-        calendar = road["calendar"].reshape(len(roads), -1, len(CALENDAR_FEATURES))
-        lows, spans = road["lows"][:, None], road["spans"][:, None]
-        values = {SPEED: road[SPEED], INDEX: road[INDEX]}
-        last_known = {SPEED: road["last_known"][:, :1], INDEX: road["last_known"][:, 1:]}
-        for step in range(steps):
-            features = _newest_features(values, last_known, calendar[:, step : step + LOOKBACK])
-            inputs = ((features - lows) / spans).reshape(len(roads), -1)
-            output = shared.in_task().leaf_sums(inputs)[:, None] / trees
-            last_known[INDEX] = (output * spans[..., INDEX_NO] + lows[..., INDEX_NO]).clip(0, 1)
-            values = {name: np.hstack([values[name], last_known[name]]) for name in values}
-        path = values[INDEX][:, TAIL_ROWS:]
-        return pa.ListArray.from_arrays(np.arange(len(roads) + 1) * steps, path.ravel())
-
-    window = f"INTERVAL {WINDOW_SECONDS} SECONDS"
-    times = F.expr(
-        f"concat(slice(tail.window_start, -{LOOKBACK}, {LOOKBACK}), "
-        f"transform(sequence(1, {steps}), step -> last_update + step * {window}))"
-    )
-    calendar = F.transform(times, lambda time: F.array(*calendar_columns(time).values()))
-    padding = f"array_repeat(double(NULL), {TAIL_ROWS} - size(tail))"
-    road = F.struct(
-        *(F.expr(f"concat({padding}, tail.{name}) AS {name}") for name in (SPEED, INDEX)),
-        F.array("current_speed", "current_congestion_index").alias("last_known"),
-        F.flatten(calendar).alias("calendar"),
-        F.col("ranges.low").alias("lows"),
-        F.col("ranges.span").alias("spans"),
-    )
-    ends = (
-        tails(series)
-        .groupBy("road_id", "last_update", "current_speed", "current_congestion_index")
-        .agg(F.sort_array(F.collect_list(F.struct("window_start", SPEED, INDEX))).alias("tail"))
-    )
-    return (
-        scaler.with_ranges(ends)
-        .select("road_id", "last_update", F.posexplode_outer(roll_forward(road)))
-        .selectExpr(
-            "road_id",
-            "pos + 1 AS step",
-            f"last_update + (pos + 1) * {window} AS predicted_timestamp",
-            "col AS predicted_congestion_index",
-        )
-    )
-
-
-def _newest_features(values: dict, last_known: dict, calendar: np.ndarray) -> np.ndarray:
-    """Serving features of the last rows, as (road, step, feature). NaN marks a missing value."""
-    features = dict(zip(CALENDAR_FEATURES, np.moveaxis(calendar, 2, 0)))
-    for prefix, measure in MEASURE_OF.items():
-        raw = values[measure][:, -TAIL_ROWS:]
-        filled = pd.DataFrame(raw[:, -LOOKBACK:]).bfill(axis=1).to_numpy()
-        features[measure] = filled = np.where(np.isnan(filled), last_known[measure], filled)
-        features[f"{prefix}_change"] = np.nan_to_num(np.diff(raw)[:, -LOOKBACK:])
-        for rows in ROLLING_ROWS:
-            frames = sliding_window_view(raw, rows, axis=1)[:, -LOOKBACK:]
-            # Frames with too few values are expected; they give NaN, which is filled below.
-            with warnings.catch_warnings(action="ignore", category=RuntimeWarning):
-                mean, deviation = np.nanmean(frames, axis=2), np.nanstd(frames, axis=2, ddof=1)
-            features[f"{prefix}_rolling_mean_{rows}"] = np.where(np.isnan(mean), filled, mean)
-            features[f"{prefix}_rolling_std_{rows}"] = np.nan_to_num(deviation)
-    return np.stack([features[name] for name in FEATURES], axis=2)

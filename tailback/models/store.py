@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback import schemas
 from tailback.errors import InvalidSetting, ModelMismatch, ModelUnavailable
-from tailback.models.base import Model
+from tailback.models.base import ExternalModel, Model
 from tailback.models.forest import Forest, RoadForests
 from tailback.models.network import Network, read_networks
 from tailback.models.regressors import BoostedTrees
+from tailback.models.versions import Versions
 from tailback.operators.examples import LOOKBACK
 from tailback.operators.features import FEATURES
 from tailback.operators.scaling import RoadScaler, Scaler, SharedScaler
-from tailback.sources.commits import CommitLog
 from tailback.sources.files import Folder
 from tailback.sources.frames import empty_frame
-from tailback.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ DEFAULT_MODEL = "LSTM"
 RANDOM_FOREST = "Random_Forest"
 ROAD_FORESTS = "Road_Forests"
 
-_SCALER = "scaler"
+_SCALER, _OWN_MODELS = "scaler", "own_models"
 _KINDS = {kind.kind: kind for kind in (Network, Forest, RoadForests, BoostedTrees)}
 StorableModel = Network | Forest | RoadForests | BoostedTrees
 
@@ -44,14 +43,48 @@ class Forecaster(NamedTuple):
     scaler: Scaler
 
 
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name) or name in (_SCALER, _OWN_MODELS):
+        raise InvalidSetting(f"{name!r} cannot be the name of a model")
+    return name
+
+
 class ModelSource(ABC):
-    """A place to load forecasters from."""
+    """A folder to load forecasters from.
 
-    path: str
+    Beside the saved models it may hold a user's own, each as ``own_models/<name>.py``. Those files
+    are run on the executors, so the folder must be as trusted as the job's own code.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self._folder = spark, Folder(spark, path)
+        self.path = self._folder.path
 
-    @abstractmethod
     def available(self) -> list[str]:
         """The names of the models that are there."""
+        return [*self._saved(), *self._own()]
+
+    def add_own(self, name: str, source: bytes) -> None:
+        """Add the Python ``source`` of a model that takes inputs scaled by this folder's scaler."""
+        if name in self.available():
+            raise InvalidSetting(f"{self.path} already has a model {name!r}")
+        self._folder.write(f"{_OWN_MODELS}/{_checked(name)}.py", source)
+
+    def _own(self) -> list[str]:
+        files = self._folder.names(_OWN_MODELS)
+        return [name.removesuffix(".py") for name in files if name.endswith(".py")]
+
+    def _own_forecaster(self, name: str) -> Forecaster:
+        source = self._folder.read(f"{_OWN_MODELS}/{name}.py")
+        return Forecaster(name, ExternalModel.from_source(source, len(FEATURES), name), self.scaler)
+
+    @abstractmethod
+    def _saved(self) -> list[str]: ...
+
+    @property
+    @abstractmethod
+    def scaler(self) -> Scaler:
+        """The newest scaler."""
 
     @abstractmethod
     def has_scaler(self) -> bool:
@@ -73,8 +106,10 @@ class ModelSource(ABC):
         for name in names or ():
             if name not in available:
                 raise ModelUnavailable(f"no model {name!r} in {self.path}; there are {available}")
-        chosen = dict.fromkeys(available if names is None else names)
-        return [self._forecaster(name) for name in chosen]
+        chosen, own = dict.fromkeys(available if names is None else names), self._own()
+        return [
+            self._own_forecaster(name) if name in own else self._forecaster(name) for name in chosen
+        ]
 
 
 class ModelStore(ModelSource):
@@ -85,54 +120,51 @@ class ModelStore(ModelSource):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path).rstrip("/")
+        super().__init__(spark, path)
         self._scalers: dict[int, RoadScaler] = {}
 
-    def _scaler_table(self, version: int | None = None) -> VersionedTable:
-        path = f"{self.path}/{_SCALER}"
-        return VersionedTable(self.spark, path, schemas.ROAD_FEATURE_RANGES, version=version)
-
-    def _log(self, name: str) -> CommitLog:
-        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name) or name == _SCALER:
-            raise InvalidSetting(f"{name!r} cannot be the name of a model")
-        return CommitLog(self.spark, f"{self.path}/{name}")
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, f"{self.path}/{name}")
 
     def save_scaler(self, ranges: DataFrame) -> int:
         """Save per-road ranges and return their version."""
-        table = self._scaler_table()
-        table.overwrite(ranges)
-        return table.version
+        return self._versions(_SCALER).add(ranges.write.parquet)
 
     def load_scaler(self, version: int | None = None) -> RoadScaler:
         """The ranges of one version, by default the newest."""
-        table = self._scaler_table(version)
-        if not table.version:
+        versions = self._versions(_SCALER)
+        if not versions.newest:
             raise ModelUnavailable(f"there is no scaler in {self.path}")
-        return self._scalers.setdefault(table.version, RoadScaler(table.read()))
+        ranges = self.spark.read.schema(schemas.ROAD_FEATURE_RANGES).parquet(versions.path(version))
+        return self._scalers.setdefault(version or versions.newest, RoadScaler(ranges))
+
+    @property
+    def scaler(self) -> RoadScaler:
+        return self.load_scaler()
 
     def save(
         self, name: str, model: StorableModel, scaler_version: int | None = None, **notes: Any
     ) -> None:
         """Save ``model`` under ``name``; without a scaler it is not offered as a forecaster."""
-        commits = self._log(name)
-        folder = commits.new_data_folder()
-        model.save(self.spark, f"{self.path}/{name}/{folder}", name)
-        commits.commit(
-            {"kind": model.kind, "folder": folder, "scaler_version": scaler_version, "notes": notes}
+        self._versions(_checked(name)).add(
+            lambda path: model.save(self.spark, path, name),
+            kind=model.kind,
+            scaler_version=scaler_version,
+            notes=notes,
         )
 
     def notes(self, name: str) -> dict[str, Any]:
         """The keyword arguments that the model was last saved with."""
-        return self._log(name).entry.get("notes", {})
+        return self._versions(_checked(name)).about.get("notes", {})
 
     def load(self, name: str) -> StorableModel:
         """The model that was last saved under ``name``."""
-        return self._load(name, self._log(name).entry)
+        return self._load(name, self._versions(_checked(name)))
 
-    def _load(self, name: str, entry: dict[str, Any]) -> StorableModel:
-        if not entry:
+    def _load(self, name: str, versions: Versions) -> StorableModel:
+        if not versions.newest:
             raise ModelUnavailable(f"no model {name!r} in {self.path}")
-        return _KINDS[entry["kind"]].load(self.spark, f"{self.path}/{name}/{entry['folder']}")
+        return _KINDS[versions.about["kind"]].load(self.spark, versions.path())
 
     def road_forecaster(self, road_id: str) -> Forecaster:
         """One road's own forest and scaler, without those of the other roads."""
@@ -143,20 +175,20 @@ class ModelStore(ModelSource):
         """Where a network's best weights are kept while it trains, out of serving's sight."""
         return ModelStore(self.spark, f"{self.path}/_in_progress")
 
-    def available(self) -> list[str]:
-        names = Folder(self.spark, self.path).names()
-        entries = {name: CommitLog(self.spark, f"{self.path}/{name}").entry for name in names}
-        return [name for name, entry in entries.items() if entry.get("scaler_version")]
+    def _saved(self) -> list[str]:
+        names = self._folder.names()
+        return [name for name in names if self._versions(name).about.get("scaler_version")]
 
     def has_scaler(self) -> bool:
-        return self._scaler_table().version > 0
+        return self._versions(_SCALER).newest > 0
 
     def overall_ranges(self) -> SharedScaler:
-        return self.load_scaler().overall()
+        return self.scaler.overall
 
     def _forecaster(self, name: str) -> Forecaster:
-        entry = self._log(name).entry
-        return Forecaster(name, self._load(name, entry), self.load_scaler(entry["scaler_version"]))
+        versions = self._versions(name)
+        scaler = self.load_scaler(versions.about["scaler_version"])
+        return Forecaster(name, self._load(name, versions), scaler)
 
 
 class ExportedModels(ModelSource):
@@ -166,10 +198,6 @@ class ExportedModels(ModelSource):
     NETWORKS = "saved_networks.parquet"
     FOREST = "saved_forest.parquet"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self._folder = spark, Folder(spark, path)
-        self.path = self._folder.path
-
     def _table(self, name: str, schema: str) -> DataFrame:
         if not self._folder.exists(name):
             return empty_frame(self.spark, schema)
@@ -190,7 +218,7 @@ class ExportedModels(ModelSource):
         nodes = self._table(self.FOREST, schemas.FOREST_NODES)
         return self.networks | ({} if nodes.isEmpty() else {RANDOM_FOREST: Forest(nodes)})
 
-    def available(self) -> list[str]:
+    def _saved(self) -> list[str]:
         return list(self._models)
 
     def has_scaler(self) -> bool:

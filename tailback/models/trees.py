@@ -1,4 +1,4 @@
-"""Array routines that a task runs on its own bounded share of a forest.
+"""The shape of a forest, and how a task walks its own bounded share of one.
 
 Nodes are numbered as in a heap: the root is 0 and the children of ``n`` are ``2n+1`` and ``2n+2``.
 A subtree can therefore be grown anywhere and still fit into its tree.
@@ -19,171 +19,39 @@ NODE_TYPES = pa.schema(
     + [(name, pa.float64()) for name in ("threshold", "node_value")]
 )
 
+# Inputs are cut at multiples of 1 / BINS. Cuts are chosen by targets rounded to 1 / LABEL_STEPS,
+# though leaves hold the means of the true ones. An example is drawn at most MAX_DRAWS times.
+BINS, LABEL_STEPS, MAX_DRAWS = 64, 65_535, 15
+MAX_TASK_EXAMPLES = 100_000
+
 # These only keep the working arrays in the processor's cache; no result depends on them.
-_ROWS_GROWN_TOGETHER = 6000
 _ROWS_SCORED_TOGETHER = 512
 _ARRAY_ELEMENTS = 24_000
 
-# A cut that gains nothing still beats none, since the cuts below it may gain.
-_LEAST_GAIN = 1e-20
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a random forest. Every split may use every input."""
+    """The shape of a random forest. Every split may use every input.
+
+    A node with at most ``task_examples`` examples is finished in one task; that changes no tree.
+    """
 
     trees: int = 200
     max_depth: int = 20
     min_split: int = 5
     min_leaf: int = 2
     seed: int = 42
+    task_examples: int = 65_536
 
     def __post_init__(self):
-        if self.trees < 1 or self.min_leaf < 1 or not 0 <= self.max_depth <= 30:
+        in_range = 0 <= self.max_depth <= 30 and 0 <= self.task_examples <= MAX_TASK_EXAMPLES
+        if self.trees < 1 or self.min_leaf < 1 or not in_range:
             raise InvalidSetting(f"unusable forest settings: {self}")
 
-
-class _Level(NamedTuple):
-    """Nodes of equal depth, with their rows and how often each was drawn, node after node."""
-
-    tree: np.ndarray
-    node: np.ndarray
-    sizes: np.ndarray
-    rows: np.ndarray
-    draws: np.ndarray
-
     @property
-    def starts(self) -> np.ndarray:
-        return self.sizes.cumsum() - self.sizes
-
-    def per_node(self, combine: np.ufunc, row_values: np.ndarray) -> np.ndarray:
-        return combine.reduceat(row_values, self.starts)
-
-    def per_row(self, node_values: np.ndarray) -> np.ndarray:
-        return node_values.repeat(self.sizes)
-
-    def only(self, chosen: np.ndarray) -> _Level:
-        held = self.per_row(chosen)
-        nodes = self.tree[chosen], self.node[chosen], self.sizes[chosen]
-        return _Level(*nodes, self.rows[held], self.draws[held])
-
-    def split(self, row_ranks: np.ndarray, left_sizes: np.ndarray) -> _Level:
-        """The children, of which each left one takes its parent's rows of lowest rank."""
-        order = np.lexsort((row_ranks, self.per_row(self.starts)))
-        numbers = (2 * self.node[:, None] + [1, 2]).ravel()
-        sizes = np.column_stack([left_sizes, self.sizes - left_sizes]).ravel()
-        return _Level(self.tree.repeat(2), numbers, sizes, self.rows[order], self.draws[order])
-
-
-def grow(
-    inputs: np.ndarray,
-    targets: np.ndarray,
-    tree_numbers: np.ndarray,
-    settings: ForestSettings,
-    root: int = 0,
-) -> pa.Table:
-    """Grow the trees named, from node ``root`` down, each on a bootstrap sample of the rows.
-
-    The bootstrap is balanced: over all the trees, every row is drawn equally often.
-    """
-    count, trees = len(targets), len(tree_numbers)
-    random = np.random.default_rng([settings.seed, int(tree_numbers[0]), root])
-    samples = random.permutation(trees * count).reshape(trees, count) % count
-    draws = np.stack([np.bincount(sample, minlength=count) for sample in samples])
-    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in inputs.T])
-    ranks = ranks.astype(np.min_scalar_type(count))
-
-    levels = []
-    together = max(1, _ROWS_GROWN_TOGETHER // count)
-    for first in range(0, trees, together):
-        numbers, drawn = tree_numbers[first : first + together], draws[first : first + together]
-        roots = numbers, np.full(len(numbers), root), np.count_nonzero(drawn, axis=1)
-        level = _Level(*roots, drawn.nonzero()[1], drawn[drawn > 0])
-        while len(level.node):
-            columns, level = _grow_level(level, inputs, ranks, targets, settings)
-            levels.append(columns)
-    return pa.table([np.concatenate(column) for column in zip(*levels)], schema=NODE_TYPES)
-
-
-def _grow_level(
-    level: _Level,
-    inputs: np.ndarray,
-    ranks: np.ndarray,
-    targets: np.ndarray,
-    settings: ForestSettings,
-) -> tuple[list[np.ndarray], _Level]:
-    """One level's columns of the node table, and the level below it."""
-    held = targets[level.rows]
-    least, greatest = level.per_node(np.minimum, held), level.per_node(np.maximum, held)
-    mean = level.per_node(np.add, held * level.draws) / level.per_node(np.add, level.draws)
-    is_open = (
-        (least < greatest)
-        & (level.sizes >= max(settings.min_split, 2 * settings.min_leaf))
-        & (level.node < 2**settings.max_depth - 1)
-    )
-    input_no, left_sizes = np.full((2, len(mean)), -1)
-    if is_open.any():
-        residuals = (held - level.per_row(mean))[level.per_row(is_open)]
-        cuts = _best_cuts(level.only(is_open), ranks, residuals, settings.min_leaf)
-        input_no[is_open], left_sizes[is_open] = cuts
-
-    splits = input_no >= 0
-    parents, split_on = level.only(splits), input_no[splits]
-    children = parents.split(ranks[parents.per_row(split_on), parents.rows], left_sizes[splits])
-    first_right = children.starts[1::2]
-    flanks = inputs[children.rows[np.stack([first_right - 1, first_right])], split_on]
-    threshold = np.zeros(len(mean))
-    threshold[splits] = flanks.mean(axis=0, dtype=np.float64)
-
-    left, right = (np.where(splits, 2 * level.node + side, -1) for side in (1, 2))
-    value = mean.clip(least, greatest)
-    return [level.tree, level.node, left, right, input_no, threshold, value], children
-
-
-def _best_cuts(
-    level: _Level, ranks: np.ndarray, residuals: np.ndarray, min_leaf: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node: the input whose cut lowers the error most, or -1, and how many rows go left."""
-    gains = _cut_gains(level, ranks, residuals)
-    left_sizes = np.arange(1, len(level.rows) + 1) - level.per_row(level.starts)
-    allowed = np.minimum(left_sizes, level.per_row(level.sizes) - left_sizes) >= min_leaf
-    gain_at = np.where(allowed, gains.max(axis=0), 0)
-    best = level.per_node(np.maximum, gain_at)
-    winners = np.flatnonzero(gain_at == level.per_row(best))
-    cut = winners[np.searchsorted(winners, level.starts)]
-    return np.where(best > 0, gains[:, cut].argmax(axis=0), -1), left_sizes[cut]
-
-
-def _cut_gains(level: _Level, ranks: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Per input, what a cut gains after each place, with every node's rows in that input's order.
-
-    A node's residuals sum to zero, so the gain is proportional to the squared sum of those on the
-    left, divided by the product of the draws on the two sides. Equal values cannot be cut apart.
-    """
-    # Node, rank and place share one integer, since a plain sort is much faster than an argsort.
-    places, rank_count = len(level.rows), ranks.shape[1]
-    place_bits = places.bit_length()
-    key_type = np.min_scalar_type(len(level.node) * rank_count << place_bits)
-    node_keys = level.per_row(np.arange(len(level.node)) * rank_count) << place_bits
-    base_keys = (node_keys + np.arange(places)).astype(key_type)
-    # As the two parts of a complex number, draws and residuals need only one running sum.
-    weighted = (level.draws * (1 + 1j * residuals)).astype(np.complex64)
-    node_draws = level.per_node(np.add, level.draws).astype(np.float32)
-    in_node, through_node = level.per_row(node_draws), level.per_row(node_draws.cumsum())
-
-    gains = np.zeros((len(ranks), places), np.float32)
-    varying, together = np.flatnonzero(ranks.any(axis=1)), max(1, _ARRAY_ELEMENTS // places)
-    for first in range(0, len(varying), together):
-        some = varying[first : first + together]
-        keys = (ranks[some].astype(key_type) << place_bits).take(level.rows, axis=1) + base_keys
-        keys.sort(axis=1)
-        running = weighted.take(keys & ((1 << place_bits) - 1)).cumsum(axis=1)
-        right = through_node - running.real
-        gain = (np.square(running.imag) + _LEAST_GAIN) / np.maximum(right * (in_node - right), 1)
-        keys >>= place_bits
-        gain[:, :-1] *= keys[:, 1:] > keys[:, :-1]
-        gains[some] = gain
-    return gains
+    def first_deepest_node(self) -> int:
+        """The number of the first node at ``max_depth``."""
+        return 2**self.max_depth - 1
 
 
 class LinkedTrees(NamedTuple):

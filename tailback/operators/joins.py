@@ -63,16 +63,31 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return frame if small is None else small
 
 
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join that broadcasts ``facts`` if they are few, and else is a :func:`salted_join`."""
+    few = _as_broadcast(facts, MAX_BROADCAST_ROWS)
+    if few is None:
+        return salted_join(rows, facts, keys, spread_by, "left")
+    return rows.join(few, list(keys), "left")
+
+
 def narrow(
-    rows: DataFrame, wanted: DataFrame, key: str = "road_id", max_keys: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    wanted: DataFrame,
+    key: str = "road_id",
+    max_keys: int = MAX_BROADCAST_ROWS,
+    exact: bool = False,
 ) -> DataFrame:
     """Drop at the scan the rows whose ``key`` is not in ``wanted``, if that has few enough keys.
 
-    This only saves work. With more than ``max_keys`` all rows stay, since picking them would take
-    a shuffle, which is the very cost that it is meant to save.
+    With more than ``max_keys``, picking the rows takes a shuffle. That is the very cost which this
+    is meant to save, so all rows then stay, unless the choice must be ``exact``.
     """
-    few = _as_broadcast(wanted.select(key).distinct(), max_keys)
-    return rows if few is None else rows.join(few, key, "semi").select(rows.columns)
+    keys = wanted.select(key).distinct()
+    few = _as_broadcast(keys, max_keys)
+    if few is None and not exact:
+        return rows
+    return rows.join(keys if few is None else few, key, "semi").select(rows.columns)
 
 
 def as_of(moments: DataFrame, facts: DataFrame) -> DataFrame:

@@ -15,18 +15,20 @@ from tailback.operators.series import (
     ROAD_DAY,
     ROAD_WINDOW,
     in_days,
-    newest_rows,
+    newest_of_scan,
+    newest_series,
     own_rows,
     road_series,
     with_day,
 )
 from tailback.schemas import INDEX, SPEED
+from tailback.session import task_count
 
 HISTORY_HOURS = 2
 # A week is about 20,000 windows. A longer history is cut into days.
 MAX_HOURS_IN_ONE_TASK = 168
-# One history request can return a whole day of windows per partner row, so few share a task.
-HISTORY_REQUESTS_PER_SALT = 500
+# Equal history requests are answered together, in bundles of at most this many.
+REQUESTS_PER_BUNDLE = 2_000
 
 
 def _level() -> Column:
@@ -57,7 +59,7 @@ def current_status(gold: DataFrame) -> DataFrame:
         return F.expr(f"max(if(recency = {recency}, {column}, NULL))")
 
     latest = (
-        newest_rows(road_series(gold), TREND_WINDOWS)
+        newest_series(gold, TREND_WINDOWS)
         .groupBy("road_id")
         .agg(
             *(at(1, name).alias(name) for name in ("window_start", SPEED, INDEX)),
@@ -96,11 +98,12 @@ def _short_history(gold: DataFrame, hours: float) -> DataFrame:
     """Only a road's last few clock hours can hold the answer; Spark picks them before shuffling."""
     road = Window.partitionBy("road_id")
     point_no = F.row_number().over(road.orderBy("window_start")).cast("bigint")
+    hour = F.expr("24 * unix_date(date(window_start)) + hour(window_start)")
+    clock_hours = max(math.ceil(hours), 0) + 1
     return (
-        road_series(gold)
-        .withColumn("hour", clock.period_start("window_start", clock.HOUR_SECONDS))
-        .withColumn("recency", F.dense_rank().over(road.orderBy(F.desc("hour"))))
-        .where(F.col("recency") <= math.ceil(hours) + 1)
+        road_series(newest_of_scan(gold, clock_hours, hour))
+        .withColumn("recency", F.dense_rank().over(road.orderBy(F.desc(hour))))
+        .where(F.col("recency") <= clock_hours)
         .withColumn("newest", F.max("window_start").over(road))
         .where(_within_hours("window_start", F.lit(hours)))
         .select(*ROAD_WINDOW, point_no.alias("point_no"), SPEED, INDEX)
@@ -127,27 +130,29 @@ def history_requests(requests: DataFrame) -> DataFrame:
 
 
 def answer_history_requests(
-    requests: DataFrame, gold: DataFrame, requests_per_salt: int = HISTORY_REQUESTS_PER_SALT
+    requests: DataFrame, gold: DataFrame, per_bundle: int = REQUESTS_PER_BUNDLE
 ) -> DataFrame:
     """One row per history request and window that it asks for.
 
-    A request meets only the days that it reaches, and requests for a popular day are salted.
+    A bundle of equal requests meets each day that it reaches as one row. Those rows are spread over
+    the tasks before they are unfolded, so the many answers about a popular road come from all.
     """
-    asked = history_requests(requests)
-    reach = (
-        asked.select("road_id", "hours")
-        .distinct()
-        .join(_road_days(gold), "road_id")
-        .where(_within_hours("last_of_day", F.col("hours")))
+    bundle = F.expr(f"monotonically_increasing_id() DIV {per_bundle}")
+    bundles = (
+        history_requests(requests)
+        .withColumn("bundle", bundle)
+        .groupBy("road_id", "hours", "bundle")
+        .agg(F.collect_list("request_id").alias("requests"))
     )
-    asked_days = salted_join(
-        asked, reach, ["road_id", "hours"], "request_id", rows_per_salt=requests_per_salt
-    )
-    answers = salted_join(
-        asked_days, _series_by_day(gold), ROAD_DAY, "request_id", rows_per_salt=requests_per_salt
-    )
-    return answers.where(_within_hours("window_start", F.col("hours"))).select(
-        "request_id", "window_start", "road_id", SPEED, INDEX
+    reach = bundles.join(_road_days(gold), "road_id")
+    reach = reach.where(_within_hours("last_of_day", F.col("hours")))
+    windows = F.collect_list(F.struct("window_start", SPEED, INDEX)).alias("windows")
+    return (
+        reach.join(_series_by_day(gold).groupBy(*ROAD_DAY).agg(windows), ROAD_DAY)
+        .repartition(task_count(gold.sparkSession), *ROAD_DAY, "hours", "bundle")
+        .select("road_id", "hours", "newest", "requests", F.inline("windows"))
+        .where(_within_hours("window_start", F.col("hours")))
+        .select(F.explode("requests").alias("request_id"), "window_start", "road_id", SPEED, INDEX)
     )
 
 

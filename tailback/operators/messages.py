@@ -15,6 +15,12 @@ from tailback.operators.joins import salted_join
 FLOW_SOURCE = "flow_api"
 HTTP_OK = 200
 DELAYED_AFTER_SECONDS = 60
+# What can become of a poll, as SQL tests on the rows of :func:`read_replies`.
+POLL_OUTCOMES = {
+    "published": "problem IS NULL",
+    "failed": "problem = 'failed'",
+    "no_flow_data": "problem = 'no_flow_data'",
+}
 
 _DOUBLE_FIELDS = ("lat", "lon", "speed_current_kmph", "speed_freeflow_kmph", "congestion_index")
 
@@ -74,6 +80,16 @@ def encode(reports: DataFrame) -> DataFrame:
     )
 
 
+def as_records(replies: DataFrame) -> DataFrame:
+    """The usable replies as raw messages. A poll's id and time serve as offset and arrival."""
+    return encode(replies.where("problem IS NULL")).selectExpr(
+        "poll_id AS msg_offset",
+        "binary(msg_key) AS msg_key",
+        "binary(msg_value) AS msg_value",
+        "polled_at AS appended_at",
+    )
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add each message's nine fields as sent, its UTC and local time, and ``is_object``.
 

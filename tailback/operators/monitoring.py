@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tailback.functions.congestion import category
 from tailback.functions.numbers import TIE, TOLERANCE, error_measures
 from tailback.operators.features import FEATURE_ARRAY, FEATURES, both_fills, serving_features
-from tailback.operators.joins import salted_join
 from tailback.operators.scaling import SharedScaler, feature_name
 from tailback.operators.series import road_series
 from tailback.schemas import INDEX
@@ -37,8 +36,7 @@ def with_actuals(forecast_log: DataFrame, gold: DataFrame, how: str = "inner") -
         .selectExpr("road_id", "window_start AS predicted_timestamp", f"{INDEX} AS actual")
         .where("actual IS NOT NULL")
     )
-    keys = ["road_id", "predicted_timestamp"]
-    return salted_join(forecast_log.distinct(), actuals, keys, "forecast_id", how)
+    return forecast_log.distinct().join(actuals, ["road_id", "predicted_timestamp"], how)
 
 
 def daily_accuracy(forecast_log: DataFrame, gold: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,22 +106,26 @@ class Scaler(ABC):
 
 @dataclass(frozen=True, eq=False)
 class RoadScaler(Scaler):
-    """Ranges per road, as :func:`fit_ranges` gives them. Roads without ranges are left out.
+    """Ranges per road, as :func:`fit_ranges` gives them. They grow with the roads and are joined.
 
-    The ranges grow with the roads, so they are joined and not sent along with the plan.
+    A road that is new since is scaled by the ranges of all roads together, or left out if the
+    scaler is ``exclusive``.
     """
 
     ranges: DataFrame
+    exclusive: bool = False
 
     def of_road(self, road_id: str) -> RoadScaler:
         """One road's ranges on their own."""
-        return RoadScaler(self.ranges.where(F.col("road_id") == road_id))
+        return RoadScaler(self.ranges.where(F.col("road_id") == road_id), exclusive=True)
 
+    @cached_property
     def overall(self) -> SharedScaler:
-        """Each feature's range over all roads together."""
-        features = self.ranges.groupBy("feature_name", "feature_no")
-        bounds = F.min("data_min").alias("data_min"), F.max("data_max").alias("data_max")
-        return SharedScaler.from_table(features.agg(*bounds))
+        """Each feature's range over all roads together; from 0 to 0 if no road had a value."""
+        bounds = (F.coalesce(bound, F.lit(0.0)) for bound in (F.min("data_min"), F.max("data_max")))
+        features = self.ranges.groupBy("feature_no").agg(*bounds)
+        found = {no: (low, high) for no, low, high in features.collect()}
+        return SharedScaler(*zip(*(found.get(no, (0.0, 0.0)) for no in range(len(FEATURES)))))
 
     def _per_road(self) -> DataFrame:
         numbered = f"struct(feature_no, {_range('data_min', 'data_max')} AS range)"
@@ -128,11 +133,17 @@ class RoadScaler(Scaler):
             F.expr(f"sort_array(collect_list({numbered})).range AS ranges")
         )
 
+    def _joined(self, rows: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+        if self.exclusive:
+            return rows.join(ranges, keys)
+        own = rows.join(ranges, keys, "left")
+        return own.withColumn("ranges", F.coalesce("ranges", self.overall.as_column()))
+
     def with_ranges(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._per_road(), "road_id")
+        return self._joined(rows, self._per_road(), ["road_id"])
 
     def scale_days(self, rows: DataFrame, series: DataFrame) -> DataFrame:
-        return apply_ranges(rows.join(for_each_day(self._per_road(), series), ROAD_DAY))
+        return apply_ranges(self._joined(rows, for_each_day(self._per_road(), series), ROAD_DAY))
 
 
 @dataclass(frozen=True)
@@ -166,7 +177,11 @@ class SharedScaler(Scaler):
     def spans(self) -> tuple[float, ...]:
         return tuple(high - low or 1.0 for low, high in zip(self.lows, self.highs))
 
-    def with_ranges(self, rows: DataFrame) -> DataFrame:
+    def as_column(self) -> Column:
+        """The ranges as a constant."""
         bounds = zip(self.lows, self.spans)
         ranges = ", ".join(f"struct({low!r}D AS low, {span!r}D AS span)" for low, span in bounds)
-        return rows.withColumn("ranges", F.expr(f"array({ranges})"))
+        return F.expr(f"array({ranges})")
+
+    def with_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ranges", self.as_column())

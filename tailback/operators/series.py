@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.schemas import INDEX, SPEED
@@ -45,12 +45,28 @@ def road_series(gold: DataFrame, columns: Sequence[str] = (SPEED, INDEX)) -> Dat
 def newest_rows(series: DataFrame, count: int) -> DataFrame:
     """Each road's last ``count`` rows, with ``recency`` 1 on the newest.
 
-    Spark applies the limit before the shuffle too, so a long series is never gathered.
+    Spark applies the limit before the shuffle by road too, so a long series is never gathered.
     """
     recency = F.expr("row_number() OVER (PARTITION BY road_id ORDER BY window_start DESC)")
     return series.withColumn("recency", recency).where(f"recency <= {count}")
 
 
+def newest_of_scan(gold: DataFrame, count: int, time: Column | str = "window_start") -> DataFrame:
+    """All versions of the windows at each road's last ``count`` values of ``time``, and some more.
+
+    Each task of the scan keeps the newest that it sees, so older history never enters a shuffle.
+    The tasks' choices stay apart, so that a mass of copies of one window is not gathered.
+    """
+    rows = gold.where("road_id IS NOT NULL").withColumn("scan_task", F.spark_partition_id())
+    age = F.dense_rank().over(Window.partitionBy("road_id", "scan_task").orderBy(F.desc(time)))
+    return rows.withColumn("age", age).where(F.col("age") <= count).select(gold.columns)
+
+
+def newest_series(gold: DataFrame, count: int) -> DataFrame:
+    """The :func:`newest_rows` of every road's series, without shuffling the rest of gold."""
+    return newest_rows(road_series(newest_of_scan(gold, count)), count)
+
+
 def with_day(rows: DataFrame, time: str = "window_start") -> DataFrame:
     """Add the ``day`` of each row."""
     # A join on the day would add this filter to one side only. Stated here, it keeps the two

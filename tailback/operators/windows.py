@@ -10,21 +10,25 @@ from tailback.functions import clock
 from tailback.functions.clock import WINDOW_SECONDS
 from tailback.functions.congestion import level_from_speeds
 from tailback.functions.numbers import nan_to_null
-from tailback.operators.joins import broadcast_if_small
+from tailback.operators.joins import look_up
 from tailback.operators.series import latest_versions, road_series
-from tailback.schemas import INDEX, LEVEL, MEASURES, SPEED, WINDOW_FIELDS
+from tailback.schemas import COUNTS, INDEX, LEVEL, MEASURES, SPEED, WINDOW_FIELDS
+from tailback.session import materialize
 
 WATERMARK_SECONDS = 60
 MINUTES_PER_DAY = 1440
+# The silver stream numbers its deliveries by the microsecond, so a run spans about 19 hours.
+_RUN_BITS = 36
 
 
 def window_means() -> list[Column]:
-    """The aggregates that turn a window's readings into its three measures."""
+    """The aggregates that turn a window's readings into its three measures and their count."""
     level = level_from_speeds(F.col("speed_current_kmph"), F.col("speed_freeflow_kmph"))
     return [
         F.avg("speed_current_kmph").alias(SPEED),
         F.avg("congestion_index").alias(INDEX),
         F.avg(level).alias(LEVEL),
+        F.count("*").alias("reading_count"),
     ]
 
 
@@ -39,29 +43,29 @@ def _in_windows(readings: DataFrame, seconds: int) -> DataFrame:
 
 def from_readings(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Every road's windows with their ``reading_count``, in batch: nothing is late."""
-    windows = (
-        _in_windows(readings, seconds)
-        .groupBy("road_id", "window_start")
-        .agg(*window_means(), F.count("*").alias("reading_count"))
-    )
+    windows = _in_windows(readings, seconds).groupBy("road_id", "window_start").agg(*window_means())
     return _with_end(windows, seconds).select(*WINDOW_FIELDS, "reading_count")
 
 
 def without_copies(gold: DataFrame) -> DataFrame:
     """Each window in its latest version, with its ``row_id``. A null road counts as a road."""
-    return latest_versions(gold, ("window_end", *MEASURES, "row_id"))
+    return latest_versions(gold, ("window_end", *MEASURES, *COUNTS, "row_id"))
 
 
 def merge(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Both sets of windows, recomputed ones winning, with each window's ``outcome``."""
-    versions = stored.selectExpr(*WINDOW_FIELDS, "false AS is_new").unionByName(
-        recomputed.selectExpr(*WINDOW_FIELDS, "true AS is_new")
+    fields = (*WINDOW_FIELDS, *COUNTS, "row_id")
+    versions = stored.selectExpr(*fields, "false AS is_new").unionByName(
+        recomputed.selectExpr(*fields, "true AS is_new")
     )
+    # A replacement outranks the stored row even if that one's writer numbered ahead of the clock.
+    row_id = F.max("row_id") + (F.min("is_new") != F.max("is_new")).cast("int")
     outcome = (
         F.when(F.min("is_new"), "inserted").when(F.max("is_new"), "replaced").otherwise("kept")
     )
     return versions.groupBy("road_id", "window_start").agg(
-        *(F.max_by(name, "is_new").alias(name) for name in ("window_end", *MEASURES)),
+        *(F.max_by(name, "is_new").alias(name) for name in ("window_end", *MEASURES, *COUNTS)),
+        row_id.alias("row_id"),
         outcome.alias("outcome"),
     )
 
@@ -96,23 +100,31 @@ def from_legacy(legacy: DataFrame) -> DataFrame:
     return _with_end(windows, WINDOW_SECONDS).select(*WINDOW_FIELDS)
 
 
+def _watermarks(readings: DataFrame, delay_seconds: int) -> DataFrame:
+    """Each delivery's watermark. Deliveries are ordered in runs, and only the runs all together."""
+    deliveries = readings.where("batch_id IS NOT NULL").groupBy("batch_id")
+    newest = deliveries.agg(F.max("timestamp_ist_ts").alias("newest"))
+    newest = materialize(newest.withColumn("run", F.shiftright("batch_id", _RUN_BITS)))
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    runs = newest.groupBy("run").agg(F.max("newest").alias("newest"))
+    runs = runs.selectExpr("run", f"max(newest) OVER (ORDER BY run {before}) AS carried")
+    earlier = f"greatest(carried, max(newest) OVER (PARTITION BY run ORDER BY batch_id {before}))"
+    watermark = clock.plus_seconds(F.expr(earlier), -delay_seconds)
+    return newest.join(runs, "run").select("batch_id", watermark.alias("watermark"))
+
+
 def late_reading_audit(readings: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """The windows that lost readings to the watermark, and their index with and without those.
 
-    A delivery's watermark is the newest event of all earlier deliveries, less the delay.
+    A delivery's watermark is the newest event of all earlier deliveries, less the delay. Readings
+    that no delivery brought, such as replayed ones, are never late.
     """
-    newest = readings.groupBy("batch_id").agg(F.max("timestamp_ist_ts").alias("newest"))
-    earlier = F.expr(
-        "max(newest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    watermarks = newest.select(
-        "batch_id", clock.plus_seconds(earlier, -delay_seconds).alias("watermark")
-    )
+    windowed = _with_end(_in_windows(readings, WINDOW_SECONDS), WINDOW_SECONDS)
+    watermarks = _watermarks(readings, delay_seconds)
     end, watermark = F.col("window_end"), F.col("watermark")
     late = F.coalesce(end <= watermark, F.lit(False))
     return (
-        _with_end(_in_windows(readings, WINDOW_SECONDS), WINDOW_SECONDS)
-        .join(broadcast_if_small(watermarks), "batch_id")
+        look_up(windowed, watermarks, ["batch_id"], spread_by="road_id, window_start")
         .groupBy("road_id", "window_start")
         .agg(
             F.count_if(late).alias("late_rows"),

@@ -188,7 +188,7 @@ SELECT road_id, window_start, split, {_scaled("split = 'train'")} FROM divided""
 
 def inference_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's newest six steps as model input, scaled with the saved scaler."""
-    series = road_series(Dataset(spark, data_dir).gold())
+    series = recent.recent_series(Dataset(spark, data_dir).gold())
     inputs = recent.serving_inputs(series, ExportedModels(spark, data_dir).scaler)
     return inputs.select("road_id", "first_ts", "last_update", "inputs")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.jobs import forecasts
-from tailback.models import forecasting
+from tailback.models import forecasting, own_trend
 from tailback.models.store import RANDOM_FOREST, ExportedModels
 from tailback.operators import examples, monitoring, smoothing
+from tailback.operators.recent import recent_series
 from tailback.operators.series import road_series
 from tailback.plans.features import NEWEST_INPUTS
 from tailback.plans.shared_sql import BY_ROAD, SERIES, error_measures, filled
@@ -26,7 +27,7 @@ present AS (
 
 def persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road's fallback forecast: the index stays as it is."""
-    return forecasting.persistence_forecast(road_series(Dataset(spark, data_dir).gold()))
+    return forecasting.persistence_forecast(recent_series(Dataset(spark, data_dir).gold()))
 
 
 PERSISTENCE_FORECAST_SQL = f"""
@@ -79,7 +80,7 @@ FROM best QUALIFY alpha = min(alpha) OVER (PARTITION BY road_id)"""
 def saved_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road's forecast by the saved random forest."""
     forest = ExportedModels(spark, data_dir).forecasters([RANDOM_FOREST])
-    return forecasting.forecast(road_series(Dataset(spark, data_dir).gold()), forest)
+    return forecasting.forecast(recent_series(Dataset(spark, data_dir).gold()), forest)
 
 
 SAVED_FOREST_FORECAST_SQL = f"""
@@ -106,7 +107,28 @@ def saved_network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road's forecast by each saved recurrent network."""
     models = ExportedModels(spark, data_dir)
     networks = models.forecasters(list(models.networks))
-    return forecasting.forecast(road_series(Dataset(spark, data_dir).gold()), networks)
+    return forecasting.forecast(recent_series(Dataset(spark, data_dir).gold()), networks)
+
+
+def own_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road's forecast by a user's own model, loaded by name from beside the saved scaler."""
+    data, models = Dataset(spark, data_dir), work_folder(spark, "models")
+    spark.read.parquet(data.path("saved_scaler")).write.parquet(f"{models}/{ExportedModels.SCALER}")
+    forecasts.add_own_model(spark, models, "own_trend", own_trend.__file__)
+    return forecasts.forecast_roads(spark, data.gold_path, models, ["own_trend"]).rows
+
+
+OWN_MODEL_FORECAST_SQL = f"""
+WITH {_PRESENT},
+steps AS (SELECT *, unnest(range(6)) AS step FROM newest_inputs),
+lines AS (
+    SELECT road_id, regr_intercept(inputs[21 * step + 2], step)
+               + 6 * regr_slope(inputs[21 * step + 2], step) AS output
+    FROM steps GROUP BY road_id)
+SELECT road_id, 'own_trend' AS model, predicted_timestamp,
+       greatest(0, output) AS predicted_congestion_index, current_congestion_index, current_speed,
+       last_update, confidence_score
+FROM present JOIN lines USING (road_id)"""
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailback import schemas
+from tailback.functions import clock
 from tailback.jobs import gold
 from tailback.operators import windows
 from tailback.plans.ingest import SILVER_ROWS
 from tailback.plans.shared_sql import GOLD, READINGS, SERIES, WINDOW_MEANS, known
 from tailback.session import work_folder
-from tailback.sources.tables import Dataset, read_gold
+from tailback.sources.tables import Dataset, read_gold, read_readings
 from tailback.streaming import medallion
-from tailback.streaming.runner import BACKLOG
+from tailback.streaming.runner import BACKLOG, run
 
 _WINDOW_FIELDS = ", ".join(schemas.WINDOW_FIELDS)
 
@@ -99,6 +101,43 @@ GOLD_COMPACTION_SQL = f"""
 WITH {SERIES} SELECT {_WINDOW_FIELDS}, row_id, window_start::DATE AS window_date FROM latest"""
 
 
+def shared_gold_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream into stored gold, backfill and compact it before the last delivery, and resume."""
+    data, work = Dataset(spark, data_dir), work_folder(spark, "gold-lifecycle")
+    silver, folder, progress = (f"{work}/{name}" for name in ("silver", "gold", "progress"))
+    gold.import_gold(spark, data.gold_path, folder)
+    for waiting in medallion.redeliver(data.readings(), silver):
+        closes = waiting <= 1
+        run(medallion.start_gold(spark, silver, folder, progress, BACKLOG, close_when_idle=closes))
+        if waiting == 1:
+            newest = clock.plus_seconds(F.max("timestamp_ist_ts"), -windows.WATERMARK_SECONDS)
+            (watermark,) = read_readings(spark, silver).agg(newest).first()
+            if watermark is not None:
+                gold.backfill_gold(spark, silver, folder, until=watermark)
+            gold.compact_gold(spark, folder)
+    return windows.without_copies(read_gold(spark, folder)).select(*schemas.WINDOW_FIELDS)
+
+
+SHARED_GOLD_LIFECYCLE_SQL = f"""
+WITH {SERIES}, {_JUDGED_READINGS},
+pause AS (SELECT * FROM watermarks QUALIFY batch_id = max(batch_id) OVER ()),
+writes AS (
+    SELECT {_WINDOW_FIELDS}, 1 AS phase FROM latest
+    UNION ALL
+    SELECT road_id, window_start, window_end, {WINDOW_MEANS}, 2
+    FROM judged
+    WHERE NOT late
+      AND window_end <= (SELECT max(timestamp_ist_ts) FROM readings) - INTERVAL 1 MINUTE
+    GROUP BY 1, 2, 3
+    UNION ALL
+    SELECT road_id, window_start, window_end, {WINDOW_MEANS}, 3
+    FROM readings
+    WHERE batch_id < (SELECT batch_id FROM pause) AND window_end <= (SELECT watermark FROM pause)
+    GROUP BY 1, 2, 3)
+SELECT {_WINDOW_FIELDS} FROM writes
+QUALIFY phase = max(phase) OVER (PARTITION BY road_id, window_start)"""
+
+
 def five_minute_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll gold up to five-minute windows, and return the written table."""
     source = Dataset(spark, data_dir).gold_path

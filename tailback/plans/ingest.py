@@ -9,7 +9,7 @@ from tailback.jobs import ingest
 from tailback.operators import messages
 from tailback.plans.shared_sql import READINGS
 from tailback.session import work_folder
-from tailback.sources.tables import Dataset, read_table
+from tailback.sources.tables import Dataset, silver_table
 from tailback.streaming import activity, deduplication, medallion
 from tailback.streaming.runner import BACKLOG, run
 
@@ -102,7 +102,7 @@ def silver_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "silver-stream")
     topic, silver = Dataset(spark, data_dir).topic_path, f"{work}/silver"
     run(medallion.start_silver(spark, topic, silver, f"{work}/progress", BACKLOG))
-    return read_table(spark, silver, schemas.SILVER).select(*schemas.SILVER_FIELDS)
+    return silver_table(spark, silver).read().select(*schemas.SILVER_FIELDS)
 
 
 SILVER_INGEST_STREAM_SQL = f"""
@@ -198,7 +198,7 @@ def silver_batch_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "delivery-log")
     silver, target = Dataset(spark, data_dir).silver_path, f"{work}/log"
     run(activity.start_delivery_log(spark, silver, target, f"{work}/progress", BACKLOG))
-    return activity.delivery_log_table(spark, target).read()
+    return activity.delivery_totals(spark, target)
 
 
 SILVER_BATCH_DIAGNOSTICS_SQL = f"""

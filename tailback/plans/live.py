@@ -8,7 +8,7 @@ from tailback.plans.monitoring import OUTCOMES
 from tailback.plans.shared_sql import BY_ROAD, GOLD, READINGS, SERIES, category
 from tailback.session import work_folder
 from tailback.sources.tables import Dataset
-from tailback.streaming import activity, alerts, feed, forecasts
+from tailback.streaming import activity, alerts, feed, forecasts, outcomes, sessions, system
 from tailback.streaming.runner import BACKLOG, run
 
 
@@ -45,7 +45,7 @@ def sliding_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Dataset(spark, data_dir).silver_path
     target, progress = _locations(spark, "sliding-averages")
     run(activity.start_sliding_averages(spark, silver, target, progress, BACKLOG))
-    return activity.sliding_table(spark, target).read().drop(*activity.RUNNING_SUMS)
+    return activity.sliding_table(spark, target).read()
 
 
 SLIDING_AVERAGES_STREAM_SQL = f"""
@@ -63,8 +63,8 @@ def reporting_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's unbroken spells of reporting."""
     silver = Dataset(spark, data_dir).silver_path
     target, progress = _locations(spark, "sessions")
-    run(activity.start_reporting_sessions(spark, silver, target, progress, BACKLOG))
-    return activity.sessions_table(spark, target).read().drop(*activity.RUNNING_SUMS)
+    run(sessions.start_reporting_sessions(spark, silver, target, progress, BACKLOG))
+    return sessions.sessions_table(spark, target).read()
 
 
 REPORTING_SESSIONS_STREAM_SQL = f"""
@@ -114,8 +114,8 @@ def forecast_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     issued, gold = data.path("forecast_log"), data.gold_path
     target, progress = _locations(spark, "outcomes")
-    run(forecasts.start_forecast_outcomes(spark, issued, gold, target, progress, BACKLOG))
-    return forecasts.outcome_table(spark, target).read()
+    run(outcomes.start_forecast_outcomes(spark, issued, gold, target, progress, BACKLOG))
+    return outcomes.outcome_table(spark, target).read()
 
 
 FORECAST_OUTCOME_STREAM_SQL = f"""
@@ -123,3 +123,12 @@ WITH {OUTCOMES}
 SELECT forecast_id, road_id, model, predicted_timestamp, predicted_congestion_index, actual,
        error AS forecast_error
 FROM outcomes"""
+
+
+def polls_to_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole live system over the polls, and return every road's status and forecast."""
+    work, polls = work_folder(spark, "live-system"), Dataset(spark, data_dir).path("flow_polls")
+    names = ("topic", "silver", "gold", "messages", "dashboard", "progress")
+    places = {name: f"{work}/{name}" for name in names}
+    system.run_live_system(spark, polls, models=data_dir, pace=BACKLOG, **places)
+    return forecasts.dashboard_table(spark, places["dashboard"]).read()

@@ -43,8 +43,12 @@ WINDOWS = (
 )
 WINDOW_FIELDS = ("road_id", "window_start", "window_end", *MEASURES)
 
-# Windows with their provenance. Of two rows for one window, the higher ``row_id`` counts.
-GOLD = f"{WINDOWS}, row_id bigint, file_id bigint, written_at timestamp_ntz"
+# Gold as it is written. Of two rows for one window, the higher ``row_id`` counts. A window has the
+# count of its readings or, if it was rolled up, of the shorter windows in it.
+COUNTS = ("reading_count", "window_count")
+STORED_GOLD = f"{WINDOWS}, reading_count bigint, window_count bigint, row_id bigint"
+# Gold as it is read, with the file that holds each row.
+GOLD = f"{STORED_GOLD}, file_id bigint, written_at timestamp_ntz"
 
 # Older writers kept the start as text, under either of two names, or inside a struct.
 LEGACY_GOLD = (

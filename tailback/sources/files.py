@@ -49,6 +49,10 @@ class Folder:
             if not entry.startswith(("_", ".")):
                 yield entry
 
+    def count(self, pattern: str) -> int:
+        """The number of entries that match ``pattern``."""
+        return len(self._files.globStatus(self._at(pattern)) or ())
+
     def last_match(self, pattern: str) -> str | None:
         """The last of the entries that match ``pattern``; only that one leaves the JVM."""
         matches = self._files.globStatus(self._at(pattern))
@@ -73,9 +77,11 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken yet."""
+        """Give an entry a name that is not taken yet, in a subfolder that need not exist."""
         if self.exists(new_name):
             raise FileExistsError(f"{self.path}/{new_name}")
+        if not self.exists(parent := new_name.rpartition("/")[0]):
+            self.create(parent)
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 

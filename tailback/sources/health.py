@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A Parquet file without rows is a footer only, and far smaller than this.
-_MAX_EMPTY_FILE_BYTES = 1 << 20
-
+from tailback.session import materialize
+from tailback.sources.parquet import read_table
 
-def _normal(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+# A Parquet file without rows is a footer only, and far smaller than this.
+_MAX_EMPTY_FILE_BYTES = 1 << 16
 
 
-def unreadable_files(scan: DataFrame, column: str) -> list[str]:
-    """The files that ``scan``, a scan that skips corrupt files, had to skip in whole or in part.
+def distinct_values(spark: SparkSession, path: str, column: str) -> tuple[DataFrame, DataFrame]:
+    """The values of a text ``column`` in a folder, and each file's ``path`` and ``is_readable``.
 
-    A file is suspect unless reading ``column`` gives the rows that its footer promises. It is
-    cleared if it proves to be a well-formed file without rows. Only one count per file is fetched.
+    The column is read once, skipping damage. A file is readable if that gave the rows which its
+    footer promises, or if it is well formed and has none.
     """
-    by_file = scan.groupBy(F.col("_metadata.file_path").alias("path"))
-    # Counting rows alone reads just the footers; counting the column's values reads its pages too.
-    promised = dict(by_file.count().collect())
-    read = by_file.agg(F.count("*"), F.count(column)).collect()
-    whole = {_normal(path) for path, rows, _ in read if rows == promised.get(path)}
-    suspects = {_normal(path) for path in scan.inputFiles()} - whole
-    return sorted(suspects - _empty_files(scan.sparkSession, sorted(suspects)))
-
-
-def _empty_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    if not paths:
-        return set()
-
+    scan = read_table(spark, path, f"{column} string", ignoreCorruptFiles="true")
+    file = F.col("_metadata.file_path").alias("path")
+    counted = scan.groupBy(file, column).count().groupingSets([["path"], [column]], "path", column)
+    found = materialize(counted.agg(F.sum("count").alias("count")))
+    # Counting rows alone reads just the footers.
+    whole = scan.groupBy(file).count().join(found, ["path", "count"], "semi")
+    listing = spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
+    files = listing.select(file).join(whole, "path", "left")
+    files = materialize(files.selectExpr("path", "count IS NOT NULL AS is_readable"))
+    if not files.where("NOT is_readable").isEmpty():
+        verdicts = files.union(_judge_small_files(listing)).groupBy("path")
+        files = materialize(verdicts.agg(F.max("is_readable").alias("is_readable")))
+    return found.select(column).dropna(), files
+
+
+def _judge_small_files(listing: DataFrame) -> DataFrame:
     @F.arrow_udf("boolean")
     def is_empty(contents: pa.Array) -> pa.Array:
         return pa.array([_has_no_rows(content.as_buffer()) for content in contents], pa.bool_())
 
-    small = spark.read.format("binaryFile").load(paths).where(f"length <= {_MAX_EMPTY_FILE_BYTES}")
-    cleared = small.where(is_empty("content")).select("_metadata.file_path")
-    return {_normal(path) for (path,) in cleared.collect()}
+    small = listing.where(f"length <= {_MAX_EMPTY_FILE_BYTES}")
+    return small.select("_metadata.file_path", is_empty("content"))
 
 
 def _has_no_rows(content: pa.Buffer) -> bool:

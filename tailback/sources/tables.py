@@ -1,60 +1,64 @@
-"""Readers for the tables, in batch and as streams."""
+"""The layouts of silver and gold, and readers for all tables, in batch and as streams."""
 
 from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback import schemas
-from tailback.errors import WrongKindOfTable
 from tailback.functions.clock import instant_to_utc, to_local
 from tailback.functions.numbers import nan_to_null
-from tailback.sources.commits import COMMITS
 from tailback.sources.files import Folder
 from tailback.sources.frames import empty_frame
-from tailback.sources.versioned import VersionedTable
+from tailback.sources.parquet import ParquetTable, Snapshot, by_day, read_table
 
 log = logging.getLogger(__name__)
 
 _READING_MEASURES = ("lat", "lon", "speed_current_kmph", "speed_freeflow_kmph", "congestion_index")
-# The names under which the silver and gold streams divide their folders by day.
-_DAY_FOLDERS = ("date", "window_date")
+# The names under which silver and gold folders are divided by day.
+_DAY_FOLDERS = ("local_date", "window_date")
 
 
-def read_table(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Read a Parquet file, a Parquet folder or a versioned table with a declared schema."""
-    folder = Folder(spark, path)
-    if folder.exists(COMMITS):
-        return VersionedTable(spark, path, schema).read(**options)
-    return spark.read.schema(schema).options(**options).parquet(folder.path)
+def silver_table(spark: SparkSession, path: str) -> ParquetTable:
+    """Silver, by delivery and then by local day. Its rows come roughly in time order."""
+    days = by_day("local_date", "timestamp_ist_ts", arrives_grouped=True)
+    return ParquetTable(spark, path, f"{schemas.SILVER}, batch_id bigint", days, in_deliveries=True)
+
+
+def gold_table(spark: SparkSession, path: str, sort: bool = True) -> ParquetTable:
+    """Gold, by day. Batch jobs ``sort`` what they write by road; the stream spares that shuffle."""
+    order = ("road_id", "window_start") if sort else ()
+    days = by_day("window_date", "window_start", sorted_by=order, arrives_grouped=True)
+    return ParquetTable(spark, path, schemas.STORED_GOLD, days)
+
+
+def gold_snapshot(table: ParquetTable, days: Collection[str] | None) -> Snapshot:
+    """The files of some days of gold, with their rows as :func:`read_gold` gives them."""
+    stored = table.snapshot(days, schemas.GOLD)
+    rows = _tidy_gold(stored.rows) if stored.files else empty_frame(table.spark, schemas.GOLD)
+    return stored._replace(rows=rows)
 
 
 def _read_days(
     spark: SparkSession, path: str, schema: str, time: str, since: datetime.date | None
-) -> DataFrame | None:
-    """The rows whose ``time`` falls on ``since`` or later, or None if no file can hold any.
+) -> DataFrame:
+    """The rows whose ``time`` falls on ``since`` or later.
 
     Where the table is divided by day, the files of earlier days are never opened.
     """
-    folder = Folder(spark, path)
-    if folder.exists(COMMITS):
-        table = VersionedTable(spark, path, schema)
-        days = [day for day in table.partitions if since is None or day >= since.isoformat()]
-        rows = table.read(days) if days else None
-    else:
-        rows = spark.read.schema(schema).parquet(folder.path)
-    if rows is not None and since is not None:
+    rows = read_table(spark, path, schema)
+    if since is not None:
         for column in (time, *(name for name in _DAY_FOLDERS if name in rows.columns)):
             rows = rows.where(F.col(column) >= F.lit(since))
     return rows
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: str, max_files: int | None = None
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None, **options: str
 ) -> DataFrame:
     """Stream a Parquet folder as files arrive, at most ``max_files`` per batch.
 
@@ -65,19 +69,16 @@ def stream_table(
     if folder.is_file():
         # The file source takes folders and patterns only; this pattern matches just the file.
         path = f"{folder.path[:-1]}[{folder.path[-1]}]"
-    elif folder.exists(COMMITS):
-        raise WrongKindOfTable(f"{path} is versioned; only append-only folders can be streamed")
     elif not folder.exists():
         log.warning("%s does not exist yet; waiting for files", path)
         folder.create()
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
 def read_readings(spark: SparkSession, path: str, since: datetime.date | None = None) -> DataFrame:
     """The silver table, or its days from ``since`` on, with NaN as null."""
-    readings = _read_days(spark, path, schemas.READINGS, "timestamp_ist_ts", since)
-    return empty_frame(spark, schemas.READINGS) if readings is None else _tidy_readings(readings)
+    return _tidy_readings(_read_days(spark, path, schemas.READINGS, "timestamp_ist_ts", since))
 
 
 def stream_readings(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -93,18 +94,21 @@ def read_gold(
     newest_file_only: bool = False,
 ) -> DataFrame:
     """The gold table, or some roads and days of it. A missing folder is reported as no data."""
-    is_empty = Folder(spark, path).is_empty()
-    stored = None if is_empty else _read_days(spark, path, schemas.GOLD, "window_start", since)
-    if stored is None:
+    if Folder(spark, path).is_empty():
         log.warning("no data in %s", path)
         return empty_frame(spark, schemas.GOLD)
+    stored = _read_days(spark, path, schemas.GOLD, "window_start", since)
     gold = _tidy_gold(_newest_file(stored) if newest_file_only else stored)
     return gold if roads is None else gold.where(F.col("road_id").isin(list(roads)))
 
 
 def stream_gold(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The gold folder as a stream."""
-    return _tidy_gold(stream_table(spark, path, schemas.GOLD, max_files))
+    """The gold folder as a stream.
+
+    A file that a batch job has replaced before its turn is skipped: its windows come again, with
+    their ``row_id``, in the files that took its place.
+    """
+    return _tidy_gold(stream_table(spark, path, schemas.GOLD, max_files, ignoreMissingFiles="true"))
 
 
 def _tidy_readings(readings: DataFrame) -> DataFrame:
@@ -123,7 +127,8 @@ def _provenance() -> list[Column]:
 
 def _tidy_gold(stored: DataFrame) -> DataFrame:
     measures = (nan_to_null(name).alias(name) for name in schemas.MEASURES)
-    return stored.select("road_id", "window_start", "window_end", *measures, *_provenance())
+    window = ("road_id", "window_start", "window_end")
+    return stored.select(*window, *measures, *schemas.COUNTS, *_provenance())
 
 
 def _newest_file(stored: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.functions.clock import instant_to_utc
-from tailback.sources.tables import read_table, stream_table
+from tailback.sources.parquet import ParquetTable, read_table
+from tailback.sources.tables import stream_table
 
 DEFAULT_BROKERS = "localhost:9092"
 DEFAULT_TOPIC = "traffic.raw"
@@ -27,13 +28,23 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 _OFFSET_BITS = 48
 
 
+def is_kafka(location: str) -> bool:
+    """Whether a topic's location is a Kafka address rather than a folder."""
+    return urlsplit(str(location)).scheme == "kafka"
+
+
+def topic_folder(spark: SparkSession, path: str) -> ParquetTable:
+    """A folder in the topic's place, in which the messages of one write appear together."""
+    return ParquetTable(spark, path, schemas.TOPIC, in_deliveries=True)
+
+
 def kafka_options(
     location: str, topic_option: str, defaults: Mapping[str, str] | None = None
 ) -> dict[str, str] | None:
     """The connector options that address ``location``, or None if it is a folder."""
-    address = urlsplit(str(location))
-    if address.scheme != "kafka":
+    if not is_kafka(location):
         return None
+    address = urlsplit(str(location))
     return {
         "kafka.bootstrap.servers": address.netloc or DEFAULT_BROKERS,
         topic_option: address.path.strip("/") or DEFAULT_TOPIC,
@@ -56,7 +67,7 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     """Everything that the topic holds now."""
     if options := kafka_options(location, "subscribe"):
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
-    return read_table(spark, location, schemas.TOPIC)
+    return read_table(spark, location, schemas.TOPIC).drop("delivery")
 
 
 def stream_topic(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
@@ -66,13 +77,10 @@ def stream_topic(spark: SparkSession, location: str, max_files: int | None = Non
     return stream_table(spark, location, schemas.TOPIC, max_files)
 
 
-def publish(messages: DataFrame, location: str) -> None:
-    """Append messages, at least once. Kafka assigns its own offsets and times."""
-    records = messages.selectExpr(
-        "msg_offset", "binary(msg_key) AS msg_key", "binary(msg_value) AS msg_value", "appended_at"
-    )
+def publish(records: DataFrame, location: str) -> None:
+    """Append raw messages, at least once. Kafka assigns its own offsets and times."""
     if options := kafka_options(location, "topic", PRODUCER_OPTIONS):
         keyed = records.selectExpr("msg_key AS key", "msg_value AS value")
         keyed.write.format("kafka").options(**options).save()
     else:
-        records.write.mode("append").parquet(location)
+        topic_folder(records.sparkSession, location).append(records)

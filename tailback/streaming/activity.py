@@ -1,72 +1,61 @@
-"""Running views of the readings: sliding means, reporting sessions and a log of deliveries.
+"""Running views of the readings: sliding means and a log of deliveries.
 
-No reading is too late for these, so a state store could never forget anything. Each view keeps
-mergeable sums in its own table instead, and a batch rewrites only the partitions that it touches.
+Both are Spark's own streaming aggregates, which reduce a batch before its shuffle and give only the
+groups that it has changed. No reading is too late for them, so their state is never dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.errors import InvalidSetting
-from tailback.functions import clock
 from tailback.operators.readings import placed
-from tailback.operators.spans import merge_spans
+from tailback.sources.changes import ChangeTable
+from tailback.sources.parquet import by_day
 from tailback.sources.tables import stream_readings
-from tailback.sources.versioned import Partitioning, VersionedTable, by_day, by_hour
-from tailback.streaming.medallion import SAMPLE_COLUMNS, SAMPLE_ROWS
-from tailback.streaming.runner import EVERY_MINUTE, Batch, Pace, cached, log, start_batches
+from tailback.streaming.medallion import SAMPLE_ROWS
+from tailback.streaming.runner import (
+    BATCH_STAMP,
+    EVERY_MINUTE,
+    Batch,
+    Pace,
+    cached,
+    log,
+    start_batches,
+    start_changes,
+)
 
 SLIDING_MINUTES = 5
-SESSION_PAUSE_SECONDS = 120
-
-# Kept beside the means, so that later readings can be added.
-RUNNING_SUMS = ("speed_sum", "speed_count", "index_sum", "index_count")
+# The table holds a sample of every delivery; a batch shows those of its newest ones.
+SHOWN_DELIVERIES = 100
 
 _TIME = "timestamp_ist_ts"
+_SAMPLED = (_TIME, "speed_current_kmph", "speed_freeflow_kmph", "congestion_index")
 _DEFECTS = {
     "no_segment_rows": "segment_id",
     "no_time_rows": _TIME,
     "no_index_rows": "congestion_index",
 }
-_DELIVERY_FACTS = (
-    "first_event timestamp_ntz, last_event timestamp_ntz, "
-    "no_segment_rows bigint, no_time_rows bigint, no_index_rows bigint"
-)
-
-
-def _sums(*names: str) -> list:
-    return [F.sum(name).alias(name) for name in names]
+# How the figures of a delivery's parts add up.
+_TOTALS = {
+    "row_count": "sum",
+    "road_count": "sum",
+    "first_event": "min",
+    "last_event": "max",
+    **dict.fromkeys(_DEFECTS, "sum"),
+}
 
 
-def sliding_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One row per road and sliding window, with the sums behind its means."""
+def sliding_table(spark: SparkSession, path: str) -> ChangeTable:
+    """One row per road and sliding window."""
     schema = (
         "road_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
-        "reading_count bigint, avg_speed double, avg_congestion_index double, "
-        "speed_sum double, speed_count bigint, index_sum double, index_count bigint"
-    )
-    return VersionedTable(spark, path, schema, by_hour("window_hour", "window_start"))
-
-
-def _sliding_sums(readings: DataFrame, minutes: int) -> DataFrame:
-    """Readings are summed per minute first; only those sums are copied into their windows."""
-    starts = f"sequence(minute - INTERVAL {minutes - 1} MINUTES, minute, INTERVAL 1 MINUTE)"
-    return (
-        placed(readings)
-        .withColumn("minute", clock.period_start(_TIME, 60))
-        .groupBy("road_id", "minute")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.sum("speed_current_kmph").alias("speed_sum"),
-            F.count("speed_current_kmph").alias("speed_count"),
-            F.sum("congestion_index").alias("index_sum"),
-            F.count("congestion_index").alias("index_count"),
-        )
-        .selectExpr("* EXCEPT (minute)", f"explode({starts}) AS window_start")
+        "reading_count bigint, avg_speed double, avg_congestion_index double"
     )
+    days = by_day("window_date", "window_start")
+    return ChangeTable(spark, path, schema, ["road_id", "window_start"], days)
 
 
 def start_sliding_averages(
@@ -80,110 +69,69 @@ def start_sliding_averages(
     """Keep each road's means over five minutes, advancing every minute."""
     if minutes < 1:
         raise InvalidSetting(f"a window must last at least a minute, not {minutes}")
-    table = sliding_table(spark, target)
+    means = (
+        placed(stream_readings(spark, silver, pace.max_files))
+        .groupBy("road_id", F.window(_TIME, f"{minutes} minutes", "1 minute"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg("speed_current_kmph").alias("avg_speed"),
+            F.avg("congestion_index").alias("avg_congestion_index"),
+        )
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+    )
+    return start_changes(means, sliding_table(spark, target), progress, pace)
 
-    def apply(batch: Batch) -> None:
-        if not batch.is_new_to(table):
-            return
-        with cached(_sliding_sums(batch.rows, minutes)) as fresh:
-            windows = (
-                fresh.unionByName(table.read_beside(fresh).select(fresh.columns))
-                .groupBy("road_id", "window_start")
-                .agg(*_sums("reading_count", *RUNNING_SUMS))
-                .selectExpr(
-                    "*",
-                    f"window_start + INTERVAL {minutes} MINUTES AS window_end",
-                    "try_divide(speed_sum, speed_count) AS avg_speed",
-                    "try_divide(index_sum, index_count) AS avg_congestion_index",
-                )
-            )
-            table.replace_partitions(windows, batch=batch.token)
-
-    return start_batches(stream_readings(spark, silver, pace.max_files), progress, pace, apply)
-
-
-def sessions_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One row per session, filed under the day on which it has last reported."""
+
+def delivery_log_table(spark: SparkSession, path: str) -> ChangeTable:
+    """One row per delivery and batch that read some of it, with a ``sample`` of its roads."""
     schema = (
-        "road_id string, first_event timestamp_ntz, last_event timestamp_ntz, "
-        "reading_count bigint, mean_index double, index_sum double, index_count bigint"
+        "batch_id bigint, part bigint, row_count bigint, road_count bigint, "
+        "first_event timestamp_ntz, last_event timestamp_ntz, no_segment_rows bigint, "
+        "no_time_rows bigint, no_index_rows bigint, sample array<string>"
     )
-    return VersionedTable(spark, path, schema, by_day("last_date", "last_event"))
+    return ChangeTable(spark, path, schema, ["batch_id", "part"])
 
 
-def _short_spans(readings: DataFrame, pause_seconds: int) -> DataFrame:
-    """Readings within one period of the pause's length always share a session."""
-    return (
-        placed(readings)
-        .groupBy("road_id", F.window(_TIME, f"{pause_seconds} seconds"))
-        .agg(
-            F.min(_TIME).alias("span_start"),
-            F.max(_TIME).alias("span_end"),
-            F.count("*").alias("reading_count"),
-            F.sum("congestion_index").alias("index_sum"),
-            F.count("congestion_index").alias("index_count"),
-        )
-        .drop("window")
-    )
+def _totals(parts: DataFrame) -> DataFrame:
+    figures = (F.expr(f"{combine}({name}) AS {name}") for name, combine in _TOTALS.items())
+    return parts.groupBy("batch_id").agg(*figures)
 
 
-def start_reporting_sessions(
-    spark: SparkSession,
-    silver: str,
-    target: str,
-    progress: str,
-    pace: Pace = EVERY_MINUTE,
-    pause_seconds: int = SESSION_PAUSE_SECONDS,
-) -> StreamingQuery:
-    """Keep each road's unbroken spells of reporting. A late reading may join two into one."""
-    if pause_seconds < 1:
-        raise InvalidSetting(f"a pause must last at least a second, not {pause_seconds}")
-    table = sessions_table(spark, target)
-    totals = dict.fromkeys(("reading_count", "index_sum", "index_count"), "sum")
+def delivery_totals(spark: SparkSession, path: str) -> DataFrame:
+    """One row per delivery, however many batches it was cut over."""
+    return _totals(delivery_log_table(spark, path).read())
 
-    def apply(batch: Batch) -> None:
-        if not batch.is_new_to(table):
-            return
-        with cached(_short_spans(batch.rows, pause_seconds)) as fresh:
-            reach = clock.plus_seconds(F.min("span_start"), -pause_seconds)
-            (earliest,) = fresh.agg(reach.cast("date").cast("string")).first()
-            if earliest is None:
-                return
-            days = [day for day in table.partitions if day >= earliest]
-            stored = table.read(days).selectExpr(
-                "road_id", "first_event AS span_start", "last_event AS span_end", *totals
-            )
-            sessions = merge_spans(fresh.unionByName(stored), pause_seconds, totals).selectExpr(
-                "*",
-                "span_start AS first_event",
-                "span_end AS last_event",
-                "try_divide(index_sum, index_count) AS mean_index",
-            )
-            table.replace_partitions(sessions, also=days, batch=batch.token)
-
-    return start_batches(stream_readings(spark, silver, pace.max_files), progress, pace, apply)
-
-
-def delivery_log_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One row per delivery of readings."""
-    schema = f"batch_id bigint, row_count bigint, road_count bigint, {_DELIVERY_FACTS}"
-    return VersionedTable(spark, path, schema)
-
-
-def _add_tallies(tallies: DataFrame, keys: list[str], *more) -> DataFrame:
-    return tallies.groupBy(*keys).agg(
-        *_sums("row_count", *_DEFECTS),
-        F.min("first_event").alias("first_event"),
-        F.max("last_event").alias("last_event"),
-        *more,
+
+def _tallies(readings: DataFrame) -> DataFrame:
+    """This batch's figures of each delivery, and a row for each road that is new to one.
+
+    Each reading counts in two groups: its delivery's part of this batch, and its delivery's road.
+    """
+    stamped = readings.withColumn("stamp", F.expr(BATCH_STAMP)).selectExpr(
+        "* EXCEPT (batch_id)",
+        "coalesce(batch_id, stamp) AS batch_id",
+        "stack(2, stamp, string(NULL), bigint(NULL), segment_id) AS (part, road)",
     )
+    groups = stamped.groupBy("batch_id", "part", "road").agg(
+        F.min("stamp").alias("first_seen"),
+        F.count("*").alias("row_count"),
+        F.min(_TIME).alias("first_event"),
+        F.max(_TIME).alias("last_event"),
+        *(F.count_if(F.isnull(column)).alias(name) for name, column in _DEFECTS.items()),
+        *(F.first(name).alias(name) for name in _SAMPLED),
+    )
+    return groups.where(f"first_seen = {BATCH_STAMP}")
 
 
-def _show_samples(readings: DataFrame) -> None:
-    place = F.expr(f"row_number() OVER (PARTITION BY batch_id ORDER BY {_TIME} DESC)")
-    samples = readings.withColumn("place", place).where(f"place <= {SAMPLE_ROWS}")
-    for batch_id, row in samples.select("batch_id", F.to_json(F.struct(*SAMPLE_COLUMNS))).collect():
-        log.info("delivery %d: %s", batch_id, row)
+def _parts(tallies: DataFrame) -> DataFrame:
+    roads = tallies.where("part IS NULL").withColumnRenamed("road", "segment_id")
+    counts = roads.groupBy("batch_id").agg(F.count("segment_id").alias("road_count"))
+    place = F.row_number().over(Window.partitionBy("batch_id").orderBy(F.xxhash64("segment_id")))
+    chosen = roads.withColumn("place", place).where(f"place <= {SAMPLE_ROWS}")
+    row = F.to_json(F.struct("segment_id", *_SAMPLED))
+    samples = chosen.groupBy("batch_id").agg(F.collect_list(row).alias("sample"))
+    parts, new_roads = tallies.where("part IS NOT NULL"), counts.join(samples, "batch_id")
+    return parts.join(new_roads, "batch_id", "left").fillna({"road_count": 0})
 
 
 def start_delivery_log(
@@ -191,38 +139,15 @@ def start_delivery_log(
 ) -> StreamingQuery:
     """Log the size, time range and defects of each delivery of readings, and show a sample.
 
-    A delivery may be cut over several batches, so its roads are tallied to count them exactly.
-    Readings that name no delivery are logged under the number of the batch that read them.
+    Readings that name no delivery are logged under the time of the batch that read them.
     """
     table = delivery_log_table(spark, target)
-    roads = VersionedTable(
-        spark,
-        f"{target}/_roads",
-        f"batch_id bigint, segment_id string, row_count bigint, {_DELIVERY_FACTS}",
-        Partitioning("delivery", "string(batch_id)"),
-    )
-    per_road = ["batch_id", "segment_id"]
 
     def apply(batch: Batch) -> None:
-        if not batch.is_new_to(table):
-            return
-        readings = batch.rows.fillna({"batch_id": batch.number})
-        single = readings.selectExpr(
-            *per_road,
-            "1L AS row_count",
-            f"{_TIME} AS first_event",
-            f"{_TIME} AS last_event",
-            *(f"bigint({column} IS NULL) AS {name}" for name, column in _DEFECTS.items()),
-        )
-        with cached(_add_tallies(single, per_road)) as fresh:
-            touched = roads.partitions_of(fresh)
-            if unseen := [int(key) for key in touched if key not in roads.partitions]:
-                _show_samples(readings.where(F.col("batch_id").isin(unseen)))
-            if batch.is_new_to(roads):
-                merged = _add_tallies(fresh.unionByName(roads.read(touched)), per_road)
-                roads.replace_partitions(merged, batch=batch.token)
-        road_count = F.count("segment_id").alias("road_count")
-        totals = _add_tallies(roads.read(touched), ["batch_id"], road_count)
-        table.upsert(totals, ["batch_id"], batch=batch.token)
-
-    return start_batches(stream_readings(spark, silver, pace.max_files), progress, pace, apply)
+        with cached(batch.rows) as tallies, cached(_parts(tallies)) as parts:
+            batch.record(table, parts)
+            for part in parts.orderBy(F.desc("batch_id")).limit(SHOWN_DELIVERIES).collect():
+                log.info("delivery %d: %d rows; %s", part.batch_id, part.row_count, part.sample)
+
+    tallies = _tallies(stream_readings(spark, silver, pace.max_files))
+    return start_batches(tallies, progress, pace, apply, output_mode="update")

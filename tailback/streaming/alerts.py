@@ -1,58 +1,83 @@
-"""Alerts on every change of a road's live congestion category."""
+"""Alerts on every change of a road's live congestion category.
+
+Spark's state store holds each road's last live window, and hands it to the next batch that has news
+of the road. The batch itself does not pass through the store, so it can be cut into days like any
+series, where a per-key state function would get a busy road whole.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tailback.functions import clock
 from tailback.operators.alerts import category_changes, live_windows
-from tailback.operators.joins import narrow
 from tailback.schemas import INDEX
+from tailback.sources.parquet import ParquetTable, Partitioning
 from tailback.sources.tables import stream_gold
-from tailback.sources.versioned import VersionedTable, by_month
-from tailback.streaming.runner import CONTINUOUS, Batch, Pace, cached, start_batches
+from tailback.streaming.runner import EVERY_WINDOW, Batch, Pace, cached, start_batches
 
 _BEFORE_ANY_ROW = -(2**63)
+_WINDOWS = f"road_id string, window_start long, row_id long, {INDEX} double"
 
 
-def alerts_table(spark: SparkSession, path: str) -> VersionedTable:
+def alerts_table(spark: SparkSession, path: str) -> ParquetTable:
     """One row per change of category, with the window that brought it."""
     schema = (
         "road_id string, window_start timestamp_ntz, row_id bigint, previous_level string, "
         "congestion_level string, avg_congestion_index double"
     )
-    return VersionedTable(spark, path, schema, by_month("window_month", "window_start"))
+    months = Partitioning("window_month", "left(string(window_start), 7)")
+    return ParquetTable(spark, path, schema, months)
+
+
+def _newest_of_each_road(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ordered = batch.sort_by([("window_start", "descending"), ("row_id", "ascending")])
+        roads = ordered["road_id"].dictionary_encode().indices.to_numpy()
+        yield ordered.take(np.unique(roads, return_index=True)[1])
+
+
+def _recall(key: tuple, fresh: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give a road's last live window before this batch, and keep its last one after it."""
+    before = [(*key, state.get[0], _BEFORE_ANY_ROW, state.get[1])] if state.exists else []
+    windows = [row for part in fresh for row in part.itertuples(index=False, name=None)]
+    _, start, _, index = min(before + windows, key=lambda row: (-row[1], row[2]))
+    state.update((int(start), float(index)))
+    if before:
+        yield pd.DataFrame(before, columns=["road_id", "window_start", "row_id", INDEX])
+
+
+def _remembered(windows: DataFrame) -> DataFrame:
+    start = F.col("window_start")
+    return (
+        windows.withColumn("window_start", clock.to_micros(start))
+        .mapInArrow(_newest_of_each_road, _WINDOWS)
+        .groupBy("road_id")
+        .applyInPandasWithState(
+            _recall, _WINDOWS, "start long, index double", "append", GroupStateTimeout.NoTimeout
+        )
+        .withColumn("window_start", clock.from_micros(start))
+    )
 
 
 def start_category_alerts(
-    spark: SparkSession, gold: str, target: str, progress: str, pace: Pace = CONTINUOUS
+    spark: SparkSession, gold: str, target: str, progress: str, pace: Pace = EVERY_WINDOW
 ) -> StreamingQuery:
-    """Append an alert whenever a road's newest window falls into another category.
-
-    Each road's last live window is kept in a table and leads the next batch. A batch can thus be
-    cut into days like any series, where a per-key state function would get a busy road whole.
-    """
+    """Append an alert whenever a road's newest window falls into another category."""
     alerts = alerts_table(spark, target)
-    last_seen = VersionedTable(
-        spark, f"{target}/_last_seen", f"road_id string, window_start timestamp_ntz, {INDEX} double"
-    )
 
     def apply(batch: Batch) -> None:
-        # The state commits last, so a replay still finds the state that the alerts came from.
-        if not batch.is_new_to(last_seen):
-            return
-        remembered = narrow(last_seen.read(), batch.rows) if last_seen.version else last_seen.read()
-        remembered = remembered.withColumn("row_id", F.lit(_BEFORE_ANY_ROW))
-        with cached(live_windows(batch.rows.unionByName(remembered))) as live:
-            if batch.is_new_to(alerts):
-                alerts.append(category_changes(live), batch=batch.token)
-            newest = live.groupBy("road_id").agg(
-                F.max("window_start").alias("window_start"),
-                F.max_by(INDEX, "window_start").alias(INDEX),
-            )
-            last_seen.upsert(newest, ["road_id"], batch=batch.token)
+        with cached(batch.rows) as rows:
+            batch.append(alerts, category_changes(live_windows(rows)))
 
     windows = stream_gold(spark, gold, pace.max_files)
-    needed = windows.select("road_id", "window_start", "row_id", INDEX)
-    return start_batches(needed, progress, pace, apply)
+    known = windows.select("road_id", "window_start", "row_id", INDEX).dropna()
+    return start_batches(known.unionByName(_remembered(known)), progress, pace, apply)

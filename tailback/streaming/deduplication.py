@@ -1,43 +1,34 @@
-"""Dropping resent messages, however much later they come.
-
-Without a bound on lateness a state store would grow for ever. The written table is the memory
-instead: it is divided by the hour that a message claims, which a copy shares with its original, so
-a batch is checked only against the hours that it mentions.
-"""
+"""Dropping resent messages, however much later they come."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback import schemas
-from tailback.operators.joins import narrow
 from tailback.operators.messages import decode
+from tailback.sources.parquet import ParquetTable
 from tailback.sources.topic import stream_topic
-from tailback.sources.versioned import VersionedTable, by_hour
-from tailback.streaming.runner import EVERY_MINUTE, Batch, Pace, cached, start_batches
+from tailback.streaming.runner import BATCH_STAMP, EVERY_MINUTE, Pace, start_appending
 
 
-def distinct_messages_table(spark: SparkSession, path: str) -> VersionedTable:
+def distinct_messages_table(spark: SparkSession, path: str) -> ParquetTable:
     """The nine fields of every distinct message, as they were sent."""
-    return VersionedTable(spark, path, schemas.MESSAGE, by_hour("sent_hour", "timestamp_utc"))
+    return ParquetTable(spark, path, schemas.MESSAGE)
 
 
 def start_deduplication(
     spark: SparkSession, topic: str, target: str, progress: str, pace: Pace = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append each distinct message that has a road and a time to ``target``, once."""
-    table = distinct_messages_table(spark, target)
-
-    def apply(batch: Batch) -> None:
-        if not batch.is_new_to(table):
-            return
-        with cached(batch.rows.distinct()) as fresh:
-            if table.partitions:
-                fresh = fresh.subtract(narrow(table.read_beside(fresh), fresh, "timestamp_utc"))
-            table.append(fresh, batch=batch.token)
+    """Append each distinct message that has a road and a time to ``target``, once.
 
+    Spark's state store remembers every message, since a copy may come at any time.
+    """
     usable = decode(stream_topic(spark, topic, pace.max_files)).where(
         "segment_id IS NOT NULL AND timestamp_utc_ts IS NOT NULL"
     )
-    return start_batches(usable.select(*schemas.MESSAGE_FIELDS), progress, pace, apply)
+    # Unlike dropDuplicates, an aggregate shrinks a mass of copies before the shuffle.
+    seen = usable.withColumn("stamp", F.expr(BATCH_STAMP)).groupBy(*schemas.MESSAGE_FIELDS)
+    fresh = seen.agg(F.min("stamp").alias("first_seen")).where(f"first_seen = {BATCH_STAMP}")
+    return start_appending(fresh, distinct_messages_table(spark, target), progress, pace, "update")

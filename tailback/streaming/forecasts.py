@@ -1,7 +1,14 @@
-"""Forecasts that follow gold as it grows, and their pairing with what then happened."""
+"""Forecasts, and the dashboard's table of statuses and forecasts, that follow gold as it grows.
+
+Both depend on at most 13 windows per road, which are kept as changes beside the view. They are not
+in Spark's state store, because a rewritten window can withdraw a road's last known measure, and
+what is then looked up in gold must be remembered too.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,40 +16,44 @@ from pyspark.sql.streaming import StreamingQuery
 from tailback import schemas
 from tailback.models.forecasting import forecast
 from tailback.models.store import DEFAULT_MODEL, open_models
-from tailback.operators.examples import HORIZON_SECONDS
 from tailback.operators.joins import narrow
-from tailback.operators.lookups import roads
-from tailback.operators.monitoring import with_actuals
+from tailback.operators.lookups import current_status
 from tailback.operators.recent import TAIL_ROWS, series_ends
-from tailback.operators.series import road_series
+from tailback.operators.series import ROAD_WINDOW, road_series
 from tailback.schemas import INDEX, SPEED
-from tailback.sources.tables import read_gold, stream_gold, stream_table
-from tailback.sources.versioned import VersionedTable, by_day
-from tailback.streaming.runner import CONTINUOUS, Batch, Pace, cached, start_batches
+from tailback.sources.changes import ChangeTable
+from tailback.sources.tables import read_gold, stream_gold
+from tailback.streaming.runner import BATCH_STAMP, EVERY_WINDOW, Batch, Pace, cached, start_batches
 
-# A forecast waits this long for its window anyway.
-EVERY_HORIZON = Pace(seconds=HORIZON_SECONDS)
+# Every batch reads the memory, so the stream itself compacts it after this many.
+COMPACT_EVERY = 20
 
 _MEASURES = (SPEED, INDEX)
 _VERSION = (*_MEASURES, "row_id")
-_REMEMBERED = (
-    "road_id string, window_start timestamp_ntz, avg_speed double, avg_congestion_index double, "
-    "row_id bigint"
-)
-_ISSUED = (
-    "forecast_id bigint, road_id string, model string, predicted_timestamp timestamp_ntz, "
-    "predicted_congestion_index double"
+_MEMORY = (
+    "road_id string, window_count bigint, windows array<struct<window_start timestamp_ntz, "
+    "avg_speed double, avg_congestion_index double, row_id bigint>>"
 )
 
 
-def live_forecast_table(spark: SparkSession, path: str) -> VersionedTable:
+def live_forecast_table(spark: SparkSession, path: str) -> ChangeTable:
     """The latest forecast of every road that can be scored."""
-    return VersionedTable(spark, path, schemas.FORECASTS)
+    return ChangeTable(spark, path, schemas.FORECASTS, ["road_id"])
+
+
+def dashboard_table(spark: SparkSession, path: str) -> ChangeTable:
+    """Every road's number of windows, its status and, if it can be scored, its forecast."""
+    schema = (
+        "road_id string, window_count bigint, window_start timestamp_ntz, avg_speed double, "
+        "avg_congestion_index double, congestion_level string, trend string, "
+        "predicted_timestamp timestamp_ntz, predicted_congestion_index double, "
+        "confidence_score double"
+    )
+    return ChangeTable(spark, path, schema, ["road_id"])
 
 
-def _replace_roads(rows: DataFrame, replaced: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``rows`` with ``fresh`` in the place of all that the ``replaced`` roads had."""
-    return rows.join(replaced, "road_id", "anti").unionByName(fresh)
+def _windows_of(roads: DataFrame) -> DataFrame:
+    return roads.select("road_id", F.inline("windows"))
 
 
 def _needing_history(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -67,94 +78,95 @@ def _needing_history(before: DataFrame, after: DataFrame) -> DataFrame:
     return was.join(now, "road_id").where(f"tail_start IS NOT NULL AND ({moved})").select("road_id")
 
 
+def _updated(before: DataFrame, fresh: DataFrame, ends: DataFrame, gold: str) -> DataFrame:
+    """The memory of a batch's roads, given the ``ends`` of their remembered and fresh windows."""
+    unsure = _needing_history(_windows_of(before), ends)
+    if not unsure.isEmpty():
+        history = narrow(read_gold(fresh.sparkSession, gold), unsure, exact=True)
+        looked_up = series_ends(road_series(history, _VERSION))
+        ends = ends.join(unsure, "road_id", "anti").unionByName(looked_up)
+    windows = F.collect_list(F.struct("window_start", *_VERSION)).alias("windows")
+    counted = fresh.select("road_id", "window_count").unionByName(before.drop("windows"))
+    counts = counted.groupBy("road_id").agg(F.sum("window_count").alias("window_count"))
+    return ends.groupBy("road_id").agg(windows).join(counts, "road_id")
+
+
+def _follow_roads(
+    windows: DataFrame,
+    gold: str,
+    table: ChangeTable,
+    rows_for: Callable[[DataFrame], DataFrame],
+    progress: str,
+    pace: Pace,
+) -> StreamingQuery:
+    """Record in ``table`` what ``rows_for`` makes of the memory of each batch's roads."""
+    memory = ChangeTable(windows.sparkSession, f"{table.log.path}/_memory", _MEMORY, ["road_id"])
+
+    def apply(batch: Batch) -> None:
+        with cached(batch.rows) as fresh:
+            # The memory is written last, so a batch that is found there is complete.
+            if memory.log.finish(batch.token):
+                return
+            if batch.number % COMPACT_EVERY == COMPACT_EVERY - 1:
+                memory.compact()
+            before = memory.read(beside=fresh)
+            known = fresh.drop("window_count").unionByName(_windows_of(before))
+            with (
+                cached(series_ends(road_series(known, _VERSION))) as ends,
+                cached(_updated(before, fresh, ends, gold)) as roads,
+            ):
+                batch.record(table, rows_for(roads))
+                batch.record(memory, roads)
+
+    needed = windows.where("road_id IS NOT NULL").select(*ROAD_WINDOW, *_VERSION, "window_count")
+    return start_batches(needed, progress, pace, apply, output_mode="update")
+
+
 def start_live_forecasts(
     spark: SparkSession,
     gold: str,
     models: str,
     target: str,
     progress: str,
-    pace: Pace = CONTINUOUS,
+    pace: Pace = EVERY_WINDOW,
     model: str = DEFAULT_MODEL,
 ) -> StreamingQuery:
-    """Keep every road's latest forecast, refreshing the roads that each batch brings news of.
-
-    At most 13 windows per road are remembered. In the rare case that those do not settle a road's
-    last known measure, that road alone is looked up in gold.
-    """
+    """Keep every road's latest forecast, refreshing the roads that each batch brings news of."""
     forecasters = open_models(spark, models).forecasters([model])
-    table = live_forecast_table(spark, target)
-    memory = VersionedTable(spark, f"{target}/_recent_windows", _REMEMBERED)
-
-    def remember(batch: Batch, touched: DataFrame) -> None:
-        before = memory.read().join(touched, "road_id", "semi")
-        with cached(series_ends(road_series(batch.rows.unionByName(before), _VERSION))) as ends:
-            unsure = _needing_history(before, ends)
-            if memory.version and not unsure.isEmpty():
-                history = road_series(narrow(read_gold(spark, gold), unsure), _VERSION)
-                looked_up = series_ends(history).join(unsure, "road_id", "semi")
-                ends = _replace_roads(ends, unsure, looked_up)
-            memory.overwrite(_replace_roads(memory.read(), touched, ends), batch=batch.token)
 
-    def apply(batch: Batch) -> None:
-        if not batch.is_new_to(table):
-            return
-        with cached(roads(batch.rows)) as touched:
-            if batch.is_new_to(memory):
-                remember(batch, touched)
-            series = memory.read().drop("row_id").join(touched, "road_id", "semi")
-            refreshed = _replace_roads(table.read(), touched, forecast(series, forecasters))
-            table.overwrite(refreshed, batch=batch.token)
+    def rows_for(roads: DataFrame) -> DataFrame:
+        forecasts = roads.join(forecast(_windows_of(roads), forecasters), "road_id", "left")
+        return forecasts.withColumn("removed", F.isnull("model"))
 
-    windows = stream_gold(spark, gold, pace.max_files).select(memory.columns)
-    return start_batches(windows, progress, pace, apply)
-
-
-def outcome_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One row per issued forecast; ``actual`` is null while it waits for its window."""
-    schema = f"{_ISSUED}, actual double, forecast_error double"
-    return VersionedTable(spark, path, schema, by_day("forecast_date", "predicted_timestamp"))
+    windows = stream_gold(spark, gold, pace.max_files).withColumn("window_count", F.expr("0L"))
+    table = live_forecast_table(spark, target)
+    return _follow_roads(windows, gold, table, rows_for, progress, pace)
 
 
-def start_forecast_outcomes(
+def start_dashboard(
     spark: SparkSession,
-    forecasts: str,
     gold: str,
+    models: str,
     target: str,
     progress: str,
-    pace: Pace = EVERY_HORIZON,
+    pace: Pace = EVERY_WINDOW,
+    model: str = DEFAULT_MODEL,
 ) -> StreamingQuery:
-    """Keep one row per issued forecast, with the index that came for it so far.
+    """Keep every road's status and forecast, and the number of its windows, as gold grows.
 
-    Either side may arrive first by any margin, and a rewritten window corrects earlier rows. A
-    stream-stream join can do neither, so both sides wait in tables divided by day, and each batch
-    pairs anew the days that it touches.
+    Spark's state store tells new windows from rewritten ones, so that each is counted once.
     """
-    table = outcome_table(spark, target)
-    seen = VersionedTable(
-        spark,
-        f"{target}/_windows",
-        f"road_id string, window_start timestamp_ntz, {INDEX} double, row_id bigint",
-        by_day("window_date", "window_start"),
-    )
-    issued = stream_table(spark, forecasts, _ISSUED, pace.max_files)
-    windows = stream_gold(spark, gold, pace.max_files).select(seen.columns)
+    forecasters = open_models(spark, models).forecasters([model])
 
-    def apply(batch: Batch) -> None:
-        if not batch.is_new_to(table):
-            return
-        with cached(batch.rows) as rows:
-            new_windows = rows.where("window_start IS NOT NULL")
-            new_forecasts = rows.where("forecast_id IS NOT NULL").select(issued.columns)
-            if batch.is_new_to(seen):
-                seen.append(road_series(new_windows, (INDEX, "row_id")), batch=batch.token)
-            days = set(table.partitions_of(new_forecasts))
-            if table.partitions:
-                days |= table.partitions.keys() & seen.partitions_of(new_windows)
-            waiting = table.read(days).select(issued.columns).unionByName(new_forecasts)
-            paired = with_actuals(waiting, seen.read(days), "left").selectExpr(
-                "*", "predicted_congestion_index - actual AS forecast_error"
-            )
-            table.replace_partitions(paired, batch=batch.token)
-
-    both = issued.unionByName(windows, allowMissingColumns=True)
-    return start_batches(both, progress, pace, apply)
+    def rows_for(roads: DataFrame) -> DataFrame:
+        series = _windows_of(roads)
+        statuses = roads.join(current_status(series), "road_id")
+        return statuses.join(forecast(series, forecasters), "road_id", "left")
+
+    stamped = stream_gold(spark, gold, pace.max_files).withColumn("stamp", F.expr(BATCH_STAMP))
+    latest = stamped.groupBy(*ROAD_WINDOW).agg(
+        F.min("stamp").alias("first_seen"),
+        *(F.max_by(name, "row_id").alias(name) for name in _VERSION),
+    )
+    windows = latest.withColumn("window_count", F.expr(f"bigint(first_seen = {BATCH_STAMP})"))
+    return _follow_roads(windows, gold, dashboard_table(spark, target), rows_for, progress, pace)

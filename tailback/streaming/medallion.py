@@ -1,24 +1,39 @@
 """The two core streams: raw messages to silver, and silver to gold.
 
-Both write through Spark's file sink, which makes each batch visible exactly once.
+Both add each batch exactly once to a plain Parquet folder, which batch jobs can maintain meanwhile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback import schemas
+from tailback.errors import InvalidSetting
 from tailback.functions import clock
 from tailback.operators.messages import to_silver
 from tailback.operators.windows import WATERMARK_SECONDS, window_means
 from tailback.sources.replay import deliveries
-from tailback.sources.tables import stream_readings
+from tailback.sources.tables import gold_table, silver_table, stream_readings
 from tailback.sources.topic import stream_topic
-from tailback.streaming.runner import BACKLOG, CONTINUOUS, Pace, run, start
+from tailback.streaming.runner import (
+    BACKLOG,
+    BATCH_STAMP,
+    CONTINUOUS,
+    Batch,
+    Pace,
+    run,
+    run_chain,
+    start_appending,
+    start_batches,
+)
 
 SAMPLE_ROWS = 10
+GOLD_SAMPLE_ROWS = 20
 SAMPLE_COLUMNS = (
     "segment_id",
     "timestamp_utc",
@@ -32,17 +47,12 @@ SAMPLE_COLUMNS = (
 # stateful operators. Gold has just one, so a reading is late as soon as its window can be closed.
 _SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-# A number that rises from batch to batch. Spark logs a batch's time, so a replay gets the same one.
-_BATCH_STAMP = "unix_micros(current_timestamp())"
 
 
-def _sample() -> Column:
-    """Up to ten rows of a batch in fixed space: the first to fall into each of ten slots."""
-    row = f"struct({', '.join(SAMPLE_COLUMNS)})"
-    slots = (
-        f"first(if(pmod(hash(msg_offset), {SAMPLE_ROWS}) = {slot}, {row}, NULL), true)"
-        for slot in range(SAMPLE_ROWS)
-    )
+def _sample(columns: Sequence[str], key: str, size: int) -> Column:
+    """Up to ``size`` rows of a batch in fixed space: the first whose ``key`` falls in each slot."""
+    row, slot = f"struct({', '.join(columns)})", f"pmod(hash({key}), {size})"
+    slots = (f"first(if({slot} = {number}, {row}, NULL), true)" for number in range(size))
     return F.expr(f"string(array_compact(array({', '.join(slots)}))) AS sample")
 
 
@@ -51,10 +61,10 @@ def start_silver(
 ) -> StreamingQuery:
     """Stream the raw topic into silver: decode, add local time and repair the index."""
     messages = stream_topic(spark, topic, pace.max_files)
-    rows = to_silver(messages).selectExpr("*", f"{_BATCH_STAMP} AS batch_id")
-    observed = rows.observe("silver", F.count("*").alias("rows"), _sample())
-    writer = observed.writeStream.format("parquet").partitionBy("date").option("path", str(silver))
-    return start(spark, writer, progress, pace)
+    rows = to_silver(messages).selectExpr("*", f"{BATCH_STAMP} AS batch_id")
+    sample = _sample(SAMPLE_COLUMNS, "msg_offset", SAMPLE_ROWS)
+    observed = rows.observe("silver", F.count("*").alias("rows"), sample)
+    return start_appending(observed, silver_table(spark, silver), progress, pace)
 
 
 def closed_windows(
@@ -74,6 +84,7 @@ def closed_windows(
             clock.from_event_clock(F.col("window.start")).alias("window_start"),
             clock.from_event_clock(F.col("window.end")).alias("window_end"),
             *schemas.MEASURES,
+            "reading_count",
         )
     )
 
@@ -93,41 +104,43 @@ def start_gold(
 
     Without ``close_when_idle``, windows that could be closed wait for the next readings.
     """
-    readings = stream_readings(spark, silver, pace.max_files)
-    windows = closed_windows(readings, window_seconds, delay_seconds).selectExpr(
-        "*", f"{_BATCH_STAMP} AS row_id", "date(window_start) AS window_date"
-    )
-    # A divided sink opens a file only for a row, so an empty batch writes none.
-    writer = (
-        windows.observe("gold", F.count("*").alias("rows"))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("window_date")
-        .option("path", str(gold))
+    if pace.max_files:
+        # The files of one delivery are in no time order, so those held back would all be late.
+        raise InvalidSetting("gold must take deliveries whole; cap the silver stream instead")
+    windows = closed_windows(stream_readings(spark, silver), window_seconds, delay_seconds)
+    sample = _sample(schemas.WINDOW_FIELDS, "road_id, window_start", GOLD_SAMPLE_ROWS)
+    observed = windows.observe("gold", F.count("*").alias("rows"), sample).selectExpr(
+        "*", "bigint(NULL) AS window_count", f"{BATCH_STAMP} AS row_id"
     )
+    table = gold_table(spark, gold, sort=False)
+
+    def apply(batch: Batch) -> None:
+        # Any stream may write here: a window that comes again is just a later version.
+        table.append_once(batch.rows, batch.token)
+
     settings = _SINGLE_WATERMARK | {_IDLE_BATCHES: str(close_when_idle).lower()}
-    return start(spark, writer, progress, pace, settings)
+    return start_batches(observed, progress, pace, apply, settings=settings)
 
 
 def run_silver_and_gold(
     spark: SparkSession, topic: str, silver: str, gold: str, progress: str, pace: Pace = CONTINUOUS
 ) -> None:
     """Run both streams, chained through the silver folder, and fail if either fails."""
-    upstream = start_silver(spark, topic, silver, f"{progress}/silver", pace)
-    if pace.seconds is None:
-        run(upstream)
-        run(start_gold(spark, silver, gold, f"{progress}/gold", BACKLOG))
-        return
-    try:
-        # The files of one silver batch are in no time order, so gold must take them together.
-        run(upstream, start_gold(spark, silver, gold, f"{progress}/gold", Pace(pace.seconds)))
-    finally:
-        upstream.stop()
+    stages = {
+        "silver": partial(start_silver, spark, topic, silver),
+        "gold": partial(start_gold, spark, silver, gold),
+    }
+    run_chain(stages, progress, pace)
+
+
+def redeliver(readings: DataFrame, silver: str) -> Iterator[int]:
+    """Make stored readings appear in ``silver`` delivery by delivery; yield how many wait."""
+    needed = readings.select(*SAMPLE_COLUMNS, "batch_id").drop("timestamp_utc")
+    return deliveries(needed, silver, F.col("batch_id"))
 
 
 def replay_into_gold(readings: DataFrame, silver: str, gold: str, progress: str) -> None:
-    """Feed stored readings through the gold stream as they once arrived, one delivery per batch."""
+    """Feed stored readings through the gold stream, one delivery per batch."""
     spark = readings.sparkSession
-    needed = readings.select(*SAMPLE_COLUMNS, "batch_id").drop("timestamp_utc")
-    for waiting in deliveries(needed, silver, F.col("batch_id")):
+    for waiting in redeliver(readings, silver):
         run(start_gold(spark, silver, gold, progress, BACKLOG, close_when_idle=not waiting))

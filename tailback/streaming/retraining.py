@@ -19,20 +19,20 @@ from tailback.operators.scaling import fit_ranges, unscaled
 from tailback.operators.series import road_series
 from tailback.session import materialize, side_by_side
 from tailback.sources.frames import small_frame
+from tailback.sources.parquet import ParquetTable
 from tailback.sources.tables import read_gold, stream_gold
-from tailback.sources.versioned import VersionedTable
 from tailback.streaming.runner import Batch, Pace, log, start_batches
 
 HOURLY = Pace(seconds=3600)
 
 
-def retraining_log(spark: SparkSession, models: str, model: str = LINEAR) -> VersionedTable:
+def retraining_log(spark: SparkSession, models: str, model: str = LINEAR) -> ParquetTable:
     """One row per attempt. The errors are unscaled and come from the same test examples."""
     schema = (
         "attempt int, model string, new_rows bigint, training_examples bigint, "
         "compared_examples bigint, candidate_rmse double, saved_rmse double, replaced boolean"
     )
-    return VersionedTable(spark, f"{models}/_reports/retraining/{model}", schema)
+    return ParquetTable(spark, f"{models}/_reports/retraining/{model}", schema)
 
 
 def _test_errors(model: Model, examples: DataFrame, name: str) -> DataFrame:
@@ -77,7 +77,8 @@ def _attempt(
     candidate = candidates.load(name)
     outcome = _compare(_test_errors(candidate, data.examples, "candidate"), saved_errors)
     to_beat = outcome["saved_rmse"]
-    outcome["replaced"] = to_beat is None or outcome["candidate_rmse"] < to_beat - TIE
+    is_better = to_beat is not None and outcome["candidate_rmse"] < to_beat - TIE
+    outcome["replaced"] = saved_errors is None or is_better
     outcome["training_examples"] = data.training_count
     if outcome["replaced"]:
         scaler_version = store.save_scaler(fit_ranges(series))
@@ -105,7 +106,7 @@ def start_retraining(
 
     def apply(batch: Batch) -> None:
         new_rows, newest = batch.rows.agg(F.count("*"), F.max("window_start")).first()
-        if not new_rows or not batch.is_new_to(attempts):
+        if not new_rows or attempts.finish(batch.token):
             return
         notes = store.notes(model)
         if notes.get("batch") == batch.token:
@@ -116,9 +117,10 @@ def start_retraining(
             series = road_series(read_gold(spark, gold, since=since))
             outcome = _attempt(series, store, model, settings, batch.token)
         if outcome:
-            entry = dict(outcome, attempt=attempts.version + 1, model=model, new_rows=new_rows)
+            number = attempts.read().count() + 1
+            entry = dict(outcome, attempt=number, model=model, new_rows=new_rows)
             row = [entry[column] for column in attempts.columns]
-            attempts.append(small_frame(spark, [row], attempts.schema), batch=batch.token)
+            attempts.append_once(small_frame(spark, [row], attempts.schema), batch.token)
             log.info("retraining: %s", entry)
 
     arrivals = stream_gold(spark, gold, pace.max_files).select("window_start")

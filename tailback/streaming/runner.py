@@ -6,19 +6,24 @@ import json
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tailback.errors import ConcurrentWrite
+from tailback.functions.clock import WINDOW_SECONDS
 from tailback.session import SHUFFLE_PARTITIONS, is_single_machine, session_settings, task_count
+from tailback.sources.changes import ChangeTable
 from tailback.sources.files import Folder
-from tailback.sources.versioned import VersionedTable
+from tailback.sources.parquet import ParquetTable
 
 log = logging.getLogger("tailback.streaming")
 
+# A number that rises from batch to batch. Spark logs a batch's time, so a replay gets the same one.
+BATCH_STAMP = "unix_micros(current_timestamp())"
+
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -48,7 +53,8 @@ class Pace:
 
 BACKLOG = Pace()
 CONTINUOUS = Pace(seconds=0)
-# For views whose every batch revisits part of their table, which makes tiny batches wasteful.
+# Every batch leaves a few files, so views wait for a window or a minute of news.
+EVERY_WINDOW = Pace(seconds=WINDOW_SECONDS)
 EVERY_MINUTE = Pace(seconds=60)
 
 
@@ -64,7 +70,7 @@ def _defaults(spark: SparkSession, progress: str) -> dict[str, str]:
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
-def start(
+def _start(
     spark: SparkSession,
     writer: DataStreamWriter,
     progress: str,
@@ -92,15 +98,18 @@ class Batch:
     @property
     def token(self) -> str:
         """A name for the batch that is the same when Spark replays it after a stop."""
-        return f"{self.stream_id}:{self.number}"
+        return f"{self.stream_id}-{self.number}"
+
+    def append(self, table: ParquetTable, rows: DataFrame) -> None:
+        """Add ``rows`` to a table of this stream's own, once however often the batch is run."""
+        table.claim(self.stream_id)
+        table.append_once(rows, self.token)
 
-    def is_new_to(self, table: VersionedTable) -> bool:
-        """False if the table's last commit, made with ``batch=token``, already holds the batch."""
-        last = table.notes.get("batch")
-        if last and not last.startswith(f"{self.stream_id}:"):
-            # A stream with new progress reads its source from the start, and would count it twice.
-            raise ConcurrentWrite(f"{table.path} belongs to a stream with another progress folder")
-        return last != self.token
+    def record(self, table: ChangeTable, changes: DataFrame) -> None:
+        """Make ``changes`` their keys' current rows, or with a true ``removed`` drop those keys."""
+        removed = F.col("removed") if "removed" in changes.columns else F.lit(False)
+        revision = {"revision": F.lit(self.number), "removed": removed}
+        self.append(table.log, changes.withColumns(revision))
 
 
 def start_batches(
@@ -109,6 +118,7 @@ def start_batches(
     pace: Pace,
     apply: Callable[[Batch], None],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch to ``apply``."""
     spark = stream.sparkSession
@@ -118,19 +128,63 @@ def start_batches(
         apply(Batch(rows, number, stream_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return start(spark, writer, progress, pace)
+    return _start(spark, writer, progress, pace, settings)
+
+
+def start_appending(
+    stream: DataFrame, table: ParquetTable, progress: str, pace: Pace, output_mode: str = "append"
+) -> StreamingQuery:
+    """Start a stream that adds each of its rows to ``table`` exactly once."""
+
+    def apply(batch: Batch) -> None:
+        batch.append(table, batch.rows)
+
+    return start_batches(stream, progress, pace, apply, output_mode)
+
+
+def start_changes(
+    stream: DataFrame, table: ChangeTable, progress: str, pace: Pace
+) -> StreamingQuery:
+    """Start a stateful stream whose updated rows become the current ones of ``table``."""
+
+    def apply(batch: Batch) -> None:
+        batch.record(table, batch.rows)
+
+    return start_batches(stream, progress, pace, apply, output_mode="update")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses more than once. Lost blocks are recomputed from the source."""
-    rows.persist()
+    """Compute rows that a batch uses more than once. Lost blocks are recomputed from the source.
+
+    All of them are computed at once, since a stream's state is committed only for what is read.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
 
 
+def run_chain(
+    stages: Mapping[str, Callable[[str, Pace], StreamingQuery]], progress: str, pace: Pace
+) -> None:
+    """Run streams of which each follows an earlier one's output, and fail if any fails.
+
+    A stage is started with its own progress folder and a pace. A cap on files holds only for the
+    first: the others must take each delivery whole.
+    """
+    running = []
+    with ExitStack() as started:
+        for name, begin in stages.items():
+            running.append(begin(f"{progress}/{name}", pace))
+            started.callback(running[-1].stop)
+            pace = Pace(pace.seconds)
+            if pace.seconds is None:
+                run(running.pop())
+        run(*running)
+
+
 def run(*queries: StreamingQuery) -> None:
     """Log every batch until all the streams have ended. If one fails, stop the rest and raise."""
     reported = {query.runId: -1 for query in queries}

@@ -166,6 +166,28 @@ class SavedModels:
             "confidence_score": 0.85 if model == "Random_Forest" else steadiness,
         }
 
+    def dashboard(self, gold: list[dict]) -> list[dict]:
+        entries = []
+        for road, series in series_by_road(gold).items():
+            newest, indexes = series[-1], [row["avg_congestion_index"] or 0 for row in series[-3:]]
+            level = "Unknown"
+            if (index := newest["avg_congestion_index"]) is not None:
+                passed = sum(index >= bound for bound in (0.3, 0.6, 0.8))
+                level = ("Low", "Medium", "High", "Severe")[passed]
+            trend = "stable"
+            if len(indexes) == 3 and not 0.9 * indexes[0] <= indexes[2] <= 1.1 * indexes[0]:
+                trend = "increasing" if indexes[2] > indexes[0] else "decreasing"
+            made = self.forecast(road, series, "LSTM") if status(series) == "ok" else {}
+            shown = ("window_start", "avg_speed", "avg_congestion_index")
+            foretold = ("predicted_timestamp", "predicted_congestion_index", "confidence_score")
+            entries.append(
+                {"road_id": road, "window_count": len(series)}
+                | {name: newest[name] for name in shown}
+                | {"congestion_level": level, "trend": trend}
+                | {name: made.get(name) for name in foretold}
+            )
+        return entries
+
     def forecasts(self, gold: Sequence[dict], models: Sequence[str]) -> list[dict]:
         return [
             self.forecast(road, series, model)

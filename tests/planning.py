@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # With these, Spark treats small tables as it must treat large ones.
 AS_AT_SCALE = {
@@ -19,3 +20,34 @@ def plan_of(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def _settled(spark: SparkSession):
+    """The JVM's context, once its records of jobs and queries are up to date."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all stages of ``action`` write to shuffles."""
+    first = _settled(spark).dagScheduler().nextJobId()
+    action()
+    context, tracker = _settled(spark), spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+
+
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plan of every query that ``action`` runs."""
+
+    def recorded() -> list:
+        _settled(spark)
+        queries = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+        return [queries.apply(number) for number in range(queries.size())]
+
+    earlier = {query.executionId() for query in recorded()}
+    action()
+    fresh = (query for query in recorded() if query.executionId() not in earlier)
+    return [query.physicalPlanDescription() for query in fresh]

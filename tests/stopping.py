@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from tailback.sources.commits import CommitLog
+from tailback.sources.files import Folder
+
+# The moves that make something count: a batch as written, a file as visible, a file as replaced.
+BATCH, FILE, REPLACED = "/_batches/", r"\.parquet$", "/_superseded/"
 
 
 class Stopped(Exception):
@@ -15,16 +18,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
-    """Raise :class:`Stopped` just before, or just ``after``, the block's ``number``-th commit."""
-    commit, numbers = CommitLog.commit, itertools.count(1)
-
-    def stopping_commit(log: CommitLog, entry: dict) -> None:
-        stops = next(numbers) == number
-        if after or not stops:
-            commit(log, entry)
-        if stops:
+def stop_after_move(destination: str) -> Iterator[None]:
+    """Raise :class:`Stopped` right after a move to a path that matches ``destination``."""
+    rename = Folder.rename
+
+    def stopping_rename(folder: Folder, name: str, new_name: str) -> None:
+        rename(folder, name, new_name)
+        if re.search(destination, f"{folder.path}/{new_name}"):
             raise Stopped
 
-    with patch.object(CommitLog, "commit", stopping_commit):
+    with patch.object(Folder, "rename", stopping_rename):
         yield

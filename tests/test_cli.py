@@ -44,7 +44,7 @@ def test_from_polls_to_a_forecast(spark, tailback, small_data, tmp_path):
     assert tailback(f"train {gold} {models} --forest-trees 3")["training_examples"]
     assert ModelStore(spark, tmp_path / "models").load("Random_Forest").tree_count == 3
     report = tailback(f"forecast {gold} {models} --inverse-scale --output {tmp_path}/forecasts")
-    assert pq.read_table(tmp_path / "forecasts").num_rows == report["scorable_roads"] > 0
+    assert pq.read_table(tmp_path / "forecasts").num_rows == report["forecasts"] > 0
 
 
 def test_a_ready_made_query_by_name(tailback, small_data):

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailback import schemas
+from tailback.errors import InvalidSetting
 from tailback.jobs.gold import compact_gold
 from tailback.operators.windows import late_reading_audit
 from tailback.plans.ingest import SILVER_INGEST_STREAM_SQL
 from tailback.session import session_settings
-from tailback.sources.tables import read_gold, read_readings, read_table
+from tailback.sources.tables import read_gold, read_readings
 from tailback.streaming import medallion
 from tailback.streaming.alerts import alerts_table, start_category_alerts
 from tailback.streaming.runner import BACKLOG, STATE_ON_DISK, Pace, run
@@ -38,7 +39,7 @@ def test_silver_resumes_without_losing_or_repeating_a_message(spark, odd_data, p
         for part in files:
             rows.deliver(topic, part, rows.TOPIC)
         run(medallion.start_silver(spark, topic, silver, progress, Pace(max_files=1)))
-    written = read_table(spark, silver, schemas.SILVER).select(*schemas.SILVER_FIELDS)
+    written = spark.read.parquet(str(silver)).select(*schemas.SILVER_FIELDS)
     assert_same_rows(written, run_sql(SILVER_INGEST_STREAM_SQL, odd_data))
     (report,) = [line for line in logged.messages if "read 57 rows" in line]
     assert 1 <= report.partition("'sample'")[2].count("{") <= 10
@@ -60,6 +61,7 @@ def test_gold_closes_windows_by_the_watermark_across_restarts(spark, places, log
     assert closed_after((0.9, 0.75), (3, 0.5)) == [(at(0), 0.5)]
     assert closed_after((0.1, 1.0), (1, 0.125), (4, 0.5)) == [(at(0), 0.5), (at(1), 0.125)]
     assert any("read 3 rows, dropped 1 as late" in line for line in logged.messages)
+    assert any(f"'rows': 1, 'sample': '[{{a, {at(1)}" in line for line in logged.messages)
 
 
 def test_the_audit_finds_the_readings_that_the_streams_dropped(spark, places):
@@ -86,6 +88,15 @@ def test_live_views_and_jobs_read_what_the_gold_stream_writes(spark, places, tmp
     assert _closed(spark, tmp_path / "compacted") == _closed(spark, gold)
 
 
+def test_a_cap_on_files_cannot_lose_windows(spark, places):
+    topic, silver, gold, progress = places
+    with pytest.raises(InvalidSetting, match="deliveries whole"):
+        medallion.start_gold(spark, silver, gold, progress, Pace(max_files=1))
+    rows.deliver(topic, [rows.message("a", at(2880 * day)) for day in range(5)], rows.TOPIC)
+    medallion.run_silver_and_gold(spark, *places, Pace(max_files=1))
+    assert len(list(silver.glob("*/*/*.parquet"))) == 5 and len(_closed(spark, gold)) == 4
+
+
 def test_window_length_and_delay_are_settings(spark, places):
     _, silver, gold, progress = places
     rows.deliver(silver, [rows.reading("a", at(step)) for step in range(11)], rows.READINGS)

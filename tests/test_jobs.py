@@ -13,12 +13,13 @@ from tailback import schemas
 from tailback.errors import UnreadableInput
 from tailback.jobs import forecasts, gold, ingest, lookups, reports
 from tailback.operators import messages
-from tailback.sources.tables import Dataset, read_gold, read_readings, read_table
+from tailback.sources.parquet import read_table
+from tailback.sources.tables import Dataset, read_gold, read_readings
 from tailback.sources.topic import read_topic
 from tests import rows
 from tests.comparing import assert_same_rows
 from tests.rows import START, at, stored_rows
-from tests.stopping import Stopped, stop_at_commit
+from tests.stopping import FILE, Stopped, stop_after_move
 
 NEXT_DAY = START + timedelta(days=1)
 
@@ -91,14 +92,13 @@ def test_an_upsert_that_was_stopped_can_be_repeated(spark, tmp_path):
     readings = [rows.reading("a", at(1), index=None), rows.reading("a", at(2), index=0.9)]
     silver, target = rows.deliver(tmp_path / "silver", readings, rows.READINGS), tmp_path / "gold"
     gold.import_gold(spark, rows.deliver(tmp_path / "stored", stored, rows.GOLD), target)
-    before = _indexes(spark, target)
-    with stop_at_commit(1), pytest.raises(Stopped):
-        gold.upsert_gold(spark, silver, target)
-    assert _indexes(spark, target) == before
     for third in ("inserted", "replaced"):
         merged = sorted(gold.upsert_gold(spark, silver, target).rows.collect())
         assert [row.outcome for row in merged] == ["kept", "replaced", third, "kept"]
         assert [index for *_, index in _indexes(spark, target)] == [0.1, None, 0.9, 0.3]
+        with stop_after_move(FILE), pytest.raises(Stopped):
+            gold.upsert_gold(spark, silver, target)
+        assert len(set(_indexes(spark, target))) == 4
 
 
 def test_compaction_leaves_a_file_per_day_and_changes_nothing_twice(spark, tmp_path):
@@ -108,11 +108,12 @@ def test_compaction_leaves_a_file_per_day_and_changes_nothing_twice(spark, tmp_p
             rows.deliver(small_files, [rows.window("a", day, index, file_id=None)], rows.GOLD)
     first = gold.compact_gold(spark, small_files, target)
     assert first.report == {"rows_before": 6, "files_before": 6, "rows_after": 2, "files_after": 2}
-    with stop_at_commit(1), pytest.raises(Stopped):
-        gold.compact_gold(spark, target, target)
-    assert _indexes(spark, target) == [("a", START, 0.3), ("a", NEXT_DAY, 0.3)]
-    assert_same_rows(gold.compact_gold(spark, target, target).rows, first.rows)
-    assert gold.list_superseded(spark, target).report == {"folders": 2}
+    compacted = first.rows.toArrow()
+    with stop_after_move(FILE), pytest.raises(Stopped):
+        gold.compact_gold(spark, target)
+    assert set(_indexes(spark, target)) == {("a", START, 0.3), ("a", NEXT_DAY, 0.3)}
+    assert_same_rows(gold.compact_gold(spark, target).rows, compacted)
+    assert gold.list_superseded(spark, target).report == {"folders": 1}
 
 
 def test_rolled_up_gold_can_be_looked_up_like_any_other(spark, tmp_path):
@@ -149,7 +150,8 @@ def test_the_road_list_skips_and_names_unreadable_files(spark, tmp_path):
         rows.deliver(tmp_path, windows, rows.GOLD)
     result = lookups.list_roads(spark, tmp_path)
     assert result.rows.collect() == [("a",)]
-    assert result.report == {"files": 4, "unreadable_files": [f"file:{tmp_path}/cut off.parquet"]}
+    named = [f"file:{tmp_path}/cut off.parquet"]
+    assert result.report == {"files": 4, "skipped": 1, "unreadable_files": named}
 
 
 def test_the_road_list_names_a_file_that_breaks_off_midway(spark, tmp_path):

@@ -77,9 +77,9 @@ def test_as_of_takes_the_latest_fact_so_far(spark):
     assert sorted(found.collect()) == answers
 
 
-def test_salting_every_history_request_changes_no_answer(spark, odd_data):
+def test_answering_history_requests_one_by_one_changes_nothing(spark, odd_data):
     data = Dataset(spark, odd_data)
-    answers = lookups.answer_history_requests(data.requests(), data.gold(), requests_per_salt=1)
+    answers = lookups.answer_history_requests(data.requests(), data.gold(), per_bundle=1)
     assert_same_rows(answers, run_sql(SERVE_HISTORY_REQUESTS_SQL, odd_data))
 
 

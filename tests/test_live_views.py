@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailback.errors import ModelUnavailable
+from tailback.jobs import views
 from tailback.plans import ingest, live
 from tailback.sources.tables import Dataset
-from tailback.streaming import activity, alerts, deduplication, feed, forecasts
+from tailback.streaming import activity, alerts, deduplication, feed, forecasts, outcomes, sessions
 from tailback.streaming.runner import BACKLOG, run
 from tests import brute_force, rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import at, stored_rows
-from tests.stopping import stop_at_commit
+from tests.stopping import BATCH, FILE, stop_after_move
 
 
 @pytest.fixture
@@ -37,22 +40,14 @@ def shuffled(odd_data):
     return parts
 
 
-def _stop_and_resume(start: Callable, commit: int) -> None:
-    """Kill the stream between a commit of its own and Spark's, so that the batch is replayed."""
-    killed = pytest.raises(StreamingQueryException, match="Stopped")
-    with killed, stop_at_commit(commit, after=True):
-        run(start())
-    run(start())
-
-
-def _feed_with_stops(source, parts: Sequence, layout, start: Callable, commits: int = 1) -> None:
-    """Deliver three parts, with a stop after the first and after the last of a batch's commits."""
-    for part, commit in zip(parts, (None, 1, commits), strict=True):
+def _feed_with_stops(source, parts: Sequence, layout, start: Callable, last: str = FILE) -> None:
+    """Deliver three parts. Two are stopped while their output appears, and so are replayed."""
+    for part, moment in zip(parts, (None, BATCH, last), strict=True):
         rows.deliver(source, part, layout)
-        if commit:
-            _stop_and_resume(start, commit)
-        else:
-            run(start())
+        if moment:
+            with pytest.raises(StreamingQueryException, match="Stopped"), stop_after_move(moment):
+                run(start())
+        run(start())
 
 
 def test_distinct_messages(spark, odd_data, places, shuffled):
@@ -69,7 +64,7 @@ def test_sliding_averages(spark, odd_data, places, shuffled):
         return activity.start_sliding_averages(spark, *places, BACKLOG)
 
     _feed_with_stops(places[0], shuffled("speed_readings"), rows.READINGS, start)
-    kept = activity.sliding_table(spark, places[1]).read().drop(*activity.RUNNING_SUMS)
+    kept = activity.sliding_table(spark, places[1]).read()
     assert_same_rows(kept, run_sql(live.SLIDING_AVERAGES_STREAM_SQL, odd_data))
 
 
@@ -85,21 +80,24 @@ def test_a_view_refuses_a_stream_that_has_lost_its_progress(spark, places, tmp_p
 
 def test_reporting_sessions(spark, odd_data, places, shuffled):
     def start():
-        return activity.start_reporting_sessions(spark, *places, BACKLOG)
+        return sessions.start_reporting_sessions(spark, *places, BACKLOG)
 
     _feed_with_stops(places[0], shuffled("speed_readings"), rows.READINGS, start)
-    kept = activity.sessions_table(spark, places[1]).read().drop(*activity.RUNNING_SUMS)
-    assert_same_rows(kept, run_sql(live.REPORTING_SESSIONS_STREAM_SQL, odd_data))
+    kept = sessions.sessions_table(spark, places[1]).read()
+    expected = run_sql(live.REPORTING_SESSIONS_STREAM_SQL, odd_data)
+    assert_same_rows(kept, expected)
+    assert_same_rows(views.compact_view(spark, "sessions", places[1]).rows, expected)
 
 
 def test_delivery_log(spark, odd_data, places, shuffled, logged):
     def start():
         return activity.start_delivery_log(spark, *places, BACKLOG)
 
-    _feed_with_stops(places[0], shuffled("speed_readings"), rows.READINGS, start, commits=2)
-    kept = activity.delivery_log_table(spark, places[1]).read()
+    _feed_with_stops(places[0], shuffled("speed_readings"), rows.READINGS, start)
+    kept = activity.delivery_totals(spark, places[1])
     assert_same_rows(kept, run_sql(ingest.SILVER_BATCH_DIAGNOSTICS_SQL, odd_data))
-    assert sum(line.startswith("delivery 3:") for line in logged.messages) == 10
+    shown = next(line for line in logged.messages if line.startswith("delivery 3:"))
+    assert 1 <= shown.count("{") <= 10
 
 
 def test_category_alerts(spark, odd_data, places):
@@ -107,7 +105,7 @@ def test_category_alerts(spark, odd_data, places):
         return alerts.start_category_alerts(spark, *places, BACKLOG)
 
     gold = sorted(stored_rows(odd_data, "road_windows"), key=lambda row: row["row_id"])
-    _feed_with_stops(places[0], [gold[:40], gold[40:-50], gold[-50:]], rows.GOLD, start, commits=2)
+    _feed_with_stops(places[0], [gold[:40], gold[40:-50], gold[-50:]], rows.GOLD, start)
     kept = alerts.alerts_table(spark, places[1]).read()
     assert_same_rows(kept, run_sql(live.CATEGORY_CHANGE_STREAM_SQL, odd_data))
 
@@ -118,7 +116,7 @@ def test_live_forecasts(spark, odd_data, places, shuffled):
     def start():
         return forecasts.start_live_forecasts(spark, gold, odd_data, target, progress, BACKLOG)
 
-    _feed_with_stops(gold, shuffled("road_windows"), rows.GOLD, start, commits=2)
+    _feed_with_stops(gold, shuffled("road_windows"), rows.GOLD, start, f"_memory{BATCH}")
     windows = stored_rows(odd_data, "road_windows")
     expected = brute_force.SavedModels(odd_data).forecasts(windows, ["LSTM"])
     assert_same_rows(forecasts.live_forecast_table(spark, target).read(), expected)
@@ -137,6 +135,18 @@ def test_live_forecasts_follow_values_that_a_rewrite_withdraws(spark, odd_data,
     assert_same_rows(forecasts.live_forecast_table(spark, target).read(), expected)
 
 
+def test_dashboard(spark, odd_data, places, shuffled, monkeypatch):
+    gold, target, progress = places
+    monkeypatch.setattr(forecasts, "COMPACT_EVERY", 3)
+
+    def start():
+        return forecasts.start_dashboard(spark, gold, odd_data, target, progress, BACKLOG)
+
+    _feed_with_stops(gold, shuffled("road_windows"), rows.GOLD, start, f"_memory{BATCH}")
+    expected = brute_force.SavedModels(odd_data).dashboard(stored_rows(odd_data, "road_windows"))
+    assert_same_rows(views.show_view(spark, "dashboard", target).rows, expected)
+
+
 def test_live_forecasts_do_not_start_without_their_model(spark, odd_data, places):
     gold, target, progress = places
     with pytest.raises(ModelUnavailable):
@@ -148,17 +158,59 @@ def test_forecast_outcomes(spark, odd_data, places, shuffled, tmp_path):
     issued, (gold, target, _) = tmp_path / "issued", places
 
     def start():
-        return forecasts.start_forecast_outcomes(spark, issued, *places, BACKLOG)
+        return outcomes.start_forecast_outcomes(spark, issued, *places, BACKLOG)
 
     early, middle, late = shuffled("forecast_log")
     rows.deliver(issued, early + middle, rows.FORECASTS)
-    _feed_with_stops(gold, shuffled("road_windows"), rows.GOLD, start, commits=2)
+    _feed_with_stops(gold, shuffled("road_windows"), rows.GOLD, start)
     rows.deliver(issued, late, rows.FORECASTS)
     run(start())
-    kept = forecasts.outcome_table(spark, target).read()
+    kept = outcomes.outcome_table(spark, target).read()
     assert_same_rows(kept, run_sql(live.FORECAST_OUTCOME_STREAM_SQL, odd_data))
 
 
+def _reading(road: str, time: datetime, index: float) -> dict:
+    return rows.reading(road, time, index=index, batch_id=time.toordinal())
+
+
+def _message(road: str, time: datetime, index: float) -> dict:
+    return rows.message(road, time, congestion_index=index)
+
+
+@pytest.mark.parametrize(
+    "start, make, layout, most_rows",
+    [
+        (sessions.start_reporting_sessions, _reading, rows.READINGS, 2),
+        (activity.start_sliding_averages, _reading, rows.READINGS, 10),
+        (activity.start_delivery_log, _reading, rows.READINGS, 2),
+        (deduplication.start_deduplication, _message, rows.TOPIC, 2),
+        (alerts.start_category_alerts, rows.window, rows.GOLD, 1),
+        (forecasts.start_live_forecasts, rows.window, rows.GOLD, 4),
+        (outcomes.start_forecast_outcomes, rows.issued, rows.FORECASTS, 2),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_writes_only_what_it_brings(spark, odd_data, places, start, make, layout, most_rows):
+    source, target, progress = places
+    second_input = {
+        forecasts.start_live_forecasts: [odd_data],
+        outcomes.start_forecast_outcomes: [Dataset(spark, odd_data).gold_path],
+    }
+
+    def rows_written(made: list[dict]) -> int:
+        before = {path.name for path in target.rglob("*.parquet")}
+        rows.deliver(source, made, layout)
+        run(start(spark, source, *second_input.get(start, []), target, progress, BACKLOG))
+        written = (path for path in target.rglob("*.parquet") if path.name not in before)
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    days = [at(2880 * day) for day in range(12)]
+    history = [make(str(road), time, time.day % 2) for road in range(50) for time in days]
+    assert rows_written(history) >= len(days)
+    news = [make("0", days[-1] + rows.STEP, 0.5), make("other", datetime(1970, 1, 1), 0.5)]
+    assert 1 <= rows_written(news) <= most_rows
+
+
 def test_update_feed(spark, odd_data, places, shuffled):
     gold, messages, _ = places
     for part in (rows.windows(None, [0.5]), *shuffled("road_windows")):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,15 +14,33 @@ from tailback.errors import ModelMismatch
 from tailback.models.descent import NetworkSettings
 from tailback.models.layers import Layer, gradient, initial_weights
 from tailback.models.network import ARCHITECTURES
-from tailback.models.trees import ForestSettings, LinkedTrees, grow
+from tailback.models.trees import BINS, LABEL_STEPS, ForestSettings, LinkedTrees
+from tailback.models.twigs import finish_nodes
 from tests import brute_force
 
 
 def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Inputs with a constant column and many ties, and targets that depend on two of them."""
     random = np.random.default_rng(seed)
-    inputs = random.integers(0, [1, 2, 5, 1000], (count, 4)).astype(np.float32)
-    return inputs, (inputs[:, 1] + inputs[:, 3] / 1000 + random.random(count)) / 3
+    bins = random.integers(0, [1, 2, 5, BINS], (count, 4))
+    targets = (bins[:, 1] + bins[:, 3] / BINS + random.random(count)) / 3
+    return (bins + 0.5) / BINS, np.round(targets * LABEL_STEPS) / LABEL_STEPS
+
+
+def _grow(inputs: np.ndarray, targets: np.ndarray, trees: int, settings: ForestSettings) -> pa.Table:
+    """The first tree draws every row once, and the others draw at random."""
+    draws = np.random.default_rng(0).poisson(1, (trees, len(targets))).astype(np.int32)
+    draws[0] = 1
+    tree, row = draws.nonzero()
+    examples = {
+        "tree_no": tree,
+        "node_no": 0 * tree,
+        "draws": draws[tree, row],
+        "target": targets[row],
+        "label": np.round(targets[row] * LABEL_STEPS).astype(np.int32),
+        "bins": list((inputs[row] * BINS).astype(np.int8)),
+    }
+    return finish_nodes(pa.table(examples), [], settings)
 
 
 def _squares(targets: np.ndarray, goes_left: np.ndarray) -> float:
@@ -29,11 +48,10 @@ def _squares(targets: np.ndarray, goes_left: np.ndarray) -> float:
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=40)
-@given(seed=st.integers(0, 10_000), count=st.integers(1, 70))
+@given(seed=st.integers(0, 10_000), count=st.integers(1, 250))
 def test_every_split_of_a_tree_is_the_best_there_is(seed, count):
-    """A forest of one tree draws every row exactly once."""
     inputs, targets = _examples(seed, count)
-    nodes = grow(inputs, targets, np.arange(1), ForestSettings())
+    nodes = _grow(inputs, targets, 1, ForestSettings())
     (tree,) = brute_force.as_trees(nodes.to_pylist())
     pending = [(tree[0], inputs, targets)]
     while pending:
@@ -52,7 +70,7 @@ def test_every_split_of_a_tree_is_the_best_there_is(seed, count):
 
 def test_trees_differ_and_keep_to_their_depth_and_leaf_size():
     inputs, targets = _examples(1, 300)
-    nodes = grow(inputs, targets, np.arange(8), ForestSettings(max_depth=4, min_leaf=7))
+    nodes = _grow(inputs, targets, 8, ForestSettings(max_depth=4, min_leaf=7))
     trees = brute_force.as_trees(nodes.to_pylist())
     assert len({tree[0]["node_value"] for tree in trees}) == 8
     for tree in trees:
@@ -61,7 +79,7 @@ def test_trees_differ_and_keep_to_their_depth_and_leaf_size():
 
 
 def test_walking_many_rows_at_once_reaches_the_same_leaves():
-    nodes = grow(*_examples(2, 400), np.arange(60), ForestSettings())
+    nodes = _grow(*_examples(2, 400), 60, ForestSettings())
     trees, (unseen, _) = brute_force.as_trees(nodes.to_pylist()), _examples(3, 700)
     expected = [brute_force.forest_output(trees, row) for row in unseen]
     assert LinkedTrees.of(nodes).leaf_sums(unseen) / 60 == pytest.approx(expected)

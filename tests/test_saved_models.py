@@ -9,6 +9,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from tailback.errors import ModelMismatch, ModelUnavailable
 from tailback.jobs import forecasts
@@ -17,7 +18,8 @@ from tailback.models.base import ExternalModel
 from tailback.models.forest import Forest
 from tailback.models.store import ExportedModels, Forecaster
 from tailback.operators.series import road_series
-from tailback.plans.ingest import SILVER_INGEST_STREAM_SQL
+from tailback.plans import live
+from tailback.plans.ingest import FLOW_POLLS_TO_MESSAGES_SQL, SILVER_INGEST_STREAM_SQL
 from tailback.sources.tables import Dataset
 from tests import brute_force, rows
 from tests.comparing import assert_same_rows, run_sql
@@ -103,14 +105,19 @@ def test_backtest_replays_each_roads_test_period(results, replayed):
 
 
 def test_backtest_metrics_per_model_and_road(results, replayed):
-    errors = defaultdict(list)
+    groups, expected = defaultdict(list), []
     for row in replayed:
-        errors[row["model"], row["road_id"]].append(abs(row["predicted"] - row["actual"]))
-    expected = [
-        {"model": model, "road_id": road, "example_count": len(each), "mae": statistics.mean(each)}
-        for (model, road), each in errors.items()
-    ]
-    assert_same_rows(results["saved_model_metrics"].result().select(list(expected[0])), expected)
+        groups[row["model"], row["road_id"]].append(row)
+    for (model, road), group in groups.items():
+        errors = [row["predicted"] - row["actual"] for row in group]
+        squares = statistics.mean(error**2 for error in errors)
+        spread = statistics.pvariance([row["actual"] for row in group])
+        expected.append(
+            {"model": model, "road_id": road, "example_count": len(group)}
+            | {"mae": statistics.mean(map(abs, errors)), "rmse": squares**0.5}
+            | {"r2": 1 - squares / spread if spread * len(group) >= 1e-12 else None}
+        )
+    assert_same_rows(results["saved_model_metrics"].result(), expected)
 
 
 @pytest.fixture(scope="module")
@@ -139,6 +146,20 @@ def test_the_whole_chain_from_raw_messages(results, models, odd_data):
     assert_same_rows(results["messages_to_forecast"].result(), models.forecasts(gold, ["LSTM"]))
 
 
+def test_the_whole_live_system_from_polls(spark, small_data):
+    sql = f"""
+        WITH timed AS (
+            SELECT *, timestamp_utc::TIMESTAMP + INTERVAL 330 MINUTES AS time
+            FROM ({FLOW_POLLS_TO_MESSAGES_SQL}))
+        SELECT segment_id, time_bucket(INTERVAL 30 SECONDS, time) AS start, avg(congestion_index),
+               avg(speed_current_kmph)
+        FROM timed WHERE start <= (SELECT max(time) FROM timed) - INTERVAL 90 SECONDS GROUP BY ALL"""
+    gold = [rows.window(*row.values()) for row in run_sql(sql, small_data).to_pylist()]
+    expected = brute_force.SavedModels(small_data).dashboard(gold)
+    assert any(row["confidence_score"] for row in expected)
+    assert_same_rows(live.polls_to_dashboard_stream(spark, small_data), expected)
+
+
 def test_a_forest_too_large_for_one_broadcast_is_scored_in_parts(
     spark, odd_data, series, models, gold, rolled_forward
 ):
@@ -167,7 +188,9 @@ def test_forecasting_some_roads_reports_those_it_cannot_score(spark, odd_data):
     gold = Dataset(spark, odd_data).gold_path
     result = forecasts.forecast_roads(spark, gold, odd_data, roads=roads)
     assert result.rows.select("road_id", "model").collect() == [("a", "LSTM")]
-    assert set(result.report.values()) == {1}
+    assert result.report["refused"] == {"not_enough_data": 1, "no_values": 1}
+    listed = spark.read.parquet(result.report["listed_in"]).select("status", "road_id")
+    assert dict(listed.collect()) == {"not_enough_data": "short 5", "no_values": "no index"}
 
 
 def _export(folder, source: str, *tables: str, change=None) -> str:
@@ -180,6 +203,25 @@ def _export(folder, source: str, *tables: str, change=None) -> str:
     return str(folder)
 
 
+def test_own_models_are_loaded_by_name_and_fail_under_it(spark, odd_data, tmp_path):
+    gold, models = Dataset(spark, odd_data).gold_path, _export(tmp_path, odd_data, "scaler")
+    sources = {
+        "several": "def predict(steps): return [[2.5, 7]] * len(steps)",
+        "raises": "def predict(steps): return 1 / 0",
+        "no_number": "def predict(steps): return [None] * len(steps)",
+        "no_function": "",
+    }
+    for name, source in sources.items():
+        ExportedModels(spark, models).add_own(name, source.encode())
+    made = forecasts.forecast_roads(spark, gold, models, ["several"]).rows
+    assert {row.predicted_congestion_index for row in made.collect()} == {2.5}
+    for name in list(sources)[1:]:
+        with pytest.raises(PythonException, match=f"the model '{name}' failed"):
+            forecasts.forecast_roads(spark, gold, models, [name], roads=["a"])
+    with pytest.raises(ModelUnavailable, match="no model 'absent'"):
+        forecasts.forecast_roads(spark, gold, models, ["absent"])
+
+
 def test_absent_models_are_skipped(spark, odd_data, tmp_path):
     data, models = Dataset(spark, odd_data), _export(tmp_path, odd_data, "scaler", "forest")
     requests = data.path("api_requests")

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailback.operators import examples, features, lookups, patterns, scaling
-from tailback.operators.series import road_series
+from tailback.operators.series import newest_of_scan, road_series
 from tailback.plans.catalogue import QUERIES
-from tailback.session import session_settings
+from tailback.session import materialize, session_settings
 from tailback.sources.tables import Dataset, read_gold
-from tests import rows
+from tests import odd_tables, rows
 from tests.comparing import assert_same_rows
-from tests.planning import AS_AT_SCALE, plan_of
+from tests.planning import AS_AT_SCALE, plan_of, plans_run_by, shuffled_rows
 
 # The queries that are one lazy plan of built-in operators.
 PLAIN_PLANS = """
@@ -24,6 +24,11 @@ PLAIN_PLANS = """
     best_model_per_road train_serve_skew rush_hour_ranking congestion_episodes congestion_spikes
     source_agreement speed_percentiles active_roads_estimate
 """.split()
+# The queries that need only the end of each road's series.
+NEWEST_ROWS = """
+    current_status road_history persistence_forecast inference_windows saved_forest_forecast
+    saved_network_forecast own_model_forecast recursive_forecast serve_forecast_requests
+""".split()
 
 
 @pytest.fixture(autouse=True)
@@ -41,7 +46,6 @@ def test_plan_stays_distributed_and_in_the_jvm(spark, small_data, name):
 @pytest.mark.parametrize(
     "name, columns",
     [
-        ("road_list", {"road_id"}),
         ("calendar_features", {"road_id", "window_start"}),
         ("congestion_spikes", {"road_id", "window_start", "row_id", "avg_congestion_index"}),
         ("speed_percentiles", {"segment_id", "timestamp_ist_ts", "speed_current_kmph"}),
@@ -52,6 +56,12 @@ def test_scans_read_only_the_stored_columns_they_need(spark, small_data, name, c
     assert set(re.findall(r"\b([a-z]\w*):", ",".join(schemas))) == columns
 
 
+def test_the_road_list_reads_its_one_column_once(spark, small_data):
+    plans = plans_run_by(spark, lambda: QUERIES["road_list"](spark, small_data).collect())
+    reading = [set(re.findall("ReadSchema: struct<(.+)>", plan)) for plan in plans]
+    assert [columns for columns in reading if columns] == [{"road_id:string"}]
+
+
 def test_a_filter_on_roads_reaches_the_scan(spark, small_data):
     gold = read_gold(spark, Dataset(spark, small_data).gold_path, roads=["a", "b"])
     assert re.search(r"PushedFilters: .*In\(road_id, \[a,b\]\)", plan_of(lookups.history(gold)))
@@ -67,11 +77,37 @@ def test_messages_are_parsed_once(spark, small_data):
     assert plan.count("from_json(") == 1
 
 
-@pytest.mark.parametrize(
-    "name, limit", [("current_status", 3), ("road_history", 3), ("inference_windows", 11)]
-)
-def test_newest_rows_are_chosen_before_the_shuffle(spark, small_data, name, limit):
-    assert f"), {limit}, Partial" in plan_of(QUERIES[name](spark, small_data))
+@pytest.fixture(scope="module")
+def long_histories(tmp_path_factory, small_data) -> str:
+    """Two roads of 20,000 windows each, and one whose last index lies before its tail."""
+    folder = odd_tables.write_dataset(tmp_path_factory.mktemp("histories"), small_data, empty=True)
+    windows = [rows.window(road, rows.at(10 * step)) for road in "ab" for step in range(20_000)]
+    windows += rows.windows("silent", [0.5] + [None] * 30)
+    rows.deliver(f"{folder}/road_windows.parquet", windows, rows.GOLD)
+    rows.deliver(f"{folder}/api_requests.parquet", [rows.request("predict", "a")], rows.REQUESTS)
+    return folder
+
+
+@pytest.mark.parametrize("name", NEWEST_ROWS)
+def test_history_does_not_cross_an_exchange(spark, long_histories, name):
+    def run() -> None:
+        assert QUERIES[name](spark, long_histories).collect()
+
+    assert 0 < shuffled_rows(spark, run) < 4000
+
+
+def test_copies_of_a_newest_window_are_not_gathered(spark, gold_of):
+    copies = gold_of([rows.window("a", rows.START, index / 4000) for index in range(4000)])
+    kept = newest_of_scan(materialize(copies.repartition(16)), 3)
+    tasks = kept.select(F.spark_partition_id()).toPandas()
+    assert len(tasks) == 4000 and tasks.value_counts(normalize=True).max() < 0.4
+    assert lookups.current_status(copies.repartition(16)).first()[3] == 3999 / 4000
+
+
+def test_history_requests_take_few_scans_and_shuffles(spark, small_data):
+    data = Dataset(spark, small_data)
+    plan = plan_of(lookups.answer_history_requests(data.requests(), data.gold()))
+    assert plan.count(") Scan parquet") <= 3 and plan.count(") Exchange") <= 8
 
 
 @pytest.fixture(scope="module")

@@ -1,11 +1,10 @@
-"""Reading folders, changing versioned tables, and addressing the topic."""
+"""Reading folders, changing them in place, and addressing the topic."""
 
 from __future__ import annotations
 
 import os
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.errors import ConcurrentWrite, WrongKindOfTable
+from tailback.models.versions import Versions
 from tailback.operators.series import road_series
-from tailback.sources import topic, versioned
+from tailback.sources import topic
+from tailback.sources.changes import ChangeTable
 from tailback.sources.files import Folder
 from tailback.sources.frames import small_frame
-from tailback.sources.tables import read_gold, read_table, stream_table
-from tailback.sources.versioned import VersionedTable, by_day, superseded_folders
+from tailback.sources.parquet import ParquetTable, by_day
+from tailback.sources.tables import read_gold
 from tests import rows
+from tests.stopping import BATCH, FILE, REPLACED, Stopped, stop_after_move
 
 LAYOUT = "name string, time timestamp_ntz, value int"
 MONDAY, TUESDAY = datetime(2026, 3, 2), datetime(2026, 3, 3)
@@ -29,7 +31,7 @@ MONDAY, TUESDAY = datetime(2026, 3, 2), datetime(2026, 3, 3)
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return partial(VersionedTable, spark, tmp_path, LAYOUT, by_day("day", "time"))
+    return partial(ParquetTable, spark, tmp_path, LAYOUT, by_day("day", "time"))
 
 
 @pytest.fixture
@@ -42,26 +44,42 @@ def _values(rows) -> list[int]:
 
 
 def test_a_table_that_was_never_written_is_empty(open_table):
-    assert (open_table().version, open_table().read().collect()) == (0, [])
+    assert open_table().read().collect() == []
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, open_table, frame, tmp_path):
+def test_replacing_a_day_spares_other_days_and_newer_files(spark, open_table, frame, tmp_path):
     table = open_table()
-    table.overwrite(frame(("a", MONDAY, 1), ("a", TUESDAY, 2), (None, TUESDAY, 3), ("a", None, 4)))
-    before = dict(table.partitions)
-    table.upsert(frame((None, TUESDAY, 5), ("b", TUESDAY, 6)), ["name", "time"])
-    assert _values(read_table(spark, tmp_path, LAYOUT)) == [1, 2, 4, 5, 6]
-    assert [day for day in before if before[day] != table.partitions[day]] == ["2026-03-03"]
-
-
-def test_a_reader_keeps_its_version(open_table, frame):
-    table = open_table()
-    table.overwrite(frame(("a", MONDAY, 1)), note="first")
-    earlier = table.read()
-    table.overwrite(frame(("a", TUESDAY, 2)))
-    assert (_values(earlier), _values(open_table().read())) == ([1], [2])
-    assert _values(open_table(version=1).read()) == [1]
-    assert open_table().notes == {"note": "first"}
+    table.overwrite(frame(("a", MONDAY, 1), ("a", TUESDAY, 2), ("a", None, 3)))
+    monday, tuesday = (table.snapshot([str(day.date())]) for day in (MONDAY, TUESDAY))
+    table.append(frame(("a", TUESDAY, 4)))
+    table.replace(tuesday, tuesday.rows.withColumn("value", F.col("value") * 10))
+    assert _values(spark.read.parquet(str(tmp_path))) == [1, 3, 4, 20]
+    assert table.snapshot([str(MONDAY.date())]).files == monday.files
+    (kept_aside,) = tmp_path.glob("_superseded/*/*/*.parquet")
+    assert pq.read_table(kept_aside)["value"].to_pylist() == [2]
+
+
+@pytest.mark.parametrize("moment", [BATCH, FILE])
+def test_a_batch_is_appended_once_wherever_it_was_stopped(open_table, frame, moment):
+    batch = frame(("a", MONDAY, 1), ("a", TUESDAY, 2))
+    with stop_after_move(moment), pytest.raises(Stopped):
+        open_table().append_once(batch, "first")
+    for _ in range(2):
+        open_table().append_once(batch, "first")
+        assert _values(open_table().read()) == [1, 2]
+
+
+def test_changes_replace_and_remove_rows_before_and_after_compaction(spark, tmp_path):
+    table = ChangeTable(spark, tmp_path, LAYOUT, ["name", "time"], by_day("day", "time"))
+    first = [("a", MONDAY, 1, 0, False), ("a", TUESDAY, 2, 0, False), ("b", TUESDAY, 3, 0, False)]
+    for changes in (first, [("a", TUESDAY, 4, 1, False), ("b", TUESDAY, 3, 1, True)]):
+        table.log.append(small_frame(spark, changes, table.log.schema))
+    with stop_after_move(REPLACED), pytest.raises(Stopped):
+        table.compact(since=TUESDAY.date())
+    for _ in range(2):
+        assert _values(table.read()) == [1, 4]
+        table.compact(since=TUESDAY.date())
+    assert _values(spark.read.parquet(str(tmp_path))) == [1, 4]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table, frame, tmp_path):
@@ -79,35 +97,13 @@ def test_rows_that_lack_a_column_are_refused(open_table, frame):
         open_table().overwrite(frame().drop("value"))
 
 
-def test_the_second_of_two_writers_is_refused(open_table, frame):
-    one, other = open_table(), open_table()
-    one.overwrite(frame(("a", MONDAY, 1)))
+def test_the_second_of_two_writers_of_a_version_is_refused(spark, frame, tmp_path):
+    one, other = Versions(spark, tmp_path), Versions(spark, tmp_path)
+    one.add(frame(("a", MONDAY, 1)).write.parquet, writer="one")
     with pytest.raises(ConcurrentWrite):
-        other.overwrite(frame(("a", MONDAY, 2)))
-    assert _values(open_table().read()) == [1]
-
-
-def test_small_appends_are_gathered_once_and_then_left_alone(open_table, frame, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_LOOSE_FOLDERS", 3)
-    table, folders = open_table(), []
-    for value in range(7):
-        table.append(frame(("a", MONDAY, value)))
-        folders.append(table.partitions["2026-03-02"])
-    assert [len(names) for names in folders] == [1, 2, 3, 2, 3, 4, 3]
-    assert folders[3][0] == folders[6][0]
-    assert _values(table.read()) == list(range(7))
-
-
-def test_a_writer_removes_only_its_own_replaced_versions(spark, open_table, frame, tmp_path):
-    open_table().overwrite(frame(("a", MONDAY, 0)))
-    table = open_table(grace_seconds=0)
-    table.replace_partitions(frame(("a", TUESDAY, 9)))
-    for value in (1, 2, 3, 4):
-        table.replace_partitions(frame(("a", MONDAY, value)))
-    assert _values(open_table().read()) == [4, 9]
-    left = [int(Path(folder).name.split("-")[1]) for folder in superseded_folders(spark, tmp_path)]
-    assert left == [1, 5], "the earlier run's version and the one just replaced must stay"
-    assert _values(open_table(version=1).read()) == [0]
+        other.add(frame(("a", MONDAY, 2)).write.parquet, writer="other")
+    saved = Versions(spark, tmp_path)
+    assert (saved.about, _values(spark.read.parquet(saved.path()))) == ({"writer": "one"}, [1])
 
 
 @pytest.mark.parametrize("name", ["", "/", "../other"])
@@ -116,15 +112,10 @@ def test_a_folder_never_removes_itself_or_its_neighbours(spark, tmp_path, name):
         Folder(spark, tmp_path).remove(name)
 
 
-def test_plain_folders_and_versioned_tables_are_not_mixed_up(spark, frame, tmp_path):
-    plain = rows.deliver(tmp_path / "plain", rows.windows("a", [0.5]), rows.GOLD)
-    with pytest.raises(WrongKindOfTable):
-        VersionedTable(spark, plain, LAYOUT).overwrite(frame())
-    with pytest.raises(WrongKindOfTable):
-        superseded_folders(spark, plain)
-    VersionedTable(spark, tmp_path / "versioned", LAYOUT).overwrite(frame())
+def test_nothing_is_written_where_readers_would_not_look(open_table, frame, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(WrongKindOfTable):
-        stream_table(spark, tmp_path / "versioned", LAYOUT)
+        open_table().append(frame())
 
 
 def test_gold_without_provenance_takes_it_from_its_files(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -16,19 +17,21 @@ from tailback.models import fitting
 from tailback.models.descent import NetworkSettings, Shards, fit_network
 from tailback.models.fitting import TrainingSet, TrainingSettings
 from tailback.models.forecasting import forecast
-from tailback.models.groves import GroveSizes, fit_forest
+from tailback.models.growing import bootstrap, fit_forest, fit_road_forests
 from tailback.models.network import recurrent_layers
 from tailback.models.regressors import BoostingSettings, with_clusters
 from tailback.models.store import RANDOM_FOREST, ROAD_FORESTS, ModelStore
 from tailback.models.trees import ForestSettings
 from tailback.operators.series import road_series
+from tailback.session import SHUFFLE_PARTITIONS, session_settings
 from tailback.sources.tables import Dataset, read_gold
 from tailback.streaming import retraining
 from tailback.streaming.runner import BACKLOG, run
-from tests import brute_force, rows
+from tests import rows
 from tests.comparing import assert_same_rows
-from tests.stopping import stop_at_commit
+from tests.stopping import stop_after_move
 
+ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # These tests are about bookkeeping, so the models are small. Accuracy is tested at full size.
 SMALL = TrainingSettings(
     networks=NetworkSettings(max_epochs=3),
@@ -68,8 +71,19 @@ def test_every_model_trains_and_forecasts_on_odd_rows(spark, odd_data, tmp_path)
     assert forecasts.list_models(spark, tmp_path).report["available_models"] == sorted(names)
     issued = forecasts.forecast_roads(spark, gold, tmp_path, names)
     counts = dict(issued.rows.groupBy("model").count().collect())
-    assert 0 < counts.pop(ROAD_FORESTS) < issued.report["scorable_roads"]
-    assert set(counts.values()) == {issued.report["scorable_roads"]}
+    assert sum(counts.values()) == issued.report["forecasts"]
+    scorable = counts.pop(ROAD_FORESTS) + issued.report["refused"]["not_trained"]
+    assert set(counts.values()) == {scorable}
+
+
+def test_a_road_that_is_new_since_training_is_served_or_refused(spark, gold, tmp_path):
+    names, models = [fitting.LINEAR, ROAD_FORESTS], tmp_path / "models"
+    training.fit_and_save(read_gold(spark, gold, ["other"]), models, names, SMALL)
+    asked = [rows.request("predict", r, model_name=name) for r in ("long", "other") for name in names]
+    requests = rows.deliver(tmp_path / "requests", asked, rows.REQUESTS)
+    answers = sorted(forecasts.serve_forecast_requests(spark, requests, gold, models).rows.collect())
+    assert [answer.status for answer in answers] == ["ok", "not_trained", "ok", "ok"]
+    assert all((None not in tuple(answer)) == (answer.status == "ok") for answer in answers)
 
 
 @pytest.mark.parametrize("name", fitting.ALL_MODELS[3:])
@@ -126,30 +140,55 @@ def test_a_network_stops_early_and_keeps_its_best_weights(spark, gold, data, tmp
 
 
 def test_shards_are_averaged_alike_in_one_step_or_as_a_tree(data):
-    shards, layers = Shards.of(data.examples, data.training_count, 5), recurrent_layers("GRU", 21)
+    shards, layers = Shards.of(data.examples, 5), recurrent_layers("GRU", 21)
     flat, tree = (fit_network(shards, layers, SMALL.networks, fan_in=n)[0] for n in (8, 2))
     assert tree.weights == pytest.approx(flat.weights, abs=1e-5)
 
 
-@pytest.mark.parametrize(
-    "sizes",
-    [GroveSizes(draws_per_grove=300), GroveSizes(examples_per_tree=100), GroveSizes(20, 100, 20)],
-    ids=["shared examples", "a shard per grove", "below a trunk"],
-)
-def test_a_forest_is_whole_however_its_growing_is_divided(data, sizes):
-    forest = fit_forest(data.training, data.training_count, SMALL.forest, sizes)
-    trees = brute_force.as_trees(forest.nodes.toArrow().to_pylist())
-    assert len(trees) == SMALL.forest.trees
-    tested = data.test.where("road_id = 'long'").collect()
-    errors = [brute_force.forest_output(trees, row.inputs) - row.target for row in tested]
-    assert np.abs(errors).mean() < 0.1
+def test_a_network_does_not_depend_on_the_size_of_the_cluster(spark, data):
+    def weights(partitions: int) -> list[float]:
+        cluster = {SHUFFLE_PARTITIONS: partitions, ARROW_BATCH: 10 * partitions}
+        dealt = data._replace(examples=data.examples.repartition(partitions))
+        settings = TrainingSettings(NetworkSettings(max_epochs=2, shard_examples=50))
+        with session_settings(spark, cluster):
+            return fitting.fit("GRU", dealt, settings).model.weights.tolist()
+
+    assert weights(4) == weights(16)
+
+
+@pytest.mark.parametrize("fit_trees", [fit_forest, fit_road_forests])
+def test_the_hand_over_to_tasks_changes_no_tree(data, fit_trees):
+    divided = replace(SMALL.forest, max_depth=6, task_examples=20)
+    in_one_task = replace(divided, task_examples=1000)
+    nodes = [fit_trees(data.training, each).nodes.toArrow() for each in (divided, in_one_task)]
+    assert len(nodes[0]) > 50 * divided.trees
+    assert_same_rows(*nodes)
+
+
+def test_every_tree_draws_from_all_examples(spark):
+    count, settings = 30_000, ForestSettings(trees=4, max_depth=1, task_examples=15_000)
+    examples = spark.range(count).selectExpr(
+        "'a' AS road_id",
+        "timestamp_seconds(id) AS target_ts",
+        "id + 1 AS example_no",
+        f"{count} AS training_count",
+        f"id / {count} AS target",
+        "array(target) AS inputs",
+    )
+    drawn = bootstrap(examples, settings).toPandas()
+    roots = fit_forest(examples, settings).nodes.where("node_no = 0").orderBy("tree_no").collect()
+    for root, (_, own) in zip(roots, drawn.groupby("tree_no"), strict=True):
+        tenths = np.histogram(own["target"], 10)[0] / (count / 10)
+        assert tenths == pytest.approx([1 - 1 / math.e] * 10, abs=0.04)
+        assert root.node_value == pytest.approx(np.average(own["target"], weights=own["draws"]))
+        assert root.threshold == 0.5
+    assert drawn["example_no"].nunique() / count == pytest.approx(1 - math.exp(-4), abs=0.01)
 
 
 def test_a_roads_forest_does_not_depend_on_other_roads(spark, gold, tmp_path):
-    divided = TrainingSettings(forest=SMALL.forest, groves=GroveSizes(100, 100))
     alone = rows.deliver(tmp_path / "gold", _waves("long", 306), rows.GOLD)
-    together = training.train_road_forests(spark, gold, tmp_path / "all", divided)
-    apart = training.train_road_forests(spark, alone, tmp_path / "one", divided)
+    together = training.train_road_forests(spark, gold, tmp_path / "all", SMALL)
+    apart = training.train_road_forests(spark, alone, tmp_path / "one", SMALL)
     assert_same_rows(together.rows.where("road_id = 'long'"), apart.rows)
     assert (together.report["roads_trained"], together.report["roads_too_short"]) == (2, 1)
     untrained = training.report_table(spark, tmp_path / "all", "untrained_roads").read()
@@ -196,8 +235,8 @@ def test_retraining_replaces_the_model_only_with_a_better_one(spark, tmp_path):
     rows.deliver(gold, _waves("a", 12), rows.GOLD)
     resume()
     rows.deliver(gold, more := _waves("a", 400, first_step=12), rows.GOLD)
-    # The third commit saves the model, after the candidate and the scaler; the log is yet to come.
-    with stop_at_commit(3, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+    # The model has been saved then, but the attempt not yet logged.
+    with stop_after_move("models/Linear/"), pytest.raises(StreamingQueryException, match="Stopped"):
         resume()
     resume()
     weights = ModelStore(spark, models).load(fitting.LINEAR).weights
@@ -207,3 +246,12 @@ def test_retraining_replaces_the_model_only_with_a_better_one(spark, tmp_path):
     assert [(a.new_rows, a.replaced) for a in attempts] == [(12, True), (400, True), (1, False)]
     assert attempts[1].candidate_rmse < attempts[1].saved_rmse
     assert (ModelStore(spark, models).load(fitting.LINEAR).weights == weights).all()
+
+
+def test_a_model_that_cannot_be_compared_is_kept(spark, gold, tmp_path):
+    models, other = tmp_path / "models", rows.deliver(tmp_path / "gold", _waves("new", 30), rows.GOLD)
+    training.fit_and_save(read_gold(spark, gold, ["other"]), models, [ROAD_FORESTS], SMALL)
+    progress = tmp_path / "progress"
+    run(retraining.start_retraining(spark, other, models, progress, BACKLOG, ROAD_FORESTS, SMALL))
+    (attempt,) = retraining.retraining_log(spark, models, ROAD_FORESTS).read().collect()
+    assert (attempt.compared_examples, attempt.replaced) == (0, False)
