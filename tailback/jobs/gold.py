@@ -136,7 +136,8 @@ def list_superseded(spark: SparkSession, table: str) -> JobResult:
     """List the folders of files that a table no longer reads, for a retention policy."""
     folder = Folder(spark, table)
     paths = [(f"{folder.path}/{SUPERSEDED}/{name}",) for name in folder.names(SUPERSEDED)]
-    return finished("list superseded", small_frame(spark, paths, "folder string"), folders=len(paths))
+    rows = small_frame(spark, paths, "folder string")
+    return finished("list superseded", rows, folders=len(paths))
 
 
 def unite_legacy_gold(spark: SparkSession, legacy: str, gold: str) -> JobResult:

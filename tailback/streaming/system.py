@@ -31,7 +31,8 @@ def start_polls(
 
     A folder gets each message exactly once, and Kafka at least once.
     """
-    replies = flow.read_replies(stream_table(spark, polls, schemas.FLOW_POLLS, pace.max_files), source)
+    logged = stream_table(spark, polls, schemas.FLOW_POLLS, pace.max_files)
+    replies = flow.read_replies(logged, source)
     counts = (F.count_if(F.expr(test)).alias(name) for name, test in flow.POLL_OUTCOMES.items())
     records = flow.as_records(replies.observe("polls", *counts))
     if raw.is_kafka(topic):

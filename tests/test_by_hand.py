@@ -172,7 +172,7 @@ CASES = {
         [("probe", START, 4, 1, 1, 1, 1, 1, 1, 61.5), (None, START, 1, 0, 0, 0, 1, 1, 0, None)],
     ),
     "flow_poll_health": (
-        {"flow_polls": [*(rows.poll(_FLOW, status) for status in (200, None, 503)), rows.poll("{}")]},
+        {"flow_polls": [*(rows.poll(_FLOW, code) for code in (200, None, 503)), rows.poll("{}")]},
         [("a", START, 4, 1, 1, 1, 1)],
     ),
     "unscorable_roads": (
@@ -222,4 +222,5 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", CASES)
 def test_query_gives_the_rows_worked_out_by_hand(results, name):
     columns = results[name].column_names
-    assert_same_rows(results[name], [dict(zip(columns, row, strict=True)) for row in CASES[name][1]])
+    expected = [dict(zip(columns, row, strict=True)) for row in CASES[name][1]]
+    assert_same_rows(results[name], expected)

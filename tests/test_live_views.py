@@ -178,7 +178,7 @@ def _message(road: str, time: datetime, index: float) -> dict:
 
 
 @pytest.mark.parametrize(
-    "start, make, layout, most_rows",
+    "start, make, layout, most",
     [
         (sessions.start_reporting_sessions, _reading, rows.READINGS, 2),
         (activity.start_sliding_averages, _reading, rows.READINGS, 10),
@@ -190,7 +190,7 @@ def _message(road: str, time: datetime, index: float) -> dict:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_batch_writes_only_what_it_brings(spark, odd_data, places, start, make, layout, most_rows):
+def test_a_batch_writes_only_what_it_brings(spark, odd_data, places, start, make, layout, most):
     source, target, progress = places
     second_input = {
         forecasts.start_live_forecasts: [odd_data],
@@ -208,7 +208,7 @@ def test_a_batch_writes_only_what_it_brings(spark, odd_data, places, start, make
     history = [make(str(road), time, time.day % 2) for road in range(50) for time in days]
     assert rows_written(history) >= len(days)
     news = [make("0", days[-1] + rows.STEP, 0.5), make("other", datetime(1970, 1, 1), 0.5)]
-    assert 1 <= rows_written(news) <= most_rows
+    assert 1 <= rows_written(news) <= most
 
 
 def test_update_feed(spark, odd_data, places, shuffled):

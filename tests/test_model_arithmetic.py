@@ -27,7 +27,7 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     return (bins + 0.5) / BINS, np.round(targets * LABEL_STEPS) / LABEL_STEPS
 
 
-def _grow(inputs: np.ndarray, targets: np.ndarray, trees: int, settings: ForestSettings) -> pa.Table:
+def _grow(inputs: np.ndarray, targets: np.ndarray, trees: int, shape: ForestSettings) -> pa.Table:
     """The first tree draws every row once, and the others draw at random."""
     draws = np.random.default_rng(0).poisson(1, (trees, len(targets))).astype(np.int32)
     draws[0] = 1
@@ -40,7 +40,7 @@ def _grow(inputs: np.ndarray, targets: np.ndarray, trees: int, settings: ForestS
         "label": np.round(targets[row] * LABEL_STEPS).astype(np.int32),
         "bins": list((inputs[row] * BINS).astype(np.int8)),
     }
-    return finish_nodes(pa.table(examples), [], settings)
+    return finish_nodes(pa.table(examples), [], shape)
 
 
 def _squares(targets: np.ndarray, goes_left: np.ndarray) -> float:

@@ -153,7 +153,8 @@ def test_the_whole_live_system_from_polls(spark, small_data):
             FROM ({FLOW_POLLS_TO_MESSAGES_SQL}))
         SELECT segment_id, time_bucket(INTERVAL 30 SECONDS, time) AS start, avg(congestion_index),
                avg(speed_current_kmph)
-        FROM timed WHERE start <= (SELECT max(time) FROM timed) - INTERVAL 90 SECONDS GROUP BY ALL"""
+        FROM timed WHERE start <= (SELECT max(time) FROM timed) - INTERVAL 90 SECONDS
+        GROUP BY ALL"""
     gold = [rows.window(*row.values()) for row in run_sql(sql, small_data).to_pylist()]
     expected = brute_force.SavedModels(small_data).dashboard(gold)
     assert any(row["confidence_score"] for row in expected)

@@ -79,9 +79,11 @@ def test_every_model_trains_and_forecasts_on_odd_rows(spark, odd_data, tmp_path)
 def test_a_road_that_is_new_since_training_is_served_or_refused(spark, gold, tmp_path):
     names, models = [fitting.LINEAR, ROAD_FORESTS], tmp_path / "models"
     training.fit_and_save(read_gold(spark, gold, ["other"]), models, names, SMALL)
-    asked = [rows.request("predict", r, model_name=name) for r in ("long", "other") for name in names]
+    roads = ("long", "other")
+    asked = [rows.request("predict", road, model_name=name) for road in roads for name in names]
     requests = rows.deliver(tmp_path / "requests", asked, rows.REQUESTS)
-    answers = sorted(forecasts.serve_forecast_requests(spark, requests, gold, models).rows.collect())
+    served = forecasts.serve_forecast_requests(spark, requests, gold, models)
+    answers = sorted(served.rows.collect())
     assert [answer.status for answer in answers] == ["ok", "not_trained", "ok", "ok"]
     assert all((None not in tuple(answer)) == (answer.status == "ok") for answer in answers)
 
@@ -249,9 +251,9 @@ def test_retraining_replaces_the_model_only_with_a_better_one(spark, tmp_path):
 
 
 def test_a_model_that_cannot_be_compared_is_kept(spark, gold, tmp_path):
-    models, other = tmp_path / "models", rows.deliver(tmp_path / "gold", _waves("new", 30), rows.GOLD)
+    models, progress = tmp_path / "models", tmp_path / "progress"
+    other = rows.deliver(tmp_path / "gold", _waves("new", 30), rows.GOLD)
     training.fit_and_save(read_gold(spark, gold, ["other"]), models, [ROAD_FORESTS], SMALL)
-    progress = tmp_path / "progress"
     run(retraining.start_retraining(spark, other, models, progress, BACKLOG, ROAD_FORESTS, SMALL))
     (attempt,) = retraining.retraining_log(spark, models, ROAD_FORESTS).read().collect()
     assert (attempt.compared_examples, attempt.replaced) == (0, False)
