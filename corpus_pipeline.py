@@ -7,12 +7,14 @@ folder and read again, so a lost executor costs at most a part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.llm import bpe, mixing, quality, queries, repeats, simhash
 from tailback.llm.scratch import Scratch, write_table
-from tailback.session import work_folder
+from tailback.session import build_session, work_folder
 
 
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
@@ -99,3 +101,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), output or work_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="a folder with the documents and labels")
+    parser.add_argument("--output", required=True, help="a new Parquet folder")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
