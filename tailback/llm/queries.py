@@ -127,3 +127,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_FOLDS))
     scored = toxicity.score(docs.select("doc_id", _held_out(*TOXICITY_FOLDS), "text"), model)
     return scored.drop("text")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        token_records,
+        quality_scores,
+        nearest_neighbours,
+        url_verdicts,
+        repeated_passages,
+        simhash_groups,
+        bpe_round_trip,
+        source_mix,
+        embedding_groups,
+        toxicity_scores,
+    )
+}

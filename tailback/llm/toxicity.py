@@ -140,13 +140,14 @@ def _find_hits(
     is_strong = strengths[term, misspelt] >= 0.5
     company = np.searchsorted(at[is_strong], high) - np.searchsorted(at[is_strong], low) - is_strong
     quoted, reported = _in_quotation(texts, row, words.start[at]), cues_before(REPORTING, at)
-    raised = context.addressed ** cues_before(ADDRESSING, high) * context.accompanied ** (company > 0)
+    addressed, accompanied = cues_before(ADDRESSING, high), company > 0
+    raised = context.addressed**addressed * context.accompanied**accompanied
     lowered = context.quoted**quoted * context.reported**reported
     return _Hits(row, term, misspelt, quoted, np.where(quoted | reported, lowered, raised))
 
 
 def _inputs(count: int, words: Words, hits: _Hits, strength: np.ndarray) -> np.ndarray:
-    """Per text: a constant, all evidence, the strongest hit and the length, as the model's inputs."""
+    """The model's inputs per text: a constant, all evidence, the strongest hit and the length."""
     evidence, strongest = strength * hits.factor, np.zeros(count)
     np.maximum.at(strongest, hits.row, evidence)
     total, length = np.bincount(hits.row, evidence, count), np.bincount(words.row, None, count)
@@ -177,7 +178,8 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, chance: float, min_odds: flo
 def _strengths(counts: np.ndarray, chance: float, settings: Training) -> np.ndarray:
     """From counts by term, exact or misspelt, and toxic or clean: how far above chance each is."""
     toxic, clean = np.moveaxis(np.maximum(counts, 0).astype(float), 2, 0)
-    is_term = _evidence(toxic[:, 0], clean[:, 0], chance, settings.min_odds) >= settings.min_evidence
+    evidence = _evidence(toxic[:, 0], clean[:, 0], chance, settings.min_odds)
+    is_term = evidence >= settings.min_evidence
     toxic[:, 1] += _MISSPELT_SHARE * toxic[:, 0]
     precision = (toxic + 2 * chance) / (toxic + clean + 2)
     return (np.maximum(precision - chance, 0) / (1 - chance)) ** 2 * is_term[:, None]

@@ -30,7 +30,8 @@ def by_counting(rows, length: int) -> list[tuple]:
             if counts[text[at : at + length]] > 1:
                 removed[at : at + length] = b"x" * length
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
-        result.append((doc_id, len(text), [run.span() for run in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        result.append((doc_id, len(text), spans, kept))
     return corpus.bag(result)
 
 
@@ -80,9 +81,9 @@ def test_chance_repeats_in_two_letters(spark, windows, batches, max_crowd):
 
 
 def test_a_line_and_a_passage_that_most_documents_share(spark):
-    line, passage = letters(1001, 150), letters(1002, 260)
+    shared = letters(1001, 150), letters(1002, 260)
     rows = [
-        (seed, letters(seed, 40, "xyz") + (line, passage)[seed % 2] + letters(2000 + seed, 40, "xyz"))
+        (seed, letters(seed, 40, "xyz") + shared[seed % 2] + letters(2000 + seed, 40, "xyz"))
         for seed in range(900)
     ]
     cut = repeats.remove_repeats(corpus.texts(spark, rows), batches=2, max_crowd=40)
@@ -91,7 +92,8 @@ def test_a_line_and_a_passage_that_most_documents_share(spark):
 
 def test_whole_characters_leave_valid_text(spark):
     spans = [(1, "aéb東c", [{"start": 2, "stop": 5}]), (2, None, None)]
-    docs = corpus.frame(spark, spans, "id int, text string, spans array<struct<start:int,stop:int>>")
+    layout = "id int, text string, spans array<struct<start: int, stop: int>>"
+    docs = corpus.frame(spark, spans, layout)
     cut = repeats.cut_spans(docs, whole_characters=True).orderBy("id")
     assert [(row.kept, row.n_removed) for row in cut.collect()] == [(b"ac", 6), (b"", 0)]
 

@@ -27,7 +27,9 @@ def plain_fingerprint(text: str | None) -> int:
 
 def by_all_pairs(rows, radius: int) -> list[tuple]:
     ids, prints = [row[0] for row in rows], [plain_fingerprint(row[1]) for row in rows]
-    groups = corpus.smallest_reachable(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= radius)
+    groups = corpus.smallest_reachable(
+        ids, lambda one, other: (prints[one] ^ prints[other]).bit_count() <= radius
+    )
     return corpus.bag(zip(ids, prints, groups))
 
 

@@ -32,8 +32,8 @@ AWKWARD = st.text(st.sampled_from("aest' \n\t.,!1-é\u00a0\u2003\u3000\u0085\u16
 
 
 def merging_by_rank(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return other.encode_ordinary
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])
@@ -69,7 +69,8 @@ def test_backtracking_equals_merging_with_random_vocabularies(seed):
 
 def test_a_huge_single_piece_takes_linear_time(encoders):
     encode, expected = encoders
-    for piece in ("a" * 50_001, "-" * 20_003, "".join(random.Random(0).choices("etaoin", k=50_000))):
+    jumble = "".join(random.Random(0).choices("etaoin", k=50_000))
+    for piece in ("a" * 50_001, "-" * 20_003, jumble):
         began = time.process_time()
         ids = encode(piece)
         assert time.process_time() - began < 5

@@ -39,7 +39,8 @@ def test_hosts_paths_and_rules(spark):
     judged = urls.judge_urls(corpus.with_clashes(corpus.frame(spark, rows, PAGES)), URL_RULES)
     found = judged.orderBy("page_id").collect()
     assert [row[1:4] for row in found] == [("", "", None)] * 2 + list(cases.values())
-    assert all((row.verdict == "block") == (row.rule in ("net/", "example.com/de/")) for row in found)
+    for row in found:
+        assert row.verdict == ("block" if row.rule in ("net/", "example.com/de/") else "allow")
     assert not any(word in plan_of(judged) for word in ("Python", "Arrow", "Pandas"))
 
 
