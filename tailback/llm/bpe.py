@@ -17,6 +17,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,20 @@ from pyspark.sql import functions as F
 from tailback.errors import InvalidSetting
 from tailback.llm.arrays import as_bytes, from_bytes, offsets_of
 from tailback.llm.frames import with_computed
-from tailback.llm.word_memo import BLOCK_BYTES, SPLIT_PATTERN, WordMemo, vocabulary_path
+from tailback.llm.word_memo import (
+    BLOCK_BYTES,
+    SPLIT_PATTERN,
+    WordMemo,
+    once_per_worker,
+    vocabulary_path,
+)
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 MAX_MEMO_PAIRS = 500_000
+# No UTF-8 text has this byte, so it can stand between the pieces.
+_BORDER = "\xff"
+_NO_TOKEN = -1
+_MATCHES_AT_ONCE = 100_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -41,33 +52,34 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 class Vocabulary(NamedTuple):
     """The encoder's tables. Tokens are Latin-1 text, one character per byte; an id is a rank."""
 
-    ids: dict[str, int]
-    # Finds every token that merging can produce, as its id and length.
     automaton: ahocorasick.Automaton
-    # The two tokens that merge into a token, and its longest proper prefix with that one's length.
+    # The two tokens that merge into a token.
     halves: dict[int, tuple[int, int]]
-    shorter: dict[int, tuple[int, int]]
+    # By id: the token's length, and the longest other token that it begins with.
+    sizes: list[int]
+    shorter: list[int]
 
     @classmethod
     def of(cls, ranks: Mapping[bytes, int]) -> Vocabulary:
         """Derive the tables from ranks that cover all bytes and put tokens after their parts."""
-        ids = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        if any(chr(byte) not in ids for byte in range(256)):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
             raise InvalidSetting("a byte-level vocabulary needs a token for each of the 256 bytes")
-        automaton, halves, shorter = ahocorasick.Automaton(), {}, {}
-        for token in sorted(ids, key=len):
-            if len(token) > 1:
-                parts = _last_parts(token, ids)
-                if len(parts) > 2:
-                    continue
-                if any(len(part) > 1 and ids[part] > ids[token] for part in parts):
-                    raise InvalidSetting(f"token {ids[token]} ranks before one of its parts")
-                halves[ids[token]] = (ids[parts[0]], ids[parts[1]])
+        ids = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        automaton, halves, count = ahocorasick.Automaton(), {}, max(ranks.values()) + 1
+        sizes, shorter = [0] * count, [_NO_TOKEN] * count
+        for token in sorted((token for token in ids if _BORDER not in token), key=len):
+            number, parts = ids[token], _last_parts(token, ids)
+            sizes[number] = len(token)
+            if len(parts) == 2:
+                if any(len(part) > 1 and ids[part] > number for part in parts):
+                    raise InvalidSetting(f"token {number} ranks before one of its parts")
+                halves[number] = (ids[parts[0]], ids[parts[1]])
                 prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
-                shorter[ids[token]] = automaton.get(next(filter(automaton.exists, prefixes)))
-            automaton.add_word(token, (ids[token], len(token)))
+                shorter[number] = ids[next(filter(automaton.exists, prefixes))]
+            # A token that no merges lead to counts only as a whole piece.
+            automaton.add_word(token if len(parts) <= 2 else f"{_BORDER}{token}{_BORDER}", number)
         automaton.make_automaton()
-        return cls(ids, automaton, halves, shorter)
+        return cls(automaton, halves, sizes, shorter)
 
 
 def _last_parts(token: str, ids: Mapping[str, int]) -> list[str]:
@@ -83,16 +95,16 @@ def _last_parts(token: str, ids: Mapping[str, int]) -> list[str]:
 
 
 class _Compatibility(dict):
-    """Whether two tokens may be neighbours, worked out when a pair is first looked up."""
+    """Whether two tokens, as ``left << 32 | right``, may be neighbours; worked out on demand."""
 
     def __init__(self, halves: Mapping[int, tuple[int, int]]):
         self._halves = halves
         self._merges = {pair: token for token, pair in halves.items()}
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
+    def __missing__(self, pair: int) -> bool:
         if len(self) >= MAX_MEMO_PAIRS:
             self.clear()
-        self[pair] = verdict = self._seam_holds(*pair)
+        self[pair] = verdict = self._seam_holds(*divmod(pair, 1 << 32))
         return verdict
 
     def _seam_holds(self, left: int, right: int) -> bool:
@@ -113,38 +125,46 @@ class Encoder:
     """Encodes each match of ``pattern`` on its own. Special tokens are ordinary text."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
-        self._ids, self._shorter = vocabulary.ids, vocabulary.shorter
-        self._matches = vocabulary.automaton.iter
+        self._vocabulary, self._split = vocabulary, regex.compile(pattern).findall
         self._compatible = _Compatibility(vocabulary.halves)
-        self._split = regex.compile(pattern).findall
+        self.token_sizes = np.array(vocabulary.sizes)
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``."""
-        ids = []
-        for piece in self._split(text):
-            piece = piece if piece.isascii() else piece.encode().decode("latin-1")
-            ids += [self._ids[piece]] if piece in self._ids else self._backtrack(piece)
+        longest, compatible = self._longest_tokens(text).data, self._compatible
+        sizes, shorter = self._vocabulary.sizes, self._vocabulary.shorter
+        ids, is_dead_end = [], bytearray(len(longest))
+        at, end, previous = 0, len(longest), _NO_TOKEN
+        while at < end:
+            token = longest[at]
+            if token == _NO_TOKEN:
+                at, previous = at + 1, _NO_TOKEN
+                continue
+            while is_dead_end[at + sizes[token]] or (
+                previous != _NO_TOKEN and not compatible[previous << 32 | token]
+            ):
+                while shorter[token] == _NO_TOKEN:
+                    is_dead_end[at] = True
+                    token = ids.pop()
+                    at -= sizes[token]
+                    previous = _NO_TOKEN if longest[at - 1] == _NO_TOKEN else ids[-1]
+                token = shorter[token]
+            ids.append(token)
+            at, previous = at + sizes[token], token
         return ids
 
-    def _backtrack(self, piece: str) -> list[int]:
-        # Matches arrive by their ends, so the last one from each start is the longest.
-        longest = {last + 1 - match[1]: match for last, match in self._matches(piece)}
-        compatible, shorter, end = self._compatible, self._shorter, len(piece)
-        tokens, starts, dead_ends = [], [], set()
-        at, (token, size) = 0, longest[0]
-        while True:
-            if at + size not in dead_ends and (not at or compatible[tokens[-1], token]):
-                tokens.append(token)
-                starts.append(at)
-                at += size
-                if at == end:
-                    return tokens
-                token, size = longest[at]
-                continue
-            while token not in shorter:
-                dead_ends.add(at)
-                token, at = tokens.pop(), starts.pop()
-            token, size = shorter[token]
+    def _longest_tokens(self, text: str) -> np.ndarray:
+        """The longest token from each byte of the pieces on; none at the borders around them."""
+        pieces = map(str.encode, ["", *self._split(text), ""])
+        data = _BORDER.encode("latin-1").join(pieces)
+        in_piece = np.frombuffer(data, np.uint8) != ord(_BORDER)
+        matches = self._vocabulary.automaton.iter(data.decode("latin-1"))
+        found, longest = itertools.chain.from_iterable(matches), np.full(len(data), _NO_TOKEN)
+        while len(some := np.fromiter(itertools.islice(found, 2 * _MATCHES_AT_ONCE), np.int64)):
+            last, token = some.reshape(-1, 2).T
+            size = self.token_sizes[token]
+            np.maximum.at(longest, last + in_piece[last] - size, size << 32 | token)
+        return longest.astype(np.int32)
 
 
 def _spellings(ranks: Mapping[bytes, int]) -> pa.Array:
@@ -181,15 +201,11 @@ def encode(
     Null and empty texts have no ids. Each row is encoded on its own, so repeated rows and null ids
     stay. Other columns are kept, but for those named like a new one.
     """
-    ranks = read_ranks(ranks_file)
-    # The size of these tables is that of the vocabulary, whatever the corpus.
-    tables = (tuple(Vocabulary.of(ranks)), _spellings(ranks))
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
 
-    def prepare():
-        vocabulary, spellings = shared.value
+    def build(vocabulary: tuple, spellings: pa.Array):
         encoder = Encoder(Vocabulary(*vocabulary), pattern)
-        memo = WordMemo(lambda words: list(map(encoder.encode, words)), pattern == SPLIT_PATTERN)
+        sizes = encoder.token_sizes if pattern == SPLIT_PATTERN else None
+        memo = WordMemo(lambda texts: map(encoder.encode, texts), sizes)
         decimals = pa.array([b" %d" % number for number in range(len(spellings))])
 
         def kernel(texts: pa.Array) -> list:
@@ -199,6 +215,9 @@ def encode(
 
         return kernel
 
+    ranks = read_ranks(ranks_file)
+    tables = (tuple(Vocabulary.of(ranks)), _spellings(ranks))
+    prepare = once_per_worker(docs.sparkSession, tables, build)
     audit = "n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema = f"ids array<int>, {audit}" if keep_ids else audit
     return with_computed(docs, ["text"], prepare, schema, BLOCK_BYTES)

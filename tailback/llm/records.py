@@ -22,22 +22,29 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tailback.errors import InvalidSetting, TailbackError
 from tailback.llm.arrays import as_bytes, from_bytes, offsets_of, portions, text_portions
 from tailback.llm.scratch import Scratch, write_table
-from tailback.llm.word_memo import BLOCK_BYTES, WordMemo, vocabulary_path, word_ends
+from tailback.llm.word_memo import (
+    BLOCK_BYTES,
+    WordMemo,
+    once_per_worker,
+    vocabulary_path,
+    word_ends,
+)
 from tailback.session import task_count
 from tailback.sources.files import Folder
 
@@ -93,12 +100,13 @@ def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
 
 
-def _splits_into_words(definition: str) -> bool:
-    """Whether a tokenizer treats a text as the row of its words, so that words can be memoised."""
+def _token_sizes(definition: str) -> np.ndarray | None:
+    """The bytes of each id, if the tokenizer treats a text as the row of its words' bytes."""
     parts = json.loads(definition)
-    splitter, added = parts.get("pre_tokenizer") or {}, parts.get("added_tokens") or []
+    model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
+    added = parts.get("added_tokens") or []
     data, offsets = as_bytes(pa.array([f"a{token['content']}" for token in added], pa.string()))
-    return (
+    splits_into_words = (
         not parts.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -106,12 +114,22 @@ def _splits_into_words(definition: str) -> bool:
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and len(word_ends(data, offsets)) == len(offsets)
     )
+    spells_bytes = (
+        model.get("type") == "BPE"
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    )
+    if not (splits_into_words and spells_bytes):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
-def _load_tokenizer(definition: Broadcast, by_word: bool, special_as_text: bool) -> WordMemo:
+def _load_tokenizer(definition: str, sizes: np.ndarray | None, special_as_text: bool) -> WordMemo:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition.value)
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
@@ -119,11 +137,11 @@ def _load_tokenizer(definition: Broadcast, by_word: bool, special_as_text: bool)
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordMemo(encode, by_word)
+    return WordMemo(encode, sizes)
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], location: str, load: partial, end_id: int
+    batches: Iterator[pa.RecordBatch], location: str, load: Callable[[], WordMemo], end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents to a new file, and give their index with shard-local starts."""
     blocks = (each[rows] for each in batches for rows in text_portions(each["text"], BLOCK_BYTES))
@@ -183,8 +201,8 @@ def write_records(
     if not (0 < shards <= MAX_SHARDS and 0 <= end_id < 1 << 31):
         raise InvalidSetting(f"need 1 to {MAX_SHARDS} shards and an end id from 0 to 2**31 - 1")
     definition = Path(vocabulary_path(tokenizer_file, DEFAULT_TOKENIZER)).read_text("utf-8")
-    shared = spark.sparkContext.broadcast(definition)
-    load = partial(_load_tokenizer, shared, _splits_into_words(definition), special_as_text)
+    tables = (definition, _token_sizes(definition), special_as_text)
+    load = once_per_worker(spark, tables, _load_tokenizer)
     write = partial(_write_shard, location=target.uri, load=load, end_id=end_id)
 
     order = ("doc_id", F.xxhash64("text"))

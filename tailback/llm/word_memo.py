@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from tailback.errors import InvalidSetting
-from tailback.llm.arrays import as_bytes, byte_set, from_bytes, text_portions
+from tailback.llm.arrays import as_bytes, byte_set, from_bytes, offsets_of, text_portions
 
 # The pattern by which byte-level vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 IDS = pa.list_(pa.int32())
 BLOCK_BYTES = 4 << 20
 MAX_MEMO_BYTES = 8 << 20
-# The text that is turned into Python objects at once.
-_CALL_BYTES = 128 << 10
+# New words are encoded this many bytes at a time, strung together in runs of this many words.
+_CALL_BYTES, _RUN_WORDS = 128 << 10, 500
+
+T = TypeVar("T")
+
 
 _ALPHANUMERIC = byte_set((string.ascii_letters + string.digits).encode())
 _MARKS = byte_set(b'.,;:!?")*#$%&')
@@ -33,6 +39,19 @@ def vocabulary_path(path: str | None, default_name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)
 
 
+def once_per_worker(spark: SparkSession, tables: tuple, build: Callable[..., T]) -> Callable[[], T]:
+    """Broadcast a vocabulary's ``tables``; a worker's tasks share what ``build`` makes of them."""
+    shared = spark.sparkContext.broadcast((tables, []))
+
+    def load() -> T:
+        own_tables, built = shared.value
+        if not built:
+            built.append(build(*own_tables))
+        return built[0]
+
+    return load
+
+
 def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where texts can be cut without changing the matches of :data:`SPLIT_PATTERN`.
 
@@ -53,23 +72,37 @@ class WordMemo:
     """Turns columns of texts into ids, calling ``encode`` only for words that are new to it.
 
     It remembers the first :data:`MAX_MEMO_BYTES` of distinct words, which hold the frequent ones.
-    Without ``by_word``, for encoders that split in another way, a whole text is one word.
+    That takes the ``token_sizes`` in bytes. Without them, as for an encoder that splits in another
+    way, texts are encoded whole.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence], by_word: bool = True):
-        self._encode, self._by_word = encode, by_word
+    def __init__(
+        self, encode: Callable[[list[str]], Iterable[list[int]]], token_sizes: np.ndarray | None
+    ):
+        self._encode, self._token_sizes = encode, token_sizes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if self._token_sizes is None:
+            return pa.array(list(self._encode(texts.fill_null("").to_pylist())), IDS)
         data, offsets = as_bytes(texts)
-        ends = word_ends(data, offsets) if self._by_word else np.unique(offsets)
-        known = len(self._words)
+        ends, known = word_ends(data, offsets), len(self._words)
         coded = pa.concat_arrays([self._words, from_bytes(data, ends)]).dictionary_encode()
-        fresh = coded.dictionary[known:].cast(pa.string())
-        calls = (fresh[rows].to_pylist() for rows in text_portions(fresh, _CALL_BYTES))
-        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(each), IDS) for each in calls)])
+        fresh = coded.dictionary[known:]
+        encoded = (self._encode_words(fresh[rows]) for rows in text_portions(fresh, _CALL_BYTES))
+        ids = pa.concat_arrays([self._ids, *encoded])
         kept = next(text_portions(coded.dictionary, MAX_MEMO_BYTES), slice(0))
         self._words, self._ids = coded.dictionary[kept], ids[kept]
         in_order = ids.take(coded.indices[known:])
         bounds = in_order.offsets.take(np.searchsorted(ends, offsets))
         return pa.ListArray.from_arrays(bounds, in_order.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are strung together wherever their seam is a word's end, and parted by size."""
+        data, offsets = as_bytes(words)
+        breaks = ~np.isin(offsets, word_ends(data, offsets[:0]))
+        breaks[::_RUN_WORDS] = True
+        runs = from_bytes(data, offsets[breaks]).cast(pa.string()).to_pylist()
+        ids = np.fromiter(itertools.chain.from_iterable(self._encode(runs)), np.int32)
+        bounds = np.searchsorted(offsets_of(self._token_sizes[ids]), offsets)
+        return pa.ListArray.from_arrays(bounds, ids)

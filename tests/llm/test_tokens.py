@@ -39,14 +39,14 @@ def merging_by_rank(ranks: dict[bytes, int]):
 @pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])
 def encoders(request):
     ranks = bpe.read_ranks(str(VOCABULARIES / f"{request.param}.tiktoken"))
-    return bpe.Encoder(bpe.Vocabulary.of(ranks)).encode, merging_by_rank(ranks)
+    return bpe.Encoder(bpe.Vocabulary.of(ranks)), merging_by_rank(ranks)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(AWKWARD, min_size=1, max_size=4))
 def test_memoised_words_give_the_ids_of_whole_texts(encoders, texts):
-    encode, expected = encoders
-    memo = WordMemo(lambda words: list(map(encode, words)))
+    encoder, expected = encoders
+    memo = WordMemo(lambda runs: map(encoder.encode, runs), encoder.token_sizes)
     for _ in range(2):
         assert memo(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
@@ -68,15 +68,20 @@ def test_backtracking_equals_merging_with_random_vocabularies(seed):
 
 
 def test_a_huge_single_piece_takes_linear_time(encoders):
-    encode, expected = encoders
+    encoder, expected = encoders
     jumble = "".join(random.Random(0).choices("etaoin", k=50_000))
     for piece in ("a" * 50_001, "-" * 20_003, jumble):
         began = time.process_time()
-        ids = encode(piece)
+        ids = encoder.encode(piece)
         assert time.process_time() - began < 5
         assert ids == expected(piece)
 
 
+def test_a_token_that_no_merges_lead_to_counts_only_as_a_whole_piece():
+    ranks, text = BYTES | {b"abc": 256}, "abc,abc,abcabc abc"
+    assert bpe.Encoder(bpe.Vocabulary.of(ranks)).encode(text) == merging_by_rank(ranks)(text)
+
+
 def test_unusable_vocabularies_are_refused():
     with pytest.raises(InvalidSetting, match="256 bytes"):
         bpe.Vocabulary.of({b"a": 0})
