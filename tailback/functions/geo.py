@@ -32,3 +32,15 @@ def within(one: Column, other: Column, metres: float) -> Column:
     """Whether two positions are at most ``metres`` apart by great-circle distance."""
     dx, dy, dz = (one[axis] - other[axis] for axis in AXES)
     return dx * dx + dy * dy + dz * dz <= chord(metres) ** 2
+
+
+def bounding_box(places: Column) -> Column:
+    """The aggregate of the ``low`` and the ``high`` corner of the box around some positions."""
+    low, high = (F.struct(*(end(places[a]).alias(a) for a in AXES)) for end in (F.min, F.max))
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def near_box(place: Column, box: Column, metres: float) -> Column:
+    """Whether any position in a :func:`bounding_box` could be :func:`within` reach of ``place``."""
+    nearest = (F.least(F.greatest(place[a], box["low"][a]), box["high"][a]).alias(a) for a in AXES)
+    return within(place, F.struct(*nearest), metres)

@@ -4,14 +4,15 @@ Space is cut into cubes so small that any two roads in one cube are neighbours.
 is then a single node, not a mesh of pairs, and links are sought only between nearby cubes.
 
 A crowded cube is divided into slices, and at first only one slice stands for it. That nearly always
-joins a crowd up. Only cubes that are still in different jams then compare all their slices.
+joins a crowd up. Only cubes that are still in different jams then compare their slices, and only
+the places that are within reach of the other cube's bounding box.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.errors import InvalidSetting
@@ -102,7 +103,9 @@ def _label_cubes(
         return label(_links(pairs, metres))
     first_links = materialize(_links(pairs, metres))
     undecided = _still_apart(pairs.where("last_slice + other_last_slice > 0"), label(first_links))
-    return label(first_links.unionByName(_links(_slice_by_slice(undecided, slices), metres)))
+    boxes = congested.groupBy(*_CUBE).agg(geo.bounding_box(F.col("place")).alias("box"))
+    boxed = undecided.join(boxes, _CUBE).join(_as_other(boxes), _OTHER_CUBE)
+    return label(first_links.unionByName(_links(_slice_by_slice(boxed, slices, metres), metres)))
 
 
 def _as_other(cubes: DataFrame) -> DataFrame:
@@ -142,12 +145,14 @@ def _still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.where("(jam = other_jam) IS NOT TRUE")
 
 
-def _slice_by_slice(pairs: DataFrame, slices: DataFrame) -> DataFrame:
-    """Each slice of a pair's first cube beside each of its second, spread over many tasks."""
-    return (
-        pairs.drop("places", "other_places")
-        .selectExpr("*", "explode(sequence(0L, last_slice)) AS slice")
-        .join(slices, [*_CUBE, "slice"])
-        .selectExpr("*", "explode(sequence(0L, other_last_slice)) AS other_slice")
-        .join(_as_other(slices), [*_OTHER_CUBE, "other_slice"])
-    )
+def _slice_by_slice(pairs: DataFrame, slices: DataFrame, metres: float) -> DataFrame:
+    """Each slice of a pair's first cube beside each of its second, as far as they face it."""
+
+    def facing(rows: DataFrame, own: str, own_slices: DataFrame, box: Column) -> DataFrame:
+        numbered = rows.selectExpr("*", f"explode(sequence(0L, {own}last_slice)) AS {own}slice")
+        sliced = numbered.join(own_slices, ["window_start", f"{own}cube", f"{own}slice"])
+        near = F.filter(f"{own}places", lambda place: geo.near_box(place, box, metres))
+        return sliced.withColumn(f"{own}places", near).where(f"size({own}places) > 0")
+
+    first = facing(pairs.drop("places", "other_places"), "", slices, F.col("other_box"))
+    return facing(first, "other_", _as_other(slices), F.col("box"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tailback.operators.series import EARLIER_DAYS, Carry, carry_over_days, with_day
 
-# Bounds the broadcast of hot keys. Any other key has under a thousandth of the rows and is
-# joined as it is.
-MAX_HOT_KEYS = 1000
+# Bounds the broadcast of hot keys. Any other key has under a 100,000th of the rows, which is less
+# than a task's share, and is joined as it is.
+MAX_HOT_KEYS = 100_000
 MAX_SALTS = 4096
 ROWS_PER_SALT = 200_000
 MAX_BROADCAST_ROWS = 100_000
