@@ -38,7 +38,10 @@ def by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Column
 
 
 def in_rotation(weights: Sequence[float]) -> Column:
-    """The ``weights`` over and over, for the sources in code point order with null last."""
+    """The ``weights`` over and over, for the sources in code point order with null last.
+
+    The sources, one row each, are ranked in one task.
+    """
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return F.lit([float(weight) for weight in weights])[place % len(weights)]
 
