@@ -1 +1 @@
-"""Reading and writing: Parquet folders, versioned tables and the raw topic."""
+"""Reading and writing: Parquet folders, tables of changes and the raw topic."""
