@@ -19,6 +19,8 @@ from tailback.llm.arrays import as_bytes, byte_set, from_bytes, offsets_of, owne
 
 # A term allows one edit for every so many of its letters, so short ones must match exactly.
 LETTERS_PER_EDIT = 5
+# A term that ends in this mark, which no word holds, is a stem and takes any ending.
+ANY_ENDING = "-"
 _WORDS_AT_ONCE = 4096
 
 _IN_WORDS = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
@@ -63,10 +65,13 @@ def _code_points(text: str) -> np.ndarray:
 class Lexicon:
     """A trie of distinct terms, each of which matches with up to ``max_edits`` edits.
 
-    An edit inserts, drops or changes a letter, or swaps two neighbours.
+    An edit inserts, drops or changes a letter, or swaps two neighbours. A stem, such as
+    ``blockhead-``, matches every word whose beginning matches it.
     """
 
     def __init__(self, terms: Sequence[str], max_edits: int = 1):
+        is_stem = [int(term.endswith(ANY_ENDING)) for term in terms]
+        terms = [term.removesuffix(ANY_ENDING) for term in terms]
         self._allowed = np.array([min(len(term) // LETTERS_PER_EDIT, max_edits) for term in terms])
         self._max_edits = int(self._allowed.max(initial=0))
         self._longest = max(map(len, terms), default=0) + self._max_edits
@@ -77,8 +82,8 @@ class Lexicon:
         parents = np.array([node_of[prefix[:-1]] for prefix in prefixes[1:]], np.int64)
         self._children = np.bincount(parents, minlength=len(prefixes))
         self._first_child = 1 + offsets_of(self._children)[:-1]
-        self._term = np.full(len(prefixes), -1)
-        self._term[[node_of[term] for term in terms]] = np.arange(len(terms))
+        self._whole_term, self._stem = ending_at = np.full((2, len(prefixes)), -1, np.int32)
+        ending_at[is_stem, [node_of[term] for term in terms]] = np.arange(len(terms))
 
         # Letter 0 is any that no term has. The last row of steps leads from nowhere to nowhere.
         last_letters = _code_points("".join(prefix[-1:] for prefix in prefixes))
@@ -91,13 +96,13 @@ class Lexicon:
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term, the earlier of equally near ones or -1, and the edits to it."""
         term, edits = np.full(len(words), -1), np.zeros(len(words), np.int64)
-        possible = np.flatnonzero(pc.utf8_length(words).to_numpy() <= self._longest)
-        for first in range(0, len(possible), _WORDS_AT_ONCE):
-            chosen = possible[first : first + _WORDS_AT_ONCE]
-            word, found, used = self._walk(words.take(chosen))
+        # No walk gets further into a word than this.
+        words = pc.utf8_slice_codeunits(words, 0, self._longest + 1)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            word, found, used = self._walk(words[first : first + _WORDS_AT_ONCE])
             order = np.lexsort((found, used))
             best = order[np.unique(word[order], return_index=True)[1]]
-            term[chosen[word[best]]], edits[chosen[word[best]]] = found[best], used[best]
+            term[first + word[best]], edits[first + word[best]] = found[best], used[best]
         return term, edits
 
     def _walk(self, words: pa.Array) -> tuple[np.ndarray, ...]:
@@ -112,11 +117,11 @@ class Lexicon:
             if edits:
                 place, node = self._edit(place, node, letters, at_end)
             place, node = self._read_on(place, node, letters)
-            done = np.flatnonzero(at_end[place])
-            done = done[self._term[node[done]] >= 0]
-            done = done[self._allowed[self._term[node[done]]] >= edits]
-            word = np.searchsorted(ends, place[done])
-            accepted.append((word, self._term[node[done]], np.full(len(done), edits)))
+            for term in (np.where(at_end[place], self._whole_term[node], -1), self._stem[node]):
+                done = np.flatnonzero(term >= 0)
+                done = done[self._allowed[term[done]] >= edits]
+                word = np.searchsorted(ends, place[done])
+                accepted.append((word, term[done], np.full(len(done), edits)))
         return tuple(map(np.concatenate, zip(*accepted)))
 
     def _read_on(self, place: np.ndarray, node: np.ndarray, letters: np.ndarray) -> tuple:

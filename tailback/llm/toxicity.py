@@ -1,10 +1,12 @@
 """Toxicity from a lexicon of abusive terms, their misspellings and the words around them.
 
-The lexicon is learnt from labelled documents, beside any terms that the caller lists. Each word
-that matches a term is a *hit*. Its strength is how reliably the term, or its misspellings, marked
-toxic documents. Its context raises that where someone is addressed or further hits are near, and
-lowers it in quotation marks or after words that report speech. A small logistic model turns a
-document's hits and length into a score.
+The lexicon is learnt from labelled documents, beside any terms that the caller lists. A term is a
+word, or a stem that pools the evidence of many inflected forms and so covers unseen ones too.
+
+Each word that matches a term is a *hit*. Its strength is how reliably the term, or its
+misspellings, marked toxic documents. Its context raises that where someone is addressed or further
+hits are near, and lowers it in quotation marks or after words that report speech. A small logistic
+model turns a document's hits and length into a score.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tailback.errors import InvalidSetting
 from tailback.llm.arrays import as_bytes, offsets_of, sigmoid, text_portions
 from tailback.llm.frames import labelled_sample, with_computed
-from tailback.llm.lexicon import Lexicon, Words, split_words
+from tailback.llm.lexicon import ANY_ENDING, Lexicon, Words, split_words
 from tailback.llm.scratch import Scratch
 from tailback.sources.files import Folder
 
@@ -52,6 +54,9 @@ _QUOTATION = regex.compile(
 _MISSPELT_SHARE = 0.1
 # A listed term counts as if it had been seen in this many toxic documents.
 _LISTED_DOCUMENTS = 100
+_SHORTEST_STEM, _LONGEST_STEM = 3, 10
+# A word with this many times the least evidence is rated on its own, even if its stem is a term.
+_AMPLE_EVIDENCE = 4
 # The logistic model before any example, by which one plain hit in a short text is toxic.
 _PRIOR_COEFFICIENTS = (-3.0, 5.0, 1.0, -0.2)
 
@@ -72,13 +77,15 @@ class Training:
     """How the model is fitted, on at most ``max_examples`` labelled documents.
 
     A word becomes one of at most ``max_terms`` terms if it multiplies the odds of a toxic document
-    by ``min_odds``, with a log-likelihood ratio against chance of ``min_evidence``.
+    by ``min_odds``, with a log-likelihood ratio against chance of ``min_evidence``. So does a stem
+    of which toxic documents hold at least ``min_forms`` different forms.
     """
 
     max_examples: int = 40_000
     max_terms: int = 5_000
     min_odds: float = 6.0
     min_evidence: float = 6.0
+    min_forms: int = 4
     max_edits: int = 1
     seed: int = 42
 
@@ -185,15 +192,43 @@ def _strengths(counts: np.ndarray, chance: float, settings: Training) -> np.ndar
     return (np.maximum(precision - chance, 0) / (1 - chance)) ** 2 * is_term[:, None]
 
 
+def _stems(vocabulary: DataFrame, min_forms: int) -> DataFrame:
+    """The beginnings that enough words of toxic examples share, with their words' summed counts."""
+    sizes = f"explode(sequence({_SHORTEST_STEM}, least(length(word), {_LONGEST_STEM})))"
+    forms = vocabulary.where(F.length("word") >= _SHORTEST_STEM).withColumn("size", F.expr(sizes))
+    families = forms.groupBy(F.expr(f"left(word, size) || '{ANY_ENDING}' AS word")).agg(
+        *(F.sum(name).alias(name) for name in ("toxic", "clean")),
+        F.expr("count_if(toxic > 0) AS forms"),
+    )
+    return families.where(F.col("forms") >= min_forms).drop("forms")
+
+
+def _without_overlaps(ranked: Sequence[tuple[str, float]], ample: float) -> list[str]:
+    """Of terms that share a word, the one with most evidence, and any word with ``ample`` of it.
+
+    Words come before stems, so that a word which is a term is matched as itself.
+    """
+    kept, beginnings = {}, set()
+    for term, evidence in ranked:
+        letters = term.removesuffix(ANY_ENDING)
+        stems = {letters[: size + 1] + ANY_ENDING for size in range(len(letters))}
+        overlaps = term in beginnings or not kept.keys().isdisjoint(stems)
+        if not overlaps or (term == letters and evidence >= ample):
+            kept[term] = term != letters
+            beginnings |= stems
+    return sorted(kept, key=kept.get)
+
+
 def _choose_terms(vocabulary: DataFrame, chance: float, settings: Training) -> list[str]:
     def weigh(_: pa.Array, toxic: pa.Array, clean: pa.Array) -> list:
         return [_evidence(toxic.to_numpy(), clean.to_numpy(), chance, settings.min_odds)]
 
-    seen = vocabulary.where("toxic > 1")
+    seen = vocabulary.unionByName(_stems(vocabulary, settings.min_forms)).where("toxic > 1")
     weighed = with_computed(seen, ["word", "toxic", "clean"], lambda: weigh, "evidence double")
     marked = weighed.where(F.col("evidence") >= settings.min_evidence)
-    best = marked.orderBy(F.desc("evidence"), "word").limit(settings.max_terms)
-    return [row.word for row in best.collect()]
+    ranked = marked.orderBy(F.desc("evidence"), F.length("word").desc(), "word")
+    best = ranked.select("word", "evidence").limit(settings.max_terms).collect()
+    return _without_overlaps(best, _AMPLE_EVIDENCE * settings.min_evidence)
 
 
 def _count_uses(vocabulary: DataFrame, terms: Sequence[str], max_edits: int) -> np.ndarray:
@@ -248,6 +283,16 @@ def _calibrate(sample: DataFrame, model: ToxicityModel, left_out: np.ndarray) ->
     return replace(model, coefficients=_fit_logistic(inputs, examples["label"].to_numpy()))
 
 
+def _as_terms(listed: Sequence[str]) -> list[str]:
+    """The distinct words and stems of a caller's list, spelt as they are in split texts."""
+    terms = (
+        word + ANY_ENDING * entry.endswith(ANY_ENDING)
+        for entry in " ".join(listed).split()
+        for word in split_words(pa.array([entry])).distinct.to_pylist()
+    )
+    return list(dict.fromkeys(terms))
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -257,10 +302,10 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``label`` 0 or 1) covers.
 
-    Only ``text`` is an input. Each word of ``listed_terms`` is a term even if no example has it.
-    With neither examples nor listed terms, nothing is toxic.
+    Only ``text`` is an input. Each word of ``listed_terms`` is a term even if no example has it,
+    and a stem if it ends in a hyphen. With neither examples nor listed terms, nothing is toxic.
     """
-    listed = split_words(pa.array([" ".join(listed_terms)])).distinct.to_pylist()
+    listed = _as_terms(listed_terms)
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = scratch.store(labelled_sample(docs, labels, settings.max_examples, settings.seed))
         uses = sample.mapInArrow(_count_words, "word string, toxic long, clean long")

@@ -11,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tailback.llm import quality, toxicity
+from tailback.llm import quality, queries, toxicity
 from tailback.llm.frames import labelled_sample
-from tailback.llm.lexicon import LETTERS_PER_EDIT, Lexicon, split_words
+from tailback.llm.lexicon import ANY_ENDING, LETTERS_PER_EDIT, Lexicon, split_words
 from tailback.session import session_settings
 from tests.llm import corpus
 
@@ -144,17 +144,24 @@ def edit_distance(one: str, other: str) -> int:
 
 @settings(max_examples=200, deadline=None)
 @given(
-    st.lists(st.text("aé", min_size=1, max_size=11), max_size=8, unique=True),
-    st.lists(st.text("aéé東", min_size=1, max_size=12), max_size=12),
+    st.lists(st.from_regex("[aé]{1,11}-?", fullmatch=True), max_size=8, unique=True),
+    st.lists(st.text("aéé東", min_size=1, max_size=16), max_size=12),
     st.integers(0, 2),
 )
 def test_the_automaton_finds_the_nearest_term(terms, words, max_edits):
+    spelt = [term.removesuffix(ANY_ENDING) for term in terms]
+
+    def distance(word: str, at: int) -> int:
+        sizes = [len(word)] if terms[at] == spelt[at] else range(len(word) + 1)
+        return min(edit_distance(word[:size], spelt[at]) for size in sizes)
+
     def nearest(word: str) -> tuple[int, int]:
-        distances = [(edit_distance(word, term), at) for at, term in enumerate(terms)]
-        allowed = [min(len(term) // LETTERS_PER_EDIT, max_edits) for term in terms]
+        distances = [(distance(word, at), at) for at in range(len(terms))]
+        allowed = [min(len(term) // LETTERS_PER_EDIT, max_edits) for term in spelt]
         return min((each for each in distances if each[0] <= allowed[each[1]]), default=(0, -1))
 
-    words += [term[1:] + "a" for term in terms] + [term[1::-1] + term[2:] for term in terms]
+    words += [term[1:] + "a" for term in spelt] + [term[1::-1] + term[2:] for term in spelt]
+    words += [term + "東" * 20 for term in spelt]
     found, edits = Lexicon(terms, max_edits).match(pa.array(words, pa.string()))
     assert list(zip(edits, found)) == list(map(nearest, words))
 
@@ -183,6 +190,25 @@ def test_misspellings_are_caught_and_quotation_is_not_abuse(spark, models):
 
 
 def test_listed_terms_need_no_examples(spark):
-    model = toxicity.train(*examples(spark, []), listed_terms=["Numbskull"])
-    rows = scored(spark, toxicity, model, ["you numskull", 'they wrote "numbskull"', "a skull"])
-    assert [row.predicted for row in rows] == [1, 0, 0]
+    model = toxicity.train(*examples(spark, []), listed_terms=["Numbskull", "dunder-"])
+    texts = ["you numskull", 'they wrote "numbskull"', "a skull", "Dunderheads!", "numbskullery"]
+    assert [row.predicted for row in scored(spark, toxicity, model, texts)] == [1, 0, 0, 1, 0]
+
+
+def test_a_stem_is_learnt_from_forms_that_each_occur_once(spark):
+    endings = ("", "s", "ed", "ing", "ish", "ery", "ness", "like")
+    rows = [(f"{corpus.prose(seed)} dolt{ending}", 1) for seed, ending in enumerate(endings)]
+    rows += [(f"{corpus.prose(seed)} dolphin", 0) for seed in range(100, 200)]
+    model = toxicity.train(*examples(spark, rows))
+    texts = [f"{corpus.prose(2000)} you {word}" for word in ("doltlings", "dolphins")]
+    unseen, harmless = scored(spark, toxicity, model, texts)
+    assert "dolt-" in unseen.terms and (unseen.predicted, harmless.predicted) == (1, 0)
+
+
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
+)
+def test_both_classes_are_found_among_a_datasets_held_out_labels(spark, medium_data, query, label):
+    judged = query(spark, medium_data).join(queries.read(spark, medium_data, "labels"), "doc_id")
+    flagged = dict(judged.where("held_out").groupBy(label).avg("predicted").collect())
+    assert flagged[1] >= 0.8 and flagged[0] <= 0.05
