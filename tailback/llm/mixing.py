@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tailback.errors import InvalidSetting
 from tailback.llm.frames import free_name
 from tailback.llm.scratch import Scratch
-from tailback.operators.joins import broadcast_if_small
+from tailback.operators.joins import look_up
 from tailback.session import materialize
 
 # The seeded order is searched by this many leading bits of the draws, in turn. So even with a
@@ -77,10 +77,16 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _DRAW_BITS[-1])
 
 
-def _with_plan(rows: DataFrame, plans: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the struct ``name``, which is their source's row of ``plans``."""
-    packed = broadcast_if_small(plans.select(F.struct("*").alias(name)))
-    return rows.join(packed, F.col("source").eqNullSafe(F.col(f"{name}.source")))
+def _with_plan(rows: DataFrame, draw: Column, plans: DataFrame, name: str = "plan") -> DataFrame:
+    """``rows`` with the struct ``name``, which is their source's row of ``plans``.
+
+    If the sources are too many to broadcast, a large one is spread over many tasks by ``draw``.
+    """
+    # Inside an array, the null source equals itself.
+    key = F.array("source").alias("key")
+    keyed = rows.select(key, draw.alias("draw"), F.struct("*").alias("own"))
+    found = look_up(keyed, plans.select(key, F.struct("*").alias(name)), ["key"], "draw")
+    return found.select("own.*", name)
 
 
 def _with_cuts(sizes: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFrame:
@@ -95,7 +101,7 @@ def _with_cuts(sizes: DataFrame, targets: DataFrame, scratch: Scratch) -> DataFr
     kept = [name for name in plans.columns if name not in ("missing", "cut")]
     open_bits = _DRAW_BITS[-1]
     for bits in _DRAW_BITS:
-        within = _with_plan(sizes, plans, "plan").where(f"draw >> {open_bits} = plan.cut")
+        within = _with_plan(sizes, F.col("draw"), plans).where(f"draw >> {open_bits} = plan.cut")
         open_bits = _DRAW_BITS[-1] - bits
         bins = within.groupBy("plan", F.expr(f"draw >> {open_bits} AS bin")).agg(
             F.sum("size").alias("words")
@@ -145,7 +151,7 @@ def plan_mix(
         "target": plan["target"],
         "copies": plan["epochs"] + (_draw(seed) < plan["cut"]).cast("int"),
     }
-    return _with_plan(docs, plans, name).withColumns(added).drop(name)
+    return _with_plan(docs, _draw(seed), plans, name).withColumns(added).drop(name)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
