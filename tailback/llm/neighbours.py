@@ -28,7 +28,10 @@ from tailback.operators.joins import broadcast_if_small
 from tailback.session import materialize
 
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 256
+# The whole index crosses the network once for each block, so blocks are large.
+BLOCK_QUERIES = 4096
+# Bounds the collision counts that a task holds.
+_QUERIES_AT_ONCE = 256
 # A window reaches this many radii to each side, which parts near from far vectors best.
 _HALF_WIDTH = 1.5
 _MIN_GROWTH, _MAX_GROWTH = 1.05, 8.0
@@ -182,12 +185,14 @@ def search_shard(
 def _search_pairs(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for arrays, block in zip(batch["arrays"], batch["queries"]):
-            ids, vectors = block.values.flatten()
             shard = Shard(*unpack(arrays.as_py()))
-            found, scores = zip(*search_shard(shard, ids.to_numpy(), as_matrix(vectors), search))
-            askers = np.repeat(ids.to_numpy(), list(map(len, found)))
-            columns = [askers, np.concatenate(found), np.concatenate(scores)]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+            for first in range(0, len(block), _QUERIES_AT_ONCE):
+                ids, vectors = block.values[first : first + _QUERIES_AT_ONCE].flatten()
+                ids = ids.to_numpy()
+                found, scores = zip(*search_shard(shard, ids, as_matrix(vectors), search))
+                askers = np.repeat(ids, list(map(len, found)))
+                columns = [askers, np.concatenate(found), np.concatenate(scores)]
+                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def nearest(
