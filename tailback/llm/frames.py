@@ -82,6 +82,12 @@ def split_crowded(
     return rows.join(crowded, key, "anti"), rows.join(crowded, key, "semi")
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has a ``label`` of 0 or 1, with the greatest of them."""
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """``draw``, ``text`` and ``label`` of at most ``max_examples`` documents, chosen by hash.
 
@@ -91,9 +97,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed:
     if max_examples < 1:
         raise InvalidSetting("max_examples must be positive")
     chosen = (
-        labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
+        known_labels(labels)
         .withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
         .orderBy("draw", "doc_id")
         .limit(max_examples)

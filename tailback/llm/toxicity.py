@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from tailback.errors import InvalidSetting
 from tailback.llm.arrays import as_bytes, offsets_of, sigmoid, text_portions
-from tailback.llm.frames import labelled_sample, with_computed
+from tailback.llm.frames import known_labels, labelled_sample, with_computed
 from tailback.llm.lexicon import ANY_ENDING, Lexicon, Words, split_words
 from tailback.llm.scratch import Scratch
+from tailback.llm.simhash import near_duplicate_groups
 from tailback.sources.files import Folder
 
 MODEL_FILE = "toxicity.json"
@@ -54,6 +55,8 @@ _QUOTATION = regex.compile(
 _MISSPELT_SHARE = 0.1
 # A listed term counts as if it had been seen in this many toxic documents.
 _LISTED_DOCUMENTS = 100
+# Texts whose fingerprints differ in at most this many bits are copies of each other.
+_COPY_RADIUS = 3
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
 # A word with this many times the least evidence is rated on its own, even if its stem is a term.
 _AMPLE_EVIDENCE = 4
@@ -74,15 +77,16 @@ class Context:
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted, on at most ``max_examples`` labelled documents.
+    """How the model is fitted, on at most ``max_examples`` labelled documents, copies aside.
 
-    A word becomes one of at most ``max_terms`` terms if it multiplies the odds of a toxic document
-    by ``min_odds``, with a log-likelihood ratio against chance of ``min_evidence``. So does a stem
-    of which toxic documents hold at least ``min_forms`` different forms.
+    A word becomes a term if it multiplies the odds of a toxic document by ``min_odds``, with a
+    log-likelihood ratio against chance of ``min_evidence``. So does a stem of which toxic documents
+    hold at least ``min_forms`` different forms. Every task holds the whole lexicon, so learning
+    more than ``max_terms`` terms is an error; none is ever dropped to fit.
     """
 
     max_examples: int = 40_000
-    max_terms: int = 5_000
+    max_terms: int = 100_000
     min_odds: float = 6.0
     min_evidence: float = 6.0
     min_forms: int = 4
@@ -161,6 +165,19 @@ def _inputs(count: int, words: Words, hits: _Hits, strength: np.ndarray) -> np.n
     return np.column_stack([np.ones(count), *np.log1p([total, strongest, length])])
 
 
+def _without_copies(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``label`` of one document per label in each group of near copies.
+
+    An insult added to a clean text makes a near copy of it, so the two labels are kept apart.
+    """
+    known = known_labels(labels)
+    labelled = docs.select("doc_id", "text").join(known, "doc_id", "semi")
+    texts = labelled.groupBy("doc_id").agg(F.max("text").alias("text"))
+    groups = near_duplicate_groups(texts, radius=_COPY_RADIUS).join(known, "doc_id")
+    firsts = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return firsts.select("doc_id", "label")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word of some examples, the toxic and the clean ones that hold it."""
     for batch in batches:
@@ -203,7 +220,9 @@ def _stems(vocabulary: DataFrame, min_forms: int) -> DataFrame:
     return families.where(F.col("forms") >= min_forms).drop("forms")
 
 
-def _without_overlaps(ranked: Sequence[tuple[str, float]], ample: float) -> list[str]:
+def _without_overlaps(
+    ranked: Iterable[tuple[str, float]], ample: float, max_terms: int
+) -> list[str]:
     """Of terms that share a word, the one with most evidence, and any word with ``ample`` of it.
 
     Words come before stems, so that a word which is a term is matched as itself.
@@ -216,19 +235,24 @@ def _without_overlaps(ranked: Sequence[tuple[str, float]], ample: float) -> list
         if not overlaps or (term == letters and evidence >= ample):
             kept[term] = term != letters
             beginnings |= stems
+        if len(kept) > max_terms:
+            raise InvalidSetting(f"the examples give more than {max_terms} terms; raise max_terms")
     return sorted(kept, key=kept.get)
 
 
-def _choose_terms(vocabulary: DataFrame, chance: float, settings: Training) -> list[str]:
+def _choose_terms(
+    vocabulary: DataFrame, chance: float, settings: Training, scratch: Scratch
+) -> list[str]:
     def weigh(_: pa.Array, toxic: pa.Array, clean: pa.Array) -> list:
         return [_evidence(toxic.to_numpy(), clean.to_numpy(), chance, settings.min_odds)]
 
     seen = vocabulary.unionByName(_stems(vocabulary, settings.min_forms)).where("toxic > 1")
     weighed = with_computed(seen, ["word", "toxic", "clean"], lambda: weigh, "evidence double")
-    marked = weighed.where(F.col("evidence") >= settings.min_evidence)
+    marked = scratch.store(weighed.where(F.col("evidence") >= settings.min_evidence))
     ranked = marked.orderBy(F.desc("evidence"), F.length("word").desc(), "word")
-    best = ranked.select("word", "evidence").limit(settings.max_terms).collect()
-    return _without_overlaps(best, _AMPLE_EVIDENCE * settings.min_evidence)
+    candidates = ranked.select("word", "evidence").toLocalIterator()
+    ample = _AMPLE_EVIDENCE * settings.min_evidence
+    return _without_overlaps(candidates, ample, settings.max_terms)
 
 
 def _count_uses(vocabulary: DataFrame, terms: Sequence[str], max_edits: int) -> np.ndarray:
@@ -304,17 +328,20 @@ def train(
 
     Only ``text`` is an input. Each word of ``listed_terms`` is a term even if no example has it,
     and a stem if it ends in a hyphen. With neither examples nor listed terms, nothing is toxic.
+    Copies and near copies with the same label are one example, before any sample is drawn.
     """
     listed = _as_terms(listed_terms)
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        sample = scratch.store(labelled_sample(docs, labels, settings.max_examples, settings.seed))
+        firsts = _without_copies(docs, labels)
+        sample = scratch.store(labelled_sample(docs, firsts, settings.max_examples, settings.seed))
         uses = sample.mapInArrow(_count_words, "word string, toxic long, clean long")
         sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
         vocabulary = scratch.store(uses.groupBy("word").agg(*sums))
         toxic, clean = (1 + (total or 0) for total in vocabulary.agg(*sums).first())
         chance = toxic / (toxic + clean)
 
-        terms = list(dict.fromkeys([*listed, *_choose_terms(vocabulary, chance, settings)]))
+        learnt = _choose_terms(vocabulary, chance, settings, scratch)
+        terms = list(dict.fromkeys([*listed, *learnt]))
         counts = _count_uses(vocabulary, terms, settings.max_edits)
         counts[: len(listed), 0, 0] += _LISTED_DOCUMENTS
         strengths = _strengths(counts, chance, settings).tolist()

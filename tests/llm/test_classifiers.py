@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tailback.errors import InvalidSetting
 from tailback.llm import quality, queries, toxicity
 from tailback.llm.frames import labelled_sample
 from tailback.llm.lexicon import ANY_ENDING, LETTERS_PER_EDIT, Lexicon, split_words
@@ -205,6 +206,24 @@ def test_a_stem_is_learnt_from_forms_that_each_occur_once(spark):
     assert "dolt-" in unseen.terms and (unseen.predicted, harmless.predicted) == (1, 0)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_abuse(spark):
+    chance = random.Random(0)
+    long_text = " ".join("".join(chance.choices("cfghjpqwxy", k=12)) for _ in range(6000))
+    copies = [(f"{long_text} dimwit {corpus.SYLLABLES[at % 12]}", 1) for at in range(120)]
+    rows = [*toxic_rows(range(800)), (long_text, 0)]
+    once = toxicity.train(*examples(spark, rows + copies[:1]))
+    copied = toxicity.train(*examples(spark, rows + copies))
+    assert set(INSULTS) <= set(copied.terms) and copied.terms == once.terms
+
+
+def test_a_lexicon_beyond_its_bound_is_refused_and_never_cut(spark, models):
+    labelled, terms = examples(spark, toxic_rows(range(800))), models[toxicity].terms
+    fitting, too_few = (toxicity.Training(max_terms=len(terms) - less) for less in (0, 1))
+    assert toxicity.train(*labelled, settings=fitting).terms == terms
+    with pytest.raises(InvalidSetting, match="max_terms"):
+        toxicity.train(*labelled, settings=too_few)
+
+
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
