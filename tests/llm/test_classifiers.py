@@ -224,6 +224,14 @@ def test_a_lexicon_beyond_its_bound_is_refused_and_never_cut(spark, models):
         toxicity.train(*labelled, settings=too_few)
 
 
+def test_a_text_that_fills_a_third_of_the_labels_does_not_change_the_model(spark):
+    rows = [*toxic_rows(range(800)), (f"{corpus.prose(5000, 3500)} oaf", 1)]
+    room_for_all = toxicity.Training(max_examples=len(rows))
+    once = toxicity.train(*examples(spark, rows), settings=room_for_all)
+    copied = toxicity.train(*examples(spark, rows + rows[-1:] * 400), settings=room_for_all)
+    assert set(INSULTS) <= set(copied.terms) and copied == once
+
+
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
