@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tailback.llm.arrays import as_bytes, byte_set, from_bytes, offsets_of, owners, ranges, runs_of
 
 # A term allows one edit for every so many of its letters, so short ones must match exactly.
-LETTERS_PER_EDIT = 5
+LETTERS_PER_EDIT = 4
 # A term that ends in this mark, which no word holds, is a stem and takes any ending.
 ANY_ENDING = "-"
 _WORDS_AT_ONCE = 4096
@@ -49,6 +49,11 @@ def split_words(texts: pa.Array) -> Words:
     inside[np.concatenate([narrow, narrow + 1, wide, wide + 1, wide + 2])] = False
     masks = np.setdiff1d(np.flatnonzero(_MASKS[data]), np.append(offsets, offsets - 1))
     inside[masks] = inside[masks - 1] & inside[masks + 1]
+    # Several in a row hide as many letters, but a row of exclamation marks ends a sentence.
+    masks = masks[data[masks] != ord("!")]
+    first, last = masks[np.diff(masks, prepend=-2) != 1], masks[np.diff(masks, append=-2) != 1]
+    enclosed = inside[first - 1] & inside[last + 1]
+    inside[ranges(first[enclosed], (last + 1 - first)[enclosed])] = True
 
     starts, stops = runs_of(inside[:-2], offsets)
     spelt = from_bytes(_UNDISGUISED[data[inside[:-2]]], offsets_of(stops - starts))
@@ -62,6 +67,12 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
 
 
+def _letter_pairs(letters: np.ndarray) -> np.ndarray:
+    """Each letter and the next as a set of bits, which different letters may share."""
+    bits = 1 << letters % 31
+    return bits[:-1] | bits[1:]
+
+
 class Lexicon:
     """A trie of distinct terms, each of which matches with up to ``max_edits`` edits.
 
@@ -93,6 +104,19 @@ class Lexicon:
         self._step = np.full((len(prefixes) + 1, len(alphabet) + 1), -1, np.int32)
         self._step[parents, 1 + letters] = np.arange(1, len(prefixes))
 
+        # By edits used and node, the fewest further letters with which a word can reach a term.
+        self._needed = np.full((self._max_edits + 1, len(prefixes)), self._longest + 2, np.int32)
+        # A term's last edit leaves one of its next two letters among the word's next two.
+        self._ahead = np.zeros(self._needed.shape, np.int32)
+        for term, allowed in zip(terms, self._allowed):
+            path = [node_of[term[:size]] for size in range(len(term), -1, -1)]
+            needed = np.arange(len(path)) - np.arange(allowed, -1, -1)[:, None]
+            usable = self._needed[: allowed + 1]
+            usable[:, path] = np.minimum(usable[:, path], needed)
+            pairs = _letter_pairs(self._letter[_code_points(term)])
+            self._ahead[allowed, path[2:]] |= pairs[::-1]
+            self._ahead[allowed, path[:2]] = self._ahead[:allowed, path] = -1
+
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's nearest term, the earlier of equally near ones or -1, and the edits to it."""
         term, edits = np.full(len(words), -1), np.zeros(len(words), np.int64)
@@ -112,10 +136,16 @@ class Lexicon:
         letters, at_end = self._letter.take(points, mode="clip"), points == ord(" ")
         ends = np.flatnonzero(at_end)[:-1]
         place, node = np.append(0, ends[:-1] + 1), np.zeros(len(ends), np.int32)
-        accepted = []
-        for edits in range(self._max_edits + 1):
+        left = np.repeat(ends, ends + 1 - place) - np.arange(ends[-1] + 1)
+        pairs, accepted = _letter_pairs(letters), []
+        for edits, (needed, ahead) in enumerate(zip(self._needed, self._ahead)):
             if edits:
-                place, node = self._edit(place, node, letters, at_end)
+                viable = np.flatnonzero(pairs[place] & ahead[node] != 0)
+                # The edit itself may make up for one missing letter.
+                viable = viable[left[place[viable]] + 1 >= needed[node[viable]]]
+                place, node = self._edit(place[viable], node[viable], letters, at_end)
+                viable = np.flatnonzero(left[place] >= needed[node])
+                place, node = place[viable], node[viable]
             place, node = self._read_on(place, node, letters)
             for term in (np.where(at_end[place], self._whole_term[node], -1), self._stem[node]):
                 done = np.flatnonzero(term >= 0)

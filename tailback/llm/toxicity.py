@@ -90,7 +90,7 @@ class Training:
     min_odds: float = 6.0
     min_evidence: float = 6.0
     min_forms: int = 4
-    max_edits: int = 1
+    max_edits: int = 2
     seed: int = 42
 
     def __post_init__(self):

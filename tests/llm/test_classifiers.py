@@ -232,6 +232,19 @@ def test_a_text_that_fills_a_third_of_the_labels_does_not_change_the_model(spark
     assert set(INSULTS) <= set(copied.terms) and copied == once
 
 
+def test_short_terms_allow_one_edit_and_long_ones_two(spark):
+    model = toxicity.train(*examples(spark, []), listed_terms=["scum", "disgusting", "oaf"])
+    caught, passed = ["sc*m", "skum", "scumm", "d**gusting", "dizgustng"], ["oak", "dizguztng"]
+    rows = scored(spark, toxicity, model, [f"you {word}" for word in caught + passed])
+    assert [(row.misspelt_hits, row.predicted) for row in rows] == [(1, 1)] * 5 + [(0, 0)] * 2
+
+
+def test_a_run_of_masks_joins_letters_only_inside_a_word():
+    words = split_words(pa.array(["d**m cla$$y **bold** oaf!!go x**", "**y a*", "*b"]))
+    found = words.distinct.take(words.number).to_pylist()
+    assert found == "d**m classy bold oaf go x y a b".split()
+
+
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
