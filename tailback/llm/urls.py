@@ -2,6 +2,8 @@
 
 Trust is personalised PageRank from trusted seeds along the links: good hosts link to good ones.
 Distrust is the same from blocked seeds against the links: a host that links to bad ones is suspect.
+PageRank splits a host's distrust among all that link to it, which would hide a large link farm.
+Exposure therefore follows the same links, weighed by their share of the linking host's own links.
 Everything here is a built-in DataFrame function.
 """
 
@@ -43,10 +45,12 @@ class Rule(NamedTuple):
 class Propagation:
     """How far scores spread, and where a host is blocked.
 
-    Scores are counted in seeds: each seed starts with 1, so a threshold means the same on a graph
-    of any size. That is PageRank but for a constant factor. A host is blocked if its distrust is at
-    least ``min_distrust`` and above its trust. The walk ends after ``max_steps`` links, or once a
-    step gives no host more than ``tolerance``.
+    Scores are counted in seeds: a whole seed starts with 1, so a threshold means the same on a
+    graph of any size. That is PageRank but for a constant factor. A host is blocked if its distrust
+    is above its trust, and its distrust or its exposure is at least ``min_distrust``. Its own
+    blocked share counts towards that threshold only if it is over half, since a rule for one path
+    is not meant for the others. The walk ends after ``max_steps`` links, or once a step gives no
+    host more than ``tolerance``.
     """
 
     damping: float = 0.85
@@ -102,28 +106,43 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def _transitions(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``share`` of a ``host``'s trust or distrust that goes to each ``neighbour``."""
-    both_ways = links.selectExpr(
-        "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, neighbour)",
+    """The ``share`` of a ``host``'s trust, distrust or exposure that reaches a ``neighbour``."""
+    ways = links.selectExpr(
+        "stack(3, 'trust', source, target, source, 'distrust', target, source, target, "
+        "'exposure', target, source, source) AS (kind, host, neighbour, owner)",
+        "xxhash64(source, target) AS link",
         "weight",
     )
-    totals = both_ways.groupBy("kind", "host").agg(F.sum("weight").alias("total"))
-    shares = salted_join(both_ways, totals, ["kind", "host"], "neighbour")
+    totals = ways.groupBy("kind", "owner").agg(F.sum("weight").alias("total"))
+    shares = salted_join(ways, totals, ["kind", "owner"], "link")
     return scratch.store(shares.selectExpr("kind", "host", "neighbour", "weight / total AS share"))
 
 
+def _with_shares(seeds: DataFrame) -> DataFrame:
+    share = "double(share)" if "share" in seeds.columns else "1D"
+    return seeds.selectExpr("host", "verdict", f"coalesce({share}, 1D) AS share")
+
+
+def _first_step(seeds: DataFrame) -> DataFrame:
+    known = _with_shares(seeds).where("host IS NOT NULL AND share > 0")
+    kinds = f"if(verdict = '{ALLOW}', array('trust'), array('distrust', 'exposure'))"
+    starts = known.where(F.col("verdict").isin(ALLOW, BLOCK)).selectExpr(
+        f"explode({kinds}) AS kind", "host", "share"
+    )
+    return starts.groupBy("kind", "host").agg(F.max("share").alias("mass"))
+
+
 def propagate(
     links: DataFrame, seeds: DataFrame, settings: Propagation = Propagation()
 ) -> DataFrame:
     """The ``trust``, ``distrust`` and ``verdict`` of each ``host`` that a seed reaches.
 
-    ``seeds`` has a ``host`` and its ``verdict``; ``links`` are those of :func:`host_links`.
+    ``seeds`` has a ``host``, a ``verdict`` and, unless that holds for the whole host, the ``share``
+    of it. ``links`` are those of :func:`host_links`.
     """
-    kind = f"if(verdict = '{ALLOW}', 'trust', 'distrust') AS kind"
-    known = seeds.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     with Scratch(links.sparkSession, "link-graph") as scratch:
         transitions = _transitions(scratch.store(links), scratch)
-        steps = [scratch.store(known.selectExpr(kind, "host", "1D AS mass").distinct())]
+        steps = [scratch.store(_first_step(seeds))]
         for _ in range(settings.max_steps):
             if steps[-1].where(F.col("mass") > settings.tolerance).isEmpty():
                 break
@@ -131,18 +150,25 @@ def propagate(
             arrived = moved.groupBy("kind", F.col("neighbour").alias("host"))
             mass = settings.damping * F.sum(F.col("mass") * F.col("share"))
             steps.append(scratch.store(arrived.agg(mass.alias("mass"))))
-        by_host = reduce(DataFrame.union, steps).groupBy("host")
-        scores = by_host.pivot("kind", ["trust", "distrust"]).sum("mass").fillna(0.0)
-        trust, distrust = F.col("trust"), F.col("distrust")
-        suspect = (distrust >= settings.min_distrust) & (distrust > trust)
-        return materialize(scores.withColumn("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)))
+        own = steps[0].withColumn("counted", F.col("mass") > 0.5)
+        linked = (step.withColumn("counted", F.lit(True)) for step in steps[1:])
+        by_host = reduce(DataFrame.union, linked, own).groupBy("host")
+
+        def total(condition: str) -> Column:
+            return F.expr(f"sum(if({condition}, mass, 0D))")
+
+        trust, distrust = total("kind = 'trust'"), total("kind = 'distrust'")
+        grounds = (total(f"counted AND kind = '{kind}'") for kind in ("distrust", "exposure"))
+        suspect = (F.greatest(*grounds) >= settings.min_distrust) & (distrust > trust)
+        verdict = F.when(suspect, BLOCK).otherwise(ALLOW).alias("verdict")
+        return materialize(by_host.agg(trust.alias("trust"), distrust.alias("distrust"), verdict))
 
 
 def _seeds_by_rule(ruled: DataFrame) -> DataFrame:
-    """The hosts of which the rules allow, or block, more than half the pages."""
-    verdict = F.col("rule.verdict")
-    most = (F.when(2 * F.count_if(verdict == each) > F.count("*"), each) for each in (ALLOW, BLOCK))
-    return ruled.groupBy("host").agg(F.coalesce(*most).alias("verdict"))
+    """The ``share`` of each host's pages that the rules allow, and the share that they block."""
+    shares = (f"'{each}', count_if(rule.verdict = '{each}') / count(*)" for each in (ALLOW, BLOCK))
+    hosts = ruled.groupBy("host").agg(F.expr(f"map({', '.join(shares)}) AS shares"))
+    return hosts.select("host", F.explode("shares").alias("verdict", "share"))
 
 
 def judge_urls(
@@ -154,9 +180,9 @@ def judge_urls(
     """Each ``page_id``'s ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     The longest fitting rule decides; of equally long ones, that with the longer host, and then a
-    blocking one. Any other page gets its host's verdict. The seeds are the hosts that the rules
-    mostly allow or block, and any further ``seeds`` (``host``, ``verdict``), such as a block list.
-    A host that no seed reaches is allowed.
+    blocking one. Any other page gets its host's verdict. Each host is a seed by the shares of its
+    pages that the rules allow and block. Any further ``seeds`` (``host``, ``verdict``), such as a
+    block list, count in full. A host that no seed reaches is allowed.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null HTML has no
     links. Every row gives a row, repeated ones too. Other columns are ignored.
@@ -165,7 +191,7 @@ def judge_urls(
     ruled = parsed.withColumn("rule", _fitting_rule(rules))
     all_seeds = _seeds_by_rule(ruled)
     if seeds is not None:
-        all_seeds = all_seeds.union(seeds.select("host", "verdict"))
+        all_seeds = all_seeds.union(_with_shares(seeds.select("host", "verdict")))
     hosts = propagate(host_links(pages), all_seeds, settings)
     return salted_join(ruled, hosts, ["host"], "page_id", "left").selectExpr(
         "page_id",

@@ -73,6 +73,30 @@ def test_distrust_runs_against_the_links_and_trust_along_them(spark):
     assert {row.host for row in blocked} == {"spam.net", "farm.test", "feeder.test", "listed.test"}
 
 
+def judged_by_url(spark, pages: dict[str, str]) -> dict:
+    rows = corpus.frame(spark, [(key, *page) for key, page in enumerate(pages.items())], PAGES)
+    return dict(zip(pages, urls.judge_urls(rows, URL_RULES).orderBy("page_id").collect()))
+
+
+def test_a_large_link_farm_is_blocked_but_not_a_stray_link(spark):
+    farm = {f"http://farm{at}.test/": linking("spam.net") for at in range(500)}
+    others = {
+        "http://spam.net/": "",
+        "http://feeder.test/": linking("farm0.test"),
+        "http://portal.test/": linking("spam.net", *(f"site{at}.test" for at in range(50))),
+    }
+    judged = judged_by_url(spark, farm | others)
+    assert [url for url, row in judged.items() if row.verdict == "allow"] == ["http://portal.test/"]
+
+
+def test_a_partly_blocked_host_is_a_seed_by_its_share(spark):
+    pages = {f"http://example.com/{part}/": "" for part in ("de", "en", "es", "fr")}
+    judged = judged_by_url(spark, pages | {"http://fan.test/": linking("example.com")})
+    own, fan = judged["http://example.com/en/"], judged["http://fan.test/"]
+    assert (own.distrust, fan.distrust) == pytest.approx((0.25, 0.85 * 0.25))
+    assert (own.verdict, fan.verdict) == ("allow", "block")
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     random, damping = np.random.default_rng(0), 0.2
     weights = random.integers(1, 5, (30, 30)) * (random.random((30, 30)) < 0.1)
