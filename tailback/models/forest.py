@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import ClassVar
@@ -21,7 +22,7 @@ from tailback.session import materialize
 FOREST_CONFIDENCE = 0.85
 # About 160 MB once linked. A tree of depth 20 has half as many nodes at most.
 MAX_BROADCAST_NODES = 4_200_000
-# A road's examples are scored in blocks of this many.
+# Rows meet the parts of a forest in blocks of about this many.
 SCORING_BLOCK = 20_000
 _PARTIAL_SUMS = "row_key long, total double, trees long, least double, most double"
 
@@ -71,8 +72,8 @@ class Forest:
         if widest >= steps * features:
             raise ModelMismatch(f"the forest reads input {widest} of only {steps * features}")
 
-    def parts(self) -> list[DataFrame]:
-        """The node table in groups of whole trees, each small enough to broadcast."""
+    def _in_parts(self) -> list[Column]:
+        """For each part, whether a node belongs to it."""
         groups, room = [], 0
         for tree in self._trees:
             if tree.size > self.max_broadcast_nodes:
@@ -82,7 +83,11 @@ class Forest:
                 room = self.max_broadcast_nodes
             groups[-1].append(tree.tree_no)
             room -= tree.size
-        return [self.nodes.where(F.col("tree_no").between(nos[0], nos[-1])) for nos in groups]
+        return [F.col("tree_no").between(nos[0], nos[-1]) for nos in groups]
+
+    def parts(self) -> list[DataFrame]:
+        """The node table in groups of whole trees, each small enough to broadcast."""
+        return [self.nodes.where(inside) for inside in self._in_parts()]
 
     @cached_property
     def _whole(self) -> SharedTrees:
@@ -99,12 +104,16 @@ class Forest:
         return reduce(DataFrame.unionByName, results)
 
     def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
-        """A forest too large for one broadcast is applied part by part."""
+        """A forest too large for one broadcast meets blocks of rows on the executors."""
         if len(self.parts()) == 1:
             return frame.withColumn(output, self._whole.leaf_sums() / self.tree_count)
 
         def partial_sums(keyed: DataFrame) -> DataFrame:
-            return self.over_parts(lambda shared: keyed.select("row_key", *shared.partial_sums()))
+            blocks = max(math.ceil(keyed.count() / SCORING_BLOCK), 1)
+            block = F.pmod(F.xxhash64("row_key"), F.lit(blocks)).alias("block")
+            part = F.coalesce(*(F.when(inside, no) for no, inside in enumerate(self._in_parts())))
+            rows = keyed.select(block, "row_key", "inputs")
+            return _sums_of_meetings(rows, self.nodes.withColumn("part", part))
 
         return _mean_over_parts(frame, partial_sums, output)
 
@@ -126,7 +135,6 @@ class SharedTrees:
 
     def __init__(self, part: DataFrame):
         linked = LinkedTrees.of(part.toArrow())
-        self._summary = _summary(linked)
         # Bare arrays, since an executor could not unpickle a class of this package.
         self._arrays = part.sparkSession.sparkContext.broadcast(tuple(linked))
 
@@ -138,11 +146,6 @@ class SharedTrees:
         """The sum over the trees of the leaf that each row's ``inputs`` reach."""
         return apply_to_inputs(lambda: self.in_task().leaf_sums)
 
-    def partial_sums(self) -> list[Column]:
-        """:meth:`leaf_sums` with the number of trees and the range of their values."""
-        summary = (F.lit(value).alias(name) for name, value in self._summary.items())
-        return [self.leaf_sums().alias("total"), *summary]
-
     def release(self) -> None:
         """Free the executors' copies, once every frame that used them has been checkpointed."""
         self._arrays.destroy()
@@ -155,6 +158,18 @@ def _score_block(rows: pa.Table, nodes: pa.Table) -> pa.Table:
     return pa.table(sums | summary)
 
 
+def _sums_of_meetings(rows: DataFrame, nodes: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
+    """Score each ``block`` of rows with each ``part`` of nodes that agrees in ``shared``."""
+    blocks, parts = rows.select(*shared, "block"), nodes.select(*shared, "part")
+    meetings = materialize(blocks.distinct().join(parts.distinct(), list(shared) or None))
+    rows, nodes = (
+        side.join(meetings, keys).withColumn("meeting", F.struct(*meetings.columns))
+        for side, keys in ((rows, blocks.columns), (nodes, parts.columns))
+    )
+    met = rows.groupBy("meeting").cogroup(nodes.groupBy("meeting"))
+    return met.applyInArrow(_score_block, _PARTIAL_SUMS)
+
+
 @dataclass(frozen=True, eq=False)
 class RoadForests:
     """A forest per road, in parts of whole trees. They grow with the roads and are joined."""
@@ -178,14 +193,7 @@ class RoadForests:
 
         def partial_sums(keyed: DataFrame) -> DataFrame:
             rows = keyed.selectExpr("road_id", f"{block} AS block", "row_key", "inputs")
-            blocks, parts = rows.select("road_id", "block"), self.nodes.select("road_id", "part")
-            meetings = materialize(blocks.distinct().join(parts.distinct(), "road_id"))
-            rows, nodes = (
-                side.join(meetings, keys).withColumn("meeting", F.struct(*meetings.columns))
-                for side, keys in ((rows, blocks.columns), (self.nodes, parts.columns))
-            )
-            met = rows.groupBy("meeting").cogroup(nodes.groupBy("meeting"))
-            return met.applyInArrow(_score_block, _PARTIAL_SUMS)
+            return _sums_of_meetings(rows, self.nodes, ["road_id"])
 
         return _mean_over_parts(frame, partial_sums, output)
 

@@ -173,6 +173,19 @@ def test_a_forest_too_large_for_one_broadcast_is_scored_in_parts(
     assert_same_rows(recursive.recursive_forecast(series, forecaster, steps=3), three_steps)
 
 
+def test_a_forest_in_parts_never_passes_through_one_process(spark, odd_data, monkeypatch):
+    ((_, whole, _),) = ExportedModels(spark, odd_data).forecasters(["Random_Forest"])
+    inputs = "transform(sequence(0, 125), at -> pmod(hash(id, at), 100) / 100D) AS inputs"
+    frame = spark.range(30).selectExpr("id", inputs)
+    expected = dict(whole.score(frame).select("id", "predicted").collect())
+
+    monkeypatch.setattr("tailback.models.forest.SCORING_BLOCK", 10)
+    monkeypatch.setattr(type(frame), "toArrow", lambda _: pytest.fail("nodes were collected"))
+    forest = Forest(whole.nodes, max_broadcast_nodes=whole.nodes.count() // 2)
+    assert dict(forest.score(frame).select("id", "predicted").collect()) == pytest.approx(expected)
+    assert forest.score(frame.limit(0)).collect() == []
+
+
 def test_a_model_of_another_framework_gets_steps_of_features(spark, odd_data, series, scorable):
     def load():
         return lambda steps: steps[:, -1, 1]
