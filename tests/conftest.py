@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Beyond this many, Spark forgets skipped stages at once, and some tests look theirs up.
+        "spark.ui.retainedStages": "100000",
         # No result may depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
