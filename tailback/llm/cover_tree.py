@@ -106,14 +106,32 @@ def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one * other).sum(axis=1) / np.sqrt((one**2).sum(axis=1) * (other**2).sum(axis=1))
 
 
+def _within_reach(
+    one: _Side, rows: np.ndarray, other: _Side, columns: np.ndarray, distance: float
+) -> np.ndarray:
+    """Which pairs of nodes have their centres no further apart than ``distance`` and both radii.
+
+    The bound is squared and multiplied out, so that one product of matrices tests all the pairs.
+    """
+    near, far = one.tree.radius[rows] + distance, other.tree.radius[columns]
+    left = [one.units[one.tree.first[rows]], near, near**2 / 2, np.ones(len(rows))]
+    right = [other.units[other.tree.first[columns]], far, np.ones(len(columns)), far**2 / 2]
+    return np.column_stack(left) @ np.column_stack(right).T >= 1
+
+
 def _descend(
     one: _Side, rows: np.ndarray, other: _Side, columns: np.ndarray, asked: np.ndarray, least: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Settle the ``asked`` pairs of the nodes ``rows`` and ``columns``; give the linked centres."""
+    distance = link_distance(least)
+    asked = asked & _within_reach(one, rows, other, columns, distance + 2 * SLACK)
+    near_rows, near_columns = asked.any(axis=1), asked.any(axis=0)
+    rows, columns, asked = rows[near_rows], columns[near_columns], asked[near_rows][:, near_columns]
+
     centres, other_centres = one.tree.first[rows], other.tree.first[columns]
     gap = np.sqrt(np.maximum(2 - 2 * (one.units[centres] @ other.units[other_centres].T), 0))
     radius, other_radius = one.tree.radius[rows, None], other.tree.radius[columns]
-    reach, distance = radius + other_radius + SLACK, link_distance(least)
+    reach = radius + other_radius + SLACK
     asked = asked & (gap <= distance + reach)
     linked = asked & (gap <= distance - reach)
     asked &= ~linked
@@ -141,11 +159,14 @@ def _open_rows(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     needed = np.flatnonzero(asked.any(axis=1))
     children, parents = one.children_of(rows[needed])
+    # Narrow nodes share tiles, since a single wide one keeps most of a tile's columns within reach.
+    by_width = np.argsort(one.tree.radius[children], kind="stable")
+    children, parents = children[by_width], parents[by_width]
     for start in range(0, len(children), _TILE):
         tile = asked[needed[parents[start : start + _TILE]]]
         used = tile.any(axis=0)
         nodes = children[start : start + _TILE]
-        yield from _descend(one, nodes, other, columns[used], tile[:, used], least)
+        yield from _descend(one, nodes, other, columns[used], tile.compress(used, axis=1), least)
 
 
 def traverse(one: CoverTree, other: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 Spark grows the top of the tree. It splits cells around pivots until each fits a task, and takes the
 pairs of cells down with them: a pair is dropped if the covering radii keep all its points apart,
-and settled if they keep them all close. Each remaining pair is one task, which traverses the two
+and settled if they keep them all close. For each remaining pair, a task traverses the two
 cells' cover trees (see :mod:`tailback.llm.cover_tree`). Links are counted, never listed.
 
 The bounds prune well where vectors are clustered. On vectors spread evenly over many dimensions
@@ -11,6 +11,7 @@ nothing exact can prune, and the work is quadratic, though spread over all tasks
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -27,10 +28,11 @@ from tailback.llm.cover_tree import SLACK, CoverTree, link_distance
 from tailback.llm.scratch import Scratch
 from tailback.llm.vectors import as_matrix, unit_rows, usable
 from tailback.operators.joins import salted_join
-from tailback.session import materialize
+from tailback.session import materialize, task_count
 
 CELL_VECTORS = 8192
 MAX_PIVOTS = 64
+TREES_PER_BLOCK = 8
 # Decides between pivots that are equally near, so that copies of one vector can be split too.
 _JITTER = 1e-12 / 2**64
 _MEMBERS = "node long, vector array<double>, cell string, distance double, centre array<double>"
@@ -101,16 +103,26 @@ def _whole_links(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return between.unionByName(within.drop("cell"))
 
 
-def _grow_tree(members: pa.Table) -> pa.Table:
+def _grow_tree(members: pa.Table, pairs: pa.Table) -> pa.Table:
+    """A cell's tree, with the ``partners``: the cells whose trees it is to meet."""
     members = members.sort_by("node")
     tree = cover_tree.build(members["node"].to_numpy(), as_matrix(members["vector"]))
-    return members.select(["cell"])[:1].append_column("tree", [[pack(tree)]])
+    # Most embeddings come in single precision, which then holds them exactly in half the space.
+    if np.array_equal(narrow := tree.vectors.astype(np.float32), tree.vectors):
+        tree = tree._replace(vectors=narrow)
+    partners = pa.array([pairs["other"].to_pylist()], pa.list_(pa.string()))
+    return pa.table({"cell": members["cell"][:1], "partners": partners, "tree": [pack(tree)]})
+
+
+def _unpack_tree(packed: pa.Scalar) -> CoverTree:
+    tree = CoverTree(*unpack(packed.as_py()))
+    return tree._replace(vectors=tree.vectors.astype(np.float64))
 
 
 def _traverse(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for is_self, *trees in zip(batch["is_self"], batch["one_tree"], batch["other_tree"]):
-            one, other = (CoverTree(*unpack(tree.as_py())) for tree in trees)
+            one, other = map(_unpack_tree, trees)
             links, root = cover_tree.traverse(one, other, threshold)
             nodes = np.concatenate([one.ids, other.ids])
             linked = links > is_self.as_py()
@@ -121,15 +133,22 @@ def _traverse(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[p
             yield found.filter(linked)
 
 
-def _tree_links(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    cells = members.select("node", "vector", "cell").groupBy("cell")
-    trees = materialize(cells.applyInArrow(_grow_tree, "cell string, tree binary"))
-    # Each tree goes straight to the pairs that need it, and the pairs are spread evenly.
-    with_one, with_other = (
-        pairs.hint("shuffle_hash").join(trees.toDF(end, f"{end}_tree"), end)
-        for end in ("one", "other")
+def _tree_links(members: DataFrame, pairs: DataFrame, cells: int, threshold: float) -> DataFrame:
+    """Each tree is stored once, in a block, and a task reads two blocks where they lie.
+
+    Shuffling the trees to their pairs would take disk with the square of the number of cells.
+    """
+    tasks = task_count(members.sparkSession)
+    blocks = max(math.ceil(cells / TREES_PER_BLOCK), min(cells, math.isqrt(4 * tasks)), 1)
+    own, asked = (
+        side.repartition(max(cells, tasks), "cell").groupBy("cell")
+        for side in (members.select("node", "vector", "cell"), pairs.toDF("cell", "other"))
     )
-    met = with_one.join(with_other.hint("merge"), ["one", "other"])
+    layout = "cell string, partners array<string>, tree binary"
+    trees = materialize(own.cogroup(asked).applyInArrow(_grow_tree, layout)).coalesce(blocks)
+    ones = trees.selectExpr("cell AS one", "partners", "tree AS one_tree")
+    others = trees.selectExpr("cell AS other", "tree AS other_tree")
+    met = ones.hint("shuffle_replicate_nl").join(others, F.expr("array_contains(partners, other)"))
     return met.selectExpr("one = other AS is_self", "one_tree", "other_tree").mapInArrow(
         partial(_traverse, threshold=threshold), "node long, links long, root long"
     )
@@ -161,7 +180,7 @@ def _links(
         pairs = judged.where("NOT whole").selectExpr("one.cell AS one", "other.cell AS other")
         still_open = pairs.selectExpr("explode(array(one, other)) AS cell").distinct()
         cells = scratch.store(cells.join(still_open, "cell", "semi").drop("parent"))
-    yield _tree_links(members.join(cells, "cell", "semi"), pairs, threshold)
+    yield _tree_links(members.join(cells, "cell", "semi"), pairs, cells.count(), threshold)
 
 
 def near_duplicate_vectors(

@@ -29,14 +29,19 @@ def _settled(spark: SparkSession):
     return context
 
 
-def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that all stages of ``action`` write to shuffles."""
+def stages_run_by(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's records of the stages of ``action``."""
     first = _settled(spark).dagScheduler().nextJobId()
     action()
     context, tracker = _settled(spark), spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
     stages = {stage for job in jobs if job for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+    return [context.statusStore().lastStageAttempt(no) for no in stages]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all stages of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_run_by(spark, action))
 
 
 def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
