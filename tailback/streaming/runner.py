@@ -28,12 +28,16 @@ _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+_SAVE_CHANGES = f"{_ROCKSDB}.changelogCheckpointing.enabled"
 # State grows with the roads. RocksDB keeps it off the heap and saves only each batch's changes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _SAVE_CHANGES: "true",
+    # Counting the state's rows costs a look-up before every write and removal.
+    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 1
 _STARTING = threading.Lock()
@@ -58,12 +62,16 @@ EVERY_WINDOW = Pace(seconds=WINDOW_SECONDS)
 EVERY_MINUTE = Pace(seconds=60)
 
 
-def _defaults(spark: SparkSession, progress: str) -> dict[str, str]:
+def _defaults(spark: SparkSession, progress: str, pace: Pace) -> dict[str, str]:
     """The settings that suit a stream here, as far as the user has not chosen others."""
     # State is never re-partitioned, so its number of partitions follows the cluster from the start.
     defaults = {SHUFFLE_PARTITIONS: str(task_count(spark))}
     if not is_single_machine(spark):
         defaults |= STATE_ON_DISK
+    if pace.seconds is None:
+        # A short run ends before Spark folds the saved changes into a snapshot, so every later run
+        # would first replay the changes of all runs before it. It saves RocksDB's files instead.
+        defaults[_SAVE_CHANGES] = "false"
     if Folder(spark, progress).is_local:
         # A local rename is atomic as it is; Spark's usual way starts several processes for each.
         defaults[_FILE_MANAGER] = _PLAIN_RENAMES
@@ -83,8 +91,9 @@ def _start(
     else:
         writer = writer.trigger(processingTime=f"{int(pace.seconds * 1000)} milliseconds")
     # A stream copies the session's settings as it starts, so no two may start at once.
-    with _STARTING, session_settings(spark, _defaults(spark, progress) | dict(settings or {})):
-        return writer.option("checkpointLocation", str(progress)).start()
+    with _STARTING:
+        with session_settings(spark, _defaults(spark, progress, pace) | dict(settings or {})):
+            return writer.option("checkpointLocation", str(progress)).start()
 
 
 @dataclass(frozen=True)

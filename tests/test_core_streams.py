@@ -64,6 +64,16 @@ def test_gold_closes_windows_by_the_watermark_across_restarts(spark, places, log
     assert any(f"'rows': 1, 'sample': '[{{a, {at(1)}" in line for line in logged.messages)
 
 
+def test_a_resumed_stream_has_no_history_of_changes_to_replay(spark, places, monkeypatch):
+    _, silver, gold, progress = places
+    monkeypatch.setattr("tailback.streaming.runner.is_single_machine", lambda _: False)
+    for step in (0, 1, 9):
+        rows.deliver(silver, [rows.reading("a", at(step))], rows.READINGS)
+        run(medallion.start_gold(spark, silver, gold, progress, BACKLOG))
+    assert _closed(spark, gold) == [(at(0), 0.5), (at(1), 0.5)]
+    assert list(progress.rglob("*.zip")) and not list(progress.rglob("*.changelog"))
+
+
 def test_the_audit_finds_the_readings_that_the_streams_dropped(spark, places):
     topic, silver, gold, _ = places
     for delivery in ([(0, 0.25), (9, 0.5)], [(0.5, 0.75)]):
