@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from types import ModuleType
 from typing import Protocol
 
@@ -18,7 +18,10 @@ Predict = Callable[[np.ndarray], np.ndarray]
 
 
 class Model(Protocol):
-    """Anything that can score the ``inputs`` array of a frame."""
+    """Anything that can score the ``inputs`` array of a frame.
+
+    A model that is a matrix function may also offer it as ``loader``, for :func:`score_together`.
+    """
 
     # The confidence that its forecasts claim; None derives it from the road's recent steadiness.
     confidence: float | None
@@ -47,6 +50,32 @@ def apply_to_inputs(load: Callable[[], Predict]) -> Column:
     return predict_batches("inputs")
 
 
+def score_together(frame: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's output as the column that it is listed under.
+
+    Matrix functions share one call. Spark would otherwise start a Python process for each of them
+    in every task, and send each its own copy of the inputs.
+    """
+    loaders = {name: getattr(model, "loader", None) for name, model in models.items()}
+    loaders = {name: load for name, load in loaders.items() if load}
+
+    def predict_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        functions = [load() for load in loaders.values()]
+        for inputs in map(as_matrix, batches):
+            outputs = [pa.array(np.ravel(predict(inputs)), pa.float64()) for predict in functions]
+            yield pa.StructArray.from_arrays(outputs, list(loaders))
+
+    if len(loaders) > 1:
+        function = F.arrow_udf(predict_batches, ", ".join(f"{name} double" for name in loaders))
+        # Spark would copy a deterministic function into every use of one of its fields.
+        frame = frame.withColumn("outputs", function.asNondeterministic()("inputs"))
+        frame = frame.select("*", "outputs.*").drop("outputs")
+        models = {name: model for name, model in models.items() if name not in loaders}
+    for name, model in models.items():
+        frame = model.score(frame, name)
+    return frame
+
+
 class ExternalModel:
     """A model whose inner workings the library does not know, such as one in Keras or ONNX.
 
@@ -71,8 +100,12 @@ class ExternalModel:
 
         return cls(load, features_per_step, name)
 
+    @property
+    def loader(self) -> Callable[[], Predict]:
+        return self._load_checked
+
     def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
-        return frame.withColumn(output, apply_to_inputs(self._load_checked))
+        return frame.withColumn(output, apply_to_inputs(self.loader))
 
     def _load_checked(self) -> Predict:
         predict = self._blaming(self._load)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.functions import clock
+from tailback.models.base import score_together
 from tailback.models.store import DEFAULT_MODEL, Forecaster
 from tailback.operators import recent
 from tailback.operators.examples import HORIZON_SECONDS, serving_examples
@@ -37,11 +38,11 @@ def score_all(
     """
     frames = []
     for scaler in dict.fromkeys(forecaster.scaler for forecaster in forecasters):
-        frame, outputs = inputs_for(scaler), []
+        frame, models, outputs = inputs_for(scaler), {}, []
         kept = [name for name in frame.columns if name != "inputs"]
         for number, (name, model, own_scaler) in enumerate(forecasters):
             if own_scaler == scaler:
-                frame = model.score(frame, f"output_{number}")
+                models[f"output_{number}"] = model
                 outputs.append(
                     F.struct(
                         F.lit(name).alias("model"),
@@ -49,7 +50,7 @@ def score_all(
                         F.lit(model.confidence).cast("double").alias("fixed_confidence"),
                     )
                 )
-        frames.append(frame.select(*kept, F.inline(F.array(*outputs))))
+        frames.append(score_together(frame, models).select(*kept, F.inline(F.array(*outputs))))
     return reduce(DataFrame.unionByName, frames).where("predicted IS NOT NULL")
 
 

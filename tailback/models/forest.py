@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.errors import ModelMismatch, ModelUnavailable
-from tailback.models.base import apply_to_inputs, as_matrix
+from tailback.models.base import Predict, apply_to_inputs, as_matrix
 from tailback.models.trees import NODE_TYPES, LinkedTrees
 from tailback.session import materialize
 
@@ -103,10 +103,23 @@ class Forest:
             shared.release()
         return reduce(DataFrame.unionByName, results)
 
+    @property
+    def loader(self) -> Callable[[], Predict] | None:
+        """The forest as a matrix function, if it fits in one broadcast."""
+        if len(self.parts()) > 1:
+            return None
+        shared, count = self._whole, self.tree_count
+
+        def load() -> Predict:
+            trees = shared.in_task()
+            return lambda inputs: trees.leaf_sums(inputs) / count
+
+        return load
+
     def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
         """A forest too large for one broadcast meets blocks of rows on the executors."""
-        if len(self.parts()) == 1:
-            return frame.withColumn(output, self._whole.leaf_sums() / self.tree_count)
+        if load := self.loader:
+            return frame.withColumn(output, apply_to_inputs(load))
 
         def partial_sums(keyed: DataFrame) -> DataFrame:
             blocks = max(math.ceil(keyed.count() / SCORING_BLOCK), 1)
@@ -142,10 +155,6 @@ class SharedTrees:
         """The trees, for code that runs on an executor."""
         return LinkedTrees(*self._arrays.value)
 
-    def leaf_sums(self) -> Column:
-        """The sum over the trees of the leaf that each row's ``inputs`` reach."""
-        return apply_to_inputs(lambda: self.in_task().leaf_sums)
-
     def release(self) -> None:
         """Free the executors' copies, once every frame that used them has been checkpointed."""
         self._arrays.destroy()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tailback import schemas
 from tailback.errors import ModelMismatch
-from tailback.models.base import apply_to_inputs
+from tailback.models.base import Predict, apply_to_inputs
 from tailback.models.layers import LAYER_KINDS, RECURRENT_KINDS, Layer, predict, unpack
 from tailback.sources.files import Folder
 from tailback.sources.frames import arrow_table
@@ -48,9 +48,13 @@ class Network:
     layers: tuple[Layer, ...]
     weights: np.ndarray
 
-    def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
+    @property
+    def loader(self) -> Callable[[], Predict]:
         in_double_precision = partial(predict, self.layers, self.weights.astype(np.float64))
-        return frame.withColumn(output, apply_to_inputs(lambda: in_double_precision))
+        return lambda: in_double_precision
+
+    def score(self, frame: DataFrame, output: str = "predicted") -> DataFrame:
+        return frame.withColumn(output, apply_to_inputs(self.loader))
 
     def check_input(self, steps: int, features: int) -> None:
         """Refuse an input whose shape the first layer does not take."""

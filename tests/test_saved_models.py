@@ -23,6 +23,7 @@ from tailback.plans.ingest import FLOW_POLLS_TO_MESSAGES_SQL, SILVER_INGEST_STRE
 from tailback.sources.tables import Dataset
 from tests import brute_force, rows
 from tests.comparing import assert_same_rows, run_sql
+from tests.planning import plan_of
 from tests.rows import stored_rows
 from tests.running import run_queries
 
@@ -186,6 +187,11 @@ def test_a_forest_in_parts_never_passes_through_one_process(spark, odd_data, mon
     assert forest.score(frame.limit(0)).collect() == []
 
 
+def test_all_models_share_one_python_process_per_task(spark, odd_data, series):
+    replayed = forecasting.backtest(series, ExportedModels(spark, odd_data).forecasters())
+    assert plan_of(replayed).count(") ArrowEvalPython") == 1
+
+
 def test_a_model_of_another_framework_gets_steps_of_features(spark, odd_data, series, scorable):
     def load():
         return lambda steps: steps[:, -1, 1]
