@@ -14,10 +14,9 @@ from tailback.functions.numbers import TIE
 from tailback.models.base import Model
 from tailback.models.fitting import LINEAR, TrainingSet, TrainingSettings, check_names, fit
 from tailback.models.store import ModelStore
-from tailback.operators.examples import lookback_examples
+from tailback.operators.examples import examples_with_rival
 from tailback.operators.scaling import fit_ranges, unscaled
 from tailback.operators.series import road_series
-from tailback.session import materialize, side_by_side
 from tailback.sources.frames import small_frame
 from tailback.sources.parquet import ParquetTable
 from tailback.sources.tables import read_gold, stream_gold
@@ -41,12 +40,11 @@ def _test_errors(model: Model, examples: DataFrame, name: str) -> DataFrame:
     return scored.select("road_id", "target_ts", error.alias(name))
 
 
-def _saved_errors(series: DataFrame, store: ModelStore, name: str) -> DataFrame | None:
+def _saved_errors(model: Model, examples: DataFrame) -> DataFrame:
     """The saved model sees the test examples through its own scaler, as it would when serving."""
-    if name not in store.available():
-        return None
-    (saved,) = store.forecasters([name])
-    return materialize(_test_errors(saved.model, lookback_examples(series, saved.scaler), "saved"))
+    usable = examples.where("rival IS NOT NULL")
+    rescaled = usable.selectExpr("* EXCEPT (inputs, index_low, index_span, rival)", "rival.*")
+    return _test_errors(model, rescaled, "saved")
 
 
 def _compare(candidate: DataFrame, saved: DataFrame | None) -> dict[str, Any]:
@@ -67,9 +65,12 @@ def _attempt(
     series: DataFrame, store: ModelStore, name: str, settings: TrainingSettings, token: str
 ) -> dict[str, Any] | None:
     """Fit a candidate and save it if it tests better. Without examples there is no attempt."""
-    data, saved_errors = side_by_side(
-        store.spark, [partial(TrainingSet.of, series), partial(_saved_errors, series, store, name)]
-    )
+    if name in store.available():
+        (saved,) = store.forecasters([name])
+        data = TrainingSet.of_examples(examples_with_rival(series, saved.scaler))
+        saved_errors = _saved_errors(saved.model, data.examples)
+    else:
+        data, saved_errors = TrainingSet.of(series), None
     if not data.training_count:
         return None
     candidates = store.in_progress()
