@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback import schemas
 from tailback.jobs.results import JobResult, count_while, counts_by, finished
 from tailback.operators import messages
-from tailback.session import materialize
+from tailback.session import bounded_tasks, materialize
 from tailback.sources.parquet import ParquetTable, Partitioning, read_table
 from tailback.sources.tables import silver_table
 from tailback.sources.topic import publish, read_topic
@@ -66,16 +66,21 @@ def backfill_silver(spark: SparkSession, topic: str, silver: str) -> JobResult:
 def import_silver(spark: SparkSession, stored: str, silver: str) -> JobResult:
     """Copy another writer's readings into a silver table, adding the columns that they lack."""
     table = silver_table(spark, silver)
-    table.overwrite(messages.complete_silver(read_table(spark, stored, table.schema)))
+    readings = read_table(spark, stored, table.schema)
+    with bounded_tasks(spark, readings.count()):
+        table.overwrite(messages.complete_silver(readings))
     return finished("import silver", table.read())
 
 
 def replay_into_silver(spark: SparkSession, topic: str, silver: str) -> JobResult:
     """Insert the topic's readings that silver lacks, and say what became of every message."""
     table = silver_table(spark, silver)
-    replayed = materialize(_silver_from_topic(spark, topic))
+    message_count = read_topic(spark, topic).count()
+    with bounded_tasks(spark, message_count):
+        replayed = materialize(_silver_from_topic(spark, topic))
     stored = table.read(table.partitions_of(replayed))
-    outcomes = materialize(messages.replay_outcomes(replayed, stored))
+    with bounded_tasks(spark, message_count + stored.count()):
+        outcomes = materialize(messages.replay_outcomes(replayed, stored))
     counts = counts_by(outcomes, "outcome")
     if counts.get("inserted"):
         table.append(outcomes.where("outcome = 'inserted'"))

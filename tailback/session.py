@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,13 @@ from tailback.errors import TailbackError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
+# Grouping or sorting this many narrow rows takes a few hundred MB.
+ROWS_PER_TASK = 500_000
+# About as many rows, as they lie compressed in a file and in a shuffle.
+_BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
 
 T = TypeVar("T")
 
@@ -109,3 +118,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, like ``64m`` or ``128MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks for grouping or sorting this many narrow ``rows``."""
+    return max(task_count(spark), math.ceil(rows / ROWS_PER_TASK))
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Within the block, more ``rows`` make more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take twenty times that once grouped or
+    sorted. Settings that already make tasks smaller are kept.
+    """
+    sizes = _BYTES_PER_TASK.items()
+    settings = {key: str(min(size, _in_bytes(spark.conf.get(key)))) for key, size in sizes}
+    return session_settings(spark, settings | {SHUFFLE_PARTITIONS: str(tasks_for(spark, rows))})
