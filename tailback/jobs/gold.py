@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tailback import schemas
 from tailback.jobs.results import JobResult, finished
 from tailback.operators import windows
-from tailback.session import materialize
+from tailback.operators.series import ROAD_WINDOW
+from tailback.session import bounded_tasks, materialize, tasks_for
 from tailback.sources.files import Folder
 from tailback.sources.frames import small_frame
 from tailback.sources.parquet import SUPERSEDED, read_table
@@ -28,6 +29,12 @@ def as_new_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns(absent | {"row_id": F.lit(time.time_ns() // 1000)})
 
 
+def latest_windows(stored: DataFrame) -> DataFrame:
+    """Each stored window in its latest version, in tasks that stay small whenever they are run."""
+    tasks = tasks_for(stored.sparkSession, stored.count())
+    return windows.without_copies(stored.repartition(tasks, *ROAD_WINDOW))
+
+
 def merge_into_gold(fresh: DataFrame, gold: str) -> tuple[DataFrame, list[str] | None]:
     """Write windows over any stored ones, rewriting only the days that they fall on.
 
@@ -41,8 +48,9 @@ def merge_into_gold(fresh: DataFrame, gold: str) -> tuple[DataFrame, list[str] |
     fresh = materialize(fresh)
     days = table.partitions_of(fresh) if table.is_divided else None
     stored = gold_snapshot(table, days)
-    merged = materialize(windows.merge(stored.rows, fresh))
-    table.replace(stored, merged)
+    with bounded_tasks(spark, stored.rows.count()):
+        merged = materialize(windows.merge(stored.rows, fresh))
+        table.replace(stored, merged)
     return merged, days
 
 
@@ -72,8 +80,9 @@ def backfill_gold(
 
 def import_gold(spark: SparkSession, stored: str, gold: str) -> JobResult:
     """Merge the windows of another folder into gold, each in its latest version."""
-    latest = windows.without_copies(read_gold(spark, stored))
-    return _finished("import gold", *merge_into_gold(latest, gold))
+    versions = read_gold(spark, stored)
+    with bounded_tasks(spark, versions.count()):
+        return _finished("import gold", *merge_into_gold(windows.without_copies(versions), gold))
 
 
 def upsert_gold(
@@ -84,10 +93,11 @@ def upsert_gold(
     The rows are all roads' windows afterwards, each 'kept', 'inserted' or 'replaced' by this merge.
     """
     readings = read_readings(spark, silver, since).where("segment_id IS NOT NULL")
-    rows, days = merge_into_gold(windows.from_readings(readings), gold)
+    with bounded_tasks(spark, readings.count()):
+        rows, days = merge_into_gold(windows.from_readings(readings), gold)
     if days is not None:
         others = read_gold(spark, gold).where(~F.expr("string(date(window_start))").isin(days))
-        rows = rows.unionByName(windows.without_copies(others).withColumn("outcome", F.lit("kept")))
+        rows = rows.unionByName(latest_windows(others).withColumn("outcome", F.lit("kept")))
     return _finished("upsert gold", rows.where("road_id IS NOT NULL"), days, "outcome")
 
 

@@ -43,5 +43,9 @@ def test_bounding_tasks_never_enlarges_them(spark, chosen, used):
         assert spark.conf.get(split) == chosen
 
 
+def test_merging_into_gold_divides_its_rows(rows_per_task):
+    assert 0 < rows_per_task("gold_upsert") <= 2 * ROWS_PER_TASK
+
+
 def test_replaying_into_silver_divides_its_rows(rows_per_task):
     assert 0 < rows_per_task("silver_replay_merge") <= 2 * ROWS_PER_TASK
