@@ -71,10 +71,12 @@ def backfill_gold(
     Windows that silver has no readings for, or that end after ``until``, stay as they are. The rows
     are the days that were rewritten.
     """
-    rebuilt = windows.from_readings(read_readings(spark, silver, since))
+    readings = read_readings(spark, silver, since)
+    rebuilt = windows.from_readings(readings)
     if until is not None:
         rebuilt = rebuilt.where(f"window_end <= TIMESTAMP_NTZ '{until}'")
-    _, days = merge_into_gold(rebuilt, gold)
+    with bounded_tasks(spark, readings.count()):
+        _, days = merge_into_gold(rebuilt, gold)
     return _finished("backfill gold", gold_table(spark, gold).read(days), days, "reading_count")
 
 
@@ -117,7 +119,8 @@ def compact_gold(
     if table.path != source.path:
         held = gold_snapshot(table, days)
         stored = held._replace(rows=stored.rows.unionByName(held.rows))
-    table.replace(stored, windows.without_copies(stored.rows))
+    with bounded_tasks(spark, stored.rows.count()):
+        table.replace(stored, windows.without_copies(stored.rows))
     compacted = table.snapshot(days)
     fields = (*schemas.WINDOW_FIELDS, "row_id", "date(window_start) AS window_date")
     return finished(

@@ -115,7 +115,7 @@ def shared_gold_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
             if watermark is not None:
                 gold.backfill_gold(spark, silver, folder, until=watermark)
             gold.compact_gold(spark, folder)
-    return windows.without_copies(read_gold(spark, folder)).select(*schemas.WINDOW_FIELDS)
+    return gold.latest_windows(read_gold(spark, folder)).select(*schemas.WINDOW_FIELDS)
 
 
 SHARED_GOLD_LIFECYCLE_SQL = f"""

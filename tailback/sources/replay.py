@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 
+from tailback.session import bounded_tasks
 from tailback.sources.files import Folder
 
 _WAITING = "_waiting"
@@ -19,7 +20,8 @@ def deliveries(rows: DataFrame, path: str, number: Column) -> Iterator[int]:
     """
     folder = Folder(rows.sparkSession, path)
     numbered = rows.withColumn("delivery", number)
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/{_WAITING}")
+    with bounded_tasks(rows.sparkSession, rows.count()):
+        numbered.write.partitionBy("delivery").parquet(f"{folder.path}/{_WAITING}")
     names = sorted(folder.names(_WAITING), key=lambda name: int(name.partition("=")[2]))
     for done, name in enumerate(names, start=1):
         folder.rename(f"{_WAITING}/{name}", name)

@@ -47,5 +47,9 @@ def test_merging_into_gold_divides_its_rows(rows_per_task):
     assert 0 < rows_per_task("gold_upsert") <= 2 * ROWS_PER_TASK
 
 
+def test_a_shared_gold_folder_is_read_back_in_small_tasks(rows_per_task):
+    assert 0 < rows_per_task("shared_gold_lifecycle") <= 2 * ROWS_PER_TASK
+
+
 def test_replaying_into_silver_divides_its_rows(rows_per_task):
     assert 0 < rows_per_task("silver_replay_merge") <= 2 * ROWS_PER_TASK
