@@ -187,6 +187,12 @@ def test_every_tree_draws_from_all_examples(spark):
     assert drawn["example_no"].nunique() / count == pytest.approx(1 - math.exp(-4), abs=0.01)
 
 
+def test_a_drawn_example_carries_one_byte_per_input(data):
+    inputs = F.expr("array(-1D, 0D, 0.5D, 0.51D, 1D, 2D, NULL)")
+    drawn = bootstrap(data.training.withColumn("inputs", inputs), SMALL.forest)
+    assert drawn.first().bins == bytes([0, 0, 31, 32, 63, 63, 0])
+
+
 def test_a_roads_forest_does_not_depend_on_other_roads(spark, gold, tmp_path):
     alone = rows.deliver(tmp_path / "gold", _waves("long", 306), rows.GOLD)
     together = training.train_road_forests(spark, gold, tmp_path / "all", SMALL)
