@@ -15,13 +15,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tailback.llm.arrays import as_bytes, byte_set, from_bytes, offsets_of, owners, ranges, runs_of
+from tailback.llm.arrays import (
+    as_bytes,
+    byte_set,
+    from_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    runs_of,
+    text_portions,
+)
 
 # A term allows one edit for every so many of its letters, so short ones must match exactly.
 LETTERS_PER_EDIT = 4
 # A term that ends in this mark, which no word holds, is a stem and takes any ending.
 ANY_ENDING = "-"
 _WORDS_AT_ONCE = 4096
+MAX_REMEMBERED_BYTES = 8 << 20
 
 _IN_WORDS = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 # Symbols that stand in for a letter when they are inside a word.
@@ -176,3 +186,28 @@ class Lexicon:
         places = [child_place, child_place[changes] + 1, place + 1, place[swapped >= 0] + 2]
         nodes = [child, child[changes], node, swapped[swapped >= 0]]
         return np.concatenate(places), np.concatenate(nodes)
+
+
+class RememberingLexicon(Lexicon):
+    """A lexicon that walks only the words that are new to it, for a long run of texts.
+
+    It remembers the first :data:`MAX_REMEMBERED_BYTES` of words, which hold the frequent ones.
+    """
+
+    def __init__(self, terms: Sequence[str], max_edits: int = 1):
+        super().__init__(terms, max_edits)
+        self._words, self._matches = pa.array([], pa.string()), np.zeros((2, 0), np.int32)
+
+    def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Looking the many known words up among the few given ones keeps the hash table small.
+        place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(place >= 0)
+        matches, is_new = np.empty((2, len(words)), np.int64), np.ones(len(words), bool)
+        matches[:, place[known]], is_new[place[known]] = self._matches[:, known], False
+        fresh = words.filter(is_new)
+        matches[:, is_new] = found = np.array(super().match(fresh), np.int32)
+
+        seen = pa.concat_arrays([self._words, fresh])
+        kept = next(text_portions(seen, MAX_REMEMBERED_BYTES), slice(0))
+        self._words, self._matches = seen[kept], np.hstack([self._matches, found])[:, kept]
+        return tuple(matches)

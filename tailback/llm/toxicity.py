@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from tailback.errors import InvalidSetting
 from tailback.llm.arrays import as_bytes, offsets_of, sigmoid, text_portions
 from tailback.llm.frames import known_labels, labelled_sample, with_computed
-from tailback.llm.lexicon import ANY_ENDING, Lexicon, Words, split_words
+from tailback.llm.lexicon import ANY_ENDING, Lexicon, RememberingLexicon, Words, split_words
 from tailback.llm.scratch import Scratch
 from tailback.llm.simhash import near_duplicate_groups
+from tailback.llm.word_memo import once_per_worker
 from tailback.sources.files import Folder
 
 MODEL_FILE = "toxicity.json"
@@ -289,9 +290,10 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> list[float]:
 def _calibrate(sample: DataFrame, model: ToxicityModel, left_out: np.ndarray) -> ToxicityModel:
     """Fit the coefficients. An example is seen with the strengths that its absence would give."""
     strengths = np.reshape(model.strengths, (-1, 2))
+    load = once_per_worker(sample.sparkSession, (model.terms, model.max_edits), RememberingLexicon)
 
     def prepare():
-        lexicon = Lexicon(model.terms, model.max_edits)
+        lexicon = load()
 
         def kernel(texts: pa.Array, labels: pa.Array) -> list:
             words = split_words(texts)
@@ -359,9 +361,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     for those named like a new one.
     """
     strengths = np.reshape(model.strengths, (-1, 2))
+    load = once_per_worker(docs.sparkSession, (model.terms, model.max_edits), RememberingLexicon)
 
     def prepare():
-        lexicon, terms = Lexicon(model.terms, model.max_edits), pa.array(model.terms, pa.string())
+        lexicon, terms = load(), pa.array(model.terms, pa.string())
 
         def kernel(texts: pa.Array) -> list:
             words, count = split_words(texts), len(texts)

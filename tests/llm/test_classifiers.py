@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from tailback.errors import InvalidSetting
 from tailback.llm import quality, queries, toxicity
 from tailback.llm.frames import labelled_sample
-from tailback.llm.lexicon import ANY_ENDING, LETTERS_PER_EDIT, Lexicon, split_words
+from tailback.llm.lexicon import (
+    ANY_ENDING,
+    LETTERS_PER_EDIT,
+    Lexicon,
+    RememberingLexicon,
+    split_words,
+)
 from tailback.session import session_settings
 from tests.llm import corpus
 
@@ -252,3 +258,19 @@ def test_both_classes_are_found_among_a_datasets_held_out_labels(spark, medium_d
     judged = query(spark, medium_data).join(queries.read(spark, medium_data, "labels"), "doc_id")
     flagged = dict(judged.where("held_out").groupBy(label).avg("predicted").collect())
     assert flagged[1] >= 0.8 and flagged[0] <= 0.05
+
+
+@pytest.mark.parametrize("room", [1, 12, 1000])
+def test_remembering_words_changes_no_match(monkeypatch, room):
+    monkeypatch.setattr("tailback.llm.lexicon.MAX_REMEMBERED_BYTES", room)
+    plain, remembering = Lexicon(INSULTS, 2), RememberingLexicon(INSULTS, 2)
+    for text in ("", "oaf road dimwt", "dimwt blokhed dimwt oaf lane", "", "lane blokhed road"):
+        words = pa.array(text.split(), pa.string())
+        assert np.array_equal(remembering.match(words), plain.match(words))
+
+
+def test_a_known_word_is_not_walked_again(monkeypatch):
+    lexicon = RememberingLexicon(INSULTS, 2)
+    lexicon.match(pa.array(["dimwt", "road"]))
+    monkeypatch.setattr(lexicon, "_walk", lambda words: pytest.fail(f"walked {words}"))
+    assert np.array_equal(lexicon.match(pa.array(["road", "dimwt"])), [[-1, 1], [0, 1]])
