@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tailback.models.forest import Forest
+from tailback.models.importance import feature_importance
 from tailback.session import materialize
 from tailback.sources.frames import small_frame
 from tests.planning import shuffled_rows
@@ -23,3 +24,16 @@ def test_nodes_are_not_shuffled_again_for_every_block_of_rows(spark, monkeypatch
 
     assert shuffled_rows(spark, score) < 2 * len(table)
     assert predicted == pytest.approx({row: row % 2 for row in range(16)})
+
+
+def test_a_forest_in_parts_is_ranked_without_passing_through_one_process(spark, monkeypatch):
+    table = []
+    for tree, reach in enumerate([0.1, 0.2, 0.4]):
+        table.append((tree, 0, 1, 2, tree, 0.5, 0.5))
+        table += [(tree, 1, -1, -1, -1, 0.0, 0.5 - reach), (tree, 2, -1, -1, -1, 0.0, 0.5 + reach)]
+    forest = Forest(small_frame(spark, table, Forest.layout), max_broadcast_nodes=6)
+    frame = spark.range(16).selectExpr("array_repeat(double(id % 2), 126) AS inputs")
+    monkeypatch.setattr("tailback.models.forest.SCORING_BLOCK", 6)
+    monkeypatch.setattr(type(frame), "toArrow", lambda _: pytest.fail("nodes were collected"))
+    shares = [row.importance for row in sorted(feature_importance(forest, frame).collect())]
+    assert shares == pytest.approx([1 / 21, 4 / 21, 16 / 21] + [0] * 123)
